@@ -133,7 +133,9 @@ class History:
             row_weight = f"if(_kind = {_OWN}, 1, _rows)"
             amount = f"if(_kind = {_OWN}, _value_{{0}}, _sum_{{0}})"
         if slices.n_rows is not None:
-            seen = seen.repartition(task_count(rows.sparkSession, slices.n_rows), *slices.columns)
+            # Spark would not take a single partition for a partitioning by these columns.
+            tasks = max(2, task_count(rows.sparkSession, slices.n_rows))
+            seen = seen.repartition(tasks, *slices.columns)
 
         window = f"PARTITION BY {', '.join(slices.columns)} ORDER BY {', '.join(order)}"
         earlier = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

@@ -72,7 +72,7 @@ def _narrow(
     return hot_rows.groupBy(key).agg(*map(F.expr, aggregates)).selectExpr(key, *brackets)
 
 
-def _hot_brackets(rows: DataFrame, slices: KeySlices, quantiles: Sequence[Quantile]) -> DataFrame:
+def hot_brackets(rows: DataFrame, slices: KeySlices, quantiles: Sequence[Quantile]) -> DataFrame:
     """One row per hot key, whose brackets each hold a small part of a task's rows."""
     largest_group = 2 * slices.most_slices * slices.slice_rows
     gathered = min(slices.slice_rows, MAX_TASK_ROWS)
@@ -117,7 +117,7 @@ def summarize_groups(
     rows = rows.where(f"{key} IS NOT NULL")
     bracketed = slices.any_hot and bool(quantiles)
     if bracketed:
-        rows = rows.join(F.broadcast(_hot_brackets(rows, slices, quantiles)), key, "left")
+        rows = rows.join(F.broadcast(hot_brackets(rows, slices, quantiles)), key, "left")
 
     parts = [f"{aggregate} AS {name}" for name, aggregate in aggregates.items()]
     neighbours, results = [], []

@@ -191,13 +191,15 @@ def derive_features(
     )
     trajectories = embedding.pivot.features + embedding.features
 
+    def join_places(rows: DataFrame, per_place: DataFrame) -> DataFrame:
+        # The window has left the rows sorted. Spark underrates arrays, and might broadcast these.
+        return rows.join(slices.replicate(per_place).hint("merge"), slices.columns, "left")
+
     def add_place_summary(rows: DataFrame) -> DataFrame:
-        joined = rows.join(slices.replicate(summary), slices.columns, "left")
-        return PLACE_SUMMARY.pad(joined).fillna({"saturated_count": 0})
+        return PLACE_SUMMARY.pad(join_places(rows, summary)).fillna({"saturated_count": 0})
 
     def add_trajectories(rows: DataFrame) -> DataFrame:
-        joined = rows.join(slices.replicate(embedded), slices.columns, "left")
-        return trajectories.pad(joined).drop(SLICE)
+        return trajectories.pad(join_places(rows, embedded)).drop(SLICE)
 
     def add_years(rows: DataFrame) -> DataFrame:
         return statistics_set("year").pad(rows.join(years, YEAR, "left"))

@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -55,3 +56,22 @@ def assert_same_rows(found, expected):
 def physical_plan(rows):
     """The plan that Spark would run, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def in_file_order(rows):
+    """Pooled rows as pandas: training rows first, then by id."""
+    frame = to_frame(rows)
+    return frame.sort_values(["is_train", "row_id"], ascending=[False, True], ignore_index=True)
+
+
+def assert_close(found, expected, rtol=1e-7, atol=1e-9):
+    """Equal up to rounding, with gaps in the same positions."""
+    found, expected = np.asarray(found, float), np.asarray(expected, float)
+    assert found.shape == expected.shape
+    np.testing.assert_allclose(found, expected, rtol=rtol, atol=atol)
+
+
+def read_csv_parts(folder):
+    """The CSV files of a folder in name order, as one pandas table."""
+    parts = sorted(Path(folder).glob("*.csv"))
+    return pd.concat([pd.read_csv(p, float_precision="round_trip") for p in parts], ignore_index=True)
