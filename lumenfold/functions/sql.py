@@ -22,6 +22,11 @@ def finite(value: str) -> str:
     return f"if(abs({value}) < double('inf'), {value}, NULL)"
 
 
+def clamped(value: str, low: str | float, high: str | float) -> str:
+    """``value``, kept between two bounds. A null bound does not bind."""
+    return f"least(greatest({value}, {low}), {high})"
+
+
 def sample_variance(value: str) -> str:
     """Aggregate: the sample variance, null for one value and exactly 0 for equal values."""
     return f"if(count({value}) > 1 AND min({value}) = max({value}), 0D, var_samp({value}))"
@@ -36,4 +41,4 @@ def correlation(first: str, second: str) -> str:
     y = f"if({first} IS NULL, NULL, {second})"
     ratio = f"try_divide(covar_pop({first}, {second}), stddev_pop({x}) * stddev_pop({y}))"
     defined = f"min({x}) < max({x}) AND min({y}) < max({y}) AND abs({ratio}) < 2"
-    return f"if({defined}, greatest(-1D, least(1D, {ratio})), NULL)"
+    return f"if({defined}, {clamped(ratio, -1, 1)}, NULL)"

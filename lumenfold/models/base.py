@@ -2,46 +2,84 @@
 
 from __future__ import annotations
 
+import copy
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from dataclasses import asdict
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lumenfold.operators.batches import map_batches
+from lumenfold.operators.batches import Batches, groups_of
 from lumenfold.operators.feature_set import FeatureSet
+from lumenfold.runtime import once
 from lumenfold.schema import ALWAYS_TRAIN, N_FOLDS, ROW_KEY
 
 PREDICTION_KEEPS = (*ROW_KEY, "fold", "label")
 
+Widen = Callable[[DataFrame], DataFrame]
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
+
+def folds_of(batch: pa.RecordBatch) -> np.ndarray:
+    """The ``fold`` column of a batch; rows without a fold are held out by none."""
+    return batch["fold"].fill_null(ALWAYS_TRAIN).to_numpy()
 
 
-@dataclass(frozen=True)
 class Examples:
     """Rows to learn from and to predict.
 
     ``rows`` has ``is_train``, ``row_id``, ``fold`` and ``label``; the last two are filled or null
-    together. Rows with a label train the models of all folds but their own. Training rows without
-    one only serve as context for ``widen``, which adds whatever ``inputs`` the rows lack. Labels
-    and other models' predictions are joined before it, while the rows are still narrow.
+    together. Rows with a label train the models of all folds but their own. They and the
+    evaluation rows get predictions; training rows without a label are only context for ``widen``.
+
+    ``widen`` adds whatever ``inputs`` the rows lack. Labels and other models' predictions are
+    joined before it, while the rows are still narrow.
     """
 
-    rows: DataFrame
-    inputs: FeatureSet
-    widen: Callable[[DataFrame], DataFrame] = _unchanged
-    n_folds: int = N_FOLDS
+    def __init__(
+        self,
+        rows: DataFrame,
+        inputs: FeatureSet,
+        widen: Widen | None = None,
+        n_folds: int = N_FOLDS,
+    ):
+        self.rows = rows
+        self.inputs = inputs
+        self.n_folds = n_folds
+        self._widen = widen
+        self._wide = once(lambda: widen(rows))
+        self._wide_batches = once(lambda: self._arranged(self._wide()).materialized())
+
+    @staticmethod
+    def _arranged(wide: DataFrame) -> Batches:
+        """Batches in which each subset that learners ask for is a single run of rows."""
+
+        def by_role(batch: pa.RecordBatch) -> np.ndarray:
+            return np.lexsort([folds_of(batch), ~batch["is_train"].to_numpy(zero_copy_only=False)])
+
+        return Batches.of(wide, wide.columns).pick(by_role)
+
+    def with_inputs(self, inputs: FeatureSet) -> Examples:
+        """The same rows seen through other inputs. They are widened only once for all such views."""
+        view = copy.copy(self)
+        view.inputs = inputs
+        return view
+
+    def with_rows(self, rows: DataFrame) -> Examples:
+        """The same readings with other labels or further columns."""
+        return Examples(rows, self.inputs, self._widen, self.n_folds)
 
-    @cached_property
-    def wide(self) -> DataFrame:
-        """All rows with their inputs."""
-        return self.widen(self.rows)
+    @property
+    def _needs_widening(self) -> bool:
+        return self._widen is not None and not set(self.inputs.columns) <= set(self.rows.columns)
+
+    @property
+    def _frame(self) -> DataFrame:
+        return self._wide() if self._needs_widening else self.rows
 
     @property
     def labels(self) -> DataFrame:
@@ -51,23 +89,53 @@ class Examples:
     @property
     def training(self) -> DataFrame:
         """The rows that train, with their inputs."""
-        return self.wide.where("label IS NOT NULL")
+        return self._frame.where("label IS NOT NULL")
 
     @property
     def wanted(self) -> DataFrame:
-        """The rows to predict: labelled training rows and all evaluation rows."""
-        return self.wide.where("label IS NOT NULL OR NOT is_train")
+        """The rows to predict, with their inputs."""
+        return self._frame.where("label IS NOT NULL OR NOT is_train")
+
+    def batches(self, keep: Sequence[str] = PREDICTION_KEEPS) -> Batches:
+        """All rows for NumPy, with at least their inputs and the columns ``keep``."""
+        if self._needs_widening:
+            return self._wide_batches()
+        return Batches.of(self.rows, [*keep, *self.inputs.columns])
+
+    def training_batches(self) -> Batches:
+        """:attr:`training`, for NumPy."""
+        return self.batches().where(lambda batch: batch["label"].is_valid())
+
+    def wanted_batches(self, keep: Sequence[str]) -> Batches:
+        """:attr:`wanted`, for NumPy."""
+        return self.batches([*keep, *PREDICTION_KEEPS]).where(
+            lambda batch: pc.or_(batch["label"].is_valid(), pc.invert(batch["is_train"]))
+        )
 
-    def with_inputs(self, inputs: FeatureSet) -> Examples:
-        """The same rows, seen through other inputs."""
-        return replace(self, inputs=inputs)
+
+class Unseen(Examples):
+    """Rows under any key, all to be predicted by the mean of the fold models."""
+
+    def __init__(self, rows: DataFrame, widen: Widen | None = None):
+        super().__init__(rows.withColumn("fold", F.expr("int(NULL)")), FeatureSet(), widen)
+
+    @staticmethod
+    def _arranged(wide: DataFrame) -> Batches:
+        return Batches.of(wide, wide.columns)
+
+    @property
+    def wanted(self) -> DataFrame:
+        return self._frame
+
+    def wanted_batches(self, keep: Sequence[str]) -> Batches:
+        return self.batches([*keep, "fold"])
 
 
 class FoldModels(ABC):
     """One fitted model for each fold that had training rows."""
 
     @abstractmethod
-    def predict(self, rows: DataFrame, keep: Sequence[str] = PREDICTION_KEEPS) -> DataFrame:
+    def predict(self, examples: Examples, keep: Sequence[str] = PREDICTION_KEEPS) -> DataFrame:
         """The columns ``keep`` and ``prediction``.
 
         A row with a ``fold`` from 0 up is predicted by that fold's model, any other row by the
@@ -95,11 +163,6 @@ class Learner(ABC):
         return {"learner": type(self).__name__, **asdict(self)}
 
 
-def folds_of(batch: pa.RecordBatch) -> np.ndarray:
-    """The ``fold`` column of a batch; rows without a fold are held out by none."""
-    return batch["fold"].fill_null(ALWAYS_TRAIN).to_numpy()
-
-
 class MatrixModels(FoldModels):
     """Fold models that predict from a NumPy matrix of ``inputs``, batch by batch.
 
@@ -118,22 +181,14 @@ class MatrixModels(FoldModels):
         """The predictions of one fold's model."""
 
     def _predict_batch(self, batch: pa.RecordBatch) -> pa.Array:
-        matrix, row_folds = self.inputs.matrix(batch), folds_of(batch)
-        predictions = np.full(batch.num_rows, np.nan)
-        for row_fold in np.unique(row_folds):
-            judges = [fold for fold in self.folds if row_fold in (fold, ALWAYS_TRAIN)]
-            if judges:
-                rows = row_folds == row_fold
+        matrix, predictions = self.inputs.matrix(batch), np.full(batch.num_rows, np.nan)
+        for row_fold, rows in groups_of(folds_of(batch)).items():
+            if judges := [fold for fold in self.folds if row_fold in (fold, ALWAYS_TRAIN)]:
                 part = matrix[rows]
                 predictions[rows] = np.mean([self.predict_fold(f, part) for f in judges], axis=0)
         return pa.array(predictions, from_pandas=True)
 
-    def predict(self, rows: DataFrame, keep: Sequence[str] = PREDICTION_KEEPS) -> DataFrame:
-        shared = rows.sparkSession.sparkContext.broadcast(self)
-        return map_batches(
-            rows,
-            keep,
-            ["fold", *self.inputs.columns],
-            lambda batch: [shared.value._predict_batch(batch)],
-            "prediction double",
-        )
+    def predict(self, examples: Examples, keep: Sequence[str] = PREDICTION_KEEPS) -> DataFrame:
+        shared = examples.rows.sparkSession.sparkContext.broadcast(self)
+        rows = examples.with_inputs(self.inputs).wanted_batches(keep)
+        return rows.derive(keep, lambda b: [shared.value._predict_batch(b)], "prediction double")

@@ -28,7 +28,8 @@ class StageModels(FoldModels):
     inputs: FeatureSet
     by_fold: dict[int, PipelineModel]
 
-    def predict(self, rows: DataFrame, keep: Sequence[str] = PREDICTION_KEEPS) -> DataFrame:
+    def predict(self, examples: Examples, keep: Sequence[str] = PREDICTION_KEEPS) -> DataFrame:
+        rows = examples.with_inputs(self.inputs).wanted
         if not self.by_fold:
             return rows.selectExpr(*keep, "double(NULL) AS prediction")
         rows = _unpacked(rows, self.inputs, [*keep, "fold"])

@@ -34,25 +34,32 @@ POISSON_BOOSTER = BoostedTrees(
     n_seeds=3,
     seed=271,
 )
-STACKING_BOOSTER = BoostedTrees(n_trees=10_000, rate=0.05, shape=TreeShape(max_depth=4), n_bins=64)
+STACKING_BOOSTER = BoostedTrees(n_trees=10_000, rate=0.05, shape=TreeShape(max_depth=4), n_bins=128)
 FOREST = RandomForest(
     n_trees=100, shape=TreeShape(max_depth=10, min_leaf_weight=5), feature_share=1 / 3
 )
 TUNED_RIDGE = Ridge(log_spaced(-2, 6))
 BAGGED_SVR = BaggedSvr(bag_size=2, n_bags=10)
 
-QUICK_TREES = 6
-# A shortened booster's rate is raised until its trees' rates add up to this, but not above one half.
-TOTAL_RATE = 3.0
-QUICK_FOREST_DEPTH = 6
+QUICK_TREES = 5
+# A shortened booster's rate is raised until its trees' rates add up to the first of these.
+TOTAL_RATE, MAX_RATE = 3.0, 0.6
+# So few trees cannot use fine bins or great depth, which cost most of the time.
+COARSE_UP_TO_TREES = 25
+COARSE_FOREST_DEPTH = 6
 
 
 def shortened(learner: Learner, n_trees: int = QUICK_TREES) -> Learner:
     """``learner`` with at most ``n_trees`` boosted trees at a higher rate, or a smaller forest."""
     if isinstance(learner, BoostedTrees) and n_trees < learner.n_trees:
-        rate = max(learner.rate, min(0.5, TOTAL_RATE / n_trees))
-        return replace(learner, n_trees=n_trees, rate=rate)
-    if isinstance(learner, RandomForest) and 2 * n_trees < learner.n_trees:
-        depth = min(learner.shape.max_depth, QUICK_FOREST_DEPTH)
-        return replace(learner, n_trees=2 * n_trees, shape=replace(learner.shape, max_depth=depth))
-    return learner
+        rate = max(learner.rate, min(MAX_RATE, TOTAL_RATE / n_trees))
+        learner = replace(learner, n_trees=n_trees, rate=rate)
+        coarse_shape = learner.shape
+    elif isinstance(learner, RandomForest) and 2 * n_trees < learner.n_trees:
+        learner = replace(learner, n_trees=2 * n_trees)
+        coarse_shape = replace(learner.shape, max_depth=COARSE_FOREST_DEPTH)
+    else:
+        return learner
+    if n_trees > COARSE_UP_TO_TREES:
+        return learner
+    return replace(learner, shape=coarse_shape, n_bins=max(16, learner.n_bins // 4))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lumenfold.functions import sql
 from lumenfold.models.base import PREDICTION_KEEPS, Examples, Learner, MatrixModels, folds_of
-from lumenfold.operators.batches import merge_by_key, summarize_batches
+from lumenfold.operators.batches import groups_of, merge_by_key
 from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.operators.moments import Moments, reciprocal
 from lumenfold.sources import storage
@@ -65,11 +65,9 @@ class RidgeModels(MatrixModels):
         line = self.lines[self.folds.index(fold)]
         return line.intercept + matrix @ line.weights
 
-    def predict(self, rows: DataFrame, keep: Sequence[str] = PREDICTION_KEEPS) -> DataFrame:
-        if not self.lines:
-            return rows.selectExpr(*keep, "double(NULL) AS prediction")
-        if not self.inputs.is_flat or len(self.inputs.names) > MAX_SQL_INPUTS:
-            return super().predict(rows, keep)
+    def predict(self, examples: Examples, keep: Sequence[str] = PREDICTION_KEEPS) -> DataFrame:
+        if not self.lines or not self.inputs.is_flat or len(self.inputs.names) > MAX_SQL_INPUTS:
+            return super().predict(examples, keep)
         terms = ["1", *self.inputs.expressions().values()]
         coefficients = [[line.intercept, *line.weights] for line in self.lines]
         *own, mean = (
@@ -78,6 +76,7 @@ class RidgeModels(MatrixModels):
         )
         cases = " ".join(f"WHEN fold = {fold} THEN {text}" for fold, text in zip(self.folds, own))
         prediction = f"CASE {cases} WHEN fold >= 0 THEN NULL ELSE {mean} END"
+        rows = examples.with_inputs(self.inputs).wanted
         return rows.selectExpr(*keep, f"{prediction} AS prediction")
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -91,11 +90,10 @@ def _fold_moments(examples: Examples) -> dict[int, Moments]:
     inputs = examples.inputs
 
     def summarize(batch: pa.RecordBatch) -> dict[int, Moments]:
-        matrix, folds = (inputs + FeatureSet.of("label")).matrix(batch), folds_of(batch)
-        return {int(fold): Moments.of(matrix[folds == fold]) for fold in np.unique(folds)}
+        matrix = (inputs + FeatureSet.of("label")).matrix(batch)
+        return {fold: Moments.of(matrix[rows]) for fold, rows in groups_of(folds_of(batch)).items()}
 
-    columns, merge = ["fold", "label", *inputs.columns], merge_by_key(Moments.merge)
-    return summarize_batches(examples.training, columns, summarize, merge) or {}
+    return examples.training_batches().summarize(summarize, merge_by_key(Moments.merge)) or {}
 
 
 def _solve(training: Moments, alphas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import json
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +19,7 @@ _PREDICTIONS = "is_train boolean, row_id bigint, fold int, label double, predict
 
 def cross_predict(learner: Learner, examples: Examples) -> DataFrame:
     """Out-of-fold predictions for the labelled rows, and fold means for the evaluation rows."""
-    return learner.fit(examples).predict(examples.wanted)
+    return learner.fit(examples).predict(examples)
 
 
 def fit_and_save(learner: Learner, examples: Examples, folder: str) -> FoldModels:
@@ -34,25 +33,27 @@ def fit_and_save(learner: Learner, examples: Examples, folder: str) -> FoldModel
 
 @dataclass(frozen=True)
 class ModelRun:
-    """A finished model. ``score`` is the error over the ``n_scored`` rows with an observed label."""
+    """A finished model, with its saved out-of-fold and evaluation predictions.
 
-    spark: SparkSession
-    learner: Learner
-    folder: str
+    ``score`` is the root mean squared error over the ``n_scored`` rows with an observed label.
+    """
+
+    models: FoldModels
+    predictions: DataFrame
     reused: bool
     n_scored: int
     n_predicted: int
     score: float | None
 
-    @property
-    def predictions(self) -> DataFrame:
-        """The saved out-of-fold and evaluation predictions."""
-        return self.spark.read.schema(_PREDICTIONS).parquet(f"{self.folder}/predictions")
-
-    @cached_property
-    def models(self) -> FoldModels:
-        """The saved fold models."""
-        return self.learner.load(self.spark, self.folder)
+    @classmethod
+    def scored(cls, models: FoldModels, predictions: DataFrame, reused: bool) -> ModelRun:
+        """Count and score the predictions."""
+        figures = predictions.selectExpr(
+            "count_if(is_train)",
+            "count_if(NOT is_train)",
+            "sqrt(avg(if(is_train, pow(prediction - label, 2), NULL)))",
+        )
+        return cls(models, predictions, reused, *figures.first())
 
 
 def _fingerprint(learner: Learner, examples: Examples) -> str:
@@ -66,11 +67,13 @@ def _fingerprint(learner: Learner, examples: Examples) -> str:
 def finished_run(
     spark: SparkSession, learner: Learner, folder: str, fingerprint: str | None = None
 ) -> ModelRun | None:
-    """The run last completed in ``folder``, provided that it matches a given ``fingerprint``."""
+    """Load the run last completed in ``folder``, provided that it matches a given ``fingerprint``."""
     manifest = Versions(spark, folder).latest()
     if manifest is None or fingerprint not in (None, manifest["fingerprint"]):
         return None
-    return ModelRun(spark, learner, f"{folder}/{manifest['version']}", True, **manifest["figures"])
+    saved = f"{folder}/{manifest['version']}"
+    predictions = spark.read.schema(_PREDICTIONS).parquet(f"{saved}/predictions")
+    return ModelRun.scored(learner.load(spark, saved), predictions, reused=True)
 
 
 def run_model(learner: Learner, examples: Examples, folder: str, force: bool = False) -> ModelRun:
@@ -87,13 +90,6 @@ def run_model(learner: Learner, examples: Examples, folder: str, force: bool = F
     version = Versions.new_name()
     attempt = f"{folder}/{version}"
     models = fit_and_save(learner, examples, attempt)
-    saved = write_table(models.predict(examples.wanted), attempt, "predictions")
-    figures = saved.selectExpr(
-        "count_if(is_train) AS n_scored",
-        "count_if(NOT is_train) AS n_predicted",
-        "sqrt(avg(if(is_train, pow(prediction - label, 2), NULL))) AS score",
-    ).first()
-    Versions(spark, folder).publish(
-        {"version": version, "fingerprint": fingerprint, "figures": figures.asDict()}
-    )
-    return ModelRun(spark, learner, attempt, False, *figures)
+    saved = write_table(models.predict(examples), attempt, "predictions")
+    Versions(spark, folder).publish({"version": version, "fingerprint": fingerprint})
+    return ModelRun.scored(models, saved, reused=False)

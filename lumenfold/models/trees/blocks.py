@@ -9,6 +9,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 
 from lumenfold.models.base import folds_of
 from lumenfold.models.trees.growth import MISSING_BIN, NO_SLOT
@@ -99,8 +100,8 @@ class Block:
         slots = request.slots.take(self.leaves(request.tree))
         weights = (slots != NO_SLOT) & (self.folds != request.fold)
         if request.bootstrap_seed is not None:
-            multiplier = np.random.default_rng(request.bootstrap_seed).integers(2**63) | 1
-            weights = weights * _draw_counts()[(self.hashes * multiplier) >> 48]
+            factor, shift = np.random.default_rng(request.bootstrap_seed).integers(2**63, size=2)
+            weights = weights * _draw_counts()[(self.hashes * (factor | 1) + (shift << 1)) >> 48]
         rows = np.flatnonzero(weights)
         slots = slots[rows].astype(np.intp)
         scores = np.full(len(rows), request.start)
@@ -121,6 +122,12 @@ class Block:
             np.add.at(histogram.ravel(), cells, amounts)
 
 
+def _row_hashes(batch: pa.RecordBatch) -> np.ndarray:
+    """64 well-mixed bits of each row's key."""
+    is_train = batch["is_train"].to_numpy(zero_copy_only=False)
+    return hash_array(2 * batch["row_id"].to_numpy() + is_train).view(np.int64)
+
+
 def bin_rows(
     batches: Iterable[pa.RecordBatch], inputs: FeatureSet, edges: Sequence[np.ndarray]
 ) -> Iterator[Block]:
@@ -131,13 +138,15 @@ def bin_rows(
         return Block.pack(*(np.concatenate(parts, axis=-1) for parts in zip(*waiting)))
 
     for batch in batches:
-        columns = np.ascontiguousarray(inputs.matrix(batch).T)
+        columns = inputs.matrix(batch).T
         bins = np.empty(columns.shape, dtype=np.uint8)
         for feature, upper_edges in enumerate(edges):
-            bins[feature] = MISSING_BIN + 1 + upper_edges.searchsorted(columns[feature])
-        bins[np.isnan(columns)] = MISSING_BIN
-        labels, hashes = batch["label"].to_numpy(), batch["_row_hash"].to_numpy()
-        waiting.append((bins, labels, folds_of(batch).astype(np.int16), hashes))
+            passed = columns[feature] > upper_edges[:, None]
+            passed.view(np.uint8).sum(axis=0, dtype=np.uint8, out=bins[feature])
+        # A missing value has passed no edge, and is the only one to stay in bin 0.
+        bins += ~np.isnan(columns)
+        labels, folds = batch["label"].to_numpy(), folds_of(batch).astype(np.int16)
+        waiting.append((bins, labels, folds, _row_hashes(batch)))
         if sum(len(part[1]) for part in waiting) >= BLOCK_ROWS:
             yield block()
             waiting.clear()

@@ -11,11 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenfold.models.base import MatrixModels, folds_of
+from lumenfold.models.base import Examples, MatrixModels, folds_of
 from lumenfold.models.trees.losses import LOSSES
 from lumenfold.models.trees.tree import LEAF, Tree
 from lumenfold.operators.feature_set import FeatureSet
-from lumenfold.runtime import ship_package
 from lumenfold.sources import storage
 from lumenfold.sources.tables import small_table
 
@@ -129,13 +128,12 @@ class TreeModels(MatrixModels):
                         "error": float(part.sum()),
                     }
 
-    def learning_curve(self, labelled: DataFrame) -> DataFrame:
+    def learning_curve(self, examples: Examples) -> DataFrame:
         """Per fold and number of trees, the training and held-out error, in one pass.
 
         ``is_best`` marks the fewest trees with the fold's lowest held-out error.
         """
-        ship_package(labelled.sparkSession)
-        shared = labelled.sparkSession.sparkContext.broadcast(self)
+        shared = examples.rows.sparkSession.sparkContext.broadcast(self)
 
         def staged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -146,8 +144,9 @@ class TreeModels(MatrixModels):
 
         best_first = "PARTITION BY fold ORDER BY validation_rmse NULLS LAST, n_trees"
         return (
-            labelled.select("fold", "label", *self.inputs.columns)
-            .mapInArrow(staged, "fold long, n_trees long, held_out boolean, n long, error double")
+            examples.with_inputs(self.inputs)
+            .training_batches()
+            .map(staged, "fold long, n_trees long, held_out boolean, n long, error double")
             .groupBy(F.expr("int(fold) AS fold"), F.expr("int(n_trees) AS n_trees"))
             .agg(
                 F.expr(f"{rmse('NOT held_out')} AS train_rmse"),

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from lumenfold.models.trees.tree import Tree
 
 FIRST_SEED = 71
 # Trees grow in groups small enough that one pass never builds more histogram cells than this.
-MAX_HISTOGRAM_CELLS = 8_000_000
+MAX_HISTOGRAM_CELLS = 5_500_000
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ class _TreeLearner(Learner):
     n_trees: int
     shape: TreeShape
     feature_share: float = 1.0
-    n_bins: int = 32
+    n_bins: int = 64
     seed: int = FIRST_SEED
 
     def load(self, spark: SparkSession, folder: str) -> TreeModels:
@@ -128,7 +129,8 @@ class BoostedTrees(_TreeLearner):
         models = TreeModels(examples.inputs, self.loss, members)
         if not members:
             return models
-        with BinnedRows(examples.training.where(trains), examples.inputs, self.n_bins) as rows:
+        usable = examples.batches().where(lambda b: pc.greater_equal(b["label"], loss.lowest_label))
+        with BinnedRows(usable, examples.inputs, self.n_bins) as rows:
             barren, patience = 0, math.ceil(5 / self.feature_share)
             for tree_no in range(self.n_trees):
                 trees = [
@@ -161,7 +163,7 @@ class RandomForest(_TreeLearner):
         models = TreeModels(examples.inputs, "squared", members)
         if not members:
             return models
-        with BinnedRows(examples.training, examples.inputs, self.n_bins) as rows:
+        with BinnedRows(examples.training_batches(), examples.inputs, self.n_bins) as rows:
             grown = self._grow(rows, models, tree_no=0, bootstrap=True)
             # Rounding in the histograms must not carry a leaf's mean outside the labels' range.
             trees = [

@@ -15,16 +15,13 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
 
-from lumenfold.functions import sql
 from lumenfold.models.trees.blocks import HistogramRequest, bin_rows, count_histograms
 from lumenfold.models.trees.tree import LEAF, Tree
-from lumenfold.operators.batches import summarize_batches
+from lumenfold.operators.batches import Batches
 from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.operators.sketch import RankSketch
 from lumenfold.runtime import shared_folder
-from lumenfold.schema import ROW_KEY
 from lumenfold.sources import storage
 
 SKETCH_POINTS_PER_BIN = 4
@@ -34,12 +31,10 @@ HISTOGRAM_FAN_IN = 8
 CHECKPOINT_INTERVAL = 25
 
 
-def _bin_edges(rows: DataFrame, inputs: FeatureSet, n_value_bins: int) -> list[np.ndarray]:
+def _bin_edges(rows: Batches, inputs: FeatureSet, n_value_bins: int) -> list[np.ndarray]:
     """Per feature, rising upper edges of about equally filled bins; the last is infinite."""
     size = SKETCH_POINTS_PER_BIN * n_value_bins
-    sketch = summarize_batches(
-        rows, inputs.columns, lambda b: RankSketch.of(inputs.matrix(b), size), RankSketch.merge
-    )
+    sketch = rows.summarize(lambda b: RankSketch.of(inputs.matrix(b), size), RankSketch.merge)
     inner = sketch.points[:, SKETCH_POINTS_PER_BIN - 1 : -1 : SKETCH_POINTS_PER_BIN]
     return [np.append(np.unique(points[np.isfinite(points)]), np.inf) for points in inner]
 
@@ -51,10 +46,10 @@ def _add_histograms(first: list[np.ndarray], second: list[np.ndarray]) -> list[n
 class BinnedRows:
     """Labelled rows, binned and cached on the executors for the length of a ``with`` block."""
 
-    def __init__(self, rows: DataFrame, inputs: FeatureSet, n_bins: int):
+    def __init__(self, rows: Batches, inputs: FeatureSet, n_bins: int):
         if not 3 <= n_bins <= 255:
             raise ValueError("Trees take 3 to 255 bins, one of them for missing values.")
-        self._spark = rows.sparkSession
+        self._spark = rows.frame.sparkSession
         self.n_bins = n_bins
         self._edges = edges = _bin_edges(rows, inputs, n_bins - 1)
 
@@ -62,9 +57,7 @@ class BinnedRows:
             for block in bin_rows(batches, inputs, edges):
                 yield pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
 
-        row_hash = f"xxhash64({', '.join(ROW_KEY)}) AS _row_hash"
-        columns = rows.selectExpr("fold", "label", row_hash, *map(sql.quoted, inputs.columns))
-        packed = columns.mapInArrow(pack, "block binary").rdd
+        packed = rows.map(pack, "block binary").rdd
         self._blocks = self._cached(packed.map(lambda row: pickle.loads(row.block)))
         self._superseded: list[RDD] = []
         self._checkpoint: str | None = None

@@ -5,15 +5,17 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lumenfold.functions import sql
-from lumenfold.runtime import ship_package, task_limit
+from lumenfold.runtime import materialize, ship_package, task_limit
 
 Summary = TypeVar("Summary")
 
@@ -59,52 +61,113 @@ def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[Summary]:
         yield from (pickle.loads(cell.as_buffer()) for cell in batch["summary"])
 
 
-def summarize_batches(
-    rows: DataFrame,
-    columns: Iterable[str],
-    summarize: Callable[[pa.RecordBatch], Summary],
-    merge: Callable[[list[Summary]], Summary],
-) -> Summary | None:
-    """Reduce ``columns`` of all rows to one summary of bounded size; ``None`` without rows.
-
-    Each task merges the summaries of its batches. Shuffles then merge the tasks' summaries,
-    ``FAN_IN`` at a time, until few enough are left to fetch.
-    """
-    ship_package(rows.sparkSession)
-    tasks = task_limit(rows.sparkSession)
-    partial = (
-        rows.selectExpr(*map(sql.quoted, dict.fromkeys(columns)))
-        .coalesce(tasks)
-        .mapInArrow(
+def as_slice(positions: np.ndarray) -> slice | np.ndarray:
+    """``positions`` as a slice if they are consecutive, so that indexing by them copies nothing."""
+    if len(positions) and np.all(np.diff(positions) == 1):
+        return slice(int(positions[0]), int(positions[-1]) + 1)
+    return positions
+
+
+def groups_of(keys: np.ndarray) -> dict[int, slice | np.ndarray]:
+    """The positions of each of a few distinct keys."""
+    return {key: as_slice(np.flatnonzero(keys == key)) for key in np.unique(keys).tolist()}
+
+
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"packed": [sink.getvalue().to_pybytes()]})
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for batch in batches:
+        for cell in batch["packed"]:
+            yield from pa.ipc.open_stream(cell.as_buffer(), options=options)
+
+
+@dataclass(frozen=True)
+class Batches:
+    """The rows of a DataFrame, as the Arrow batches that its tasks see."""
+
+    frame: DataFrame
+    schema: StructType
+    decode: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Iterable[str]) -> Batches:
+        """The given columns of ``rows``."""
+        ship_package(rows.sparkSession)
+        frame = rows.selectExpr(*map(sql.quoted, dict.fromkeys(columns)))
+        return cls(frame, frame.schema)
+
+    def map(self, change: Callable, schema: StructType | str) -> DataFrame:
+        """As ``DataFrame.mapInArrow``: ``change`` turns a task's batches into other batches."""
+        decode = self.decode
+        return self.frame.mapInArrow(lambda batches: change(decode(batches)), schema)
+
+    def materialized(self) -> Batches:
+        """Compute the batches once and checkpoint them whole and compressed.
+
+        Later passes then skip the conversion from Spark's rows, which dominates for wide tables.
+        """
+        return Batches(materialize(self.map(_pack, "packed binary")), self.schema, _unpack)
+
+    def pick(self, choose: Callable[[pa.RecordBatch], np.ndarray]) -> Batches:
+        """Of each batch, the rows at the positions that ``choose`` returns, in that order."""
+        decode = self.decode
+
+        def picked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in decode(batches):
+                if len(positions := choose(batch)):
+                    rows = as_slice(positions)
+                    yield batch[rows] if isinstance(rows, slice) else batch.take(rows)
+
+        return replace(self, decode=picked)
+
+    def where(self, test: Callable[[pa.RecordBatch], pa.Array]) -> Batches:
+        """The rows for which ``test`` is true."""
+        return self.pick(lambda batch: pc.indices_nonzero(test(batch)).to_numpy())
+
+    def summarize(
+        self,
+        summarize: Callable[[pa.RecordBatch], Summary],
+        merge: Callable[[list[Summary]], Summary],
+    ) -> Summary | None:
+        """Reduce all batches to one summary of bounded size; ``None`` without rows.
+
+        Each task merges the summaries of its batches. Shuffles then merge the tasks' summaries,
+        ``FAN_IN`` at a time, until few enough are left to fetch.
+        """
+        tasks = task_limit(self.frame.sparkSession)
+        partial = replace(self, frame=self.frame.coalesce(tasks)).map(
             lambda batches: _encode(_merge_all(map(summarize, batches), merge)), "summary binary"
         )
-    )
-    while tasks > FAN_IN:
-        tasks = math.ceil(tasks / FAN_IN)
-        partial = partial.repartition(tasks).mapInArrow(
-            lambda batches: _encode(_merge_all(_decode(batches), merge)), "summary binary"
-        )
-    return next(iter(_merge_all(_decode(partial.toArrow().to_batches()), merge)), None)
-
-
-def map_batches(
-    rows: DataFrame,
-    keep: Sequence[str],
-    columns: Iterable[str],
-    compute: Callable[[pa.RecordBatch], Sequence[pa.Array]],
-    added: str,
-) -> DataFrame:
-    """The columns ``keep``, then those declared in ``added``, which ``compute`` derives."""
-    ship_package(rows.sparkSession)
-    source = rows.selectExpr(*map(sql.quoted, dict.fromkeys([*keep, *columns])))
-    schema = StructType([source.schema[name] for name in keep] + StructType.fromDDL(added).fields)
-    names = schema.names
-
-    def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([*(batch[name] for name in keep), *compute(batch)], names=names)
-
-    return source.mapInArrow(extend, schema)
+        while tasks > FAN_IN:
+            tasks = math.ceil(tasks / FAN_IN)
+            partial = partial.repartition(tasks).mapInArrow(
+                lambda batches: _encode(_merge_all(_decode(batches), merge)), "summary binary"
+            )
+        return next(iter(_merge_all(_decode(partial.toArrow().to_batches()), merge)), None)
+
+    def derive(
+        self,
+        keep: Sequence[str],
+        compute: Callable[[pa.RecordBatch], Sequence[pa.Array]],
+        added: str,
+    ) -> DataFrame:
+        """The columns ``keep``, then those declared in ``added``, which ``compute`` returns."""
+        schema = StructType([self.schema[name] for name in keep] + StructType.fromDDL(added).fields)
+        names = schema.names
+
+        def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch([*(batch[name] for name in keep), *compute(batch)], names)
+
+        return self.map(extend, schema)
 
 
 def array_column(matrix: np.ndarray) -> pa.Array:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from lumenfold.operators.batches import array_column, map_batches, summarize_batches
+from lumenfold.operators.batches import Batches, array_column
 from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.operators.moments import Moments, reciprocal
 from lumenfold.operators.pivot import Pivot
@@ -84,7 +84,7 @@ class Embedding:
             return [array_column(block.project(standardized)) for block in self.blocks.values()]
 
         added = ", ".join(f"{column} array<double>" for column in self.features.columns)
-        return map_batches(wide, keep, self.pivot.features.columns, score, added)
+        return Batches.of(wide, [*keep, *self.pivot.features.columns]).derive(keep, score, added)
 
     def scores(self, wide: DataFrame) -> DataFrame:
         """The scores in long form: key, ``block``, ``component`` and ``score``."""
@@ -144,8 +144,8 @@ def fit_embedding(wide: DataFrame, pivot: Pivot, sizes: Mapping[str, int]) -> Em
     fewer than there are keys.
     """
     cells = _zero_filled(pivot)
-    moments = summarize_batches(
-        wide, cells.columns, lambda batch: Moments.of(cells.matrix(batch)), Moments.merge
+    moments = Batches.of(wide, cells.columns).summarize(
+        lambda batch: Moments.of(cells.matrix(batch)), Moments.merge
     )
     if moments is None:
         return _empty_embedding(pivot, sizes)
@@ -171,11 +171,8 @@ def _times_correlations(
         parts = (standardized[:, block] for block in columns)
         return [batch.num_rows, *(z.T @ (z @ basis) for z, basis in zip(parts, bases))]
 
-    n_keys, *products = summarize_batches(
-        wide,
-        scaled.pivot.features.columns,
-        summarize,
-        lambda parts: [sum(terms) for terms in zip(*parts)],
+    n_keys, *products = Batches.of(wide, scaled.pivot.features.columns).summarize(
+        summarize, lambda parts: [sum(terms) for terms in zip(*parts)]
     )
     return n_keys, [product / n_keys for product in products]
 

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions import sql
 
+# Arrays are transposed this many rows at a time, which stay in the processor's cache.
+TILE_ROWS = 512
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -63,7 +66,7 @@ class FeatureSet:
             if packed is None:
                 sources[column] = sql.quoted(column)
             else:
-                sources |= {name: f"{sql.quoted(column)}[{i}]" for i, name in enumerate(packed)}
+                sources |= {name: f"get({sql.quoted(column)}, {i})" for i, name in enumerate(packed)}
         return sources
 
     def expressions(self) -> dict[str, str]:
@@ -103,16 +106,22 @@ class FeatureSet:
         )
 
     def matrix(self, batch: pa.RecordBatch) -> np.ndarray:
-        """An Arrow batch as rows by features, with NaN for nulls that have no fill value."""
+        """An Arrow batch as rows by features, with NaN for nulls that have no fill value.
+
+        Each feature's values lie together in memory.
+        """
         names = self.names
-        matrix = np.empty((batch.num_rows, len(names)))
+        matrix = np.empty((batch.num_rows, len(names)), order="F")
         start = 0
         for column, packed in self.columns.items():
             values, width = batch[column], 1
             if packed is not None:
                 values, width = values.flatten(), len(packed)
             numbers = values.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
-            matrix[:, start : start + width] = numbers.reshape(batch.num_rows, width)
+            numbers = numbers.reshape(batch.num_rows, width)
+            for row in range(0, batch.num_rows, TILE_ROWS):
+                tile = slice(row, row + TILE_ROWS)
+                matrix[tile, start : start + width] = numbers[tile]
             start += width
         if self.fill_values:
             fills = np.array([self.fill_values.get(name, np.nan) for name in names])

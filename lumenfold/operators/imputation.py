@@ -11,9 +11,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from lumenfold.operators.batches import summarize_batches
+from lumenfold.operators.batches import Batches
 from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.operators.sketch import RankSketch
 from lumenfold.sources import storage
@@ -76,7 +76,7 @@ class _Search:
 
 
 def _search(
-    rows: DataFrame, features: FeatureSet, size: int, earlier: _Search | None = None
+    rows: Batches, features: FeatureSet, size: int, earlier: _Search | None = None
 ) -> _Search | None:
     unbounded = np.full(len(features.names), np.inf)
     low, high = earlier.tighter_bounds() if earlier else (-unbounded, unbounded)
@@ -89,10 +89,10 @@ def _search(
         n_up_to_low = np.count_nonzero(up_to_low, axis=0)
         return _Search(low, high, n_values, n_up_to_low, RankSketch.of(matrix, size))
 
-    return summarize_batches(rows, features.columns, summarize, _Search.merge)
+    return rows.summarize(summarize, _Search.merge)
 
 
-def _exact_middle(rows: DataFrame, features: FeatureSet, search: _Search) -> np.ndarray:
+def _exact_middle(rows: Batches, features: FeatureSet, search: _Search) -> np.ndarray:
     low, high = search.tighter_bounds()
 
     def summarize(batch: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -105,7 +105,7 @@ def _exact_middle(rows: DataFrame, features: FeatureSet, search: _Search) -> np.
         counts, values = zip(*parts)
         return sum(counts), [np.concatenate(pieces) for pieces in zip(*values)]
 
-    n_up_to_low, between = summarize_batches(rows, features.columns, summarize, merge)
+    n_up_to_low, between = rows.summarize(summarize, merge)
     medians = np.empty(len(low))
     for column, n in enumerate(search.n_values):
         ordered = np.concatenate([[low[column]], np.sort(between[column]), [high[column]]])
@@ -126,7 +126,7 @@ def _no_medians(features: FeatureSet) -> Medians:
 
 
 def exact_medians(
-    rows: DataFrame, features: FeatureSet, max_fetched: int = MAX_FETCHED_VALUES
+    rows: Batches, features: FeatureSet, max_fetched: int = MAX_FETCHED_VALUES
 ) -> Medians:
     """Each feature's exact median over ``rows``; an even count takes the mean of the middle two.
 
@@ -143,7 +143,7 @@ def exact_medians(
     return _as_medians(features, _exact_middle(rows, features, search), search.n_values)
 
 
-def estimated_medians(rows: DataFrame, features: FeatureSet, rank_error: float = 0.001) -> Medians:
+def estimated_medians(rows: Batches, features: FeatureSet, rank_error: float = 0.001) -> Medians:
     """Like :func:`exact_medians`, but within ``rank_error`` of the middle, mostly in one pass."""
     search = _search(rows, features, ESTIMATE_SKETCH_SIZE)
     if search is None:

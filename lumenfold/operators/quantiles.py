@@ -24,7 +24,11 @@ GRID_STEPS = 512
 SKETCH_ACCURACY = 4 * GRID_STEPS
 NARROWING_PER_PASS = GRID_STEPS / 5
 
-_GRID = ",".join(repr(step / GRID_STEPS) for step in range(GRID_STEPS + 1))
+# One string literal keeps the plan far smaller than hundreds of numbers would.
+_GRID_SHARES = ",".join(repr(step / GRID_STEPS) for step in range(GRID_STEPS + 1))
+_GRID = f"CAST(split('{_GRID_SHARES}', ',') AS array<double>)"
+# The SQL functions that round a quantile's position to the ranks of its two neighbours.
+_SIDES = ("floor", "ceil")
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,13 @@ class Quantile:
     @property
     def position(self) -> str:
         """Aggregate: where the quantile lies among the group's sorted values, counted from 0."""
-        return f"{sql.double(self.share)} * (count({self.value}) - 1)"
+        count = f"count({self.value})"
+        return f"if({count} = 0, NULL, {sql.double(self.share)} * ({count} - 1))"
+
+
+def _grid_point(name: str, step: str, otherwise: str) -> str:
+    """The sketched value at a step of the grid, or ``otherwise`` for a step beyond its ends."""
+    return f"coalesce(get({name}_grid, int({step})), {otherwise})"
 
 
 def _narrow(
@@ -56,20 +66,21 @@ def _narrow(
         low, high = quantile.bracket if bracketed else ("double('-inf')", "double('inf')")
         inside = f"if({value} > {low} AND {value} < {high}, {value}, NULL)"
         aggregates += [
-            f"min({low}) AS {name}_floor",
-            f"max({high}) AS {name}_ceiling",
+            f"min({low}) AS {name}_old_low",
+            f"max({high}) AS {name}_old_high",
             f"{quantile.position} - count_if({value} <= {low}) AS {name}_rank",
             f"{GRID_STEPS}D / greatest(count({inside}), 1) AS {name}_scale",
-            f"percentile_approx({inside}, CAST(split('{_GRID}', ',') AS array<double>),"
-            f" {SKETCH_ACCURACY}) AS {name}_grid",
+            f"percentile_approx({inside}, {_GRID}, {SKETCH_ACCURACY}) AS {name}_grid",
         ]
-        before = f"int(greatest(-1, least(floor(floor({name}_rank) * {name}_scale) - 1, {GRID_STEPS})))"
-        after = f"int(greatest(0, least(ceil((ceil({name}_rank) + 1) * {name}_scale), {GRID_STEPS}) + 1))"
+        # One step beyond the ranks on either side of the quantile covers the sketch's error.
+        before = f"floor(floor({name}_rank) * {name}_scale) - 1"
+        after = f"ceil((ceil({name}_rank) + 1) * {name}_scale) + 1"
         brackets += [
-            f"coalesce(get({name}_grid, {before}), {name}_floor) AS {quantile.bracket[0]}",
-            f"coalesce(get({name}_grid, {after}), {name}_ceiling) AS {quantile.bracket[1]}",
+            _grid_point(name, sql.clamped(before, -1, GRID_STEPS), f"{name}_old_low"),
+            _grid_point(name, sql.clamped(after, 0, GRID_STEPS + 1), f"{name}_old_high"),
         ]
-    return hot_rows.groupBy(key).agg(*map(F.expr, aggregates)).selectExpr(key, *brackets)
+    narrowed = hot_rows.groupBy(key).agg(*map(F.expr, aggregates)).selectExpr(key, *brackets)
+    return narrowed.toDF(key, *(end for quantile in quantiles for end in quantile.bracket))
 
 
 def hot_brackets(rows: DataFrame, slices: KeySlices, quantiles: Sequence[Quantile]) -> DataFrame:
@@ -84,22 +95,65 @@ def hot_brackets(rows: DataFrame, slices: KeySlices, quantiles: Sequence[Quantil
     return brackets
 
 
-def _is_gathered(value: str, quantiles: Sequence[Quantile]) -> str:
-    """Whether a value is inside one of its group's brackets, or its group has none."""
-    inside = (f"{value} > {q.bracket[0]} AND {value} < {q.bracket[1]}" for q in quantiles)
-    return f"coalesce({' OR '.join(inside)}, true)"
+def _gather(value: str, source: str) -> str:
+    return f"sort_array(collect_list({source})) AS _sorted_{value}"
+
 
+def _gather_all(
+    rows: DataFrame, key: str, aggregates: list[str], quantiles: Sequence[Quantile]
+) -> DataFrame:
+    """Aggregate, and pick the two neighbours of each quantile from all its group's values."""
+    lists = {_gather(quantile.value, quantile.value): None for quantile in quantiles}
+    neighbours = (
+        f"get(_sorted_{q.value}, int({side}({q.name}_position))) AS {q.name}_{side}"
+        for q in quantiles
+        for side in _SIDES
+    )
+    return rows.groupBy(key).agg(*map(F.expr, [*aggregates, *lists])).selectExpr("*", *neighbours)
 
-def _value_at(quantile: Quantile, ordered: str, rounding: str, bracketed: bool) -> str:
-    """The group's value at the quantile's position, rounded down or up."""
-    index = f"{rounding}({quantile.name}_position)"
-    if not bracketed:
-        return f"get({ordered}, int({index}))"
-    index += f" - {quantile.name}_skipped"
-    low, high = quantile.bracket
+
+def _gather_in_brackets(
+    rows: DataFrame, slices: KeySlices, aggregates: list[str], quantiles: Sequence[Quantile]
+) -> DataFrame:
+    """Like :func:`_gather_all`, but of a hot group only the values in its brackets are listed.
+
+    A neighbour's index in that list is its rank less the unlisted values before it. A neighbour
+    that is itself unlisted equals one end of the bracket.
+    """
+    brackets = F.broadcast(hot_brackets(rows, slices, quantiles))
+    listed, skips, neighbours = [], [], []
+    for value in dict.fromkeys(quantile.value for quantile in quantiles):
+        own = (quantile.bracket for quantile in quantiles if quantile.value == value)
+        inside = " OR ".join(f"{value} > {low} AND {value} < {high}" for low, high in own)
+        listed.append(f"if(NOT ({inside}), NULL, {value}) AS _listed_{value}")
+        aggregates = [*aggregates, _gather(value, f"_listed_{value}")]
+    for quantile in quantiles:
+        name, value, (low, high) = quantile.name, quantile.value, quantile.bracket
+        skips.append(f"if({value} <= {low} AND _listed_{value} IS NULL, 1, NULL) AS {name}_skip")
+        aggregates.append(f"count({name}_skip) AS {name}_skipped")
+        for side in _SIDES:
+            index = f"{side}({name}_position) - {name}_skipped"
+            found = sql.clamped(f"get(_sorted_{value}, int({index}))", low, high)
+            neighbours.append(
+                f"CASE WHEN {index} < 0 THEN {low} WHEN {index} >= size(_sorted_{value})"
+                f" THEN {high} ELSE {found} END AS {name}_{side}"
+            )
+    return (
+        rows.join(brackets, slices.key, "left")
+        .selectExpr("*", *listed)
+        .selectExpr("*", *skips)
+        .groupBy(slices.key)
+        .agg(*map(F.expr, aggregates))
+        .join(brackets, slices.key, "left")
+        .selectExpr("*", *neighbours)
+    )
+
+
+def _interpolated(name: str) -> str:
+    weight = f"({name}_position - floor({name}_position))"
     return (
-        f"CASE WHEN {index} < 0 THEN {low} WHEN {index} >= size({ordered}) THEN {high}"
-        f" ELSE least(greatest({ordered}[int({index})], {low}), {high}) END"
+        f"CASE WHEN {name}_position IS NULL THEN NULL WHEN {name}_floor = {name}_ceil"
+        f" THEN {name}_floor ELSE (1 - {weight}) * {name}_floor + {weight} * {name}_ceil END"
     )
 
 
@@ -115,40 +169,11 @@ def summarize_groups(
     """
     key = slices.key
     rows = rows.where(f"{key} IS NOT NULL")
-    bracketed = slices.any_hot and bool(quantiles)
-    if bracketed:
-        rows = rows.join(F.broadcast(hot_brackets(rows, slices, quantiles)), key, "left")
-
-    parts = [f"{aggregate} AS {name}" for name, aggregate in aggregates.items()]
-    neighbours, results = [], []
-    for number, value in enumerate(dict.fromkeys(quantile.value for quantile in quantiles)):
-        wanted = [quantile for quantile in quantiles if quantile.value == value]
-        gathered = _is_gathered(value, wanted) if bracketed else "true"
-        ordered, count = f"_ordered_{number}", f"_count_{number}"
-        parts += [
-            f"sort_array(collect_list(if({gathered}, {value}, NULL))) AS {ordered}",
-            f"count({value}) AS {count}",
-        ]
-        for quantile in wanted:
-            name, (low, high) = quantile.name, quantile.bracket
-            parts.append(f"{quantile.position} AS {name}_position")
-            if bracketed:
-                parts += [
-                    f"count_if({value} <= {low} AND NOT {gathered}) AS {name}_skipped",
-                    f"min({low}) AS {low}",
-                    f"min({high}) AS {high}",
-                ]
-            neighbours += [
-                f"{_value_at(quantile, ordered, 'floor', bracketed)} AS {name}_below",
-                f"{_value_at(quantile, ordered, 'ceil', bracketed)} AS {name}_above",
-                f"{name}_position - floor({name}_position) AS {name}_weight",
-            ]
-            results.append(
-                f"CASE WHEN {count} = 0 THEN NULL WHEN {name}_below = {name}_above THEN {name}_below"
-                f" ELSE (1 - {name}_weight) * {name}_below + {name}_weight * {name}_above"
-                f" END AS {name}"
-            )
-    summary = rows.groupBy(key).agg(*map(F.expr, parts))
-    if not quantiles:
-        return summary
-    return summary.selectExpr("*", *neighbours).selectExpr(key, *aggregates, *results)
+    named = [f"{aggregate} AS {name}" for name, aggregate in aggregates.items()]
+    named += [f"{quantile.position} AS {quantile.name}_position" for quantile in quantiles]
+    if slices.any_hot and quantiles:
+        summary = _gather_in_brackets(rows, slices, named, quantiles)
+    else:
+        summary = _gather_all(rows, key, named, quantiles)
+    results = (f"{_interpolated(quantile.name)} AS {quantile.name}" for quantile in quantiles)
+    return summary.selectExpr(key, *aggregates, *results)

@@ -21,14 +21,15 @@ SLICE = "_slice"
 # Session setting that fixes the rows per slice instead of deriving them from the table's size.
 SLICE_ROWS_SETTING = "spark.lumenfold.sliceRows"
 MIN_SLICE_ROWS = 25_000
+SLICES_PER_TASK = 16
 # Slices grow so that a table never has more than this many, which bounds the broadcast cuts.
 MAX_SLICES = 131_072
 PROBES_PER_SLICE = 32
 
 
 def _rows_per_slice(spark: SparkSession, n_rows: int) -> int:
-    quarter_task = n_rows // (4 * task_count(spark, n_rows))
-    default = min(max(quarter_task, MIN_SLICE_ROWS), MAX_TASK_ROWS)
+    part_of_task = n_rows // (SLICES_PER_TASK * task_count(spark, n_rows))
+    default = min(max(part_of_task, MIN_SLICE_ROWS), MAX_TASK_ROWS)
     wanted = int(spark.conf.get(SLICE_ROWS_SETTING, str(default)))
     return max(wanted, math.ceil(n_rows / MAX_SLICES))
 
@@ -52,14 +53,20 @@ class KeySlices:
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, key: str, order: Sequence[str], shortest_slice: int = 0
+        cls,
+        rows: DataFrame,
+        key: str,
+        order: Sequence[str],
+        shortest_slice: int = 0,
+        n_rows: int | None = None,
     ) -> KeySlices:
         """Find the hot keys of ``rows``, null included, and where to cut them.
 
-        Every slice of a hot key has at least ``shortest_slice`` rows.
+        Every slice of a hot key has at least ``shortest_slice`` rows. Passing ``n_rows`` saves
+        counting them.
         """
         spark = rows.sparkSession
-        n_rows = rows.count()
+        n_rows = rows.count() if n_rows is None else n_rows
         slice_rows = _rows_per_slice(spark, n_rows)
         uncut = cls(key, tuple(order), n_rows, slice_rows)
         if n_rows < 2 * slice_rows:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from lumenfold.runtime import concurrently, materialize
 from lumenfold.schema import FILE_ORDER, LIGHT, PLACE, PRICE, YEAR
 
 RAW_INPUTS = FeatureSet.of(YEAR, *LIGHT)
+IS_TRAIN = itemgetter("is_train")
 
 
 def _with_labels(folded: DataFrame) -> DataFrame:
@@ -34,24 +36,21 @@ def with_remainder_folds(readings: DataFrame) -> DataFrame:
     return _with_labels(readings.withColumn("fold", remainder_fold(PLACE)))
 
 
-def with_shuffled_folds(readings: DataFrame) -> DataFrame:
+def with_shuffled_folds(readings: DataFrame, places: KeySlices) -> DataFrame:
     """Add labels, and folds from a seeded shuffle of the training places."""
-    slices, folds = concurrently(
-        readings.sparkSession,
-        lambda: KeySlices.plan(readings, PLACE, FILE_ORDER),
-        lambda: shuffled_folds(readings.where("is_train"), PLACE),
-    )
-    return _with_labels(slices.attach(readings, folds.select(PLACE, "fold")))
+    folds = shuffled_folds(readings.where("is_train"), PLACE)
+    return _with_labels(places.attach(readings, folds.select(PLACE, "fold")))
 
 
 def feature_examples(
     readings: DataFrame, shape: FeatureSet | None = None, own_steps: Sequence[FeatureStep] = ()
 ) -> tuple[Examples, Features]:
     """Examples with all feature families as inputs, in a given ``shape`` or as found."""
+    places = KeySlices.plan(readings, PLACE, FILE_ORDER)
     features, labelled = concurrently(
         readings.sparkSession,
-        lambda: derive_features(readings, own_steps=own_steps),
-        lambda: materialize(with_shuffled_folds(readings).drop(PRICE)),
+        lambda: derive_features(readings, places, own_steps=own_steps),
+        lambda: materialize(with_shuffled_folds(readings, places).drop(PRICE)),
     )
     if shape is not None:
         features = features.arranged_as(shape)
@@ -60,7 +59,7 @@ def feature_examples(
 
 def training_medians(examples: Examples) -> Medians:
     """The inputs' exact medians over all training rows, with or without a label."""
-    return exact_medians(examples.wide.where("is_train"), examples.inputs)
+    return exact_medians(examples.batches(["is_train"]).where(IS_TRAIN), examples.inputs)
 
 
 def median_filled(examples: Examples) -> Examples:

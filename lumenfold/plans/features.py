@@ -7,7 +7,7 @@ the hot places. :meth:`Features.add_to` shuffles the narrow readings once and wi
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +50,8 @@ def statistics_set(group: str) -> FeatureSet:
     )
 
 
-def _pack_statistics(group: str) -> list[str]:
+def _packed(group: str) -> list[str]:
+    """SQL that packs the columns of :func:`statistics_by` into :func:`statistics_set`."""
     return [
         f"array({', '.join(f'{m}_{name}' for name in STATISTICS)}) AS {m}_by_{group}"
         for m in MEASURES
@@ -77,10 +78,9 @@ STANDARD_FEATURES = feature_set(STANDARD_TRAJECTORIES)
 PLACE_SUMMARY = statistics_set("place") + TREND_SET + SATURATION_SET
 
 
-def statistics_by(readings: DataFrame, slices: KeySlices, group: str) -> DataFrame:
-    """One row per key of ``slices`` with :func:`statistics_set`."""
-    statistics = group_statistics(with_area(readings), slices, dict.fromkeys(MEASURES, STATISTICS))
-    return statistics.selectExpr(slices.key, *_pack_statistics(group))
+def statistics_by(readings: DataFrame, slices: KeySlices) -> DataFrame:
+    """One row per key of ``slices``, with a column ``{measure}_{statistic}`` for each pair."""
+    return group_statistics(with_area(readings), slices, dict.fromkeys(MEASURES, STATISTICS))
 
 
 def summarize_places(readings: DataFrame, slices: KeySlices) -> DataFrame:
@@ -90,7 +90,7 @@ def summarize_places(readings: DataFrame, slices: KeySlices) -> DataFrame:
     return group_statistics(with_area(readings), slices, wanted).selectExpr(
         PLACE,
         "mean_light_rows AS n_rows",
-        *_pack_statistics("place"),
+        *_packed("place"),
         *TREND_SET.columns,
         "mean_light_saturated AS saturated_count",
     )
@@ -104,11 +104,11 @@ def pivot_histories(readings: DataFrame, pivot: Pivot | None = None) -> tuple[Pi
 
 
 def embed_places(
-    readings: DataFrame, embedding: Embedding | None = None, sizes: Mapping[str, int] = COMPONENTS
+    readings: DataFrame, embedding: Embedding | None = None
 ) -> tuple[Embedding, DataFrame]:
     """Each place's pivoted history and component scores; the embedding is fitted unless given."""
     pivot, wide = pivot_histories(readings, embedding.pivot if embedding else None)
-    embedding = embedding or fit_embedding(wide, pivot, sizes)
+    embedding = embedding or fit_embedding(wide, pivot, COMPONENTS)
     return embedding, embedding.project(wide, wide.columns)
 
 
@@ -156,44 +156,42 @@ class Features:
 
 def derive_features(
     readings: DataFrame,
-    order: Sequence[str] = FILE_ORDER,
+    places: KeySlices | None = None,
     state: FeatureState | None = None,
     own_steps: Sequence[FeatureStep] = (),
 ) -> Features:
     """Analyse ``readings`` for all ten families, and fail if one would change the row count.
 
-    ``order`` puts a place's rows in sequence and tells them apart. With a saved ``state``, year
-    statistics and components are not fitted again. The numeric columns that ``own_steps`` add
-    become further features.
+    ``places`` says how each place's rows are ordered and sliced; the default is file order. With a
+    saved ``state``, year statistics and components are not fitted again. The numeric columns that
+    ``own_steps`` add become further features.
     """
-    spark = readings.sparkSession
-
-    def analyse_places() -> tuple[KeySlices, History, DataFrame]:
-        slices = KeySlices.plan(readings, PLACE, order)
-        history, summary = concurrently(
-            spark,
-            lambda: History.prepare(readings, slices, LIGHT),
-            lambda: materialize(summarize_places(readings, slices).drop("n_rows")),
-        )
-        return slices, history, summary
+    with_own = checked_chain(readings, own_steps) if own_steps else readings
+    own = FeatureSet.of(*(name for name in with_own.columns if name not in readings.columns))
+    places = places or KeySlices.plan(readings, PLACE, FILE_ORDER)
 
     def analyse_years() -> DataFrame:
         if state:
             return state.year_statistics
-        return _per_year(statistics_by(readings, KeySlices.plan(readings, YEAR, order), "year"))
+        slices = KeySlices.plan(readings, YEAR, places.order, n_rows=places.n_rows)
+        return _per_year(statistics_by(readings, slices).selectExpr(YEAR, *_packed("year")))
 
     def analyse_trajectories() -> tuple[Embedding, DataFrame]:
-        embedding, places = embed_places(readings, state.embedding if state else None)
-        return embedding, materialize(places)
-
-    (slices, history, summary), years, (embedding, embedded) = concurrently(
-        spark, analyse_places, analyse_years, analyse_trajectories
+        embedding, embedded = embed_places(readings, state.embedding if state else None)
+        return embedding, materialize(embedded)
+
+    history, summary, years, (embedding, embedded) = concurrently(
+        readings.sparkSession,
+        lambda: History.prepare(readings, places, LIGHT),
+        lambda: materialize(summarize_places(readings, places).drop("n_rows")),
+        analyse_years,
+        analyse_trajectories,
     )
     trajectories = embedding.pivot.features + embedding.features
 
     def join_places(rows: DataFrame, per_place: DataFrame) -> DataFrame:
         # The window has left the rows sorted. Spark underrates arrays, and might broadcast these.
-        return rows.join(slices.replicate(per_place).hint("merge"), slices.columns, "left")
+        return rows.join(places.replicate(per_place).hint("merge"), places.columns, "left")
 
     def add_place_summary(rows: DataFrame) -> DataFrame:
         return PLACE_SUMMARY.pad(join_places(rows, summary)).fillna({"saturated_count": 0})
@@ -212,9 +210,7 @@ def derive_features(
         FeatureStep("trajectory embedding", add_trajectories),
         FeatureStep("year statistics", add_years),
     )
-    with_own = checked_chain(readings, own_steps) if own_steps else readings
     # The standard steps cannot lose rows, so one count covers them all unless it is off.
-    if chain(readings, steps).count() != slices.n_rows:
+    if chain(readings, steps).count() != places.n_rows:
         checked_chain(readings, steps)
-    own = FeatureSet.of(*(name for name in with_own.columns if name not in readings.columns))
     return Features(feature_set(trajectories) + own, steps, FeatureState(years, embedding))

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -12,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.models import presets
-from lumenfold.models.base import Examples, Learner
+from lumenfold.models.base import Examples, Learner, Unseen, Widen
 from lumenfold.models.runner import ModelRun, finished_run, run_model
 from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.plans.examples import training_medians
-from lumenfold.runtime import concurrently, materialize
+from lumenfold.runtime import concurrently, materialize, once
 from lumenfold.schema import ROW_KEY
 from lumenfold.sources.reports import ranked
 
@@ -112,25 +111,18 @@ class FittedStack:
         """The model with the lowest error."""
         return ranked(self.scores)[0]
 
-    def predict(
-        self,
-        model: str,
-        rows: DataFrame,
-        widen: Callable[[DataFrame], DataFrame],
-        key: Sequence[str],
-    ) -> DataFrame:
+    def predict(self, model: str, rows: DataFrame, widen: Widen, key: Sequence[str]) -> DataFrame:
         """``rows`` with the mean ``prediction`` of a model's saved fold models.
 
         ``widen`` adds the features and ``key`` identifies a row. For a stacker, all base models
         predict first.
         """
-        unseen = rows.withColumn("fold", F.expr("int(NULL)"))
+        unseen = Unseen(rows, widen)
         bases = [spec.name for spec in self.specs if not spec.is_stacker]
         if model not in bases:
-            wide = widen(unseen)
-            predictions = {name: self.runs[name].models.predict(wide, key) for name in bases}
-            unseen = _with_base_predictions(unseen, predictions, key)
-        return self.runs[model].models.predict(widen(unseen), rows.columns)
+            predictions = {name: self.runs[name].models.predict(unseen, key) for name in bases}
+            unseen = Unseen(_with_base_predictions(rows, predictions, key), widen)
+        return self.runs[model].models.predict(unseen, rows.columns)
 
 
 class Stack:
@@ -147,19 +139,15 @@ class Stack:
         self.specs = list(specs)
         self.examples = examples
         self._one_at_a_time = one_at_a_time
-        self._fill_values: dict[str, float] | None = None
-        self._lock = threading.Lock()
+        self._medians = once(lambda: training_medians(examples))
 
     def _features_of(self, spec: ModelSpec) -> FeatureSet:
         features = self.examples.inputs
         if spec.columns is not None:
             features = features.only(spec.columns)
-        if not (spec.filled and features.columns):
-            return features
-        with self._lock:
-            if self._fill_values is None:
-                self._fill_values = training_medians(self.examples).fill_values
-        return features.filled(self._fill_values)
+        if spec.filled and features.columns:
+            features = features.filled(self._medians().fill_values)
+        return features
 
     def _fit_level(
         self, specs: Sequence[ModelSpec], examples: Examples, folder: str, force: bool
@@ -169,7 +157,7 @@ class Stack:
         def fit(spec: ModelSpec) -> ModelRun:
             shared = examples.inputs
             if spec.filled and shared.columns:
-                shared = shared.filled(training_medians(Examples(examples.rows, shared)).fill_values)
+                shared = shared.filled(training_medians(examples).fill_values)
             own = examples.with_inputs(shared + self._features_of(spec))
             return run_model(spec.learner, own, f"{folder}/models/{spec.name}", force)
 
@@ -184,16 +172,12 @@ class Stack:
         ``rows`` stands in for the examples' own rows, with other labels. Stackers learn from the
         bases' out-of-fold predictions, under the same folds.
         """
-        rows = self.examples.rows if rows is None else rows
+        examples = self.examples if rows is None else self.examples.with_rows(rows)
         bases = [spec for spec in self.specs if not spec.is_stacker]
-        level = replace(self.examples, rows=rows, inputs=FeatureSet())
-        runs = self._fit_level(bases, level, folder, force)
+        runs = self._fit_level(bases, examples.with_inputs(FeatureSet()), folder, force)
         if stackers := [spec for spec in self.specs if spec.is_stacker]:
             predictions = {name: run.predictions for name, run in runs.items()}
-            level = replace(
-                self.examples,
-                rows=_with_base_predictions(rows, predictions, ROW_KEY),
-                inputs=FeatureSet.of(*map(_base_column, predictions)),
-            )
+            level = examples.with_rows(_with_base_predictions(examples.rows, predictions, ROW_KEY))
+            level = level.with_inputs(FeatureSet.of(*map(_base_column, predictions)))
             runs |= self._fit_level(stackers, level, folder, force)
         return FittedStack(self.specs, runs)

@@ -79,7 +79,7 @@ def trajectory_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: KeySlices.plan(readings, PLACE, FILE_ORDER), lambda: embed_places(readings)
     )
     places = STANDARD_TRAJECTORIES.arrange(places, embedding.pivot.features + embedding.features)
-    rows = STANDARD_TRAJECTORIES.pad(slices.attach(readings, places))
+    rows = STANDARD_TRAJECTORIES.pad(slices.attach(readings, places.hint("merge")))
     return rows.select(*ROW_KEY, PLACE, *STANDARD_TRAJECTORIES.columns)
 
 

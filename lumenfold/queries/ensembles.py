@@ -141,7 +141,7 @@ def _stacking_examples(store: PredictionStore) -> Examples:
 
 def _filled_stacking_examples(spark: SparkSession, data_dir: str) -> Examples:
     examples = _stacking_examples(read_store(spark, data_dir))
-    medians = exact_medians(examples.labels, BASE_INPUTS)
+    medians = exact_medians(examples.training_batches(), BASE_INPUTS)
     return examples.with_inputs(BASE_INPUTS.filled(medians.fill_values))
 
 
@@ -149,7 +149,7 @@ def stacked_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend the base models with a ridge regression, using the best of fifty penalties."""
     examples = _filled_stacking_examples(spark, data_dir)
     models = fit_and_save(presets.TUNED_RIDGE, examples, new_run_folder(spark, "stacked_ridge"))
-    return models.predict(examples.wanted, STACKED_COLUMNS).withColumn("alpha", F.lit(models.alpha))
+    return models.predict(examples, STACKED_COLUMNS).withColumn("alpha", F.lit(models.alpha))
 
 
 def stacked_ridge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +166,7 @@ def stacked_ridge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stack_with_trees(name: str, examples: Examples) -> DataFrame:
     folder = new_run_folder(examples.rows.sparkSession, name)
     models = fit_and_save(presets.shortened(presets.STACKING_BOOSTER), examples, folder)
-    return models.predict(examples.wanted, STACKED_COLUMNS)
+    return models.predict(examples, STACKED_COLUMNS)
 
 
 def stacked_trees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lumenfold.functions import sql
 from lumenfold.functions.scalars import with_area
 from lumenfold.operators.aggregates import Aggregate, GroupValues, group_statistics
+from lumenfold.operators.batches import Batches
 from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.operators.history import (
     DEPTH,
@@ -24,7 +25,7 @@ from lumenfold.operators.joins import attach_lookup
 from lumenfold.operators.profile import profile_features
 from lumenfold.operators.skew import KeySlices
 from lumenfold.operators.steps import FeatureStep, checked_chain
-from lumenfold.plans.examples import RAW_INPUTS
+from lumenfold.plans.examples import IS_TRAIN, RAW_INPUTS
 from lumenfold.plans.experiment import export_features, load_delivery
 from lumenfold.plans.features import (
     SATURATION,
@@ -54,16 +55,17 @@ def _by_place(spark: SparkSession, data_dir: str) -> tuple[DataFrame, KeySlices]
 def place_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each row eleven statistics of light and area over all rows of its place."""
     readings, slices = _by_place(spark, data_dir)
-    rows = slices.attach(readings, statistics_by(readings, slices, "place"))
-    return statistics_set("place").unpack(rows, [*ROW_KEY, PLACE])
+    names = statistics_set("place").names
+    places = statistics_by(readings, slices).toDF(PLACE, *names)
+    return slices.attach(readings, places).selectExpr(*ROW_KEY, PLACE, *names)
 
 
 def year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each row eleven statistics of light and area over all rows of its year."""
     readings = read_pooled(spark, data_dir)
-    years = statistics_by(readings, KeySlices.plan(readings, YEAR, FILE_ORDER), "year")
-    rows = attach_lookup(readings, years, YEAR, FILE_ORDER)
-    return statistics_set("year").unpack(rows, [*ROW_KEY, YEAR])
+    names = statistics_set("year").names
+    years = statistics_by(readings, KeySlices.plan(readings, YEAR, FILE_ORDER)).toDF(YEAR, *names)
+    return attach_lookup(readings, years, YEAR, FILE_ORDER).selectExpr(*ROW_KEY, YEAR, *names)
 
 
 def _in_file_order(
@@ -181,7 +183,7 @@ def feature_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
     features = derive_features(readings)
     saved = export_features(readings, features, output)
     flat = FeatureSet.of(*features.found.names)
-    profiles = profile_features(saved, flat, "is_train")
+    profiles = profile_features(Batches.of(saved, saved.columns), flat, "is_train")
     return small_table(
         spark,
         (
@@ -198,7 +200,8 @@ def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing and infinite readings of both data sets with saved training medians."""
     output = new_run_folder(spark, "median_impute")
     readings = read_pooled(spark, data_dir, as_delivered=True)
-    exact_medians(readings.where("is_train"), RAW_INPUTS).save(spark, output)
+    train, _ = split_pool(readings)
+    exact_medians(Batches.of(train, RAW_INPUTS.columns), RAW_INPUTS).save(spark, output)
     filled = RAW_INPUTS.filled(Medians.load(spark, output).fill_values)
     replaced = " + ".join(f"int({sql.finite(f'double({name})')} IS NULL)" for name in filled.names)
     rows = filled.unpack(readings, [*ROW_KEY, f"{replaced} AS n_replaced"])
@@ -217,10 +220,11 @@ def feature_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     output = new_run_folder(spark, "feature_fill_values")
     rows = _standard_features(spark, data_dir)
+    batches = Batches.of(rows, ["is_train", *STANDARD_FEATURES.columns]).materialized()
     medians, profiles = concurrently(
         spark,
-        lambda: exact_medians(rows.where("is_train"), STANDARD_FEATURES),
-        lambda: profile_features(rows, STANDARD_FEATURES, "is_train"),
+        lambda: exact_medians(batches.where(IS_TRAIN), STANDARD_FEATURES),
+        lambda: profile_features(batches, STANDARD_FEATURES, "is_train"),
     )
     medians.save(spark, output)
     filled = STANDARD_FEATURES.filled(medians.fill_values)
@@ -241,7 +245,8 @@ def feature_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate and save all features' training medians in one pass, within 0.1% in rank."""
     train, _ = split_pool(_standard_features(spark, data_dir))
-    medians = estimated_medians(train, STANDARD_FEATURES, rank_error=0.001)
+    batches = Batches.of(train, STANDARD_FEATURES.columns)
+    medians = estimated_medians(batches, STANDARD_FEATURES, rank_error=0.001)
     medians.save(spark, new_run_folder(spark, "approx_fill_values"))
     lines = ((name, n, medians.fill_values[name]) for name, n in medians.n_values.items())
     return small_table(spark, lines, "feature string, n_values long, fill_value double")

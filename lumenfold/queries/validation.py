@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.scalars import price_of
 from lumenfold.models.bands import BandMeans, LightBands
-from lumenfold.models.base import Examples, FoldModels
+from lumenfold.models.base import Examples, FoldModels, Unseen
 from lumenfold.models.estimator import Stages
 from lumenfold.models.ridge import Ridge, log_spaced
 from lumenfold.models.runner import cross_predict, fit_and_save
@@ -82,7 +82,7 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the evaluation table with saved ridge fold models, and write the prices as CSV."""
     output = new_run_folder(spark, "batch_predict")
     models = saved_baseline(spark, data_dir, f"{output}/model")
-    unseen = read_table(spark, data_dir, "light_eval").withColumn("fold", F.expr("int(NULL)"))
+    unseen = Unseen(read_table(spark, data_dir, "light_eval"))
     prices = models.predict(unseen, ["row_id"]).withColumn("predicted_price", price_of("prediction"))
     write_price_files(prices, output, "row_id")
     return prices

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import io
 import math
 import tempfile
@@ -11,7 +12,8 @@ import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
-from typing import Any
+from typing import Any, TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,10 @@ from lumenfold.sources import storage
 # Fewer rows than the first do not repay a task of their own; more than the second make it heavy.
 MIN_TASK_ROWS = 4_000
 MAX_TASK_ROWS = 500_000
+# Spark does not cut files into smaller pieces than this.
+MIN_SPLIT_BYTES = 4 * 2**20
+
+Result = TypeVar("Result")
 
 _lock = threading.RLock()
 _own_folders: dict[str, str] = {}
@@ -71,6 +77,19 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return min(task_limit(spark), max(1, to_fill_cores, math.ceil(n_rows / MAX_TASK_ROWS)))
 
 
+def spread(frame: DataFrame, column: str) -> DataFrame:
+    """Deal the rows of a few small files out to all cores, ahead of costly work on each row.
+
+    Anything larger is split well enough by the scan, and is not shuffled.
+    """
+    spark, files = frame.sparkSession, frame.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return frame
+    n_bytes = sum(storage.size_in_bytes(spark, unquote(file)) for file in files)
+    return frame.repartition(cores, column) if n_bytes < cores * MIN_SPLIT_BYTES else frame
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order."""
     if len(jobs) <= 1:
@@ -80,6 +99,17 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """``compute``, run at the first call only, even if several threads call at the same time."""
+    lock, cached = threading.Lock(), functools.cache(compute)
+
+    def result() -> Result:
+        with lock:
+            return cached()
+
+    return result
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per application."""
     context = spark.sparkContext

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from lumenfold.functions.scalars import with_finite
 from lumenfold.sources import storage
 
+MAX_DICTIONARIES = 32
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies; it may be one file or a folder of files."""
@@ -37,7 +39,9 @@ def write_table(
 ) -> DataFrame:
     """Save ``rows`` as the Parquet table ``name`` in ``folder`` and return it as read back."""
     path = f"{folder}/{name}"
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    # Building hundreds of dictionaries at once doubles the time to write, to save a fifth in size.
+    writer = rows.write.option("parquet.enable.dictionary", len(rows.columns) <= MAX_DICTIONARIES)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     saved = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return saved.select(rows.columns) if partition_by else saved
 
@@ -46,7 +50,7 @@ def read_batches(
     spark: SparkSession, folder: str, schema: str, before: int | None = None
 ) -> DataFrame:
     """A table that a stream writes as ``batch=N`` subfolders, or its batches ``before`` one."""
-    if before == 0 or not storage.list_names(spark, folder):
+    if before == 0 or not storage.exists(spark, folder):
         return small_table(spark, [], schema)
     rows = spark.read.schema(f"{schema}, batch long").parquet(folder)
     return (rows if before is None else rows.where(f"batch < {before}")).drop("batch")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
@@ -29,8 +30,15 @@ class Versions:
         return f"v-{uuid.uuid4().hex[:12]}"
 
     def _last_number(self) -> int:
-        names = storage.list_names(self.spark, f"{self.folder}/_manifests")
-        return max((int(name) for name in names if name.isdigit()), default=0)
+        """Found by bisection, since a long-lived stream leaves too many manifests to list."""
+
+        def is_absent(number: int) -> bool:
+            return not storage.exists(self.spark, self._manifest_path(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.folder}/_manifests/{number:010}"

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lumenfold.operators.batches import summarize_batches
+from lumenfold.operators.batches import Batches
 from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.operators.imputation import Medians, estimated_medians, exact_medians
 from lumenfold.operators.moments import Moments
@@ -56,7 +56,7 @@ def test_merged_moments_keep_their_precision_far_from_zero():
     ],
 )
 def test_infinities_count_as_values_but_are_never_the_fill(spark, values, fill):
-    rows = small_table(spark, [[value] for value in values], "x double")
+    rows = Batches.of(small_table(spark, [[value] for value in values], "x double"), ["x"])
     assert exact_medians(rows, FeatureSet.of("x")).fill_values == {"x": fill}
 
 
@@ -74,7 +74,7 @@ def columns():
 
 @pytest.mark.parametrize("max_fetched", [1, 1_000_000])
 def test_medians_are_exact_however_little_may_be_fetched(spark, columns, max_fetched, tmp_path):
-    rows = spark.createDataFrame(pa.table(columns))
+    rows = Batches.of(spark.createDataFrame(pa.table(columns)), columns)
     exact_medians(rows, FeatureSet.of(*columns), max_fetched).save(spark, str(tmp_path))
     expected = {name: np.nanmedian(values) for name, values in columns.items()}
     assert Medians.load(spark, str(tmp_path)).fill_values == expected
@@ -82,7 +82,7 @@ def test_medians_are_exact_however_little_may_be_fetched(spark, columns, max_fet
 
 @pytest.mark.parametrize("rank_error", [1e-3, 1e-5])
 def test_estimates_meet_the_rank_error_asked_for(spark, columns, rank_error):
-    rows = spark.createDataFrame(pa.table(columns))
+    rows = Batches.of(spark.createDataFrame(pa.table(columns)), columns)
     found = estimated_medians(rows, FeatureSet.of(*columns), rank_error)
     for name, values in columns.items():
         n, estimate = found.n_values[name], found.fill_values[name]
@@ -95,5 +95,5 @@ def test_summaries_of_many_tasks_and_batches_are_merged_in_stages(spark):
     session.conf.set("spark.sql.shuffle.partitions", "40")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     rows = session.range(6_000, numPartitions=50)
-    total = summarize_batches(rows, ["id"], lambda batch: sum(batch["id"].to_pylist()), sum)
+    total = Batches.of(rows, ["id"]).summarize(lambda batch: sum(batch["id"].to_pylist()), sum)
     assert total == sum(range(6_000))

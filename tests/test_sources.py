@@ -66,6 +66,15 @@ def test_upserts_overlay_each_other_across_rewrites(spark, tmp_path, monkeypatch
         assert sorted(KeyedTable(spark, str(tmp_path), ["key"]).read().collect()) == sorted(expected.items())
 
 
+def test_a_table_clears_away_only_its_own_old_parts(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"]).replace(spark.range(1))
+    (of_earlier_run,) = tmp_path.glob("v-*")
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    copies = [table.replace(spark.range(size)) for size in range(2, 7)]
+    assert [copy.count() for copy in copies[-2:]] == [5, 6]
+    assert of_earlier_run.exists() and len(list(tmp_path.glob("v-*"))) == 3
+
+
 @pytest.mark.parametrize("change", [KeyedTable.upsert, KeyedTable.replace])
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path, change):
     table = KeyedTable(spark, str(tmp_path), ["id"])

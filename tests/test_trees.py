@@ -111,7 +111,7 @@ def test_booster_equals_naive_tree_growing(data, examples, learner):
 def test_checkpoints_groups_and_staged_sums_do_not_change_the_model(data, examples, monkeypatch):
     monkeypatch.setattr(training, "CHECKPOINT_INTERVAL", 1)
     monkeypatch.setattr(training, "HISTOGRAM_FAN_IN", 2)
-    monkeypatch.setattr(learners, "MAX_HISTOGRAM_CELLS", 1_500)
+    monkeypatch.setattr(learners, "MAX_HISTOGRAM_CELLS", 3_000)
     learner = replace(BOOSTER, n_trees=4, shape=replace(SHAPE, max_depth=4))
     found = in_file_order(cross_predict(learner, examples))
     assert_close(found.prediction, naive_booster(data, learner), rtol=1e-5)
@@ -125,11 +125,11 @@ LEARNERS = [
 
 @pytest.mark.parametrize("learner", LEARNERS, ids=["booster", "forest"])
 def test_reloaded_models_predict_the_same_and_never_saw_their_fold(spark, examples, learner, tmp_path):
-    fresh = fit_and_save(learner, examples, str(tmp_path)).predict(examples.wanted)
-    assert_same_rows(learner.load(spark, str(tmp_path)).predict(examples.wanted), fresh)
+    fresh = fit_and_save(learner, examples, str(tmp_path)).predict(examples)
+    assert_same_rows(learner.load(spark, str(tmp_path)).predict(examples), fresh)
 
     spoiled = examples.rows.withColumn("label", F.expr("if(fold = 1, 100 - label, label)"))
-    refitted = in_file_order(cross_predict(learner, replace(examples, rows=spoiled)))
+    refitted = in_file_order(cross_predict(learner, examples.with_rows(spoiled)))
     changed = ~np.isclose(refitted.prediction, in_file_order(fresh).prediction)
     assert list(changed) == list(refitted.fold != 1)
 
@@ -141,16 +141,16 @@ def test_the_members_of_a_fold_differ(examples, learner):
 
 
 def test_boosting_ends_when_nothing_is_left_to_split(examples):
-    constant = replace(examples, rows=examples.rows.withColumn("label", F.lit(2.5)))
+    constant = examples.with_rows(examples.rows.withColumn("label", F.lit(2.5)))
     fitted = replace(BOOSTER, n_trees=20_000).fit(constant)
     assert {len(member.trees) for member in fitted.members} == {5}
-    assert_close(to_frame(fitted.predict(constant.wanted)).prediction.unique(), [2.5])
+    assert_close(to_frame(fitted.predict(constant)).prediction.unique(), [2.5])
 
 
 def test_negative_labels_do_not_train_a_poisson_model(examples):
     learner = replace(BOOSTER, n_trees=1, loss="poisson")
     fits = (
-        replace(examples, rows=examples.rows.withColumn("label", F.expr(f"if(x2 = 1, {low}, label)")))
+        examples.with_rows(examples.rows.withColumn("label", F.expr(f"if(x2 = 1, {low}, label)")))
         for low in (-0.1, -50)
     )
     first, second = (in_file_order(cross_predict(learner, fit)).prediction for fit in fits)
@@ -205,7 +205,7 @@ def test_curve_starts_at_the_mean_and_training_error_falls(spark, awkward_dir):
 
 def test_curve_ends_at_the_error_of_the_whole_model(data, examples):
     _, labels, folds = data
-    curve = to_frame(BOOSTER.fit(examples).learning_curve(examples.training), "fold")
+    curve = to_frame(BOOSTER.fit(examples).learning_curve(examples), "fold")
     errors = naive_booster(data, BOOSTER) - labels
     last = [np.sqrt(np.mean(errors[folds == fold] ** 2)) for fold in range(3)]
     assert_close(curve.validation_rmse[curve.n_trees == BOOSTER.n_trees], last, rtol=1e-5)
