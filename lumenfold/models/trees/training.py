@@ -28,7 +28,7 @@ SKETCH_POINTS_PER_BIN = 4
 # Histograms are summed in a tree of shuffles, about this many at a time.
 HISTOGRAM_FAN_IN = 8
 # After this many trees the blocks are checkpointed, which bounds the work that a lost executor costs.
-CHECKPOINT_INTERVAL = 25
+CHECKPOINT_INTERVAL = 10
 
 
 def _bin_edges(rows: Batches, inputs: FeatureSet, n_value_bins: int) -> list[np.ndarray]:
@@ -97,11 +97,15 @@ class BinnedRows:
     def advance(self, trees: Sequence[Tree]) -> None:
         """Add one tree per member to the rows' scores; the next pass carries this out."""
         self._superseded.append(self._blocks)
-        self._blocks = self._cached(self._blocks.map(lambda block: block.advanced(trees)))
+        advanced = self._blocks.map(lambda block: block.advanced(trees))
         self._n_advances += 1
-        if self._n_advances % CHECKPOINT_INTERVAL == 0:
-            shared_folder(self._spark)
-            self._blocks.checkpoint()
+        if self._n_advances % CHECKPOINT_INTERVAL:
+            self._blocks = self._cached(advanced)
+            return
+        shared_folder(self._spark)
+        # Unlike a mapped RDD, a union keeps no Python reference to the RDDs that came before it.
+        self._blocks = self._cached(self._spark.sparkContext.union([advanced]))
+        self._blocks.checkpoint()
 
     def with_value_thresholds(self, tree: Tree) -> Tree:
         """The same tree for raw feature values instead of bin numbers."""

@@ -12,7 +12,7 @@ from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.runtime import concurrently
 from lumenfold.schema import CSV_COLUMNS, PRICE
 from lumenfold.sources import storage
-from lumenfold.sources.tables import split_pool, write_table
+from lumenfold.sources.tables import replacing, split_pool, write_table
 
 PRICE_HEADER = CSV_COLUMNS[PRICE][0]
 
@@ -46,9 +46,8 @@ def write_price_files(prices: DataFrame, folder: str, key: str) -> None:
     """
     per_model = ["model"] if "model" in prices.columns else []
     ordered = prices.selectExpr(*per_model, key, f"predicted_price AS {PRICE_HEADER}")
-    ordered.orderBy(*per_model, key).write.partitionBy(per_model).csv(
-        f"{folder}/prices", mode="overwrite", header=True
-    )
+    writer = replacing(ordered.orderBy(*per_model, key).write)
+    writer.partitionBy(per_model).csv(f"{folder}/prices", header=True)
 
 
 def write_feature_tables(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +34,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
     return spark.readStream.schema(schema).options(**options).parquet(pattern)
 
 
+def replacing(writer: DataFrameWriter) -> DataFrameWriter:
+    """Have a write take the place of an earlier run's whole output, with all its partitions."""
+    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -41,7 +46,7 @@ def write_table(
     path = f"{folder}/{name}"
     # Building hundreds of dictionaries at once doubles the time to write, to save a fifth in size.
     writer = rows.write.option("parquet.enable.dictionary", len(rows.columns) <= MAX_DICTIONARIES)
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    replacing(writer).partitionBy(list(partition_by)).parquet(path)
     saved = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return saved.select(rows.columns) if partition_by else saved
 

@@ -117,6 +117,22 @@ def test_checkpoints_groups_and_staged_sums_do_not_change_the_model(data, exampl
     assert_close(found.prediction, naive_booster(data, learner), rtol=1e-5)
 
 
+def test_training_survives_the_loss_of_all_cached_blocks(spark, data, examples, monkeypatch):
+    histograms, context = training.BinnedRows.histograms, spark.sparkContext._jsc
+
+    def after_losing_the_cache(rows, requests):
+        for rdd_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        return histograms(rows, requests)
+
+    monkeypatch.setattr(training.BinnedRows, "histograms", after_losing_the_cache)
+    monkeypatch.setattr(training, "CHECKPOINT_INTERVAL", 2)
+    learner = replace(BOOSTER, n_trees=6, shape=TreeShape(max_depth=2))
+    found = in_file_order(cross_predict(learner, examples))
+    assert_close(found.prediction, naive_booster(data, learner), rtol=1e-5)
+    assert context.getPersistentRDDs().isEmpty()
+
+
 LEARNERS = [
     replace(BOOSTER, n_trees=2, feature_share=0.6, n_seeds=2),
     RandomForest(n_trees=3, shape=TreeShape(max_depth=3)),
