@@ -22,13 +22,18 @@ def _arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     add("--trees", dest="n_trees", type=int, help="boost with fewer trees, at a higher rate")
     add("--iterations", type=int, default=1, help="fits in all; later ones add pseudo-labels")
     add("--train-folder", default=TRAIN_FOLDER, help="the data set with prices (%(default)s)")
+    add("--evaluation-folder", help="the data set to be priced (all others)")
     return parser.parse_args(argv)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the experiment that the command line describes, and print each leaderboard."""
     arguments = _arguments(argv)
-    spark = SparkSession.builder.appName("lumenfold").getOrCreate()
+    spark = (
+        SparkSession.builder.appName("lumenfold")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     for iteration in run_experiment(spark, **vars(arguments)):
         scores = iteration.stack.scores
         print(f"Iteration {iteration.number}: out-of-fold RMSE of ln(1 + price)")

@@ -64,7 +64,7 @@ class Examples:
         return Batches.of(wide, wide.columns).pick(by_role)
 
     def with_inputs(self, inputs: FeatureSet) -> Examples:
-        """The same rows seen through other inputs. They are widened only once for all such views."""
+        """The same rows seen through other inputs. All such views share one widening."""
         view = copy.copy(self)
         view.inputs = inputs
         return view

@@ -67,7 +67,7 @@ def _fingerprint(learner: Learner, examples: Examples) -> str:
 def finished_run(
     spark: SparkSession, learner: Learner, folder: str, fingerprint: str | None = None
 ) -> ModelRun | None:
-    """Load the run last completed in ``folder``, provided that it matches a given ``fingerprint``."""
+    """Load the run last completed in ``folder``, if it matches a given ``fingerprint``."""
     manifest = Versions(spark, folder).latest()
     if manifest is None or fingerprint not in (None, manifest["fingerprint"]):
         return None

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cache
 
 import numpy as np
@@ -14,6 +14,7 @@ from pandas.util import hash_array
 from lumenfold.models.base import folds_of
 from lumenfold.models.trees.growth import MISSING_BIN, NO_SLOT
 from lumenfold.models.trees.losses import LOSSES
+from lumenfold.models.trees.stopping import EarlyStopping
 from lumenfold.models.trees.tree import Tree
 from lumenfold.operators.feature_set import FeatureSet
 
@@ -23,18 +24,25 @@ RUN_COST = 3
 
 
 @dataclass(frozen=True)
-class HistogramRequest:
-    """What one growing tree needs from a pass.
+class Scorer:
+    """How one member of an ensemble reads a block.
 
-    ``member`` is the tree's row in a block's scores, which are relative to ``start``. With a
-    ``bootstrap_seed`` each row counts as often as it was drawn.
+    ``index`` is its key in the block's scores, which are relative to ``start``. It never sees the
+    rows of ``fold``. With a ``bootstrap_seed``, each row counts as often as it was drawn.
     """
 
-    member: int
+    index: int
     fold: int
     start: float
     loss: str
-    bootstrap_seed: int | None
+    bootstrap_seed: int | None = None
+
+
+@dataclass(frozen=True)
+class HistogramRequest:
+    """What a growing tree needs from a pass: histograms of ``features`` for each slot."""
+
+    scorer: Scorer
     tree: Tree
     slots: np.ndarray
     features: np.ndarray
@@ -52,7 +60,8 @@ class Block:
     """Up to ``BLOCK_ROWS`` rows or so, one byte per feature.
 
     Most features describe a place, and a place's rows lie together. Those features are stored,
-    and counted, once per run of rows that agree on all of them.
+    and counted, once per run of rows that agree on all of them. Rows that are ``watched`` do not
+    train, but tell when to stop.
     """
 
     bins: list[np.ndarray]
@@ -61,11 +70,12 @@ class Block:
     labels: np.ndarray
     folds: np.ndarray
     hashes: np.ndarray
-    scores: np.ndarray | None = None
+    watched: np.ndarray
+    scores: dict[int, np.ndarray] = field(default_factory=dict)
 
     @classmethod
-    def pack(cls, bins: np.ndarray, labels: np.ndarray, folds: np.ndarray, hashes: np.ndarray):
-        """Store as many of the most slowly changing features per run as makes counting cheapest."""
+    def pack(cls, bins: np.ndarray, *per_row: np.ndarray) -> Block:
+        """Store as many of the slowest features per run as makes counting cheapest."""
         n_features, n_rows = bins.shape
         changes = np.packbits(bins[:, 1:] != bins[:, :-1], axis=1)
         slowest = np.bitwise_count(changes).sum(axis=1).argsort(kind="stable")
@@ -75,7 +85,7 @@ class Block:
         starts = np.flatnonzero(np.r_[1, np.unpackbits(any_changes[last], count=n_rows - 1)])
         per_run = np.isin(np.arange(n_features), slowest[: last + 1])
         stored = [column[starts] if slow else column for column, slow in zip(bins, per_run)]
-        return cls(stored, per_run, np.diff(starts, append=n_rows), labels, folds, hashes)
+        return cls(stored, per_run, np.diff(starts, append=n_rows), *per_row)
 
     def leaves(self, tree: Tree) -> np.ndarray:
         """Each row's leaf in a tree whose thresholds are bin numbers."""
@@ -89,25 +99,36 @@ class Block:
 
         return tree.leaves(goes_right, len(self.labels))
 
-    def advanced(self, trees: Sequence[Tree]) -> Block:
-        """The block with each member's newest tree added to that member's scores."""
-        steps = np.array([tree.value[self.leaves(tree)] for tree in trees], dtype=np.float32)
-        return replace(self, scores=steps if self.scores is None else self.scores + steps)
+    def advanced(self, trees: Mapping[int, Tree]) -> Block:
+        """The block with a further tree in the scores of each member given; others are dropped."""
+        scores = {
+            index: self.scores.get(index, 0) + tree.value.astype(np.float32)[self.leaves(tree)]
+            for index, tree in trees.items()
+        }
+        return replace(self, scores=scores)
+
+    def _scores(self, scorer: Scorer, rows: np.ndarray) -> np.ndarray:
+        start = np.full(len(rows), scorer.start)
+        return start + self.scores[scorer.index][rows] if self.scores else start
+
+    def watched_error(self, scorer: Scorer) -> tuple[float, int]:
+        """The member's summed squared error on the watched rows, and their number."""
+        rows = np.flatnonzero(self.watched & (self.folds != scorer.fold))
+        errors = LOSSES[scorer.loss].output(self._scores(scorer, rows)) - self.labels[rows]
+        return errors @ errors, len(rows)
 
     def add_histograms(self, request: HistogramRequest, histograms: np.ndarray) -> None:
         """Add the block's derivatives to ``histograms``: features by slots by bins."""
-        _, n_slots, n_bins = histograms.shape
+        scorer, (_, n_slots, n_bins) = request.scorer, histograms.shape
         slots = request.slots.take(self.leaves(request.tree))
-        weights = (slots != NO_SLOT) & (self.folds != request.fold)
-        if request.bootstrap_seed is not None:
-            factor, shift = np.random.default_rng(request.bootstrap_seed).integers(2**63, size=2)
+        weights = (slots != NO_SLOT) & (self.folds != scorer.fold) & ~self.watched
+        if scorer.bootstrap_seed is not None:
+            factor, shift = np.random.default_rng(scorer.bootstrap_seed).integers(2**63, size=2)
             weights = weights * _draw_counts()[(self.hashes * (factor | 1) + (shift << 1)) >> 48]
         rows = np.flatnonzero(weights)
         slots = slots[rows].astype(np.intp)
-        scores = np.full(len(rows), request.start)
-        if self.scores is not None:
-            scores += self.scores[request.member, rows]
-        derivatives = LOSSES[request.loss].derivatives(self.labels[rows], scores) * weights[rows]
+        derivatives = LOSSES[scorer.loss].derivatives(self.labels[rows], self._scores(scorer, rows))
+        derivatives *= weights[rows]
 
         run_of_row = np.arange(len(self.run_lengths)).repeat(self.run_lengths)
         run_sums = np.zeros(len(self.run_lengths) * n_slots, dtype=complex)
@@ -129,9 +150,12 @@ def _row_hashes(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def bin_rows(
-    batches: Iterable[pa.RecordBatch], inputs: FeatureSet, edges: Sequence[np.ndarray]
+    batches: Iterable[pa.RecordBatch],
+    inputs: FeatureSet,
+    edges: Sequence[np.ndarray],
+    stopping: EarlyStopping | None,
 ) -> Iterator[Block]:
-    """Turn a task's rows into blocks. A value's bin is the first whose upper edge it stays under."""
+    """Turn a task's rows into blocks. A value's bin is the first whose edge it does not exceed."""
     waiting: list[tuple[np.ndarray, ...]] = []
 
     def block() -> Block:
@@ -146,7 +170,8 @@ def bin_rows(
         # A missing value has passed no edge, and is the only one to stay in bin 0.
         bins += ~np.isnan(columns)
         labels, folds = batch["label"].to_numpy(), folds_of(batch).astype(np.int16)
-        waiting.append((bins, labels, folds, _row_hashes(batch)))
+        watched = stopping.watches(batch) if stopping else np.zeros(batch.num_rows, dtype=bool)
+        waiting.append((bins, labels, folds, _row_hashes(batch), watched))
         if sum(len(part[1]) for part in waiting) >= BLOCK_ROWS:
             yield block()
             waiting.clear()

@@ -90,7 +90,7 @@ class TreeModels(MatrixModels):
     def load(cls, spark: SparkSession, folder: str) -> TreeModels:
         """Read what :meth:`save` wrote."""
         saved = storage.read_json(spark, f"{folder}/ensemble.json")
-        members = {(fold, seed): Member(fold, seed, start) for fold, seed, start in saved["members"]}
+        members = {(f, seed): Member(f, seed, start) for f, seed, start in saved["members"]}
         table = spark.read.schema(_TREE_SCHEMA).parquet(f"{folder}/trees").toArrow()
         table = table.sort_by("tree_no")
         names = ["fold", "seed", *(part.name for part in fields(Tree))]
@@ -110,13 +110,14 @@ class TreeModels(MatrixModels):
             shares = (gains / (gains.sum() or 1.0)).tolist()
             by_share = sorted(zip(names, shares), key=lambda pair: (-pair[1], pair[0]))
             lines += [(fold, *pair, rank) for rank, pair in enumerate(by_share, start=1)]
-        return small_table(spark, lines, "fold int, feature string, gain_share double, gain_rank int")
+        schema = "fold int, feature string, gain_share double, gain_rank int"
+        return small_table(spark, lines, schema)
 
     def _staged_errors(self, batch: pa.RecordBatch) -> Iterator[dict]:
         labels, column = batch["label"].to_numpy(), _columns_of(self.inputs.matrix(batch))
         for fold in self.folds:
             held_out = folds_of(batch) == fold
-            stages = (member.staged_scores(column, len(labels)) for member in self._members_of(fold))
+            stages = (m.staged_scores(column, len(labels)) for m in self._members_of(fold))
             for n_trees, scores in enumerate(zip(*stages)):
                 errors = (LOSSES[self.loss].output(np.array(scores)).mean(axis=0) - labels) ** 2
                 for is_held_out, part in ((False, errors[~held_out]), (True, errors[held_out])):

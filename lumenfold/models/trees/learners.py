@@ -7,8 +7,7 @@ The method is that of Friedman (2001) and Chen and Guestrin (2016), on binned fe
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,17 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.functions import sql
-from lumenfold.models.base import Examples, Learner
-from lumenfold.models.trees.blocks import HistogramRequest
+from lumenfold.models.base import PREDICTION_KEEPS, Examples, Learner
+from lumenfold.models.trees.blocks import HistogramRequest, Scorer
 from lumenfold.models.trees.ensemble import Member, TreeModels
 from lumenfold.models.trees.growth import GrowingTree, TreeShape
 from lumenfold.models.trees.losses import LOSSES
+from lumenfold.models.trees.stopping import EarlyStopping
 from lumenfold.models.trees.training import BinnedRows
 from lumenfold.models.trees.tree import Tree
 
 FIRST_SEED = 71
 # Trees grow in groups small enough that one pass never builds more histogram cells than this.
 MAX_HISTOGRAM_CELLS = 5_500_000
+# Boosting ends once each feature has been offered about this often without any tree splitting.
+FRUITLESS_OFFERS = 5
 
 
 @dataclass(frozen=True)
@@ -61,47 +63,33 @@ class _TreeLearner(Learner):
         return TreeModels.load(spark, folder)
 
     def _grow(
-        self, rows: BinnedRows, models: TreeModels, tree_no: int, bootstrap: bool = False
-    ) -> list[Tree]:
+        self, rows: BinnedRows, members: Mapping[Scorer, Member], tree_no: int
+    ) -> dict[Scorer, Tree]:
         """One more tree for each member, on its own random share of the features."""
-        n_features = len(models.inputs.names)
-        n_chosen = min(n_features, max(1, round(self.feature_share * n_features)))
+        n_chosen = min(rows.n_features, max(1, round(self.feature_share * rows.n_features)))
         widest_level = min(self.shape.most_splits, 2 ** max(self.shape.max_depth - 2, 0))
         together = max(1, MAX_HISTOGRAM_CELLS // (widest_level * n_chosen * self.n_bins))
-        trees = []
-        for first in range(0, len(models.members), together):
+        trees = {}
+        for first in range(0, len(members), together):
             growing = {}
-            for index, member in enumerate(models.members[first : first + together], start=first):
-                random = np.random.default_rng([member.seed, member.fold, tree_no])
-                chosen = np.sort(random.choice(n_features, n_chosen, replace=False))
-                growing[index] = GrowingTree(chosen, self.shape)
-            while unfinished := {i: tree for i, tree in growing.items() if tree.n_awaited}:
-                requests = [_request(models, i, tree, bootstrap) for i, tree in unfinished.items()]
-                for tree, histograms in zip(unfinished.values(), rows.histograms(requests)):
-                    tree.absorb(histograms)
-            trees += [tree.tree() for tree in growing.values()]
+            for scorer in list(members)[first : first + together]:
+                random = np.random.default_rng([members[scorer].seed, scorer.fold, tree_no])
+                chosen = np.sort(random.choice(rows.n_features, n_chosen, replace=False))
+                growing[scorer] = GrowingTree(chosen, self.shape)
+            _finish(rows, growing)
+            trees |= {scorer: tree.tree() for scorer, tree in growing.items()}
         return trees
 
 
-def _request(
-    models: TreeModels, index: int, growing: GrowingTree, bootstrap: bool
-) -> HistogramRequest:
-    member = models.members[index]
-    return HistogramRequest(
-        member=index,
-        fold=member.fold,
-        start=member.start,
-        loss=models.loss,
-        bootstrap_seed=member.seed if bootstrap else None,
-        tree=growing.tree(),
-        slots=growing.slots(),
-        features=growing.features,
-    )
-
-
-def _keep(rows: BinnedRows, members: Sequence[Member], trees: Sequence[Tree]) -> None:
-    for member, tree in zip(members, trees):
-        member.trees.append(rows.with_value_thresholds(tree))
+def _finish(rows: BinnedRows, growing: Mapping[Scorer, GrowingTree]) -> None:
+    """Grow all the trees to their full size, a level per pass."""
+    while unfinished := {scorer: tree for scorer, tree in growing.items() if tree.n_awaited}:
+        requests = [
+            HistogramRequest(scorer, tree.tree(), tree.slots(), tree.features)
+            for scorer, tree in unfinished.items()
+        ]
+        for tree, histograms in zip(unfinished.values(), rows.histograms(requests)):
+            tree.absorb(histograms)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -109,40 +97,57 @@ class BoostedTrees(_TreeLearner):
     """The mean of ``n_seeds`` boosters, each of up to ``n_trees`` trees scaled by ``rate``.
 
     Missing inputs need no filling: every split learns which way they go. Each tree sees a random
-    ``feature_share`` of the inputs, and that is what the seeds vary. Boosting ends early once no
-    tree finds a split; held-out labels are never consulted.
+    ``feature_share`` of the inputs, and that is what the seeds vary. Boosting ends sooner if
+    ``stopping`` says so, or once no tree finds a split.
     """
 
     rate: float
     loss: str = "squared"
     n_seeds: int = 1
+    stopping: EarlyStopping | None = None
 
     def fit(self, examples: Examples) -> TreeModels:
         loss = LOSSES[self.loss]
-        trains = f"label >= {sql.double(loss.lowest_label)}"
-        labels = _training_labels(examples.labels.where(trains), examples.n_folds)
+        usable = examples.labels.where(f"label >= {sql.double(loss.lowest_label)}")
         members = [
-            Member(fold, self.seed + replica, loss.start(known.mean))
-            for fold, known in labels.items()
+            Member(fold, self.seed + replica, loss.start(labels.mean))
+            for fold, labels in _training_labels(usable, examples.n_folds).items()
             for replica in range(self.n_seeds)
         ]
-        models = TreeModels(examples.inputs, self.loss, members)
-        if not members:
-            return models
-        usable = examples.batches().where(lambda b: pc.greater_equal(b["label"], loss.lowest_label))
-        with BinnedRows(usable, examples.inputs, self.n_bins) as rows:
-            barren, patience = 0, math.ceil(5 / self.feature_share)
-            for tree_no in range(self.n_trees):
-                trees = [
-                    replace(t, value=self.rate * t.value.clip(-loss.largest_step, loss.largest_step))
-                    for t in self._grow(rows, models, tree_no)
-                ]
-                _keep(rows, members, trees)
-                barren = 0 if any(len(tree.left) > 1 for tree in trees) else barren + 1
-                if barren >= patience:
-                    break
-                rows.advance(trees)
-        return models
+        if members:
+            groups = [self.stopping.group] if self.stopping else []
+            batches = examples.batches([*PREDICTION_KEEPS, *groups]).where(
+                lambda batch: pc.greater_equal(batch["label"], loss.lowest_label)
+            )
+            with BinnedRows(batches, examples.inputs, self.n_bins, self.stopping) as rows:
+                self._boost(rows, members)
+        return TreeModels(examples.inputs, self.loss, members)
+
+    def _step(self, tree: Tree) -> Tree:
+        limit = LOSSES[self.loss].largest_step
+        return replace(tree, value=self.rate * tree.value.clip(-limit, limit))
+
+    def _boost(self, rows: BinnedRows, members: Sequence[Member]) -> None:
+        """Give the members their trees."""
+        active = {Scorer(i, m.fold, m.start, self.loss): m for i, m in enumerate(members)}
+        watched: dict[int, dict[int, float]] = {member.fold: {} for member in members}
+        stopping, barren = self.stopping, 0
+        for size in range(1, self.n_trees + 1):
+            trees = {s: self._step(t) for s, t in self._grow(rows, active, size - 1).items()}
+            for scorer, tree in trees.items():
+                active[scorer].trees.append(rows.with_value_thresholds(tree))
+            rows.advance({scorer.index: tree for scorer, tree in trees.items()})
+            if stopping and (size % stopping.interval == 0 or size == self.n_trees):
+                for fold, error in rows.watched_errors(list(active)).items():
+                    watched[fold][size] = error
+                stalled = {fold for fold, errors in watched.items() if stopping.has_stalled(errors)}
+                active = {scorer: m for scorer, m in active.items() if scorer.fold not in stalled}
+            barren = 0 if any(len(tree.left) > 1 for tree in trees.values()) else barren + 1
+            if not active or barren * self.feature_share >= FRUITLESS_OFFERS:
+                break
+        for member in members:
+            if watched[member.fold]:
+                del member.trees[stopping.best(watched[member.fold]) :]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -156,20 +161,20 @@ class RandomForest(_TreeLearner):
     def fit(self, examples: Examples) -> TreeModels:
         labels = _training_labels(examples.labels, examples.n_folds)
         members = [
-            Member(fold, self.seed + fold * self.n_trees + number, known.mean)
-            for fold, known in labels.items()
+            Member(fold, self.seed + fold * self.n_trees + number, start=0.0)
+            for fold in labels
             for number in range(self.n_trees)
         ]
-        models = TreeModels(examples.inputs, "squared", members)
-        if not members:
-            return models
-        with BinnedRows(examples.training_batches(), examples.inputs, self.n_bins) as rows:
-            grown = self._grow(rows, models, tree_no=0, bootstrap=True)
-            # Rounding in the histograms must not carry a leaf's mean outside the labels' range.
-            trees = [
-                replace(t, value=(m.start + t.value).clip(labels[m.fold].low, labels[m.fold].high))
-                for m, t in zip(members, grown)
-            ]
-            forest = [replace(member, start=0.0) for member in members]
-            _keep(rows, forest, trees)
-        return replace(models, members=forest)
+        # Trees are grown on centred labels, which keeps the histograms precise.
+        by_scorer = {
+            Scorer(index, member.fold, labels[member.fold].mean, "squared", member.seed): member
+            for index, member in enumerate(members)
+        }
+        if members:
+            with BinnedRows(examples.training_batches(), examples.inputs, self.n_bins) as rows:
+                for scorer, tree in self._grow(rows, by_scorer, tree_no=0).items():
+                    known = labels[scorer.fold]
+                    means = (known.mean + tree.value).clip(known.low, known.high)
+                    finished = rows.with_value_thresholds(replace(tree, value=means))
+                    by_scorer[scorer].trees.append(finished)
+        return TreeModels(examples.inputs, "squared", members)

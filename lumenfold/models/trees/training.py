@@ -9,14 +9,22 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 
-from lumenfold.models.trees.blocks import HistogramRequest, bin_rows, count_histograms
+from lumenfold.models.trees.blocks import (
+    Block,
+    HistogramRequest,
+    Scorer,
+    bin_rows,
+    count_histograms,
+)
+from lumenfold.models.trees.stopping import EarlyStopping
 from lumenfold.models.trees.tree import LEAF, Tree
 from lumenfold.operators.batches import Batches
 from lumenfold.operators.feature_set import FeatureSet
@@ -27,7 +35,7 @@ from lumenfold.sources import storage
 SKETCH_POINTS_PER_BIN = 4
 # Histograms are summed in a tree of shuffles, about this many at a time.
 HISTOGRAM_FAN_IN = 8
-# After this many trees the blocks are checkpointed, which bounds the work that a lost executor costs.
+# The blocks are checkpointed after this many trees, which bounds the cost of a lost executor.
 CHECKPOINT_INTERVAL = 10
 
 
@@ -46,15 +54,17 @@ def _add_histograms(first: list[np.ndarray], second: list[np.ndarray]) -> list[n
 class BinnedRows:
     """Labelled rows, binned and cached on the executors for the length of a ``with`` block."""
 
-    def __init__(self, rows: Batches, inputs: FeatureSet, n_bins: int):
+    def __init__(
+        self, rows: Batches, inputs: FeatureSet, n_bins: int, stopping: EarlyStopping | None = None
+    ):
         if not 3 <= n_bins <= 255:
             raise ValueError("Trees take 3 to 255 bins, one of them for missing values.")
         self._spark = rows.frame.sparkSession
-        self.n_bins = n_bins
+        self.n_features, self.n_bins = len(inputs.names), n_bins
         self._edges = edges = _bin_edges(rows, inputs, n_bins - 1)
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in bin_rows(batches, inputs, edges):
+            for block in bin_rows(batches, inputs, edges, stopping):
                 yield pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
 
         packed = rows.map(pack, "block binary").rdd
@@ -81,21 +91,37 @@ class BinnedRows:
             storage.remove_own(self._spark, self._checkpoint)
         self._checkpoint = newest
 
-    def histograms(self, requests: Sequence[HistogramRequest]) -> list[np.ndarray]:
-        """One pass: for each request, the histograms of all rows as slots by features by bins."""
-        n_bins = self.n_bins
+    def _pass(self, per_task: Callable, add: Callable):
+        """Add up what ``per_task`` makes of each task's blocks, then free the blocks before."""
         levels = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), HISTOGRAM_FAN_IN))
-        totals = self._blocks.mapPartitions(
-            lambda blocks: [count_histograms(blocks, requests, n_bins)]
-        ).treeReduce(_add_histograms, depth=levels)
+        total = self._blocks.mapPartitions(lambda some: [per_task(some)]).treeReduce(add, levels)
         if self._superseded and self._blocks.isCheckpointed():
             self._keep_only_checkpoint(self._blocks.getCheckpointFile())
         while self._superseded:
             self._superseded.pop().unpersist()
+        return total
+
+    def histograms(self, requests: Sequence[HistogramRequest]) -> list[np.ndarray]:
+        """One pass: for each request, the histograms of all rows as slots by features by bins."""
+        count = partial(count_histograms, requests=requests, n_bins=self.n_bins)
+        totals = self._pass(count, _add_histograms)
         return [np.ascontiguousarray(total.swapaxes(0, 1), dtype=complex) for total in totals]
 
-    def advance(self, trees: Sequence[Tree]) -> None:
-        """Add one tree per member to the rows' scores; the next pass carries this out."""
+    def watched_errors(self, scorers: Sequence[Scorer]) -> dict[int, float]:
+        """One pass: per fold, its members' mean squared error on the watched rows, if any."""
+
+        def per_task(blocks: Iterable[Block]) -> np.ndarray:
+            sums = np.zeros((max(scorer.fold for scorer in scorers) + 1, 2))
+            for block in blocks:
+                for scorer in scorers:
+                    sums[scorer.fold] += block.watched_error(scorer)
+            return sums
+
+        totals = self._pass(per_task, np.add).tolist()
+        return {fold: error / n for fold, (error, n) in enumerate(totals) if n}
+
+    def advance(self, trees: Mapping[int, Tree]) -> None:
+        """Add a tree to the scores of each member given; the next pass carries this out."""
         self._superseded.append(self._blocks)
         advanced = self._blocks.map(lambda block: block.advanced(trees))
         self._n_advances += 1

@@ -63,20 +63,20 @@ class FeatureSet:
     def _sources(self) -> dict[str, str]:
         sources = {}
         for column, packed in self.columns.items():
+            source = sql.quoted(column)
             if packed is None:
-                sources[column] = sql.quoted(column)
+                sources[column] = source
             else:
-                sources |= {name: f"get({sql.quoted(column)}, {i})" for i, name in enumerate(packed)}
+                sources |= {name: f"get({source}, {i})" for i, name in enumerate(packed)}
         return sources
 
     def expressions(self) -> dict[str, str]:
         """SQL for each feature, with its fill value applied."""
-        return {
-            name: f"coalesce({sql.finite(f'double({source})')}, {sql.double(self.fill_values[name])})"
-            if name in self.fill_values
-            else source
-            for name, source in self._sources().items()
-        }
+        expressions = self._sources()
+        for name, fill in self.fill_values.items():
+            value = sql.finite(f"double({expressions[name]})")
+            expressions[name] = f"coalesce({value}, {sql.double(fill)})"
+        return expressions
 
     def unpack(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep``, followed by one column per feature."""

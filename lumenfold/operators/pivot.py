@@ -63,13 +63,13 @@ class Pivot:
             .groupBy(self.key, self.period)
             .agg(F.expr(f"struct({', '.join(f'avg({m}) AS {m}' for m in measures)}) AS _cell"))
         )
-        by_period = F.expr(f"map_from_entries(collect_list(struct({self.period}, _cell))) AS _cells")
+        by_period = f"map_from_entries(collect_list(struct({self.period}, _cell))) AS _cells"
         arrays = (
             f"CAST(array({', '.join(f'_cells[{at}].{m}' for at in periods)}) AS array<double>)"
             f" AS {m}_at"
             for m, periods in self.periods.items()
         )
-        return cells.groupBy(self.key).agg(by_period).selectExpr(self.key, *arrays)
+        return cells.groupBy(self.key).agg(F.expr(by_period)).selectExpr(self.key, *arrays)
 
     def entries(self, wide: DataFrame) -> DataFrame:
         """The matrix in long form: key, ``column_no`` from 0, and ``cell``, null for a gap."""

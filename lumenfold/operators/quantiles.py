@@ -87,11 +87,11 @@ def hot_brackets(rows: DataFrame, slices: KeySlices, quantiles: Sequence[Quantil
     """One row per hot key, whose brackets each hold a small part of a task's rows."""
     largest_group = 2 * slices.most_slices * slices.slice_rows
     gathered = min(slices.slice_rows, MAX_TASK_ROWS)
-    brackets = slices.hot_keys()
+    bracketed = hot_rows = rows.join(F.broadcast(slices.hot_keys()), slices.key, "left_semi")
     for done in range(math.ceil(math.log(largest_group / gathered, NARROWING_PER_PASS))):
-        hot_rows = rows.join(F.broadcast(brackets), slices.key)
-        narrowed = _narrow(hot_rows, slices.key, quantiles, bracketed=done > 0)
+        narrowed = _narrow(bracketed, slices.key, quantiles, bracketed=done > 0)
         brackets = rows.sparkSession.createDataFrame(narrowed.toArrow(), narrowed.schema)
+        bracketed = hot_rows.join(F.broadcast(brackets), slices.key)
     return brackets
 
 

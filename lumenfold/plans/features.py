@@ -59,7 +59,7 @@ def _packed(group: str) -> list[str]:
 
 
 def feature_set(trajectories: FeatureSet) -> FeatureSet:
-    """All features in their order, given the pivot cells and components, which vary with the data."""
+    """All features in order, given the pivot cells and components, which vary with the data."""
     return (
         FeatureSet.of(*LIGHT, YEAR, "area")
         + statistics_set("place")
@@ -138,7 +138,7 @@ def _per_year(statistics: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Features:
-    """The features of one set of readings: their names, the steps that add them, and their state."""
+    """The features of some readings: their names, the steps that add them, and their state."""
 
     found: FeatureSet
     steps: tuple[FeatureStep, ...]

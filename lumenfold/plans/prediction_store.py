@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.functions import sql
@@ -58,13 +58,14 @@ class Leaderboard:
         found = _per_model(figures)
         return cls({row.model: row.n for row in found}, {row.model: row.score for row in found})
 
-    def table(self, spark) -> DataFrame:
+    def table(self, spark: SparkSession) -> DataFrame:
         """The ranking, best model first."""
         lines = (
             (model, self.n_scored[model], self.scores[model], rank)
             for rank, model in enumerate(ranked(self.scores), start=1)
         )
-        return small_table(spark, lines, "model string, n_scored long, score double, score_rank int")
+        schema = "model string, n_scored long, score double, score_rank int"
+        return small_table(spark, lines, schema)
 
 
 def column_names(models: Sequence[str], taken: Sequence[str]) -> dict[str, str]:
@@ -121,7 +122,8 @@ class PredictionStore:
         """Every model's price for every evaluation row; null where it has no value."""
         every_model = F.explode(F.lit(self.models()).cast("array<string>"))
         wanted = self.evaluation_rows.select(every_model.alias("model"), "row_id", PLACE, YEAR)
-        return wanted.join(average_predictions(self.predictions), ["model", "row_id"], "left").select(
+        values = average_predictions(self.predictions)
+        return wanted.join(values, ["model", "row_id"], "left").select(
             *wanted.columns,
             F.expr("coalesce(n_predictions, 0) AS n_predictions"),
             price_of("value").alias("predicted_price"),
@@ -168,4 +170,5 @@ class PredictionStore:
             )
             found = errors.selectExpr(*figures).first()
             lines = [(*pair, n, r) for pair, (n, r) in zip(pairs, found) if n]
-        return small_table(spark, lines, "model_a string, model_b string, n_rows long, correlation double")
+        schema = "model_a string, model_b string, n_rows long, correlation double"
+        return small_table(spark, lines, schema)

@@ -48,7 +48,9 @@ STANDARD_MODELS = (
     ModelSpec("random_forest", presets.FOREST, filled=True),
     ModelSpec("tuned_ridge", presets.TUNED_RIDGE, filled=True),
     ModelSpec("stacked_trees", presets.STACKING_BOOSTER, columns=(), is_stacker=True),
-    ModelSpec("stacked_trees_with_features", presets.STACKING_BOOSTER, filled=True, is_stacker=True),
+    ModelSpec(
+        "stacked_trees_with_features", presets.STACKING_BOOSTER, filled=True, is_stacker=True
+    ),
     ModelSpec("stacked_ridge", presets.TUNED_RIDGE, columns=(), filled=True, is_stacker=True),
 )
 

@@ -10,7 +10,8 @@ cells AS (
 
 
 def _history(measure: str) -> str:
-    cells = (f"max(cell) FILTER (measure = '{measure}' AND obs_year = {y})" for y in range(2001, 2023))
+    years = range(2001, 2023)
+    cells = (f"max(cell) FILTER (measure = '{measure}' AND obs_year = {year})" for year in years)
     return f"[{', '.join(cells)}] AS {measure}_at"
 
 
@@ -23,7 +24,8 @@ STANDARDIZED_HISTORIES = f"""
 WITH {_CELLS},
 matrix AS (
     SELECT place_id,
-           unnest((SELECT list(DISTINCT struct_pack(measure, obs_year)) FROM cells), recursive := true)
+           unnest((SELECT list(DISTINCT struct_pack(measure, obs_year)) FROM cells),
+                  recursive := true)
     FROM (SELECT DISTINCT place_id FROM cells)
 ),
 entries AS (

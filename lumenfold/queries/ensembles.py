@@ -36,7 +36,8 @@ WEIGHTS_ALPHA = 10.0
 def read_store(spark: SparkSession, data_dir: str) -> PredictionStore:
     """The tables ``stored_rows`` and ``stored_predictions`` of a data folder."""
     return PredictionStore(
-        read_table(spark, data_dir, "stored_rows"), read_table(spark, data_dir, "stored_predictions")
+        read_table(spark, data_dir, "stored_rows"),
+        read_table(spark, data_dir, "stored_predictions"),
     )
 
 
@@ -83,7 +84,7 @@ def model_error_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each model's predictions for the evaluation rows into prices, and write its CSV files."""
+    """Turn each model's evaluation predictions into prices, and write them as its CSV files."""
     prices = materialize(read_store(spark, data_dir).prices())
     write_price_files(prices, new_run_folder(spark, "prediction_files"), "row_id")
     return prices
@@ -106,7 +107,12 @@ def pseudo_label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     _, labels = concurrently(spark, lambda: table.replace(earlier), store.pseudo_labels)
     pseudo_rows = labels.selectExpr(
-        "row_id", "true AS is_pseudo", f"{ALWAYS_TRAIN} AS fold", PLACE, YEAR, "pseudo_label AS label"
+        "row_id",
+        "true AS is_pseudo",
+        f"{ALWAYS_TRAIN} AS fold",
+        PLACE,
+        YEAR,
+        "pseudo_label AS label",
     )
     return replace_pseudo_rows(table, pseudo_rows)
 

@@ -265,5 +265,6 @@ def approx_year_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("max(value) AS max_value"),
             F.expr("percentile_approx(value, array(0.25D, 0.5D, 0.75D), 4000) AS q"),
         )
-        .selectExpr("* EXCEPT (q)", "q[0] AS q25", "q[1] AS q50", "q[2] AS q75", "q[2] - q[0] AS iqr")
+        .selectExpr("* EXCEPT (q)", "q[0] AS q25", "q[1] AS q50", "q[2] AS q75")
+        .withColumn("iqr", F.expr("q75 - q25"))
     )

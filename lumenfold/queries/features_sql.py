@@ -112,8 +112,8 @@ FROM long_values WHERE place_id IS NOT NULL GROUP BY ALL"""
 YEAR_LIGHT_SHARES = f"""
 WITH {MEASURED}
 SELECT is_train, row_id, area,
-       if(obs_year IS NULL, NULL, sum_light / nullif(sum(sum_light) OVER (PARTITION BY obs_year), 0))
-           AS year_light_share
+       if(obs_year IS NULL, NULL, sum_light)
+           / nullif(sum(sum_light) OVER (PARTITION BY obs_year), 0) AS year_light_share
 FROM measured"""
 
 _RAW = ("obs_year", *LIGHT)

@@ -92,7 +92,8 @@ counted AS (
     SELECT file_id, column_no, column_name,
            count(*) FILTER (filled) AS n_values,
            count(line_id) FILTER (NOT filled) AS n_missing,
-           count(try_cast(entry AS BIGINT)) FILTER (regexp_full_match(entry, {_INTEGER})) AS n_whole,
+           count(try_cast(entry AS BIGINT)) FILTER (regexp_full_match(entry, {_INTEGER}))
+               AS n_whole,
            count(*) FILTER (regexp_full_match(entry, {_DECIMAL}) OR entry IN ('inf', '-inf'))
                AS n_numbers
     FROM entries GROUP BY ALL

@@ -17,7 +17,7 @@ from lumenfold.operators.bootstrap import draw_bags
 from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.operators.folds import expand_splits, remainder_fold, shuffled_folds
 from lumenfold.plans.examples import RAW_INPUTS, median_filled, with_remainder_folds
-from lumenfold.plans.pseudo_labels import self_train
+from lumenfold.plans.pseudo_labels import Iteration, self_train
 from lumenfold.plans.stack import ModelSpec, Stack
 from lumenfold.runtime import new_run_folder
 from lumenfold.schema import ALWAYS_TRAIN, PLACE, ROW_KEY
@@ -83,13 +83,14 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_run_folder(spark, "batch_predict")
     models = saved_baseline(spark, data_dir, f"{output}/model")
     unseen = Unseen(read_table(spark, data_dir, "light_eval"))
-    prices = models.predict(unseen, ["row_id"]).withColumn("predicted_price", price_of("prediction"))
+    predicted = models.predict(unseen, ["row_id"])
+    prices = predicted.withColumn("predicted_price", price_of("prediction"))
     write_price_files(prices, output, "row_id")
     return prices
 
 
 def ridge_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The out-of-fold error of fifty ridge penalties from 0.0001 to 10,000, and the best of them."""
+    """The out-of-fold error of fifty ridge penalties from 0.0001 to 10,000, the best marked."""
     examples = median_filled(raw_training_examples(spark, data_dir))
     models = Ridge(log_spaced(-4, 4)).fit(examples)
     return small_table(
@@ -103,7 +104,7 @@ def ridge_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_model_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a caller's own ``pyspark.ml`` stages, mean labels per band of light, through the runner."""
+    """Cross-validate a caller's own ``pyspark.ml`` stages: the mean label per band of light."""
     rows = with_remainder_folds(read_pooled(spark, data_dir))
     examples = Examples(rows, FeatureSet.of("mean_light"))
     learner = Stages([LightBands(width=7), BandMeans()])
@@ -117,14 +118,16 @@ def pseudo_label_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = with_remainder_folds(read_pooled(spark, data_dir, as_delivered=True))
     stack = Stack(BASELINE_MODELS, Examples(rows, RAW_INPUTS))
-    labels = (
-        iteration.pseudo_labels.select(
+
+    def labels_of(iteration: Iteration) -> DataFrame:
+        winner = iteration.stack.winner
+        return iteration.pseudo_labels.select(
             F.lit(iteration.number).alias("round_no"),
             "row_id",
-            F.lit(iteration.stack.winner).alias("winner"),
-            F.lit(iteration.stack.scores[iteration.stack.winner]).cast("double").alias("winner_score"),
+            F.lit(winner).alias("winner"),
+            F.lit(iteration.stack.scores[winner]).cast("double").alias("winner_score"),
             "pseudo_label",
         )
-        for iteration in self_train(stack, new_run_folder(spark, "pseudo_labels"), iterations=3)
-    )
-    return reduce(DataFrame.union, labels)
+
+    iterations = self_train(stack, new_run_folder(spark, "pseudo_labels"), iterations=3)
+    return reduce(DataFrame.union, map(labels_of, iterations))

@@ -27,7 +27,9 @@ wanted AS (
         UNION ALL BY NAME SELECT false AS is_train, row_id, {_BAND} AS band FROM light_eval
     )
 ),
-per_band AS (SELECT model, band, avg(label) AS in_band FROM wanted WHERE fold != model GROUP BY ALL),
+per_band AS (
+    SELECT model, band, avg(label) AS in_band FROM wanted WHERE fold != model GROUP BY ALL
+),
 per_model AS (SELECT model, avg(label) AS overall FROM wanted WHERE fold != model GROUP BY ALL)
 SELECT is_train, row_id, fold, avg(coalesce(in_band, overall)) AS prediction
 FROM wanted LEFT JOIN per_band USING (model, band) LEFT JOIN per_model USING (model)

@@ -117,7 +117,7 @@ def ship_package(spark: SparkSession) -> None:
         if context.applicationId in _shipped_to:
             return
         package = Path(__file__).parent
-        # A package imported from an archive came through --py-files and is on the executors already.
+        # An archive came through --py-files, and is on the executors already.
         if package.is_dir():
             archive = io.BytesIO()
             with zipfile.ZipFile(archive, "w") as bundle:

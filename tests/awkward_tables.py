@@ -76,7 +76,7 @@ def _table(rows, fields):
 
 
 def readings(random, places, years=range(2001, 2023), n_hot=0):
-    """Series whose price follows their brightness, with gaps, repeats and dirt, slightly shuffled."""
+    """Series whose price follows their brightness, with gaps, repeats, dirt and late rows."""
     keys = [(place, year) for place in places for year in years if random.random() > 0.15]
     keys += [(HOT_PLACE, int(random.choice(years))) for _ in range(n_hot)]
     keys += [(None, int(random.choice(years))) for _ in range(n_hot // 6)]

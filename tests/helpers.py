@@ -49,7 +49,7 @@ def assert_same_rows(found, expected):
     assert found.column_names == expected.column_names
     assert found.num_rows == expected.num_rows
     for row, wanted in zip(_sorted_rows(found), _sorted_rows(expected)):
-        wrong = {name: (row[name], wanted[name]) for name in row if not _same(row[name], wanted[name])}
+        wrong = {c: (row[c], wanted[c]) for c in row if not _same(row[c], wanted[c])}
         assert not wrong, f"(found, expected) {wrong} in {list(row.items())[:4]}"
 
 
@@ -74,4 +74,5 @@ def assert_close(found, expected, rtol=1e-7, atol=1e-9):
 def read_csv_parts(folder):
     """The CSV files of a folder in name order, as one pandas table."""
     parts = sorted(Path(folder).glob("*.csv"))
-    return pd.concat([pd.read_csv(p, float_precision="round_trip") for p in parts], ignore_index=True)
+    tables = [pd.read_csv(part, float_precision="round_trip") for part in parts]
+    return pd.concat(tables, ignore_index=True)

@@ -28,7 +28,8 @@ def score_matrix(scores):
 
 
 def test_components_and_variance_shares(spark, awkward_dir, z):
-    found = to_frame(embeddings.pca_components(spark, awkward_dir), "component", "measure", "obs_year")
+    loadings = embeddings.pca_components(spark, awkward_dir)
+    found = to_frame(loadings, "component", "measure", "obs_year")
     for block, n in brute_force.BLOCKS.items():
         axes, shares = brute_force.principal_axes(brute_force.block_of(z, block), n)
         lines = found[found.block == block]
@@ -71,7 +72,8 @@ def assert_captures_nearly_all_variance(scores, z, n):
 def test_approximate_scores(spark, awkward_dir, z):
     found = to_frame(embeddings.approx_pca(spark, awkward_dir))
     for block in brute_force.MEASURES:
-        assert_captures_nearly_all_variance(score_matrix(found[found.block == block]), z[[block]], 16)
+        scores = score_matrix(found[found.block == block])
+        assert_captures_nearly_all_variance(scores, z[[block]], 16)
 
 
 def test_randomized_fit_converges_on_a_wide_matrix_of_noise(spark):

@@ -63,7 +63,8 @@ def test_export_describes_the_saved_features(spark, awkward_dir):
         side = side[~side.feature.str.contains("_pc_0(?:1|2|3|4)")]
         values = table.loc[lines.is_train == is_train, side.feature]
         assert set(side.n_rows) == {len(values)}
-        assert_close(side[["n_filled", "min_value", "max_value"]], values.agg(["count", "min", "max"]).T)
+        figures = values.agg(["count", "min", "max"]).T
+        assert_close(side[["n_filled", "min_value", "max_value"]], figures)
 
 
 def test_fill_values_are_exact_training_medians(spark, awkward_dir, rows, standard):
@@ -115,7 +116,8 @@ def test_widened_rows_are_never_shuffled(spark, awkward_dir, tiny_slices):
 
 def test_own_step_becomes_a_feature(spark, sample_dir):
     readings = read_pooled(spark, sample_dir)
-    step = FeatureStep("dark", lambda rows: rows.withColumn("is_dark", F.expr("int(mean_light = 0)")))
+    is_dark = F.expr("int(mean_light = 0)")
+    step = FeatureStep("darkness", lambda rows: rows.withColumn("is_dark", is_dark))
     derived = derive_features(readings, own_steps=[step])
     assert derived.found.names[-1] == "is_dark"
     assert "is_dark" in derived.add_to(readings).columns

@@ -70,7 +70,8 @@ def test_history_deeper_than_a_slice_needs_longer_slices(rows, slices):
 def test_running_mean_counts_rows_without_a_value(spark):
     series = [(1, i, value) for i, value in enumerate([10.0, None, 30.0, 60.0])]
     rows = small_table(spark, series, "key int, id int, value double")
-    found = with_history(rows, KeySlices("key", ("id",)), ["value"], depth=2).orderBy("id").collect()
+    history = with_history(rows, KeySlices("key", ("id",)), ["value"], depth=2)
+    found = history.orderBy("id").collect()
     assert [row.value_prior_mean for row in found] == [None, 10, None, 40 / 3]
     assert [row.value_diff for row in found[2:]] == [[None, 20], [30, None]]
 
@@ -86,7 +87,7 @@ def test_quantiles_of_hot_groups_are_exact(rows, slices):
 
 def test_brackets_leave_no_more_than_a_slice_to_gather(rows, slices):
     quantiles = [Quantile(f"q{i}", "value", share) for i, share in enumerate(SHARES)]
-    inside = (F.expr(f"count_if(value > {q.bracket[0]} AND value < {q.bracket[1]})") for q in quantiles)
+    inside = (F.expr("count_if(value > {} AND value < {})".format(*q.bracket)) for q in quantiles)
     counts = rows.join(hot_brackets(rows, slices, quantiles), "key").groupBy("key").agg(*inside)
     assert max(max(line[1:]) for line in counts.collect()) <= slices.slice_rows
 

@@ -28,11 +28,11 @@ def test_lines_of_files_read_in_many_splits_keep_their_order(spark, tmp_path):
     for file_id, (name, lines) in enumerate(files.items(), start=1):
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_text("\r\n".join(lines), encoding="utf-8-sig")
-        expected += [(name.split("/")[0], file_id, n, text) for n, text in enumerate(lines, start=1)]
+        expected += [(name.split("/")[0], file_id, *line) for line in enumerate(lines, start=1)]
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
     found = read_delivery(session, str(root)).orderBy("line_id").collect()
-    assert [tuple(line) for line in found] == [(n, *line) for n, line in enumerate(expected, start=1)]
+    assert found == [(line_id, *line) for line_id, line in enumerate(expected, start=1)]
 
 
 def test_catalog_reads_a_data_set_once(spark, tmp_path):
@@ -61,9 +61,10 @@ def test_upserts_overlay_each_other_across_rewrites(spark, tmp_path, monkeypatch
     expected = {}
     for step in range(6):
         rows = {0: step, step % 3 + 1: None, 10 + step: step}
-        KeyedTable(spark, str(tmp_path), ["key"]).upsert(small_table(spark, rows.items(), "key int, v int"))
+        table = KeyedTable(spark, str(tmp_path), ["key"])
+        table.upsert(small_table(spark, rows.items(), "key int, v int"))
         expected |= rows
-        assert sorted(KeyedTable(spark, str(tmp_path), ["key"]).read().collect()) == sorted(expected.items())
+        assert sorted(table.read().collect()) == sorted(expected.items())
 
 
 def test_a_table_clears_away_only_its_own_old_parts(spark, tmp_path):

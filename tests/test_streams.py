@@ -34,13 +34,14 @@ READING_KEY = ["place_id", "obs_year"]
 
 
 def in_three_batches(spark, data_dir, name, folder, whole=None):
-    """The table as a stream of three random parts; rows equal in the column ``whole`` stay together."""
+    """The table as a stream of three parts; rows equal in the column ``whole`` stay together."""
     table = pq.read_table(f"{data_dir}/{name}.parquet")
     random = np.random.default_rng(0).integers(3, size=len(table))
     part_of = random if whole is None else table[whole].to_numpy() % 3
     (folder / f"{name}.parquet").mkdir()
     for part in range(3):
-        pq.write_table(pc.filter(table, part_of == part), folder / f"{name}.parquet" / f"{part}.parquet")
+        rows = pc.filter(table, part_of == part)
+        pq.write_table(rows, folder / f"{name}.parquet" / f"{part}.parquet")
     return stream_table(spark, str(folder), name, maxFilesPerTrigger="1")
 
 
@@ -64,7 +65,10 @@ def test_derived_tables_survive_a_stop_between_merge_and_refresh(spark, awkward_
         (refresh_year_statistics, ["obs_year", "measure"], updates_sql.CURRENT_YEAR_STATISTICS),
         (refresh_history_features, READING_KEY, updates_sql.CURRENT_HISTORY_FEATURES),
     ]
-    derived = [(f, KeyedTable(spark, f"{tmp_path}/{f.__name__}", key)) for f, key, _ in expectations]
+    derived = [
+        (refresh, KeyedTable(spark, f"{tmp_path}/{refresh.__name__}", key))
+        for refresh, key, _ in expectations
+    ]
     batches = []
 
     def stop_in_the_second_batch(*_):
@@ -97,9 +101,11 @@ def test_panel_takes_each_update_once_and_quarantines_the_unkeyed(spark, awkward
 def test_refreshing_equals_rebuilding_and_can_be_repeated(spark, awkward_dir, tmp_path):
     panel, feed = Panel(spark, str(tmp_path)), read_table(spark, awkward_dir, "light_updates")
     panel.load(read_table(spark, awkward_dir, "light_train"))
+    per_place = KeyedTable(spark, f"{tmp_path}/places", ["place_id"])
+    per_reading = KeyedTable(spark, f"{tmp_path}/history", READING_KEY)
     kinds = [
-        (KeyedTable(spark, f"{tmp_path}/a", ["place_id"]), place_features, refresh_place_features),
-        (KeyedTable(spark, f"{tmp_path}/b", READING_KEY), history_features, refresh_history_features),
+        (per_place, place_features, refresh_place_features),
+        (per_reading, history_features, refresh_history_features),
     ]
     for table, derive, _ in kinds:
         table.replace(derive(panel.read()))
@@ -159,7 +165,8 @@ def test_later_predictions_revise_the_leaderboard(spark, awkward_dir, tmp_path):
     run_and_replay_the_last_batch(lambda: follow_predictions(store, str(output)), output)
     expected = run_sql(ensembles_sql.MODEL_RANKING, awkward_dir)
     assert_same_rows(current_leaderboard(spark, str(output)).table(spark), expected)
-    assert list(pd.read_csv(output / "score.csv").name) == list(to_frame(expected, "score_rank").model)
+    ranking = to_frame(expected, "score_rank").model
+    assert list(pd.read_csv(output / "score.csv").name) == list(ranking)
 
 
 def test_the_full_stack_prices_every_current_reading_of_the_feed(spark, awkward_dir):

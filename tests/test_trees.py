@@ -12,6 +12,7 @@ from lumenfold.models.runner import cross_predict, fit_and_save
 from lumenfold.models.trees import learners, training
 from lumenfold.models.trees.growth import TreeShape
 from lumenfold.models.trees.learners import BoostedTrees, RandomForest
+from lumenfold.models.trees.stopping import EarlyStopping
 from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.queries import ensembles, models
 from tests import brute_force
@@ -24,7 +25,7 @@ BOOSTER = BoostedTrees(n_trees=3, rate=0.5, shape=SHAPE)
 
 @pytest.fixture(scope="module")
 def data():
-    """Few distinct values, so that binning loses nothing; two features change only every 20 rows."""
+    """Few distinct values, so that binning loses nothing; two features change every 20 rows."""
     random = np.random.default_rng(0)
     x = random.integers(0, 6, (N_ROWS, 5)).astype(float)
     x[random.random(x.shape) < 0.15] = np.nan
@@ -74,7 +75,8 @@ def naive_tree(x, gradients, curvatures, shape):
         _, leaf, number = max(options)
         depth, rows = leaves.pop(leaf)
         leaves += [(depth + 1, rows & questions[number]), (depth + 1, rows & ~questions[number])]
-    return sum(rows * -gradients[rows].sum() / (curvatures[rows].sum() + shape.l2) for _, rows in leaves)
+    steps = (-gradients[rows].sum() / (curvatures[rows].sum() + shape.l2) for _, rows in leaves)
+    return sum(rows * step for (_, rows), step in zip(leaves, steps))
 
 
 def naive_booster(data, learner):
@@ -140,7 +142,9 @@ LEARNERS = [
 
 
 @pytest.mark.parametrize("learner", LEARNERS, ids=["booster", "forest"])
-def test_reloaded_models_predict_the_same_and_never_saw_their_fold(spark, examples, learner, tmp_path):
+def test_reloaded_models_predict_the_same_and_never_saw_their_fold(
+    spark, examples, learner, tmp_path
+):
     fresh = fit_and_save(learner, examples, str(tmp_path)).predict(examples)
     assert_same_rows(learner.load(spark, str(tmp_path)).predict(examples), fresh)
 
@@ -153,7 +157,8 @@ def test_reloaded_models_predict_the_same_and_never_saw_their_fold(spark, exampl
 @pytest.mark.parametrize("learner", LEARNERS, ids=["booster", "forest"])
 def test_the_members_of_a_fold_differ(examples, learner):
     members = learner.fit(examples).members
-    assert len({np.concatenate([t.value for t in m.trees]).tobytes() for m in members}) == len(members)
+    values = {tuple(np.concatenate([tree.value for tree in m.trees])) for m in members}
+    assert len(values) == len(members)
 
 
 def test_boosting_ends_when_nothing_is_left_to_split(examples):
@@ -163,6 +168,23 @@ def test_boosting_ends_when_nothing_is_left_to_split(examples):
     assert_close(to_frame(fitted.predict(constant)).prediction.unique(), [2.5])
 
 
+def test_each_fold_stops_by_its_own_training_rows_and_is_cut_back_to_its_best(examples):
+    stopping = EarlyStopping("row_id", share=0.3, interval=2, patience=4)
+    learner = BoostedTrees(n_trees=500, rate=0.5, shape=TreeShape(4, min_leaf_weight=2))
+    noisy = examples.rows.withColumn("label", F.expr("label + hash(row_id) / 2e8"))
+    spoiled = noisy.withColumn("label", F.expr("if(fold = 1, 100 * label, label)"))
+
+    def trees(rows, **settings):
+        fitted = replace(learner, **settings).fit(examples.with_rows(rows))
+        return [tree.value for tree in fitted.members[1].trees]
+
+    kept = trees(noisy, stopping=stopping)
+    assert 2 <= len(kept) <= 20
+    assert_close(np.concatenate(trees(spoiled, stopping=stopping)), np.concatenate(kept))
+    assert len(trees(noisy, n_trees=len(kept) + 2, stopping=stopping)) == len(kept)
+    assert len(trees(noisy, n_trees=3, stopping=replace(stopping, share=0.0))) == 3
+
+
 def test_negative_labels_do_not_train_a_poisson_model(examples):
     learner = replace(BOOSTER, n_trees=1, loss="poisson")
     fits = (
