@@ -23,7 +23,7 @@ def finite(value: str) -> str:
 
 
 def clamped(value: str, low: str | float, high: str | float) -> str:
-    """``value``, kept between two bounds. A null bound does not bind."""
+    """``value``, kept between two bounds."""
     return f"least(greatest({value}, {low}), {high})"
 
 

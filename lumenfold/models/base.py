@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumenfold.functions import sql
 from lumenfold.operators.batches import Batches, groups_of
 from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.runtime import once
@@ -29,6 +30,11 @@ def folds_of(batch: pa.RecordBatch) -> np.ndarray:
     return batch["fold"].fill_null(ALWAYS_TRAIN).to_numpy()
 
 
+def _checksum(rows: DataFrame) -> list[int]:
+    row_hash = f"xxhash64({', '.join(map(sql.quoted, sorted(rows.columns)))})"
+    return list(rows.selectExpr("count(*)", f"bit_xor({row_hash})").first())
+
+
 class Examples:
     """Rows to learn from and to predict.
 
@@ -53,6 +59,7 @@ class Examples:
         self._widen = widen
         self._wide = once(lambda: widen(rows))
         self._wide_batches = once(lambda: self._arranged(self._wide()).materialized())
+        self._checksum = once(lambda: _checksum(rows))
 
     @staticmethod
     def _arranged(wide: DataFrame) -> Batches:
@@ -81,6 +88,11 @@ class Examples:
     def _frame(self) -> DataFrame:
         return self._wide() if self._needs_widening else self.rows
 
+    @property
+    def checksum(self) -> list[int]:
+        """A digest of the rows' content that does not depend on their order."""
+        return self._checksum()
+
     @property
     def labels(self) -> DataFrame:
         """The rows that train, not widened."""

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lumenfold.functions import sql
 from lumenfold.models.base import Examples, FoldModels, Learner
 from lumenfold.sources import storage
 from lumenfold.sources.tables import write_table
@@ -57,10 +56,8 @@ class ModelRun:
 
 
 def _fingerprint(learner: Learner, examples: Examples) -> str:
-    """A digest of the settings, the input names and the content of the rows, in any order."""
-    row_hash = f"xxhash64({', '.join(map(sql.quoted, sorted(examples.rows.columns)))})"
-    content = examples.rows.selectExpr("count(*)", f"bit_xor({row_hash})").first()
-    decisive = [learner.settings(), examples.inputs.names, examples.n_folds, list(content)]
+    """A digest of the settings, the input names and the content of the rows."""
+    decisive = [learner.settings(), examples.inputs.names, examples.n_folds, examples.checksum]
     return hashlib.sha256(json.dumps(decisive, sort_keys=True).encode()).hexdigest()
 
 

@@ -61,7 +61,7 @@ def _lead_in(rows: DataFrame, slices: KeySlices, measures: Sequence[str], depth:
     backwards = f"PARTITION BY {key}, {SLICE} ORDER BY {', '.join(f'{c} DESC' for c in order)}"
     whole_slice = f"{backwards} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     tails = materialize(
-        _window_input(slices.assign(rows, hot_only=True), slices, measures)
+        _window_input(slices.assign(slices.hot_rows(rows)), slices, measures)
         .selectExpr(
             key,
             f"{SLICE} + 1 AS _next_slice",

@@ -87,7 +87,7 @@ def hot_brackets(rows: DataFrame, slices: KeySlices, quantiles: Sequence[Quantil
     """One row per hot key, whose brackets each hold a small part of a task's rows."""
     largest_group = 2 * slices.most_slices * slices.slice_rows
     gathered = min(slices.slice_rows, MAX_TASK_ROWS)
-    bracketed = hot_rows = rows.join(F.broadcast(slices.hot_keys()), slices.key, "left_semi")
+    bracketed = hot_rows = slices.hot_rows(rows)
     for done in range(math.ceil(math.log(largest_group / gathered, NARROWING_PER_PASS))):
         narrowed = _narrow(bracketed, slices.key, quantiles, bracketed=done > 0)
         brackets = rows.sparkSession.createDataFrame(narrowed.toArrow(), narrowed.schema)
@@ -109,13 +109,15 @@ def _gather_all(
         for q in quantiles
         for side in _SIDES
     )
-    return rows.groupBy(key).agg(*map(F.expr, [*aggregates, *lists])).selectExpr("*", *neighbours)
+    # If all values have to travel anyway, partial aggregates would only add to the shuffle.
+    groups = (rows.repartition(key) if quantiles else rows).groupBy(key)
+    return groups.agg(*map(F.expr, [*aggregates, *lists])).selectExpr("*", *neighbours)
 
 
 def _gather_in_brackets(
     rows: DataFrame, slices: KeySlices, aggregates: list[str], quantiles: Sequence[Quantile]
 ) -> DataFrame:
-    """Like :func:`_gather_all`, but of a hot group only the values in its brackets are listed.
+    """Like :func:`_gather_all`, for the hot groups: only the values in their brackets are listed.
 
     A neighbour's index in that list is its rank less the unlisted values before it. A neighbour
     that is itself unlisted equals one end of the bracket.
@@ -125,7 +127,7 @@ def _gather_in_brackets(
     for value in dict.fromkeys(quantile.value for quantile in quantiles):
         own = (quantile.bracket for quantile in quantiles if quantile.value == value)
         inside = " OR ".join(f"{value} > {low} AND {value} < {high}" for low, high in own)
-        listed.append(f"if(NOT ({inside}), NULL, {value}) AS _listed_{value}")
+        listed.append(f"if({inside}, {value}, NULL) AS _listed_{value}")
         aggregates = [*aggregates, _gather(value, f"_listed_{value}")]
     for quantile in quantiles:
         name, value, (low, high) = quantile.name, quantile.value, quantile.bracket
@@ -139,12 +141,13 @@ def _gather_in_brackets(
                 f" THEN {high} ELSE {found} END AS {name}_{side}"
             )
     return (
-        rows.join(brackets, slices.key, "left")
+        slices.hot_rows(rows)
+        .join(brackets, slices.key)
         .selectExpr("*", *listed)
         .selectExpr("*", *skips)
         .groupBy(slices.key)
         .agg(*map(F.expr, aggregates))
-        .join(brackets, slices.key, "left")
+        .join(brackets, slices.key)
         .selectExpr("*", *neighbours)
     )
 
@@ -171,9 +174,9 @@ def summarize_groups(
     rows = rows.where(f"{key} IS NOT NULL")
     named = [f"{aggregate} AS {name}" for name, aggregate in aggregates.items()]
     named += [f"{quantile.position} AS {quantile.name}_position" for quantile in quantiles]
-    if slices.any_hot and quantiles:
-        summary = _gather_in_brackets(rows, slices, named, quantiles)
-    else:
-        summary = _gather_all(rows, key, named, quantiles)
-    results = (f"{_interpolated(quantile.name)} AS {quantile.name}" for quantile in quantiles)
-    return summary.selectExpr(key, *aggregates, *results)
+    results = [key, *aggregates, *(f"{_interpolated(q.name)} AS {q.name}" for q in quantiles)]
+    if not (slices.any_hot and quantiles):
+        return _gather_all(rows, key, named, quantiles).selectExpr(*results)
+    small = _gather_all(slices.other_rows(rows), key, named, quantiles)
+    hot = _gather_in_brackets(rows, slices, named, quantiles)
+    return small.selectExpr(*results).union(hot.selectExpr(*results))

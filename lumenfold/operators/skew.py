@@ -107,18 +107,22 @@ class KeySlices:
         fields = (f"{term} AS _order_{i}" for i, term in enumerate(self.order))
         return f"struct({', '.join(fields)})"
 
-    def hot_keys(self) -> DataFrame:
-        """The keys that are cut, at most half of ``MAX_SLICES``."""
-        return self.cuts.selectExpr(f"_hot_key AS {self.key}")
-
     def _with_cuts(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(self.cuts), F.expr(f"{self.key} <=> _hot_key"), how)
 
-    def assign(self, rows: DataFrame, hot_only: bool = False) -> DataFrame:
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot keys, of which there must be some."""
+        return self._with_cuts(rows, "left_semi")
+
+    def other_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows that :meth:`hot_rows` leaves out."""
+        return self._with_cuts(rows, "left_anti")
+
+    def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice, found by binary search among its key's cuts."""
         if not self.any_hot:
             return rows
-        rows = self._with_cuts(rows, "inner" if hot_only else "left").withColumn(SLICE, F.lit(0))
+        rows = self._with_cuts(rows, "left").withColumn(SLICE, F.lit(0))
         for bit in reversed(range((self.most_slices - 1).bit_length())):
             reached = f"get(_cuts, {SLICE} + {2**bit - 1}) <= {self._position}"
             rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + if({reached}, {2**bit}, 0)"))

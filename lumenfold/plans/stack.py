@@ -168,13 +168,15 @@ class Stack:
         runs = concurrently(examples.rows.sparkSession, *(partial(fit, spec) for spec in specs))
         return {spec.name: run for spec, run in zip(specs, runs)}
 
-    def fit(self, folder: str, force: bool = False, rows: DataFrame | None = None) -> FittedStack:
+    def fit(
+        self, folder: str, force: bool = False, relabelled: Examples | None = None
+    ) -> FittedStack:
         """Fit whichever models are not finished in ``folder``, or all of them if forced.
 
-        ``rows`` stands in for the examples' own rows, with other labels. Stackers learn from the
+        ``relabelled`` is the stack's own examples under other labels. Stackers learn from the
         bases' out-of-fold predictions, under the same folds.
         """
-        examples = self.examples if rows is None else self.examples.with_rows(rows)
+        examples = relabelled or self.examples
         bases = [spec for spec in self.specs if not spec.is_stacker]
         runs = self._fit_level(bases, examples.with_inputs(FeatureSet()), folder, force)
         if stackers := [spec for spec in self.specs if spec.is_stacker]:

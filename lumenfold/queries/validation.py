@@ -129,5 +129,6 @@ def pseudo_label_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
             "pseudo_label",
         )
 
-    iterations = self_train(stack, new_run_folder(spark, "pseudo_labels"), iterations=3)
+    output = new_run_folder(spark, "pseudo_labels")
+    iterations = self_train(stack, output, iterations=3, price_key=None)
     return reduce(DataFrame.union, map(labels_of, iterations))
