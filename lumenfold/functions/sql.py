@@ -27,6 +27,15 @@ def clamped(value: str, low: str | float, high: str | float) -> str:
     return f"least(greatest({value}, {low}), {high})"
 
 
+def compiled_in_parts(value: str) -> str:
+    """``value``, in a form that keeps its operator out of whole-stage code generation.
+
+    That would put all of a wide operator's columns into one method, which can grow too large for
+    the JVM to optimize. On its own, Spark compiles the operator as many small methods.
+    """
+    return f"transform(array({value}), v -> v)[0]"
+
+
 def sample_variance(value: str) -> str:
     """Aggregate: the sample variance, null for one value and exactly 0 for equal values."""
     return f"if(count({value}) > 1 AND min({value}) = max({value}), 0D, var_samp({value}))"

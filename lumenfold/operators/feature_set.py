@@ -1,7 +1,7 @@
 """Which columns of a table hold which features.
 
-A family of features travels as one array column. That keeps plans narrow enough for whole-stage
-code generation; a column per feature is produced only where a table is written.
+A family of features travels as one array column. That keeps plans small and lets Spark copy a
+family in one piece; a column per feature is produced only where a table is written.
 """
 
 from __future__ import annotations
@@ -83,17 +83,24 @@ class FeatureSet:
         features = (f"{text} AS {sql.quoted(name)}" for name, text in self.expressions().items())
         return rows.selectExpr(*keep, *features)
 
+    def built_from(self, values: Mapping[str, str]) -> list[str]:
+        """SQL for this set's columns, given SQL for its features; those not given are null."""
+        built = []
+        for column, packed in self.columns.items():
+            names = [column] if packed is None else packed
+            text = ", ".join(values.get(name, "double(NULL)") for name in names)
+            if packed is not None:
+                text = f"CAST(array({text}) AS array<double>)"
+            built.append(f"{text} AS {sql.quoted(column)}")
+        return built
+
     def arrange(self, rows: DataFrame, found: FeatureSet) -> DataFrame:
         """Lay the features ``found`` in ``rows`` out as this set; those not found are null."""
-        sources = found._sources()
-        rebuilt = {}
-        for column, packed in self.columns.items():
-            if column not in found.columns or found.columns[column] != packed:
-                names = [column] if packed is None else packed
-                values = ", ".join(sources.get(name, "double(NULL)") for name in names)
-                text = values if packed is None else f"CAST(array({values}) AS array<double>)"
-                rebuilt[column] = F.expr(text)
-        return rows.withColumns(rebuilt) if rebuilt else rows
+        differing = dict(item for item in self.columns.items() if item not in found.columns.items())
+        if not differing:
+            return rows
+        others = (sql.quoted(column) for column in rows.columns if column not in differing)
+        return rows.selectExpr(*others, *FeatureSet(differing).built_from(found._sources()))
 
     def pad(self, rows: DataFrame) -> DataFrame:
         """Replace the null arrays that a left join leaves by full-length arrays of nulls."""

@@ -54,10 +54,14 @@ def _offset_set(measures: Sequence[str], kind: str, depth: int) -> FeatureSet:
     return FeatureSet({f"{m}_{kind}": [f"{m}_{kind}_{k}" for k in offsets] for m in measures})
 
 
+def _order_columns(slices: KeySlices) -> list[str]:
+    return [f"_order_{i}" for i in range(len(slices.order))]
+
+
 def _lead_in(rows: DataFrame, slices: KeySlices, measures: Sequence[str], depth: int) -> DataFrame:
     """The rows that each later slice of a hot key needs from the slices before it."""
     key = slices.key
-    order = [f"_order_{i}" for i in range(len(slices.order))]
+    order = _order_columns(slices)
     backwards = f"PARTITION BY {key}, {SLICE} ORDER BY {', '.join(f'{c} DESC' for c in order)}"
     whole_slice = f"{backwards} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     tails = materialize(
@@ -89,7 +93,7 @@ def _window_input(rows: DataFrame, slices: KeySlices, measures: Sequence[str]) -
     """Name the sort terms, and blank the values of rows that belong to no key."""
     return rows.selectExpr(
         "*",
-        *(f"{term} AS _order_{i}" for i, term in enumerate(slices.order)),
+        *(f"{term} AS {name}" for term, name in zip(slices.order, _order_columns(slices))),
         *(f"if({slices.key} IS NULL, NULL, {m}) AS _value_{m}" for m in measures),
     )
 
@@ -115,48 +119,61 @@ class History:
         lead_in = _lead_in(rows, slices, measures, depth) if slices.any_hot else None
         return cls(slices, tuple(measures), depth, lead_in)
 
-    def add_to(self, rows: DataFrame) -> DataFrame:
-        """Add the columns of :func:`history_set`; all are null for a row with a null key.
-
-        The result keeps its slice column and is partitioned by ``slices.columns``, so that
-        per-key tables can be joined to it without moving the widened rows.
-        """
-        slices, offsets = self.slices, range(1, self.depth + 1)
-        sliced = slices.assign(rows)
+    def _windowed(self, sliced: DataFrame) -> DataFrame:
+        """The rows with each measure's lags, and the count and sums of all earlier rows."""
+        slices = self.slices
         seen = _window_input(sliced, slices, self.measures)
-        order = [f"_order_{i}" for i in range(len(slices.order))]
-        row_weight, amount = "1", "_value_{0}"
+        order, weight = _order_columns(slices), "1"
+        amounts = {m: f"_value_{m}" for m in self.measures}
         if self.lead_in is not None:
             seen = seen.withColumn("_kind", F.lit(_OWN))
             seen = seen.unionByName(self.lead_in, allowMissingColumns=True)
-            order.insert(0, "_kind")
-            row_weight = f"if(_kind = {_OWN}, 1, _rows)"
-            amount = f"if(_kind = {_OWN}, _value_{{0}}, _sum_{{0}})"
+            order, weight = ["_kind", *order], f"if(_kind = {_OWN}, 1, _rows)"
+            amounts = {m: f"if(_kind = {_OWN}, _value_{m}, _sum_{m})" for m in self.measures}
         if slices.n_rows is not None:
             # Spark would not take a single partition for a partitioning by these columns.
-            tasks = max(2, task_count(rows.sparkSession, slices.n_rows))
+            tasks = max(2, task_count(sliced.sparkSession, slices.n_rows))
             seen = seen.repartition(tasks, *slices.columns)
 
         window = f"PARTITION BY {', '.join(slices.columns)} ORDER BY {', '.join(order)}"
         earlier = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        looked_up = [f"sum({row_weight}) OVER ({earlier}) AS _earlier_rows"]
-        lags, diffs, means = [], [], []
+        seen = seen.selectExpr(
+            "*",
+            f"sum({weight}) OVER ({earlier}) AS _earlier_rows",
+            *(f"sum({amount}) OVER ({earlier}) AS _earlier_{m}" for m, amount in amounts.items()),
+            *(
+                f"lag(_value_{m}, {k}) OVER ({window}) AS _{m}_{k}"
+                for m in self.measures
+                for k in range(1, self.depth + 1)
+            ),
+        )
+        if self.lead_in is None:
+            return seen
+        return seen.where(f"{sql.compiled_in_parts('_kind')} = {_OWN}")
+
+    def add_to(self, rows: DataFrame, wanted: FeatureSet | None = None) -> DataFrame:
+        """Add :func:`history_set`, or the ``wanted`` features of it; all null for a null key.
+
+        The result keeps its slice column and is partitioned by ``slices.columns``, so that
+        per-key tables can be joined to it without moving the widened rows.
+        """
+        values = {}
         for m in self.measures:
-            looked_up.append(f"sum({amount.format(m)}) OVER ({earlier}) AS _earlier_{m}")
-            looked_up += [f"lag(_value_{m}, {k}) OVER ({window}) AS _{m}_{k}" for k in offsets]
-            lags.append(f"array({', '.join(f'_{m}_{k}' for k in offsets)}) AS {m}_lag")
-            diffs.append(f"array({', '.join(f'{m} - _{m}_{k}' for k in offsets)}) AS {m}_diff")
-            means.append(
-                f"if(_{m}_1 IS NULL, NULL, _earlier_{m} / _earlier_rows) AS {m}_prior_mean"
-            )
-        seen = seen.selectExpr("*", *looked_up)
-        if self.lead_in is not None:
-            seen = seen.where(f"_kind = {_OWN}")
-        return seen.selectExpr(*map(sql.quoted, sliced.columns), *lags, *diffs, *means)
+            values[f"{m}_prior_mean"] = f"nvl2(_{m}_1, _earlier_{m} / _earlier_rows, NULL)"
+            for k in range(1, self.depth + 1):
+                lag = f"_{m}_{k}" if k > 1 else sql.compiled_in_parts(f"_{m}_1")
+                values |= {f"{m}_lag_{k}": lag, f"{m}_diff_{k}": f"{m} - {lag}"}
+        added = (wanted or history_set(self.measures, self.depth)).built_from(values)
+        sliced = self.slices.assign(rows)
+        return self._windowed(sliced).selectExpr(*map(sql.quoted, sliced.columns), *added)
 
 
 def with_history(
-    rows: DataFrame, slices: KeySlices, measures: Sequence[str], depth: int = DEPTH
+    rows: DataFrame,
+    slices: KeySlices,
+    measures: Sequence[str],
+    depth: int = DEPTH,
+    wanted: FeatureSet | None = None,
 ) -> DataFrame:
     """Add the lags, differences and running means of ``measures`` along ``slices.order``."""
-    return History.prepare(rows, slices, measures, depth).add_to(rows).drop(SLICE)
+    return History.prepare(rows, slices, measures, depth).add_to(rows, wanted).drop(SLICE)

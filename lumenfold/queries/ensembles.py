@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.functions.scalars import label_of, with_finite
 from lumenfold.models import presets
-from lumenfold.models.base import Examples
+from lumenfold.models.base import Examples, Learner
 from lumenfold.models.ridge import Ridge
 from lumenfold.models.runner import fit_and_save
 from lumenfold.operators.feature_set import FeatureSet
@@ -31,6 +33,7 @@ BASE_MODELS = ("forest", "gbm_count", "gbm_deep", "gbm_leaf", "kernel_bag", "lin
 BASE_INPUTS = FeatureSet.of(*BASE_MODELS)
 STACKED_COLUMNS = ("row_id", "is_train", "fold", "label")
 WEIGHTS_ALPHA = 10.0
+QUICK_STACKER = presets.shortened(presets.STACKING_BOOSTER)
 
 
 def read_store(spark: SparkSession, data_dir: str) -> PredictionStore:
@@ -169,10 +172,9 @@ def stacked_ridge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, terms, "fold int, term string, weight double")
 
 
-def _stack_with_trees(name: str, examples: Examples) -> DataFrame:
+def _stack_with_trees(name: str, examples: Examples, learner: Learner = QUICK_STACKER) -> DataFrame:
     folder = new_run_folder(examples.rows.sparkSession, name)
-    models = fit_and_save(presets.shortened(presets.STACKING_BOOSTER), examples, folder)
-    return models.predict(examples, STACKED_COLUMNS)
+    return fit_and_save(learner, examples, folder).predict(examples, STACKED_COLUMNS)
 
 
 def stacked_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +182,14 @@ def stacked_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stack_with_trees("stacked_trees", _stacking_examples(read_store(spark, data_dir)))
 
 
+def stacked_trees_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`stacked_trees`, but each fold boosts for as long as held-back places gain."""
+    stopping = replace(presets.WATCH_PLACES, share=0.2, interval=3, patience=3)
+    learner = replace(presets.STACKING_BOOSTER, rate=0.35, stopping=stopping)
+    examples = _stacking_examples(read_store(spark, data_dir))
+    return _stack_with_trees("stacked_trees_early_stopping", examples, learner)
+
+
 def stacked_trees_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the base models with boosted trees that also see the median-filled features."""
     rows = _stacking_examples(read_store(spark, data_dir)).rows

@@ -73,10 +73,9 @@ def _in_file_order(
 ) -> DataFrame:
     """History features as columns, ordered by offset and then by measure."""
     readings, slices = _by_place(spark, data_dir)
-    keep = [*ROW_KEY, PLACE, YEAR]
-    by_offset = (name for offset in range(depth) for name in features.names[offset::depth])
-    flat = features.unpack(with_history(readings, slices, LIGHT, depth), keep)
-    return flat.selectExpr(*keep, *by_offset)
+    names = [name for offset in range(depth) for name in features.names[offset::depth]]
+    rows = with_history(readings, slices, LIGHT, depth, FeatureSet.of(*names))
+    return rows.selectExpr(*ROW_KEY, PLACE, YEAR, *names)
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lumenfold.operators.feature_set import FeatureSet
-from lumenfold.runtime import concurrently
 from lumenfold.schema import CSV_COLUMNS, PRICE
 from lumenfold.sources import storage
-from lumenfold.sources.tables import replacing, split_pool, write_table
+from lumenfold.sources.tables import replacing, write_table
 
 PRICE_HEADER = CSV_COLUMNS[PRICE][0]
 
@@ -53,14 +52,10 @@ def write_price_files(prices: DataFrame, folder: str, key: str) -> None:
 def write_feature_tables(
     rows: DataFrame, features: FeatureSet, keep: Sequence[str], folder: str
 ) -> DataFrame:
-    """Save a column per feature as ``train_features`` and ``evaluation_features``.
+    """Save a column per feature as ``features/data_set=train`` and ``data_set=evaluation``.
 
-    Returns both tables, pooled again, as read back.
+    One pass writes both tables. They are returned as read back, pooled again.
     """
-    train, evaluation = split_pool(features.unpack(rows, keep))
-    saved = concurrently(
-        rows.sparkSession,
-        lambda: write_table(train, folder, "train_features"),
-        lambda: write_table(evaluation, folder, "evaluation_features"),
-    )
-    return DataFrame.union(*saved)
+    data_set = "if(is_train, 'train', 'evaluation') AS data_set"
+    unpacked = features.unpack(rows, [data_set, *keep])
+    return write_table(unpacked, folder, "features", ["data_set"]).drop("data_set")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lumenfold.functions import sql
 from lumenfold.functions.scalars import with_finite
 from lumenfold.sources import storage
 
@@ -48,7 +49,7 @@ def write_table(
     writer = rows.write.option("parquet.enable.dictionary", len(rows.columns) <= MAX_DICTIONARIES)
     replacing(writer).partitionBy(list(partition_by)).parquet(path)
     saved = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return saved.select(rows.columns) if partition_by else saved
+    return saved.selectExpr(*map(sql.quoted, rows.columns)) if partition_by else saved
 
 
 def read_batches(

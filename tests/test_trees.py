@@ -211,7 +211,14 @@ def test_base_models_predict_every_wanted_row_well(spark, awkward_dir, tiny_slic
         assert found.prediction.between(found.label.min(), found.label.max()).all()
 
 
-@pytest.mark.parametrize("job", [ensembles.stacked_trees, ensembles.stacked_trees_with_features])
+@pytest.mark.parametrize(
+    "job",
+    [
+        ensembles.stacked_trees,
+        ensembles.stacked_trees_early_stopping,
+        ensembles.stacked_trees_with_features,
+    ],
+)
 def test_stackers_predict_well(spark, awkward_dir, job):
     found = to_frame(job(spark, awkward_dir))
     assert found.row_id.is_unique and np.isfinite(found.prediction).all()
