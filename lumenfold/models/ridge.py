@@ -127,8 +127,8 @@ class Ridge(Learner):
 
     def fit(self, examples: Examples) -> RidgeModels:
         moments = _fold_moments(examples)
-        if not all(np.isfinite(part.scatter).all() for part in moments.values()):
-            raise ValueError("Ridge inputs must be finite; give them fill values.")
+        for part in moments.values():
+            part.require_finite([*examples.inputs.names, "label"])
         alphas = np.array(self.alphas, dtype=float)
         solutions, errors, n_scored = {}, np.zeros(len(alphas)), 0
         for fold in range(examples.n_folds):

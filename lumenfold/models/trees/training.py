@@ -129,7 +129,7 @@ class BinnedRows:
             self._blocks = self._cached(advanced)
             return
         shared_folder(self._spark)
-        # Unlike a mapped RDD, a union keeps no Python reference to the RDDs that came before it.
+        # Unlike a mapped RDD, a union does not keep the earlier RDDs alive in Python.
         self._blocks = self._cached(self._spark.sparkContext.union([advanced]))
         self._blocks.checkpoint()
 

@@ -149,6 +149,7 @@ def fit_embedding(wide: DataFrame, pivot: Pivot, sizes: Mapping[str, int]) -> Em
     )
     if moments is None:
         return _empty_embedding(pivot, sizes)
+    moments.require_finite(cells.names)
     scale = reciprocal(moments.deviation)
     correlations = moments.scatter * np.outer(scale, scale) / moments.count
     blocks = {}

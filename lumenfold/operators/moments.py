@@ -43,6 +43,14 @@ class Moments:
             np.max([part.high for part in parts], axis=0),
         )
 
+    def require_finite(self, names: Sequence[str]) -> None:
+        """Fail, naming the columns, if some have gaps or values whose squares overflow."""
+        spreads = zip(names, self.scatter.diagonal())
+        if unusable := [name for name, spread in spreads if not np.isfinite(spread)]:
+            raise ValueError(
+                f"These columns lack fill values or are too large to square: {', '.join(unusable)}."
+            )
+
     @property
     def deviation(self) -> np.ndarray:
         """Each column's population standard deviation, exactly 0 for a constant column."""

@@ -96,6 +96,12 @@ def test_constant_matrix_has_no_variance_shares_and_a_measure_may_lack_columns(s
     assert [row.score for row in embedding.scores(wide).collect()] == [0.0] * 6
 
 
+def test_a_column_that_overflows_is_named(spark):
+    wide = small_table(spark, [(1, [1.0, 1e200]), (2, [2.0, 0.0])], "key long, v_at array<double>")
+    with pytest.raises(ValueError, match="too large to square: v_at_2."):
+        fit_embedding(wide, Pivot("key", "period", {"v": [1, 2]}), {"v": 1})
+
+
 @pytest.mark.parametrize(
     "job",
     [
