@@ -1,14 +1,17 @@
 """The Burrows-Wheeler transform and common prefixes of many strings, built column by column.
 
 After Bauer, Cox, Rosone and Sciortino, "Lightweight LCP Construction for Next-Generation Sequencing
-Datasets" (2012). Round ``j`` inserts every string's suffix of length ``j``, so one symbol per
-string. It reads the previous round's file from start to end and writes the next one, and on the way
-finds where the suffixes that are one longer belong and what they share with their neighbours.
+Datasets" (2012). The rounds go through the columns from right to left, and each inserts one symbol
+for every string that reaches so far. A round reads the previous one's file from start to end and
+writes the next. On the way it finds where the suffixes of the next column belong, and what they
+will share with their neighbours.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,7 +24,7 @@ from lumenfold.llm.batches import Texts, offsets_of
 # The symbol before a string's first byte. All bytes are numbered after it.
 START = 0
 # A file is read in blocks of about this many rows. They end where the first symbol changes.
-BLOCK_ROWS = 2**16
+BLOCK_ROWS = 2**17
 
 
 class _Insertions(NamedTuple):
@@ -63,48 +66,52 @@ class CollectionIndex:
         return found
 
 
-def _merge_block(old: np.ndarray, new: _Insertions, symbols: np.ndarray) -> np.ndarray:
-    """The rows of a block with the new ones inserted, and one spare row at the end."""
-    plain = f"u{old.itemsize}"
-    merged = np.zeros(len(old) + len(symbols) + 1, old.dtype)
-    is_old = np.ones(len(merged) - 1, bool)
-    is_old[new.row] = False
-    merged.view(plain)[:-1][is_old] = old.view(plain)
-    merged["symbol"][new.row] = symbols
-    merged["shared"][new.row + 1] = new.below
-    merged["shared"][new.row] = new.above
-    return merged
+def _merge_block(
+    old: Sequence[np.ndarray], new: _Insertions, column: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A block's symbols and common prefixes once ``new`` is inserted, and a spare last row."""
+    symbols, shared = np.zeros((2, len(old[0]) + len(column) + 1), column.dtype)
+    is_old = np.ones(len(symbols), bool)
+    is_old[new.row] = is_old[-1] = False
+    symbols[is_old], shared[is_old] = old
+    symbols[new.row] = column
+    shared[new.row + 1] = new.below
+    shared[new.row] = new.above
+    return symbols, shared
 
 
-def _extend(block: np.ndarray, new: _Insertions, seen: np.ndarray) -> tuple[np.ndarray, ...]:
+def _extend(
+    symbols: np.ndarray, shared: np.ndarray, new: _Insertions, seen: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """Prepend each new suffix's symbol: ``(symbol, string, rank, above, below)``.
 
     The longer suffix keeps its rank among the rows with that symbol; ``seen`` counts those of
     earlier blocks and is brought up to date. With the nearest such row on either side it shares the
     symbol, and then the least common prefix of the rows between them, which is 0 across blocks.
     """
-    symbols, shared = block["symbol"][:-1].copy(), block["shared"].copy()
-    by_symbol = np.argsort(symbols, kind="stable")
-    ends = np.searchsorted(symbols, np.arange(len(seen), dtype=symbols.dtype), "right", by_symbol)
-    starts = np.append(0, ends[:-1])
-    is_new = np.zeros(len(symbols), bool)
-    is_new[new.row] = True
-    places = np.flatnonzero(is_new.take(by_symbol, mode="wrap"))[::-1]
-    rows = by_symbol.take(places[:, None] + (-1, 0, 1), mode="clip")
-    symbol = symbols[rows[:, 1]]
-    has_above, has_below = places > starts[symbol], places + 1 < ends[symbol]
+    # Symbol, row and whether it is new make one number, as plain numbers sort much the fastest.
+    shift = len(symbols).bit_length() + 1
+    packed_type = np.promote_types(np.min_scalar_type(len(seen) << shift), np.uint32)
+    packed = np.left_shift(symbols, shift, dtype=packed_type)
+    packed |= np.arange(0, 2 * len(symbols), 2, dtype=packed_type)
+    packed[new.row] |= 1
+    packed.sort()
+    edges = np.searchsorted(packed, np.arange(len(seen) + 1, dtype=packed_type) << shift)
+    places = np.flatnonzero((packed.astype(np.uint8) & 1).view(bool))[::-1]
+    rows = (packed.take(places[:, None] + (-1, 0, 1), mode="clip") & 2**shift - 1) >> 1
+    symbol = (packed[places] >> shift).astype(np.intp)
+    has_above, has_below = places > edges[symbol], places + 1 < edges[symbol + 1]
     # Falling order keeps the unwanted third range, up to the next triple of rows, empty.
-    least = np.minimum.reduceat(shared, rows.ravel() + 1)
-    ranks = places + (seen - starts)[symbol]
-    seen += ends - starts
+    least = np.minimum.reduceat(shared, rows.ravel().astype(np.intp) + 1)
+    ranks = places + (seen - edges[:-1])[symbol]
+    seen += np.diff(edges)
     strings = new.string[np.argsort(symbols[new.row], kind="stable")[::-1]]
     return symbol, strings, ranks, least[0::3] * has_above + 1, least[1::3] * has_below + 1
 
 
 def _round(
-    reader: pa.NativeFile,
-    writer: pa.NativeFile,
-    row_type: np.dtype,
+    readers: Sequence[pa.NativeFile],
+    writers: Sequence[pa.NativeFile],
     new: _Insertions,
     column: np.ndarray,
     piles: np.ndarray,
@@ -119,10 +126,12 @@ def _round(
     for low, high in itertools.pairwise(bounds.tolist()):
         inside = slice(*np.searchsorted(new.row, (low, high)))
         here = new.at(inside)._replace(row=new.row[inside] - low)
-        old = np.frombuffer(reader.read((high - low - len(here.row)) * row_type.itemsize), row_type)
-        block = _merge_block(old, here, column[inside])
-        writer.write(block[:-1].view(np.uint8))
-        extended.append(_extend(block, here, seen))
+        n_bytes = (high - low - len(here.row)) * column.itemsize
+        old = [np.frombuffer(reader.read(n_bytes), column.dtype) for reader in readers]
+        symbols, shared = _merge_block(old, here, column[inside])
+        for writer, values in zip(writers, (symbols, shared)):
+            writer.write(values[:-1])
+        extended.append(_extend(symbols[:-1], shared, here, seen))
     symbols, strings, ranks, above, below = map(np.concatenate, zip(*extended))
     piles[START + 1 :] = seen[START + 1 :]
     rows = offsets_of(piles)[symbols] + ranks
@@ -131,25 +140,38 @@ def _round(
     return longer.at(going[np.argsort(rows[going])])
 
 
+def _with_empty_suffixes(new: _Insertions, lengths: np.ndarray, start: int) -> _Insertions:
+    """Let the strings that end at column ``start`` join in, ahead of all longer suffixes."""
+    joining = np.flatnonzero(lengths == start)
+    nothing = np.zeros(len(joining), np.uint8)
+    empty = _Insertions(joining, np.cumsum(lengths >= start)[joining] - 1, nothing, nothing)
+    return _Insertions(*map(np.append, empty, new._replace(row=new.row + len(joining))))
+
+
 def build_index(strings: Texts, system: FileSystem, folder: str) -> CollectionIndex:
-    """Index ``strings``, through two files in ``folder`` that take turns as input and output."""
+    """Index ``strings``. Each round writes two files in ``folder``, which the next one uses up."""
     lengths, is_used = strings.lengths, np.bincount(strings.data, minlength=256) > 0
     field = np.min_scalar_type(max(is_used.sum(), lengths.max() + 1))
-    row_type = np.dtype([("symbol", field), ("shared", field)])
     codes = np.append(np.cumsum(is_used).astype(field)[strings.data], field.type(START))
     piles = np.zeros(is_used.sum() + 1, np.int64)
-    piles[START] = len(strings)
-    numbers, nothing = np.arange(len(strings)), np.zeros(len(strings), field)
-    new, paths = _Insertions(numbers, numbers, nothing, nothing), [f"{folder}/a", f"{folder}/b"]
-    system.open_output_stream(paths[0]).close()
-    for length in range(lengths.max() + 1):
-        before = strings.offsets[new.string + 1] - length - 1
-        column = codes[np.where(lengths[new.string] > length, before, -1)]
-        with system.open_input_stream(paths[0]) as old, system.open_output_stream(paths[1]) as out:
-            new = _round(old, out, row_type, new, column, piles)
-        system.delete_file(paths[0])
-        paths.reverse()
-    with system.open_input_stream(paths[0]) as finished:
-        rows = np.frombuffer(finished.read(), row_type)
-    system.delete_file(paths[0])
-    return CollectionIndex(rows["symbol"].copy(), rows["shared"].copy(), lengths)
+    new = _Insertions(*np.zeros((2, 0), np.int64), *np.zeros((2, 0), field))
+
+    @contextmanager
+    def files_of(start: int, mode: str) -> Iterator[list[pa.NativeFile]]:
+        paths = [f"{folder}/{start}.{kind}" for kind in ("bwt", "lcp")]
+        open_file = system.open_output_stream if mode == "w" else system.open_input_stream
+        with open_file(paths[0]) as transform, open_file(paths[1]) as prefixes:
+            yield [transform, prefixes]
+        for path in paths if mode == "r" else ():
+            system.delete_file(path)
+
+    with files_of(lengths.max() + 1, "w"):
+        pass
+    for start in range(lengths.max(), -1, -1):
+        new = _with_empty_suffixes(new, lengths, start)
+        piles[START] = len(new.row)
+        column = codes[strings.offsets[new.string] + start - 1] * bool(start)
+        with files_of(start + 1, "r") as readers, files_of(start, "w") as writers:
+            new = _round(readers, writers, new, column, piles)
+    with files_of(0, "r") as readers:
+        return CollectionIndex(*(np.frombuffer(file.read(), field) for file in readers), lengths)

@@ -4,8 +4,9 @@ Column-wise construction needs a round per byte of its longest string, so it is
 
 1. Texts are cut into runs of windows, keyed so that equal windows get equal keys (``anchors``).
    Only keys are shuffled at first, since a run whose key occurs once can repeat nothing.
-2. The other runs travel as strings. Whole keys make up a collection of bounded size, whose
-   transform and common prefixes are built through sequential files (``collection_bwt``).
+2. The other runs travel as strings, equal ones merged into the earliest. The different strings
+   under some keys make up a collection of bounded size, whose transform and common prefixes are
+   built through sequential files in the shared folder (``collection_bwt``).
 3. Suffixes that share a window stand together there, and the index names the first of them.
 4. Every other window of those runs starts earlier somewhere, and its bytes are removed.
 
@@ -43,7 +44,7 @@ from lumenfold.runtime import task_limit
 from lumenfold.sources import storage
 
 SLICE_BYTES = 2**21
-COLLECTION_BYTES = 2**22
+COLLECTION_BYTES = 2**23
 # A long document's runs are listed per section of this many windows.
 SECTION_WINDOWS = 2**17
 RUNS_AT_ONCE = 2**16
@@ -138,9 +139,16 @@ def _first_occurrences(strings: DataFrame, width: int, scratch: Scratch) -> Data
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         system, folder = FileSystem.from_uri(f"{files}/{uuid.uuid4().hex}")
         system.create_dir(folder)
-        for collection in map(_earliest_copies, whole_groups(batches, "key", COLLECTION_BYTES)):
-            index = build_index(Texts.of(collection["text"]), system, folder)
-            yield _first_windows(collection, index, width)
+        for distinct in map(_earliest_copies, whole_groups(batches, "key", COLLECTION_BYTES)):
+            keys = np.unique_all(distinct["key"].to_numpy())
+            has_rival = keys.counts[keys.inverse_indices] > 1
+            collection, alone = distinct.filter(has_rival), distinct.filter(~has_rival)
+            # A string with a key of its own would stand next to no other in the index.
+            n_windows = Texts.of(alone["text"]).lengths - width + 1
+            yield *alone.select([*DOCUMENT, "start"]).columns, n_windows
+            if len(collection):
+                index = build_index(Texts.of(collection["text"]), system, folder)
+                yield _first_windows(collection, index, width)
 
     by_key = strings.repartition(task_limit(spark), "key").sortWithinPartitions("key")
     return map_batches(by_key, sort_suffixes, "doc long, variant long, start int, count int")
