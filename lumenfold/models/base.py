@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -11,6 +12,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,10 @@ from lumenfold.schema import ALWAYS_TRAIN, N_FOLDS, ROW_KEY
 
 PREDICTION_KEEPS = (*ROW_KEY, "fold", "label")
 
+# Session setting for the largest fitted model that every Python worker is asked to hold.
+MODEL_BYTES_SETTING = "spark.lumenfold.maxModelBytes"
+MAX_MODEL_BYTES = 2**30
+
 Widen = Callable[[DataFrame], DataFrame]
 
 
@@ -30,9 +36,14 @@ def folds_of(batch: pa.RecordBatch) -> np.ndarray:
     return batch["fold"].fill_null(ALWAYS_TRAIN).to_numpy()
 
 
-def _checksum(rows: DataFrame) -> list[int]:
-    row_hash = f"xxhash64({', '.join(map(sql.quoted, sorted(rows.columns)))})"
-    return list(rows.selectExpr("count(*)", f"bit_xor({row_hash})").first())
+def _checksum(rows: DataFrame, exact: Sequence[str]) -> list[int]:
+    """Doubles outside ``exact`` count in single precision, as their last bits vary between runs."""
+    rounded = {"double": "float", "array<double>": "array<float>"}
+    values = (
+        F.col(sql.quoted(name)).cast(kind if name in exact else rounded.get(kind, kind))
+        for name, kind in sorted(rows.dtypes)
+    )
+    return list(rows.select(F.count("*"), F.bit_xor(F.xxhash64(*values))).first())
 
 
 class Examples:
@@ -43,7 +54,9 @@ class Examples:
     evaluation rows get predictions; training rows without a label are only context for ``widen``.
 
     ``widen`` adds whatever ``inputs`` the rows lack. Labels and other models' predictions are
-    joined before it, while the rows are still narrow.
+    joined before it, while the rows are still narrow. Saved models are reused only if all that it
+    adds is unchanged. Where most of that follows from the rows by fixed rules, ``own_columns`` may
+    add just the rest, which is much cheaper to compare.
     """
 
     def __init__(
@@ -52,6 +65,7 @@ class Examples:
         inputs: FeatureSet,
         widen: Widen | None = None,
         n_folds: int = N_FOLDS,
+        own_columns: Widen | None = None,
     ):
         self.rows = rows
         self.inputs = inputs
@@ -59,7 +73,8 @@ class Examples:
         self._widen = widen
         self._wide = once(lambda: widen(rows))
         self._wide_batches = once(lambda: self._arranged(self._wide()).materialized())
-        self._checksum = once(lambda: _checksum(rows))
+        self._own_columns = own = own_columns or widen
+        self._checksum = once(lambda: _checksum(own(rows) if own else rows, exact=rows.columns))
 
     @staticmethod
     def _arranged(wide: DataFrame) -> Batches:
@@ -78,7 +93,7 @@ class Examples:
 
     def with_rows(self, rows: DataFrame) -> Examples:
         """The same readings with other labels or further columns."""
-        return Examples(rows, self.inputs, self._widen, self.n_folds)
+        return Examples(rows, self.inputs, self._widen, self.n_folds, self._own_columns)
 
     @property
     def _needs_widening(self) -> bool:
@@ -90,7 +105,7 @@ class Examples:
 
     @property
     def checksum(self) -> list[int]:
-        """A digest of the rows' content that does not depend on their order."""
+        """A digest of the rows and their own features that does not depend on their order."""
         return self._checksum()
 
     @property
@@ -178,11 +193,28 @@ class Learner(ABC):
 class MatrixModels(FoldModels):
     """Fold models that predict from a NumPy matrix of ``inputs``, batch by batch.
 
-    They are broadcast whole; their size follows from their settings, not from the data's.
+    Their size follows from their settings, not from the data's.
     """
 
     inputs: FeatureSet
 
+    def shared(self, spark: SparkSession) -> Broadcast:
+        """These models as a broadcast, made once after measuring them, and freed along with them."""
+        context = spark.sparkContext
+        application, broadcast = vars(self).get("_shared", (None, None))
+        if application != context.applicationId:
+            arrays = []
+            n_bytes = len(pickle.dumps(self, protocol=5, buffer_callback=arrays.append))
+            n_bytes += sum(array.raw().nbytes for array in arrays)
+            if n_bytes > int(spark.conf.get(MODEL_BYTES_SETTING, str(MAX_MODEL_BYTES))):
+                raise ValueError(f"The models take {n_bytes} bytes, over {MODEL_BYTES_SETTING}.")
+            broadcast = context.broadcast(self)
+            vars(self)["_shared"] = context.applicationId, broadcast
+        return broadcast
+
+    def __getstate__(self) -> dict[str, Any]:
+        return {name: value for name, value in vars(self).items() if name != "_shared"}
+
     @property
     @abstractmethod
     def folds(self) -> list[int]:
@@ -201,6 +233,6 @@ class MatrixModels(FoldModels):
         return pa.array(predictions, from_pandas=True)
 
     def predict(self, examples: Examples, keep: Sequence[str] = PREDICTION_KEEPS) -> DataFrame:
-        shared = examples.rows.sparkSession.sparkContext.broadcast(self)
+        shared = self.shared(examples.rows.sparkSession)
         rows = examples.with_inputs(self.inputs).wanted_batches(keep)
         return rows.derive(keep, lambda b: [shared.value._predict_batch(b)], "prediction double")

@@ -20,7 +20,6 @@ MAIN_BOOSTER = BoostedTrees(
     shape=TreeShape(max_depth=7, max_leaves=36, l2=5.0),
     feature_share=0.5,
     n_seeds=3,
-    stopping=WATCH_PLACES,
 )
 SECOND_BOOSTER = BoostedTrees(
     n_trees=10_000,
@@ -29,7 +28,6 @@ SECOND_BOOSTER = BoostedTrees(
     feature_share=0.5,
     n_seeds=3,
     seed=171,
-    stopping=WATCH_PLACES,
 )
 POISSON_BOOSTER = BoostedTrees(
     n_trees=10_000,
@@ -39,11 +37,8 @@ POISSON_BOOSTER = BoostedTrees(
     loss="poisson",
     n_seeds=3,
     seed=271,
-    stopping=WATCH_PLACES,
-)
-STACKING_BOOSTER = BoostedTrees(
-    n_trees=10_000, rate=0.05, shape=TreeShape(max_depth=4), n_bins=128, stopping=WATCH_PLACES
 )
+STACKING_BOOSTER = BoostedTrees(n_trees=10_000, rate=0.05, shape=TreeShape(max_depth=4), n_bins=128)
 FOREST = RandomForest(
     n_trees=100, shape=TreeShape(max_depth=10, min_leaf_weight=5), feature_share=1 / 3
 )
@@ -53,25 +48,21 @@ BAGGED_SVR = BaggedSvr(bag_size=2, n_bags=10)
 QUICK_TREES = 5
 # A shortened booster's rate is raised until its trees' rates add up to the first of these.
 TOTAL_RATE, MAX_RATE = 3.0, 0.6
-# Up to this many trees cannot use fine bins or a deep forest, and have no need to stop early.
-COARSE_UP_TO_TREES = 25
-COARSE_FOREST_DEPTH = 6
 
 
 def shortened(learner: Learner, n_trees: int = QUICK_TREES) -> Learner:
     """A booster with at most ``n_trees`` trees at a higher rate, or a forest of twice as many.
 
-    Other learners are returned as they are.
+    No other setting changes, and other learners are returned as they are.
     """
     if isinstance(learner, BoostedTrees) and n_trees < learner.n_trees:
         rate = max(learner.rate, min(MAX_RATE, TOTAL_RATE / n_trees))
-        learner, coarse = replace(learner, n_trees=n_trees, rate=rate), {"stopping": None}
-    elif isinstance(learner, RandomForest) and 2 * n_trees < learner.n_trees:
-        depth = min(learner.shape.max_depth, COARSE_FOREST_DEPTH)
-        coarse = {"shape": replace(learner.shape, max_depth=depth)}
-        learner = replace(learner, n_trees=2 * n_trees)
-    else:
-        return learner
-    if n_trees > COARSE_UP_TO_TREES:
-        return learner
-    return replace(learner, n_bins=max(16, learner.n_bins // 4), **coarse)
+        return replace(learner, n_trees=n_trees, rate=rate)
+    if isinstance(learner, RandomForest):
+        return replace(learner, n_trees=min(learner.n_trees, 2 * n_trees))
+    return learner
+
+
+def stopping_early(learner: Learner, stopping: EarlyStopping = WATCH_PLACES) -> Learner:
+    """A booster that finds its own number of trees; any other learner as it is."""
+    return replace(learner, stopping=stopping) if isinstance(learner, BoostedTrees) else learner

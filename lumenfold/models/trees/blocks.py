@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import cache
 
 import numpy as np
@@ -28,7 +28,8 @@ class Scorer:
     """How one member of an ensemble reads a block.
 
     ``index`` is its key in the block's scores, which are relative to ``start``. It never sees the
-    rows of ``fold``. With a ``bootstrap_seed``, each row counts as often as it was drawn.
+    rows of ``fold``, and is judged by them. A trial leaves out the watched rows as well, and is
+    judged by those instead. With a ``bootstrap_seed``, each row counts as often as it was drawn.
     """
 
     index: int
@@ -36,6 +37,7 @@ class Scorer:
     start: float
     loss: str
     bootstrap_seed: int | None = None
+    is_trial: bool = False
 
 
 @dataclass(frozen=True)
@@ -60,8 +62,8 @@ class Block:
     """Up to ``BLOCK_ROWS`` rows or so, one byte per feature.
 
     Most features describe a place, and a place's rows lie together. Those features are stored,
-    and counted, once per run of rows that agree on all of them. Rows that are ``watched`` do not
-    train, but tell when to stop.
+    and counted, once per run of rows that agree on all of them. Rows that are ``watched`` tell a
+    trial fit when to stop.
     """
 
     bins: list[np.ndarray]
@@ -99,21 +101,21 @@ class Block:
 
         return tree.leaves(goes_right, len(self.labels))
 
-    def advanced(self, trees: Mapping[int, Tree]) -> Block:
-        """The block with a further tree in the scores of each member given; others are dropped."""
-        scores = {
+    def advanced(self, trees: Mapping[int, Tree]) -> dict[int, np.ndarray]:
+        """The scores of each member given, after a further tree."""
+        return {
             index: self.scores.get(index, 0) + tree.value.astype(np.float32)[self.leaves(tree)]
             for index, tree in trees.items()
         }
-        return replace(self, scores=scores)
 
     def _scores(self, scorer: Scorer, rows: np.ndarray) -> np.ndarray:
         start = np.full(len(rows), scorer.start)
         return start + self.scores[scorer.index][rows] if self.scores else start
 
-    def watched_error(self, scorer: Scorer) -> tuple[float, int]:
-        """The member's summed squared error on the watched rows, and their number."""
-        rows = np.flatnonzero(self.watched & (self.folds != scorer.fold))
+    def squared_error(self, scorer: Scorer) -> tuple[float, int]:
+        """The member's summed squared error on the rows that judge it, and their number."""
+        held_out = self.folds == scorer.fold
+        rows = np.flatnonzero(self.watched & ~held_out if scorer.is_trial else held_out)
         errors = LOSSES[scorer.loss].output(self._scores(scorer, rows)) - self.labels[rows]
         return errors @ errors, len(rows)
 
@@ -121,7 +123,9 @@ class Block:
         """Add the block's derivatives to ``histograms``: features by slots by bins."""
         scorer, (_, n_slots, n_bins) = request.scorer, histograms.shape
         slots = request.slots.take(self.leaves(request.tree))
-        weights = (slots != NO_SLOT) & (self.folds != scorer.fold) & ~self.watched
+        weights = (slots != NO_SLOT) & (self.folds != scorer.fold)
+        if scorer.is_trial:
+            weights &= ~self.watched
         if scorer.bootstrap_seed is not None:
             factor, shift = np.random.default_rng(scorer.bootstrap_seed).integers(2**63, size=2)
             weights = weights * _draw_counts()[(self.hashes * (factor | 1) + (shift << 1)) >> 48]
@@ -179,12 +183,36 @@ def bin_rows(
         yield block()
 
 
+@dataclass(frozen=True)
+class Histograms:
+    """The filled cells of some histograms. Deep in a tree, a task leaves most cells empty."""
+
+    shape: tuple[int, ...]
+    is_filled: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, cells: np.ndarray, precision: type = complex) -> Histograms:
+        """Pack an array of features by slots by bins."""
+        is_filled = cells.imag != 0
+        return cls(cells.shape, np.packbits(is_filled), cells[is_filled].astype(precision))
+
+    @staticmethod
+    def total(parts: Sequence[Histograms]) -> np.ndarray:
+        """The sum of ``parts`` as an array of features by slots by bins."""
+        cells = np.zeros(parts[0].shape, complex)
+        for part in parts:
+            filled = np.flatnonzero(np.unpackbits(part.is_filled).view(bool))
+            np.add.at(cells.ravel(), filled, part.sums.astype(complex, copy=False))
+        return cells
+
+
 def count_histograms(
     blocks: Iterable[Block], requests: Sequence[HistogramRequest], n_bins: int
-) -> list[np.ndarray]:
-    """For each request, the histograms of all ``blocks``: features by slots by bins."""
+) -> list[Histograms]:
+    """For each request, the histograms of all ``blocks``."""
     totals = [np.zeros((len(r.features), r.slots.max() + 1, n_bins), complex) for r in requests]
     for block in blocks:
         for request, histograms in zip(requests, totals):
             block.add_histograms(request, histograms)
-    return [histograms.astype(np.complex64) for histograms in totals]
+    return [Histograms.of(histograms, np.complex64) for histograms in totals]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass, field, fields
+from dataclasses import asdict, dataclass
 from functools import cache
 
 import numpy as np
@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from lumenfold.models.base import Examples, MatrixModels, folds_of
 from lumenfold.models.trees.losses import LOSSES
-from lumenfold.models.trees.tree import LEAF, Tree
+from lumenfold.models.trees.tree import LEAF, PackedTrees, Tree
 from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.sources import storage
-from lumenfold.sources.tables import small_table
+from lumenfold.sources.tables import small_table, write_table
 
-_TREE_SCHEMA = (
-    "fold int, seed int, tree_no int, feature array<bigint>, threshold array<double>,"
-    " missing_right array<boolean>, left array<bigint>, value array<double>, gain array<double>"
+_MEMBER_SCHEMA = (
+    "fold int, seed int, start double, ends array<bigint>, feature array<int>,"
+    " threshold array<double>, missing_right array<boolean>, left array<int>, value array<double>,"
+    " gain array<double>"
 )
 
 
@@ -31,7 +32,7 @@ class Member:
     fold: int
     seed: int
     start: float
-    trees: list[Tree] = field(default_factory=list)
+    trees: PackedTrees | tuple[()] = ()
 
     def staged_scores(self, column, n_rows: int) -> Iterator[np.ndarray]:
         """The rows' scores before the first tree and after each."""
@@ -73,30 +74,30 @@ class TreeModels(MatrixModels):
         return LOSSES[self.loss].output(np.array(scores)).mean(axis=0)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        trees = (
-            (member.fold, member.seed, number, *vars(tree).values())
-            for member in self.members
-            for number, tree in enumerate(member.trees)
+        members = (
+            (m.fold, m.seed, m.start, m.trees.ends, *vars(m.trees.nodes).values())
+            for m in self.members
         )
-        small_table(spark, trees, _TREE_SCHEMA).write.parquet(f"{folder}/trees")
-        described = {
-            "inputs": asdict(self.inputs),
-            "loss": self.loss,
-            "members": [[member.fold, member.seed, member.start] for member in self.members],
-        }
+        write_table(small_table(spark, members, _MEMBER_SCHEMA), folder, "members")
+        described = {"inputs": asdict(self.inputs), "loss": self.loss}
         storage.write_json(spark, f"{folder}/ensemble.json", described)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeModels:
         """Read what :meth:`save` wrote."""
         saved = storage.read_json(spark, f"{folder}/ensemble.json")
-        members = {(f, seed): Member(f, seed, start) for f, seed, start in saved["members"]}
-        table = spark.read.schema(_TREE_SCHEMA).parquet(f"{folder}/trees").toArrow()
-        table = table.sort_by("tree_no")
-        names = ["fold", "seed", *(part.name for part in fields(Tree))]
-        for fold, seed, *arrays in zip(*(table[n].to_numpy(zero_copy_only=False) for n in names)):
-            members[fold, seed].trees.append(Tree(*arrays))
-        return cls(FeatureSet(**saved["inputs"]), saved["loss"], list(members.values()))
+        table = spark.read.schema(_MEMBER_SCHEMA).parquet(f"{folder}/members").toArrow()
+        columns = table.sort_by([("fold", "ascending"), ("seed", "ascending")]).columns
+        members = [
+            Member(int(fold), int(seed), start, PackedTrees(Tree(*nodes), ends))
+            for fold, seed, start, ends, *nodes in zip(*(column.to_numpy() for column in columns))
+        ]
+        return cls(FeatureSet(**saved["inputs"]), saved["loss"], members)
+
+    @property
+    def tree_counts(self) -> dict[int, int]:
+        """How many trees each member of a fold has."""
+        return {member.fold: len(member.trees) for member in self.members}
 
     def importance(self, spark: SparkSession, n_folds: int) -> DataFrame:
         """Per fold and feature, its share of the training loss removed, and its rank by that."""
@@ -104,9 +105,9 @@ class TreeModels(MatrixModels):
         lines = []
         for fold in range(n_folds):
             gains = np.zeros(len(names))
-            for tree in (tree for member in self._members_of(fold) for tree in member.trees):
-                splits = tree.feature != LEAF
-                np.add.at(gains, tree.feature[splits], tree.gain[splits])
+            for nodes in (member.trees.nodes for member in self._members_of(fold)):
+                splits = nodes.feature != LEAF
+                np.add.at(gains, nodes.feature[splits], nodes.gain[splits])
             shares = (gains / (gains.sum() or 1.0)).tolist()
             by_share = sorted(zip(names, shares), key=lambda pair: (-pair[1], pair[0]))
             lines += [(fold, *pair, rank) for rank, pair in enumerate(by_share, start=1)]
@@ -134,7 +135,7 @@ class TreeModels(MatrixModels):
 
         ``is_best`` marks the fewest trees with the fold's lowest held-out error.
         """
-        shared = examples.rows.sparkSession.sparkContext.broadcast(self)
+        shared = self.shared(examples.rows.sparkSession)
 
         def staged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -120,6 +120,8 @@ class GrowingTree:
         may_grow = split[: self._shape.most_splits - 1] if depth + 1 < self._shape.max_depth else []
         self._parents = [node for node in may_grow if node.depth == depth]
         self._awaited = [parent.children_by_weight()[0] for parent in self._parents]
+        for node in set(fresh).difference(self._parents):
+            node.histogram = None
 
     def _replay_best_first(self) -> list[_Node]:
         """Rebuild the node list by always taking the best known split; return the nodes split."""

@@ -7,7 +7,7 @@ The method is that of Friedman (2001) and Chen and Guestrin (2016), on binned fe
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -21,12 +21,12 @@ from lumenfold.models.trees.blocks import HistogramRequest, Scorer
 from lumenfold.models.trees.ensemble import Member, TreeModels
 from lumenfold.models.trees.growth import GrowingTree, TreeShape
 from lumenfold.models.trees.losses import LOSSES
-from lumenfold.models.trees.stopping import EarlyStopping
+from lumenfold.models.trees.stopping import EarlyStopping, Patience
 from lumenfold.models.trees.training import BinnedRows
-from lumenfold.models.trees.tree import Tree
+from lumenfold.models.trees.tree import PackedTrees, Tree
 
 FIRST_SEED = 71
-# Trees grow in groups small enough that one pass never builds more histogram cells than this.
+# A pass serves as many trees as it can without building more histogram cells than this.
 MAX_HISTOGRAM_CELLS = 5_500_000
 # Boosting ends once each feature has been offered about this often without any tree splitting.
 FRUITLESS_OFFERS = 5
@@ -67,28 +67,22 @@ class _TreeLearner(Learner):
     ) -> dict[Scorer, Tree]:
         """One more tree for each member, on its own random share of the features."""
         n_chosen = min(rows.n_features, max(1, round(self.feature_share * rows.n_features)))
-        widest_level = min(self.shape.most_splits, 2 ** max(self.shape.max_depth - 2, 0))
-        together = max(1, MAX_HISTOGRAM_CELLS // (widest_level * n_chosen * self.n_bins))
-        trees = {}
-        for first in range(0, len(members), together):
-            growing = {}
-            for scorer in list(members)[first : first + together]:
-                random = np.random.default_rng([members[scorer].seed, scorer.fold, tree_no])
-                chosen = np.sort(random.choice(rows.n_features, n_chosen, replace=False))
-                growing[scorer] = GrowingTree(chosen, self.shape)
-            _finish(rows, growing)
-            trees |= {scorer: tree.tree() for scorer, tree in growing.items()}
-        return trees
-
-
-def _finish(rows: BinnedRows, growing: Mapping[Scorer, GrowingTree]) -> None:
-    """Grow all the trees to their full size, a level per pass."""
-    while unfinished := {scorer: tree for scorer, tree in growing.items() if tree.n_awaited}:
-        requests = [
-            HistogramRequest(scorer, tree.tree(), tree.slots(), tree.features)
-            for scorer, tree in unfinished.items()
-        ]
-        for tree, histograms in zip(unfinished.values(), rows.histograms(requests)):
+        growing = {}
+        for scorer, member in members.items():
+            random = np.random.default_rng([member.seed, scorer.fold, tree_no])
+            chosen = np.sort(random.choice(rows.n_features, n_chosen, replace=False))
+            growing[scorer] = GrowingTree(chosen, self.shape)
+        _finish(rows, growing, MAX_HISTOGRAM_CELLS // (n_chosen * self.n_bins))
+        return {scorer: tree.tree() for scorer, tree in growing.items()}
+
+
+def _finish(rows: BinnedRows, growing: Mapping[Scorer, GrowingTree], max_slots: int) -> None:
+    """Grow all the trees to their full size, a level per pass; the earlier trees go first."""
+    while unfinished := [(scorer, tree) for scorer, tree in growing.items() if tree.n_awaited]:
+        n_slots = np.cumsum([tree.n_awaited for _, tree in unfinished])
+        served = unfinished[: max(1, n_slots.searchsorted(max_slots, "right"))]
+        requests = [HistogramRequest(s, t.tree(), t.slots(), t.features) for s, t in served]
+        for (_, tree), histograms in zip(served, rows.histograms(requests)):
             tree.absorb(histograms)
 
 
@@ -97,8 +91,8 @@ class BoostedTrees(_TreeLearner):
     """The mean of ``n_seeds`` boosters, each of up to ``n_trees`` trees scaled by ``rate``.
 
     Missing inputs need no filling: every split learns which way they go. Each tree sees a random
-    ``feature_share`` of the inputs, and that is what the seeds vary. Boosting ends sooner if
-    ``stopping`` says so, or once no tree finds a split.
+    ``feature_share`` of the inputs, and that is what the seeds vary. Boosting ends sooner once no
+    tree finds a split. With ``stopping``, a trial fit first finds each fold's number of trees.
     """
 
     rate: float
@@ -107,6 +101,25 @@ class BoostedTrees(_TreeLearner):
     stopping: EarlyStopping | None = None
 
     def fit(self, examples: Examples) -> TreeModels:
+        def boost(rows: BinnedRows, members: Sequence[Member]) -> list[Member]:
+            if self.stopping is None:
+                return self._boost(rows, members, {})[0]
+            _, errors = self._boost(rows, members, {}, self.stopping, is_trial=True)
+            sizes = {fold: self.stopping.best(measured) for fold, measured in errors.items()}
+            return self._boost(rows, members, sizes)[0]
+
+        return self._fit(examples, boost)
+
+    def fit_past_best(self, examples: Examples, patience: Patience) -> TreeModels:
+        """Boost each fold until its own held-out error has stopped falling.
+
+        This is for a learning curve: models that were stopped like that must not be scored.
+        """
+        return self._fit(examples, lambda *given: self._boost(*given, {}, patience)[0])
+
+    def _fit(
+        self, examples: Examples, boost: Callable[[BinnedRows, Sequence[Member]], list[Member]]
+    ) -> TreeModels:
         loss = LOSSES[self.loss]
         usable = examples.labels.where(f"label >= {sql.double(loss.lowest_label)}")
         members = [
@@ -120,34 +133,46 @@ class BoostedTrees(_TreeLearner):
                 lambda batch: pc.greater_equal(batch["label"], loss.lowest_label)
             )
             with BinnedRows(batches, examples.inputs, self.n_bins, self.stopping) as rows:
-                self._boost(rows, members)
+                members = boost(rows, members)
         return TreeModels(examples.inputs, self.loss, members)
 
     def _step(self, tree: Tree) -> Tree:
         limit = LOSSES[self.loss].largest_step
         return replace(tree, value=self.rate * tree.value.clip(-limit, limit))
 
-    def _boost(self, rows: BinnedRows, members: Sequence[Member]) -> None:
-        """Give the members their trees."""
-        active = {Scorer(i, m.fold, m.start, self.loss): m for i, m in enumerate(members)}
-        watched: dict[int, dict[int, float]] = {member.fold: {} for member in members}
-        stopping, barren = self.stopping, 0
+    def _boost(
+        self,
+        rows: BinnedRows,
+        members: Sequence[Member],
+        sizes: Mapping[int, int],
+        patience: Patience | None = None,
+        is_trial: bool = False,
+    ) -> tuple[list[Member], dict[int, dict[int, float]]]:
+        """The members with their trees, and each fold's measured errors by number of trees.
+
+        ``sizes`` may give a fold fewer trees than ``n_trees``.
+        """
+        rows.restart()
+        active = {
+            Scorer(index, member.fold, member.start, self.loss, is_trial=is_trial): member
+            for index, member in enumerate(members)
+        }
+        grown, errors, barren = [[] for _ in members], {}, 0
         for size in range(1, self.n_trees + 1):
             trees = {s: self._step(t) for s, t in self._grow(rows, active, size - 1).items()}
             for scorer, tree in trees.items():
-                active[scorer].trees.append(rows.with_value_thresholds(tree))
+                grown[scorer.index].append(rows.with_value_thresholds(tree))
             rows.advance({scorer.index: tree for scorer, tree in trees.items()})
-            if stopping and (size % stopping.interval == 0 or size == self.n_trees):
-                for fold, error in rows.watched_errors(list(active)).items():
-                    watched[fold][size] = error
-                stalled = {fold for fold, errors in watched.items() if stopping.has_stalled(errors)}
-                active = {scorer: m for scorer, m in active.items() if scorer.fold not in stalled}
+            done = {fold for fold, wanted in sizes.items() if wanted == size}
+            if patience and (size % patience.interval == 0 or size == self.n_trees):
+                for fold, error in rows.errors(list(active)).items():
+                    errors.setdefault(fold, {})[size] = error
+                done |= {fold for fold in errors if patience.has_stalled(errors[fold])}
+            active = {scorer: m for scorer, m in active.items() if scorer.fold not in done}
             barren = 0 if any(len(tree.left) > 1 for tree in trees.values()) else barren + 1
             if not active or barren * self.feature_share >= FRUITLESS_OFFERS:
                 break
-        for member in members:
-            if watched[member.fold]:
-                del member.trees[stopping.best(watched[member.fold]) :]
+        return [replace(m, trees=PackedTrees.of(trees)) for m, trees in zip(members, grown)], errors
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -175,6 +200,7 @@ class RandomForest(_TreeLearner):
                 for scorer, tree in self._grow(rows, by_scorer, tree_no=0).items():
                     known = labels[scorer.fold]
                     means = (known.mean + tree.value).clip(known.low, known.high)
-                    finished = rows.with_value_thresholds(replace(tree, value=means))
-                    by_scorer[scorer].trees.append(finished)
+                    tree = rows.with_value_thresholds(replace(tree, value=means))
+                    finished = PackedTrees.of([tree])
+                    members[scorer.index] = replace(by_scorer[scorer], trees=finished)
         return TreeModels(examples.inputs, "squared", members)

@@ -1,4 +1,4 @@
-"""Deciding how many trees are enough, without consulting the fold that is to be predicted."""
+"""Deciding how many trees are enough."""
 
 from __future__ import annotations
 
@@ -9,25 +9,17 @@ import numpy as np
 import pyarrow as pa
 from pandas.util import hash_array
 
+from lumenfold.models.base import folds_of
+from lumenfold.schema import ALWAYS_TRAIN
 
-@dataclass(frozen=True)
-class EarlyStopping:
-    """Keep a ``share`` of the training groups from the trees, and watch the error on them.
 
-    ``group`` is a whole-number column, such as the place. The error is measured after every
-    ``interval`` trees. A fold's model ends ``patience`` trees after its lowest error, and is cut
-    back to that point.
-    """
+@dataclass(frozen=True, kw_only=True)
+class Patience:
+    """Measure an error every ``interval`` trees, and go on for ``patience`` past its lowest."""
 
-    group: str
-    share: float = 0.1
     interval: int = 10
     patience: int = 100
 
-    def watches(self, batch: pa.RecordBatch) -> np.ndarray:
-        """Which rows belong to the groups that are kept back."""
-        return hash_array(batch[self.group].fill_null(0).to_numpy()) < self.share * 2.0**64
-
     @staticmethod
     def best(errors: Mapping[int, float]) -> int:
         """The fewest trees with the lowest of ``errors``, which are by rising number of trees."""
@@ -36,3 +28,20 @@ class EarlyStopping:
     def has_stalled(self, errors: Mapping[int, float]) -> bool:
         """Whether the patience has run out."""
         return bool(errors) and max(errors) - self.best(errors) >= self.patience
+
+
+@dataclass(frozen=True)
+class EarlyStopping(Patience):
+    """Count each fold's trees in a trial fit that watches a ``share`` of the training groups.
+
+    ``group`` is a whole-number column, such as the place. The watched groups are kept from the
+    trial only: the model itself is then fitted on all training rows.
+    """
+
+    group: str
+    share: float = 0.1
+
+    def watches(self, batch: pa.RecordBatch) -> np.ndarray:
+        """Which rows the trial is judged by. Guessed labels, which always train, judge nothing."""
+        is_drawn = hash_array(batch[self.group].fill_null(0).to_numpy()) < self.share * 2.0**64
+        return is_drawn & (folds_of(batch) != ALWAYS_TRAIN)

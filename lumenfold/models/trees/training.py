@@ -15,11 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, CPickleSerializer, StorageLevel
 
 from lumenfold.models.trees.blocks import (
     Block,
     HistogramRequest,
+    Histograms,
     Scorer,
     bin_rows,
     count_histograms,
@@ -35,7 +36,7 @@ from lumenfold.sources import storage
 SKETCH_POINTS_PER_BIN = 4
 # Histograms are summed in a tree of shuffles, about this many at a time.
 HISTOGRAM_FAN_IN = 8
-# The blocks are checkpointed after this many trees, which bounds the cost of a lost executor.
+# The scores are checkpointed after this many trees, which bounds the cost of a lost executor.
 CHECKPOINT_INTERVAL = 10
 
 
@@ -47,12 +48,29 @@ def _bin_edges(rows: Batches, inputs: FeatureSet, n_value_bins: int) -> list[np.
     return [np.append(np.unique(points[np.isfinite(points)]), np.inf) for points in inner]
 
 
-def _add_histograms(first: list[np.ndarray], second: list[np.ndarray]) -> list[np.ndarray]:
-    return [np.add(a, b, dtype=complex) for a, b in zip(first, second)]
+def _add_histograms(first: list[list[Histograms]], second: list[list[Histograms]]) -> list[list]:
+    """Gather the results of tasks, and sum them per request whenever enough have come together."""
+    if len(results := first + second) <= HISTOGRAM_FAN_IN:
+        return results
+    return [[Histograms.of(Histograms.total(parts)) for parts in zip(*results)]]
+
+
+def _cached(values: RDD, checkpoint: bool = False) -> RDD:
+    # Unless both sides hold their elements singly, zipping them copies both through Python.
+    values = values._reserialize(CPickleSerializer())
+    if checkpoint:
+        # Unlike a mapped RDD, a union does not keep the earlier RDDs alive in Python.
+        values = values.context.union([values])
+        values.checkpoint()
+    return values.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 class BinnedRows:
-    """Labelled rows, binned and cached on the executors for the length of a ``with`` block."""
+    """Labelled rows, binned and cached on the executors for the length of a ``with`` block.
+
+    The bins are cached and checkpointed once. Only the scores, in a second RDD that is zipped to
+    them, are written anew for each tree.
+    """
 
     def __init__(
         self, rows: Batches, inputs: FeatureSet, n_bins: int, stopping: EarlyStopping | None = None
@@ -67,9 +85,11 @@ class BinnedRows:
             for block in bin_rows(batches, inputs, edges, stopping):
                 yield pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
 
+        shared_folder(self._spark)
         packed = rows.map(pack, "block binary").rdd
-        self._blocks = self._cached(packed.map(lambda row: pickle.loads(row.block)))
-        self._superseded: list[RDD] = []
+        self._blocks = _cached(packed.map(lambda row: pickle.loads(row.block)), checkpoint=True)
+        self._scores: RDD | None = None
+        self._superseded: list[RDD | None] = []
         self._checkpoint: str | None = None
         self._n_advances = 0
 
@@ -77,44 +97,58 @@ class BinnedRows:
         return self
 
     def __exit__(self, *_) -> None:
-        for blocks in (*self._superseded, self._blocks):
-            blocks.unpersist()
+        self.restart()
+        self._blocks.unpersist()
+        if self._blocks.isCheckpointed():
+            storage.remove_own(self._spark, self._blocks.getCheckpointFile())
+
+    def restart(self) -> None:
+        """Forget all scores."""
+        self._superseded.append(self._scores)
+        self._scores = None
+        self._free_superseded()
         self._keep_only_checkpoint(None)
 
-    @staticmethod
-    def _cached(blocks: RDD) -> RDD:
-        return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    def _free_superseded(self) -> None:
+        for scores in filter(None, self._superseded):
+            scores.unpersist()
+        self._superseded.clear()
 
     def _keep_only_checkpoint(self, newest: str | None) -> None:
-        """Remove the checkpoint that this object wrote before, which nothing reads any more."""
+        """Remove the scores that this object checkpointed before, which nothing reads any more."""
         if self._checkpoint not in (None, newest):
             storage.remove_own(self._spark, self._checkpoint)
         self._checkpoint = newest
 
+    def _scored_blocks(self) -> RDD:
+        if self._scores is None:
+            return self._blocks
+        return self._blocks.zip(self._scores).map(lambda pair: replace(pair[0], scores=pair[1]))
+
     def _pass(self, per_task: Callable, add: Callable):
-        """Add up what ``per_task`` makes of each task's blocks, then free the blocks before."""
+        """Add up what ``per_task`` makes of each task's blocks, then free the earlier scores."""
         levels = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), HISTOGRAM_FAN_IN))
-        total = self._blocks.mapPartitions(lambda some: [per_task(some)]).treeReduce(add, levels)
-        if self._superseded and self._blocks.isCheckpointed():
-            self._keep_only_checkpoint(self._blocks.getCheckpointFile())
-        while self._superseded:
-            self._superseded.pop().unpersist()
+        results = self._scored_blocks().mapPartitions(lambda some: [per_task(some)])
+        total = results.treeReduce(add, levels)
+        if self._superseded and self._scores.isCheckpointed():
+            self._keep_only_checkpoint(self._scores.getCheckpointFile())
+        self._free_superseded()
         return total
 
     def histograms(self, requests: Sequence[HistogramRequest]) -> list[np.ndarray]:
         """One pass: for each request, the histograms of all rows as slots by features by bins."""
         count = partial(count_histograms, requests=requests, n_bins=self.n_bins)
-        totals = self._pass(count, _add_histograms)
-        return [np.ascontiguousarray(total.swapaxes(0, 1), dtype=complex) for total in totals]
+        results = self._pass(lambda blocks: [count(blocks)], _add_histograms)
+        return [Histograms.total(parts).swapaxes(0, 1).copy() for parts in zip(*results)]
 
-    def watched_errors(self, scorers: Sequence[Scorer]) -> dict[int, float]:
-        """One pass: per fold, its members' mean squared error on the watched rows, if any."""
+    def errors(self, scorers: Sequence[Scorer]) -> dict[int, float]:
+        """One pass: per fold, its members' mean squared error on the rows that judge them."""
 
         def per_task(blocks: Iterable[Block]) -> np.ndarray:
             sums = np.zeros((max(scorer.fold for scorer in scorers) + 1, 2))
             for block in blocks:
                 for scorer in scorers:
-                    sums[scorer.fold] += block.watched_error(scorer)
+                    sums[scorer.fold] += block.squared_error(scorer)
             return sums
 
         totals = self._pass(per_task, np.add).tolist()
@@ -122,16 +156,10 @@ class BinnedRows:
 
     def advance(self, trees: Mapping[int, Tree]) -> None:
         """Add a tree to the scores of each member given; the next pass carries this out."""
-        self._superseded.append(self._blocks)
-        advanced = self._blocks.map(lambda block: block.advanced(trees))
+        scores = self._scored_blocks().map(lambda block: block.advanced(trees))
+        self._superseded.append(self._scores)
         self._n_advances += 1
-        if self._n_advances % CHECKPOINT_INTERVAL:
-            self._blocks = self._cached(advanced)
-            return
-        shared_folder(self._spark)
-        # Unlike a mapped RDD, a union does not keep the earlier RDDs alive in Python.
-        self._blocks = self._cached(self._spark.sparkContext.union([advanced]))
-        self._blocks.checkpoint()
+        self._scores = _cached(scores, checkpoint=self._n_advances % CHECKPOINT_INTERVAL == 0)
 
     def with_value_thresholds(self, tree: Tree) -> Tree:
         """The same tree for raw feature values instead of bin numbers."""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -44,3 +45,25 @@ class Tree:
             return ~(values <= threshold) if self.missing_right[node] else values > threshold
 
         return self.value[self.leaves(goes_right, n_rows)]
+
+
+@dataclass(frozen=True)
+class PackedTrees:
+    """Many trees in one set of flat arrays, far smaller to hold and to send than one set each."""
+
+    nodes: Tree
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, trees: Sequence[Tree]) -> PackedTrees:
+        """Pack one tree or more."""
+        joined = map(np.concatenate, zip(*(vars(tree).values() for tree in trees)))
+        narrowed = (part.astype(np.int32) if part.dtype.kind == "i" else part for part in joined)
+        return cls(Tree(*narrowed), np.cumsum([len(tree.left) for tree in trees]))
+
+    def __len__(self) -> int:
+        return len(self.ends)
+
+    def __iter__(self) -> Iterator[Tree]:
+        for start, end in pairwise([0, *self.ends.tolist()]):
+            yield Tree(*(part[start:end] for part in vars(self.nodes).values()))
