@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from lumenfold.functions import sql
 from lumenfold.sources.tables import small_table
 
-# The bands' means are the model's parameters, so their number has to be limited.
-MAX_BANDS = 100_000
-
 
 class LightBands(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Adds ``band``: the mean light in whole steps of ``width``, null if it is not finite."""
@@ -47,13 +44,20 @@ class BandMeansModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
 
 class BandMeans(Estimator):
-    """Learns the mean ``label`` of each ``band``; null counts as a band."""
+    """Learns the mean ``label`` of each ``band``; null counts as a band.
+
+    The means are the model's parameters and are broadcast, so over ``max_bands`` are refused.
+    """
+
+    def __init__(self, max_bands: int = 100_000):
+        super().__init__()
+        self.max_bands = max_bands
 
     def _fit(self, rows: DataFrame) -> BandMeansModel:
         sums = rows.groupBy("band").agg(F.expr("count(*) AS n"), F.expr("sum(label) AS total"))
-        bands = sums.orderBy("band").take(MAX_BANDS + 1)
-        if len(bands) > MAX_BANDS:
-            raise ValueError(f"There are over {MAX_BANDS} bands; make them wider.")
+        bands = sums.orderBy("band").take(self.max_bands + 1)
+        if len(bands) > self.max_bands:
+            raise ValueError(f"There are over {self.max_bands} bands; make them wider.")
         return BandMeansModel()._set(
             means=[[band.band, band.total / band.n] for band in bands],
             overall=sum(band.total for band in bands) / sum(band.n for band in bands),

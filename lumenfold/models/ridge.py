@@ -99,15 +99,17 @@ def _fold_moments(examples: Examples) -> dict[int, Moments]:
 def _solve(training: Moments, alphas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An intercept and a row of weights for each penalty."""
     scale = reciprocal(training.deviation[:-1])
-    strengths, axes = np.linalg.eigh(training.scatter[:-1, :-1] * np.outer(scale, scale))
-    pull = (training.scatter[-1, :-1] * scale) @ axes
+    products = training.scaled(np.append(scale, 1.0))
+    strengths, axes = np.linalg.eigh(products[:-1, :-1])
+    pull = products[-1, :-1] @ axes
     weights = (pull / (np.maximum(strengths, 0) + alphas[:, None])) @ axes.T * scale + 0.0
     return training.mean[-1] - weights @ training.mean[:-1], weights
 
 
 def _squared_errors(held_out: Moments, intercepts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     residual = np.column_stack([weights, -np.ones(len(weights))])
-    spread = ((residual @ held_out.scatter) * residual).sum(axis=1)
+    in_units = residual * held_out.unit
+    spread = ((in_units @ held_out.scatter) * in_units).sum(axis=1)
     return np.maximum(spread, 0) + held_out.count * (residual @ held_out.mean + intercepts) ** 2
 
 

@@ -149,9 +149,8 @@ def fit_embedding(wide: DataFrame, pivot: Pivot, sizes: Mapping[str, int]) -> Em
     )
     if moments is None:
         return _empty_embedding(pivot, sizes)
-    moments.require_finite(cells.names)
     scale = reciprocal(moments.deviation)
-    correlations = moments.scatter * np.outer(scale, scale) / moments.count
+    correlations = moments.scaled(scale) / moments.count
     blocks = {}
     for name, size in sizes.items():
         columns = _block_columns(pivot, name)
@@ -208,6 +207,8 @@ def fit_randomized_embedding(
         complete = all(basis.shape[0] == basis.shape[1] for basis in bases)
         if complete or np.all(captured - before <= CONVERGED * captured):
             break
+    else:
+        raise RuntimeError(f"The components did not converge in {MAX_POWER_PASSES} passes.")
 
     blocks = {}
     for (name, size), block, basis, each in zip(sizes.items(), columns, bases, solved):

@@ -9,11 +9,16 @@ import numpy as np
 
 # Values that differ by no more than this share of their size differ by rounding alone.
 ROUNDING = 4 * float(np.finfo(float).eps)
+# A column with values beyond the first is counted in units of the second, so no square overflows.
+HUGE, HUGE_UNIT = 1e100, 2.0**600
 
 
 @dataclass(frozen=True)
 class Moments:
-    """All that least squares and principal components need to know about some rows."""
+    """All that least squares and principal components need to know about some rows.
+
+    ``scatter`` counts each column in its ``unit``, which is 1 for all but huge values.
+    """
 
     count: int
     mean: np.ndarray
@@ -24,38 +29,49 @@ class Moments:
     @classmethod
     def of(cls, matrix: np.ndarray) -> Moments:
         """The moments of a matrix that has at least one row."""
-        mean = matrix.mean(axis=0)
-        centred = matrix - mean
-        return cls(len(matrix), mean, centred.T @ centred, matrix.min(axis=0), matrix.max(axis=0))
+        low, high = matrix.min(axis=0), matrix.max(axis=0)
+        unit = _unit(low, high)
+        centred = matrix / unit
+        mean = centred.mean(axis=0)
+        centred -= mean
+        return cls(len(matrix), mean * unit, centred.T @ centred, low, high)
 
     @classmethod
     def merge(cls, parts: Sequence[Moments]) -> Moments:
         """The moments of all parts' rows together (Chan, Golub and LeVeque, 1979)."""
-        counts = np.array([part.count for part in parts])
-        means = np.array([part.mean for part in parts])
+        low = np.min([part.low for part in parts], axis=0)
+        high = np.max([part.high for part in parts], axis=0)
+        counts, unit = np.array([part.count for part in parts]), _unit(low, high)
+        means = np.array([part.mean for part in parts]) / unit
         mean = means[0] + counts @ (means - means[0]) / counts.sum()
         shifts = means - mean
-        return cls(
-            int(counts.sum()),
-            mean,
-            sum(part.scatter for part in parts) + (shifts.T * counts) @ shifts,
-            np.min([part.low for part in parts], axis=0),
-            np.max([part.high for part in parts], axis=0),
-        )
+        scatter = sum(part.scaled(1 / unit) for part in parts) + (shifts.T * counts) @ shifts
+        return cls(int(counts.sum()), mean * unit, scatter, low, high)
+
+    @property
+    def unit(self) -> np.ndarray:
+        """What each column was divided by before its products were taken."""
+        return _unit(self.low, self.high)
+
+    def scaled(self, factors: np.ndarray) -> np.ndarray:
+        """The centred cross products of the columns, each multiplied by its factor."""
+        return self.scatter * np.outer(factors * self.unit, factors * self.unit)
 
     def require_finite(self, names: Sequence[str]) -> None:
-        """Fail, naming the columns, if some have gaps or values whose squares overflow."""
+        """Fail, naming the columns, if some have gaps or infinite values."""
         spreads = zip(names, self.scatter.diagonal())
         if unusable := [name for name, spread in spreads if not np.isfinite(spread)]:
-            raise ValueError(
-                f"These columns lack fill values or are too large to square: {', '.join(unusable)}."
-            )
+            raise ValueError(f"These columns lack fill values: {', '.join(unusable)}.")
 
     @property
     def deviation(self) -> np.ndarray:
         """Each column's population standard deviation, exactly 0 for a constant column."""
         varies = self.high - self.low > ROUNDING * np.abs(self.high)
-        return np.where(varies, np.sqrt(self.scatter.diagonal() / self.count), 0.0)
+        return np.where(varies, np.sqrt(self.scatter.diagonal() / self.count) * self.unit, 0.0)
+
+
+def _unit(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return np.where(np.maximum(-low, high) > HUGE, HUGE_UNIT, 1.0)
 
 
 def reciprocal(deviation: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions import sql
 from lumenfold.operators.feature_set import FeatureSet
-from lumenfold.operators.moments import ROUNDING
+from lumenfold.operators.moments import HUGE, HUGE_UNIT, ROUNDING
 from lumenfold.sources.tables import small_table
 
 # Every period becomes columns, so their number has to be limited.
@@ -26,17 +26,24 @@ class Pivot:
     periods: Mapping[str, Sequence[int]]
 
     @classmethod
-    def discover(cls, rows: DataFrame, key: str, period: str, measures: Sequence[str]) -> Pivot:
+    def discover(
+        cls,
+        rows: DataFrame,
+        key: str,
+        period: str,
+        measures: Sequence[str],
+        max_periods: int = MAX_PERIODS,
+    ) -> Pivot:
         """A column for each measure and period for which some key has a value."""
         found = (
             rows.dropna(subset=[key, period])
             .groupBy(period)
             .agg(*(F.expr(f"count({measure}) AS {measure}") for measure in measures))
             .orderBy(period)
-            .take(MAX_PERIODS + 1)
+            .take(max_periods + 1)
         )
-        if len(found) > MAX_PERIODS:
-            raise ValueError(f"{period} has over {MAX_PERIODS} values, too many to pivot on.")
+        if len(found) > max_periods:
+            raise ValueError(f"{period} has over {max_periods} values, too many to pivot on.")
         return cls(key, period, {m: [row[period] for row in found if row[m]] for m in measures})
 
     @property
@@ -80,10 +87,13 @@ class Pivot:
         """Each column's mean and population deviation over all keys, with gaps counted as 0."""
         entry = "coalesce(cell, 0D)"
         varies = f"max({entry}) - min({entry}) > {sql.double(ROUNDING)} * abs(max({entry}))"
-        per_column = self.entries(wide).groupBy("column_no")
-        found = per_column.agg(
-            F.expr(f"avg({entry})"), F.expr(f"if({varies}, stddev_pop({entry}), 0D)")
+        is_huge, unit = f"max(abs({entry})) > {sql.double(HUGE)}", sql.double(HUGE_UNIT)
+        mean, deviation = (
+            f"if({is_huge}, {statistic}({entry} / {unit}) * {unit}, {statistic}({entry}))"
+            for statistic in ("avg", "stddev_pop")
         )
+        per_column = self.entries(wide).groupBy("column_no")
+        found = per_column.agg(F.expr(mean), F.expr(f"if({varies}, {deviation}, 0D)"))
         return [(mean, deviation) for _, mean, deviation in sorted(found.collect())]
 
     def standardize(self, wide: DataFrame) -> DataFrame:

@@ -96,10 +96,19 @@ def test_constant_matrix_has_no_variance_shares_and_a_measure_may_lack_columns(s
     assert [row.score for row in embedding.scores(wide).collect()] == [0.0] * 6
 
 
-def test_a_column_that_overflows_is_named(spark):
+def test_a_column_too_large_to_square_is_scaled_first(spark):
     wide = small_table(spark, [(1, [1.0, 1e200]), (2, [2.0, 0.0])], "key long, v_at array<double>")
-    with pytest.raises(ValueError, match="too large to square: v_at_2."):
-        fit_embedding(wide, Pivot("key", "period", {"v": [1, 2]}), {"v": 1})
+    embedding = fit_embedding(wide, Pivot("key", "period", {"v": [1, 2]}), {"v": 1})
+    assert_close(embedding.deviations, [0.5, 5e199])
+    assert_close(embedding.blocks["v"].variance_shares, [1])
+
+
+def test_a_randomized_fit_that_does_not_converge_fails(spark, monkeypatch):
+    monkeypatch.setattr("lumenfold.operators.embedding.MAX_POWER_PASSES", 2)
+    matrix = np.random.default_rng(1).normal(size=(50, 40))
+    wide = small_table(spark, enumerate(matrix), "key long, v_at array<double>")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_randomized_embedding(wide, Pivot("key", "period", {"v": range(40)}), {"v": 4}, seed=3)
 
 
 @pytest.mark.parametrize(
