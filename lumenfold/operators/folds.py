@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumenfold.operators.numbering import POSITION, number_shuffled
+from lumenfold.operators.numbering import POSITION, number_shuffled, with_earlier_totals
 from lumenfold.runtime import materialize
 from lumenfold.schema import ALWAYS_TRAIN, N_FOLDS
 
 FOLD_SEED = 2020
 
 
+def _counted_keys(rows: DataFrame, key: str, n_folds: int) -> DataFrame:
+    if n_folds < 2:
+        raise ValueError("Cross-validation needs at least two folds.")
+    return materialize(rows.dropna(subset=[key]).groupBy(key).agg(F.expr("count(*) AS n_rows")))
+
+
 def shuffled_folds(
     rows: DataFrame, key: str, n_folds: int = N_FOLDS, seed: int = FOLD_SEED
 ) -> DataFrame:
@@ -20,13 +26,20 @@ def shuffled_folds(
     Folds differ by at most one key, the first ones being the larger. The same keys and seed always
     give the same folds.
     """
-    if n_folds < 2:
-        raise ValueError("Cross-validation needs at least two folds.")
-    keys = rows.dropna(subset=[key]).groupBy(key).agg(F.expr("count(*) AS n_rows"))
-    numbered = number_shuffled(materialize(keys), [key], seed).rows
+    numbered = number_shuffled(_counted_keys(rows, key, n_folds), [key], seed).rows
     return numbered.selectExpr(key, "n_rows", f"int({POSITION} % {n_folds}) AS fold")
 
 
+def ordered_folds(rows: DataFrame, key: str, n_folds: int = N_FOLDS) -> DataFrame:
+    """As :func:`shuffled_folds`, but each fold is a run of consecutive keys of any sortable type."""
+    keys = _counted_keys(rows, key, n_folds)
+    size, n_larger = divmod(keys.count(), n_folds)
+    among_larger = f"{POSITION} DIV {size + 1}"
+    among_smaller = f"({POSITION} - {n_larger}) DIV {max(size, 1)}"
+    fold = f"int(greatest({among_larger}, {among_smaller})) AS fold"
+    return with_earlier_totals(keys, key, {POSITION: "1"}).selectExpr(key, "n_rows", fold)
+
+
 def remainder_fold(key: str, n_folds: int = N_FOLDS) -> Column:
     """A fold without shuffling: the non-negative remainder of a whole-number key."""
     return F.expr(f"int(pmod({key}, {n_folds}))")

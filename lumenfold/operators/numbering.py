@@ -1,14 +1,14 @@
-"""Numbering rows in a seeded random order, without a single-partition sort."""
+"""Numbering rows in a given or a seeded random order, without a single-partition sort."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenfold.runtime import task_limit
+from lumenfold.runtime import materialize, task_limit
 from lumenfold.sources.tables import small_table
 
 POSITION = "_position"
@@ -54,3 +54,23 @@ def number_shuffled(
         *rows.columns, f"_start + {rank} - 1 AS {POSITION}"
     )
     return Numbered(numbered, sections)
+
+
+def with_earlier_totals(rows: DataFrame, key: str, amounts: Mapping[str, str]) -> DataFrame:
+    """Add, under each name of ``amounts``, its whole-number expression summed over smaller keys.
+
+    ``key`` is unique. Sums run within ranges of it, and only each range's totals are fetched.
+    """
+    spark = rows.sparkSession
+    ranged = materialize(rows.repartitionByRange(key).withColumn("_range", F.spark_partition_id()))
+    totals = ranged.groupBy("_range").agg(*(F.expr(f"sum({text})") for text in amounts.values()))
+    lines, so_far = [], [0] * len(amounts)
+    for number, *sums in sorted(totals.collect()):
+        lines.append((number, so_far))
+        so_far = [before + own for before, own in zip(so_far, sums)]
+    starts = small_table(spark, lines, "_range int, _starts array<bigint>")
+    earlier = (
+        f"_starts[{i}] + sum({text}) OVER (PARTITION BY _range ORDER BY {key}) - ({text}) AS {name}"
+        for i, (name, text) in enumerate(amounts.items())
+    )
+    return ranged.join(F.broadcast(starts), "_range").selectExpr(*rows.columns, *earlier)

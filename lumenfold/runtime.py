@@ -46,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
             or context.getCheckpointDir()
         )
         if folder is None:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = _own_folders[context.applicationId] = tempfile.mkdtemp(prefix="lumenfold-")
         if context.getCheckpointDir() is None:

@@ -17,12 +17,15 @@ from lumenfold.sources.tables import small_table
 from tests.helpers import read_csv_parts
 
 
-def test_lines_of_files_read_in_many_splits_keep_their_order(spark, tmp_path):
+@pytest.mark.parametrize("limit", [1, 100], ids=["shuffled_offsets", "broadcast_offsets"])
+def test_lines_of_files_read_in_many_splits_keep_their_order(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr("lumenfold.sources.delivery.MAX_BROADCAST_SPLITS", limit)
     root = tmp_path / "a delivery"
     files = {
         "evaluation.csv": ["Year", "2001"],
         "train.csv/a.csv": ["PlaceID", *map(str, range(3_000))],
         "train.csv/more/b é.csv": ["PlaceID", "", "7"],
+        "z + 100%.csv": ["Year"],
     }
     expected = []
     for file_id, (name, lines) in enumerate(files.items(), start=1):
@@ -123,7 +126,8 @@ def test_a_type_must_hold_the_range_strictly(column, new_type):
     assert ColumnRange("x", *column).new_type == new_type
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
