@@ -5,9 +5,8 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.functions import sql
@@ -16,19 +15,12 @@ from lumenfold.schema import PLACE, PRICE, YEAR
 from lumenfold.sources.reports import ranked
 from lumenfold.sources.tables import small_table
 
-# Models become columns and lines of a report, so a store with more than this many is refused.
-MAX_MODELS = 1_000
+# No more models than this become columns of one table, unless the caller allows it.
+MAX_MODEL_COLUMNS = 1_000
 
 RMSE = "sqrt(avg(error * error))"
 
 
-def _per_model(figures: DataFrame) -> list[Row]:
-    found = figures.orderBy("model").take(MAX_MODELS + 1)
-    if len(found) > MAX_MODELS:
-        raise ValueError(f"The store holds more than {MAX_MODELS} models.")
-    return found
-
-
 def distinct_predictions(predictions: DataFrame) -> DataFrame:
     """Each stored prediction once, however often it was written; null where it is not finite."""
     finite = f"{sql.finite('prediction')} AS prediction"
@@ -44,6 +36,12 @@ def average_predictions(predictions: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def error_sums(errors: DataFrame, *by: str) -> DataFrame:
+    """Per model and ``by``, the number ``n`` of its errors and the sum of their ``squares``."""
+    sums = F.expr("count(*) AS n"), F.expr("sum(error * error) AS squares")
+    return errors.groupBy("model", *by).agg(*sums)
+
+
 @dataclass(frozen=True)
 class Leaderboard:
     """Each model's number of scored rows and its error, in name order."""
@@ -52,10 +50,10 @@ class Leaderboard:
     scores: dict[str, float]
 
     @classmethod
-    def of(cls, errors: DataFrame) -> Leaderboard:
-        """Score a table with one ``error`` per model and row."""
-        figures = errors.groupBy("model").agg(F.expr("count(*) AS n"), F.expr(f"{RMSE} AS score"))
-        found = _per_model(figures)
+    def of(cls, sums: DataFrame) -> Leaderboard:
+        """Score the models from their :func:`error_sums`."""
+        figures = F.expr("sum(n) AS n"), F.expr("sqrt(sum(squares) / sum(n)) AS score")
+        found = sums.groupBy("model").agg(*figures).coalesce(1).orderBy("model").collect()
         return cls({row.model: row.n for row in found}, {row.model: row.score for row in found})
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -68,8 +66,12 @@ class Leaderboard:
         return small_table(spark, lines, schema)
 
 
-def column_names(models: Sequence[str], taken: Sequence[str]) -> dict[str, str]:
+def column_names(
+    models: Sequence[str], taken: Sequence[str], max_columns: int = MAX_MODEL_COLUMNS
+) -> dict[str, str]:
     """A distinct column name for each model: its own where Spark can tell that from all others."""
+    if len(models) > max_columns:
+        raise ValueError(f"{len(models)} models are more than {max_columns} columns.")
     plain = {m for m in models if re.fullmatch(r"[a-z][a-z0-9_]*", m) and m not in taken}
     used, names = {*taken, *plain}, {}
     for model in models:
@@ -106,7 +108,8 @@ class PredictionStore:
 
     def models(self) -> list[str]:
         """The names of all models in the store, sorted."""
-        return [row.model for row in _per_model(self.predictions.select("model").distinct())]
+        names = self.predictions.select("model").distinct()
+        return [row.model for row in names.orderBy("model").collect()]
 
     def errors(self, *by: str) -> DataFrame:
         """The scored rows, once per model and ``by`` that has a value, with its ``error``."""
@@ -116,7 +119,7 @@ class PredictionStore:
 
     def leaderboard(self) -> Leaderboard:
         """The models' out-of-fold errors."""
-        return Leaderboard.of(self.errors())
+        return Leaderboard.of(error_sums(self.errors()))
 
     def prices(self) -> DataFrame:
         """Every model's price for every evaluation row; null where it has no value."""
@@ -155,20 +158,19 @@ class PredictionStore:
     def error_correlations(self) -> DataFrame:
         """For each pair of models, the correlation of their errors over the rows both scored.
 
-        With the models side by side, one aggregation covers all pairs and no row is repeated.
+        A row's errors are gathered in one array, whose pairs go straight into partial aggregates.
+        So the plan is the same for any number of models, and no pair of errors is ever shuffled.
         """
-        spark = self.rows.sparkSession
-        columns = {model: f"_model_{i}" for i, model in enumerate(self.models())}
-        pairs = list(combinations(columns, 2))
-        lines = []
-        if pairs:
-            errors = self.side_by_side(columns).join(self.scored_rows, "row_id")
-            errors = errors.selectExpr(*(f"{c} - label AS {c}" for c in columns.values()))
-            figures = (
-                f"struct(count({a} + {b}) AS n, {sql.correlation(a, b)} AS r)"
-                for a, b in combinations(columns.values(), 2)
+        by_name = F.array_sort(F.collect_list(F.struct("model", "error"))).alias("errors")
+        return (
+            self.errors()
+            .groupBy("row_id")
+            .agg(by_name)
+            .selectExpr("errors", "posexplode(errors) AS (place, a)")
+            .selectExpr("a", "explode(slice(errors, place + 2, size(errors))) AS b")
+            .groupBy(F.expr("a.model AS model_a"), F.expr("b.model AS model_b"))
+            .agg(
+                F.expr("count(*) AS n_rows"),
+                F.expr(f"{sql.correlation('a.error', 'b.error')} AS correlation"),
             )
-            found = errors.selectExpr(*figures).first()
-            lines = [(*pair, n, r) for pair, (n, r) in zip(pairs, found) if n]
-        schema = "model_a string, model_b string, n_rows long, correlation double"
-        return small_table(spark, lines, schema)
+        )

@@ -7,20 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lumenfold.functions import sql
-from lumenfold.plans.prediction_store import Leaderboard, PredictionStore
-from lumenfold.sources.keyed_table import KeyedTable
+from lumenfold.plans.prediction_store import Leaderboard, PredictionStore, error_sums
+from lumenfold.runtime import materialize
+from lumenfold.sources.keyed_table import SHARE, KeyedTable
 from lumenfold.sources.reports import write_score_file
 from lumenfold.streaming.micro_batches import start_stream
 
+_KEY = ["row_id", "model"]
+
 
 def _errors_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/errors", ["model", "row_id"])
+    return KeyedTable(spark, f"{output}/errors", _KEY)
 
 
 def current_leaderboard(spark: SparkSession, output: str) -> Leaderboard:
     """The standing after the batches that :func:`follow_predictions` has handled."""
-    errors = _errors_table(spark, output)
-    return Leaderboard.of(errors.read()) if errors.exists() else Leaderboard({}, {})
+    sums = _errors_table(spark, output).summary("sums")
+    return Leaderboard.of(sums.read()) if sums.exists() else Leaderboard({}, {})
 
 
 def follow_predictions(
@@ -28,24 +31,26 @@ def follow_predictions(
 ) -> StreamingQuery:
     """Rewrite ``score.csv`` after each batch of a store whose predictions are a stream.
 
-    Spark's state holds the distinct predictions of each model and scored row, one per seed and
-    fold at most. A batch emits only the errors that it revises.
+    The only state is a table with the distinct predictions and the error of each model and scored
+    row. A batch revises the rows that it names, and the error sums of their buckets.
     """
     spark = store.rows.sparkSession
-    mean = "aggregate(_fits, 0D, (total, fit) -> total + fit.prediction) / size(_fits)"
-    revised = (
-        store.predictions.where(f"{sql.finite('prediction')} IS NOT NULL")
-        .join(store.scored_rows.select("row_id", "label"), "row_id")
-        .groupBy("model", "row_id")
-        .agg(
-            F.expr("collect_set(struct(replica, fold, prediction)) AS _fits"),
-            F.expr("max(label) AS label"),
-        )
-        .selectExpr("model", "row_id", f"{mean} - label AS error")
-    )
+    errors = _errors_table(spark, output)
+    mean = "aggregate(fits, 0D, (total, fit) -> total + fit.prediction) / size(fits)"
 
     def publish(batch: DataFrame, _: int) -> None:
-        _errors_table(spark, output).upsert(batch)
-        write_score_file(spark, output, current_leaderboard(spark, output).scores)
-
-    return start_stream(revised, publish, output, every, mode="update")
+        fits = F.expr("collect_set(struct(replica, fold, prediction)) AS fits")
+        arrived = materialize(batch.groupBy(*_KEY).agg(fits))
+        low, high = arrived.selectExpr("min(row_id)", "max(row_id)").first()
+        labels = store.scored_rows.where(F.col("row_id").between(low, high))
+        revised = arrived.join(labels.select("row_id", "label"), "row_id")
+        if errors.exists():
+            held = errors.read(arrived.select(_KEY)).selectExpr(*_KEY, "fits AS held")
+            both = F.coalesce(F.array_union("held", "fits"), "fits")
+            revised = revised.join(held, _KEY, "left").withColumn("fits", both)
+        stored = errors.upsert(revised.selectExpr(*_KEY, "fits", f"{mean} - label AS error"))
+        sums = errors.renew_summary("sums", lambda rows: error_sums(rows, SHARE), stored)
+        write_score_file(spark, output, Leaderboard.of(sums).scores)
+
+    usable = store.predictions.where(f"{sql.finite('prediction')} IS NOT NULL")
+    return start_stream(usable, publish, output, every)

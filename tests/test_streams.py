@@ -116,6 +116,32 @@ def test_refreshing_equals_rebuilding_and_can_be_repeated(spark, awkward_dir, tm
             assert_same_rows(table.read(), derive(panel.read()))
 
 
+def test_small_feeds_read_one_bucket_and_leave_the_full_copy_alone(spark, medium_dir, tmp_path):
+    feed = read_table(spark, medium_dir, "light_updates").dropna(subset=READING_KEY)
+    places = [row.place_id for row in feed.select("place_id").distinct().sort("place_id").take(20)]
+    stepwise, at_once = Panel(spark, f"{tmp_path}/stepwise"), Panel(spark, f"{tmp_path}/at_once")
+    for panel in (stepwise, at_once):
+        panel.load(read_table(spark, medium_dir, "light_train"))
+    folder = tmp_path / "stepwise" / "readings"
+    loaded, written = set(folder.rglob("*.parquet")), {}
+    for number, place in enumerate(places):
+        stepwise.merge(feed.where(feed.place_id == place), number)
+        new_files = set(folder.rglob("*.parquet")) - loaded
+        written |= {file: pq.read_metadata(file).num_rows for file in new_files}
+    at_once.merge(feed.where(feed.place_id.isin(places)))
+    assert_same_rows(stepwise.read(), at_once.read())
+    assert all(file.exists() for file in loaded)
+    assert sum(written.values()) < stepwise.read().count() / 20
+
+    # With the other buckets made unreadable, a place is found only if they are not scanned.
+    wanted = feed.where(feed.place_id == places[0]).select("place_id")
+    (home,) = {f.parent.name for f in loaded if places[0] in set(pd.read_parquet(f).place_id)}
+    for file in folder.rglob("*.parquet"):
+        if file.parent.name != home:
+            file.write_text("made unreadable for the test")
+    assert_same_rows(stepwise.read(wanted), at_once.read(wanted))
+
+
 def test_every_line_is_loaded_once(spark, awkward_dir, tmp_path):
     lines = in_three_batches(spark, awkward_dir, "light_csv_lines", tmp_path, whole="file_id")
     output = tmp_path / "out"
