@@ -7,8 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from lumenfold.operators.folds import FOLD_SEED
 from lumenfold.plans.experiment import run_experiment
-from lumenfold.schema import TRAIN_FOLDER
+from lumenfold.schema import N_FOLDS, TRAIN_FOLDER
 from lumenfold.sources.reports import ranked
 
 
@@ -20,6 +21,10 @@ def _arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     add("--force", action="store_true", help="refit models that are finished already")
     add("--simple", action="store_true", help="fit only the seed-averaged main booster")
     add("--trees", dest="n_trees", type=int, help="boost with fewer trees, at a higher rate")
+    add("--stop-early", action="store_true", help="let each booster find its number of trees")
+    add("--folds", dest="n_folds", type=int, default=N_FOLDS, help="folds of places (%(default)s)")
+    add("--fold-seed", type=int, default=FOLD_SEED, help="shuffles the places (%(default)s)")
+    add("--no-shuffle", dest="fold_seed", action="store_const", const=None, help="folds in order")
     add("--iterations", type=int, default=1, help="fits in all; later ones add pseudo-labels")
     add("--train-folder", default=TRAIN_FOLDER, help="the data set with prices (%(default)s)")
     add("--evaluation-folder", help="the data set to be priced (all others)")

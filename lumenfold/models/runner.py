@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lumenfold import __version__
 from lumenfold.models.base import Examples, FoldModels, Learner
 from lumenfold.sources import storage
 from lumenfold.sources.tables import write_table
@@ -22,7 +25,7 @@ def cross_predict(learner: Learner, examples: Examples) -> DataFrame:
 
 
 def fit_and_save(learner: Learner, examples: Examples, folder: str) -> FoldModels:
-    """Fit the fold models and save them, with the settings used, in the new folder ``folder``."""
+    """Fit the fold models and save them, with the settings used, in ``folder``."""
     spark = examples.rows.sparkSession
     models = learner.fit(examples)
     models.save(spark, folder)
@@ -35,58 +38,69 @@ class ModelRun:
     """A finished model, with its saved out-of-fold and evaluation predictions.
 
     ``score`` is the root mean squared error over the ``n_scored`` rows with an observed label.
+    ``version`` names the subfolder that holds the run; no later run changes it.
     """
 
     models: FoldModels
     predictions: DataFrame
+    version: str
     reused: bool
     n_scored: int
     n_predicted: int
     score: float | None
 
     @classmethod
-    def scored(cls, models: FoldModels, predictions: DataFrame, reused: bool) -> ModelRun:
+    def scored(
+        cls, models: FoldModels, predictions: DataFrame, version: str, reused: bool
+    ) -> ModelRun:
         """Count and score the predictions."""
         figures = predictions.selectExpr(
             "count_if(is_train)",
             "count_if(NOT is_train)",
             "sqrt(avg(if(is_train, pow(prediction - label, 2), NULL)))",
         )
-        return cls(models, predictions, reused, *figures.first())
+        return cls(models, predictions, version, reused, *figures.first())
 
 
 def _fingerprint(learner: Learner, examples: Examples) -> str:
-    """A digest of the settings, the input names and the content of the rows."""
+    """A digest of the library's version, the settings, and the names and content of the inputs."""
     decisive = [learner.settings(), examples.inputs.names, examples.n_folds, examples.checksum]
-    return hashlib.sha256(json.dumps(decisive, sort_keys=True).encode()).hexdigest()
+    return hashlib.sha256(json.dumps([__version__, *decisive], sort_keys=True).encode()).hexdigest()
 
 
-def finished_run(
-    spark: SparkSession, learner: Learner, folder: str, fingerprint: str | None = None
-) -> ModelRun | None:
-    """Load the run last completed in ``folder``, if it matches a given ``fingerprint``."""
-    manifest = Versions(spark, folder).latest()
-    if manifest is None or fingerprint not in (None, manifest["fingerprint"]):
-        return None
-    saved = f"{folder}/{manifest['version']}"
+def _is_same_work(manifest: dict[str, Any], work: dict[str, Any]) -> bool:
+    """Fill values are compared up to rounding, since many are medians of derived features."""
+    before, now = manifest.get("fill_values", {}), work["fill_values"]
+    return (
+        manifest["fingerprint"] == work["fingerprint"]
+        and before.keys() == now.keys()
+        and all(math.isclose(before[name], now[name], rel_tol=1e-7, abs_tol=1e-9) for name in now)
+    )
+
+
+def load_run(spark: SparkSession, learner: Learner, folder: str, version: str) -> ModelRun:
+    """Load a run that :func:`run_model` completed in ``folder``."""
+    saved = f"{folder}/{version}"
     predictions = spark.read.schema(_PREDICTIONS).parquet(f"{saved}/predictions")
-    return ModelRun.scored(learner.load(spark, saved), predictions, reused=True)
+    return ModelRun.scored(learner.load(spark, saved), predictions, version, reused=True)
 
 
 def run_model(learner: Learner, examples: Examples, folder: str, force: bool = False) -> ModelRun:
     """Fit, predict, score and save in ``folder``, unless the same work is finished there already.
 
     A run counts as finished only once its manifest is published, after everything else. It is
-    reused only for the same settings and rows, and never when ``force`` is set.
+    reused only for the same settings, rows, features and fill values, and never under ``force``.
     """
     spark = examples.rows.sparkSession
-    fingerprint = _fingerprint(learner, examples)
-    if not force and (finished := finished_run(spark, learner, folder, fingerprint)):
-        return finished
+    versions = Versions(spark, folder)
+    fill_values = dict(examples.inputs.fill_values)
+    work = {"fingerprint": _fingerprint(learner, examples), "fill_values": fill_values}
+    if not force and (manifest := versions.latest()) and _is_same_work(manifest, work):
+        return load_run(spark, learner, folder, manifest["version"])
 
-    version = Versions.new_name()
+    version = versions.new_name()
     attempt = f"{folder}/{version}"
     models = fit_and_save(learner, examples, attempt)
     saved = write_table(models.predict(examples), attempt, "predictions")
-    Versions(spark, folder).publish({"version": version, "fingerprint": fingerprint})
-    return ModelRun.scored(models, saved, reused=False)
+    versions.publish({"version": version, **work})
+    return ModelRun.scored(models, saved, version, reused=False)

@@ -109,6 +109,10 @@ class Batches:
         decode = self.decode
         return self.frame.mapInArrow(lambda batches: change(decode(batches)), schema)
 
+    def rows(self) -> DataFrame:
+        """The batches as a DataFrame again."""
+        return self.map(iter, self.schema)
+
     def materialized(self) -> Batches:
         """Compute the batches once and checkpoint them whole and compressed.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 from lumenfold.functions.scalars import label_of
 from lumenfold.models.base import Examples
 from lumenfold.operators.feature_set import FeatureSet
-from lumenfold.operators.folds import remainder_fold, shuffled_folds
+from lumenfold.operators.folds import FOLD_SEED, ordered_folds, remainder_fold, shuffled_folds
 from lumenfold.operators.imputation import Medians, exact_medians
 from lumenfold.operators.skew import KeySlices
-from lumenfold.operators.steps import FeatureStep
+from lumenfold.operators.steps import FeatureStep, chain
 from lumenfold.plans.features import Features, derive_features
 from lumenfold.runtime import concurrently, materialize
-from lumenfold.schema import FILE_ORDER, LIGHT, PLACE, PRICE, YEAR
+from lumenfold.schema import FILE_ORDER, LIGHT, N_FOLDS, PLACE, PRICE, YEAR
 
 RAW_INPUTS = FeatureSet.of(YEAR, *LIGHT)
 IS_TRAIN = itemgetter("is_train")
@@ -36,25 +37,33 @@ def with_remainder_folds(readings: DataFrame) -> DataFrame:
     return _with_labels(readings.withColumn("fold", remainder_fold(PLACE)))
 
 
-def with_shuffled_folds(readings: DataFrame, places: KeySlices) -> DataFrame:
-    """Add labels, and folds from a seeded shuffle of the training places."""
-    folds = shuffled_folds(readings.where("is_train"), PLACE)
+def with_balanced_folds(
+    readings: DataFrame, places: KeySlices, n_folds: int, seed: int | None
+) -> DataFrame:
+    """Add labels, and folds from a shuffle of the training places; without a seed, in order."""
+    deal = ordered_folds if seed is None else partial(shuffled_folds, seed=seed)
+    folds = deal(readings.where("is_train"), PLACE, n_folds)
     return _with_labels(places.attach(readings, folds.select(PLACE, "fold")))
 
 
 def feature_examples(
-    readings: DataFrame, shape: FeatureSet | None = None, own_steps: Sequence[FeatureStep] = ()
+    readings: DataFrame,
+    shape: FeatureSet | None = None,
+    own_steps: Sequence[FeatureStep] = (),
+    n_folds: int = N_FOLDS,
+    fold_seed: int | None = FOLD_SEED,
 ) -> tuple[Examples, Features]:
     """Examples with all feature families as inputs, in a given ``shape`` or as found."""
     places = KeySlices.plan(readings, PLACE, FILE_ORDER)
     features, labelled = concurrently(
         readings.sparkSession,
         lambda: derive_features(readings, places, own_steps=own_steps),
-        lambda: materialize(with_shuffled_folds(readings, places).drop(PRICE)),
+        lambda: materialize(with_balanced_folds(readings, places, n_folds, fold_seed).drop(PRICE)),
     )
     if shape is not None:
         features = features.arranged_as(shape)
-    return Examples(labelled, features.found, features.add_to), features
+    own_columns = partial(chain, steps=own_steps)
+    return Examples(labelled, features.found, features.add_to, n_folds, own_columns), features
 
 
 def training_medians(examples: Examples) -> Medians:

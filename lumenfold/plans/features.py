@@ -20,7 +20,7 @@ from lumenfold.operators.history import History, diff_set, lag_set, prior_mean_s
 from lumenfold.operators.joins import broadcast_if_small
 from lumenfold.operators.pivot import Pivot
 from lumenfold.operators.skew import SLICE, KeySlices
-from lumenfold.operators.steps import FeatureStep, chain, checked_chain
+from lumenfold.operators.steps import FeatureStep, chain, checked_chain, require_row_count
 from lumenfold.runtime import concurrently, materialize
 from lumenfold.schema import FILE_ORDER, LIGHT, MEASURES, PLACE, SENSOR_CEILING, YEAR
 from lumenfold.sources.tables import write_table
@@ -143,6 +143,14 @@ class Features:
     found: FeatureSet
     steps: tuple[FeatureStep, ...]
     state: FeatureState
+    readings: DataFrame
+    n_rows: int
+
+    def require_all_rows(self, widened: DataFrame) -> None:
+        """Fail, naming the family at fault, unless a stored result has a row for each reading."""
+        if (found := widened.count()) != self.n_rows:
+            checked_chain(self.readings, self.steps)
+            require_row_count("all families", found, self.n_rows)
 
     def add_to(self, readings: DataFrame) -> DataFrame:
         """Widen the readings that were analysed; they may have gained columns, such as labels."""
@@ -172,6 +180,9 @@ def derive_features(
 
     def analyse_years() -> DataFrame:
         if state:
+            # All other lookups are aggregated here, so only this one could repeat a key.
+            counts = state.year_statistics.selectExpr(f"count({YEAR})", f"count(DISTINCT {YEAR})")
+            require_row_count("year statistics", *counts.first())
             return state.year_statistics
         slices = KeySlices.plan(readings, YEAR, places.order, n_rows=places.n_rows)
         return _per_year(statistics_by(readings, slices).selectExpr(YEAR, *_packed("year")))
@@ -210,7 +221,5 @@ def derive_features(
         FeatureStep("trajectory embedding", add_trajectories),
         FeatureStep("year statistics", add_years),
     )
-    # The standard steps cannot lose rows, so one count covers them all unless it is off.
-    if chain(readings, steps).count() != places.n_rows:
-        checked_chain(readings, steps)
-    return Features(feature_set(trajectories) + own, steps, FeatureState(years, embedding))
+    found, state = feature_set(trajectories) + own, FeatureState(years, embedding)
+    return Features(found, steps, state, readings, places.n_rows)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lumenfold.models import presets
 from lumenfold.models.base import Examples, Learner, Unseen, Widen
-from lumenfold.models.runner import ModelRun, finished_run, run_model
+from lumenfold.models.runner import ModelRun, load_run, run_model
 from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.plans.examples import training_medians
 from lumenfold.runtime import concurrently, materialize, once
@@ -55,12 +55,20 @@ STANDARD_MODELS = (
 )
 
 
-def standard_models(simple: bool = False, n_trees: int | None = None) -> list[ModelSpec]:
-    """Six bases and three stackers, or the main booster alone; ``n_trees`` shortens the fits."""
+def standard_models(
+    simple: bool = False, n_trees: int | None = None, stop_early: bool = False
+) -> list[ModelSpec]:
+    """Six bases and three stackers, or the main booster alone.
+
+    ``n_trees`` shortens the fits, and ``stop_early`` lets each booster find its number of trees.
+    """
+
+    def adjusted(learner: Learner) -> Learner:
+        learner = learner if n_trees is None else presets.shortened(learner, n_trees)
+        return presets.stopping_early(learner) if stop_early else learner
+
     specs = STANDARD_MODELS[:1] if simple else STANDARD_MODELS
-    if n_trees is None:
-        return list(specs)
-    return [replace(spec, learner=presets.shortened(spec.learner, n_trees)) for spec in specs]
+    return [replace(spec, learner=adjusted(spec.learner)) for spec in specs]
 
 
 def _base_column(name: str) -> str:
@@ -80,14 +88,6 @@ def _with_base_predictions(
     return materialize(rows.join(side_by_side, list(key), "left"))
 
 
-def finished_runs(
-    spark: SparkSession, specs: Sequence[ModelSpec], folder: str
-) -> dict[str, ModelRun]:
-    """Those of the models ``specs`` that are complete in the output folder ``folder``."""
-    runs = {s.name: finished_run(spark, s.learner, f"{folder}/models/{s.name}") for s in specs}
-    return {name: run for name, run in runs.items() if run is not None}
-
-
 @dataclass(frozen=True)
 class FittedStack:
     """The finished runs of some models, in the order of their specifications."""
@@ -96,12 +96,22 @@ class FittedStack:
     runs: Mapping[str, ModelRun]
 
     @classmethod
-    def load(cls, spark: SparkSession, specs: Sequence[ModelSpec], folder: str) -> FittedStack:
-        """The runs that :meth:`Stack.fit` left in ``folder``."""
-        runs = finished_runs(spark, specs, folder)
-        if missing := [spec.name for spec in specs if spec.name not in runs]:
+    def load(
+        cls,
+        spark: SparkSession,
+        specs: Sequence[ModelSpec],
+        folder: str,
+        versions: Mapping[str, str],
+    ) -> FittedStack:
+        """The given ``versions`` of the runs that :meth:`Stack.fit` left in ``folder``."""
+        if missing := [spec.name for spec in specs if spec.name not in versions]:
             raise FileNotFoundError(f"{folder} holds no finished {', '.join(missing)}.")
-        return cls(specs, runs)
+
+        def load(spec: ModelSpec) -> ModelRun:
+            own_folder = f"{folder}/models/{spec.name}"
+            return load_run(spark, spec.learner, own_folder, versions[spec.name])
+
+        return cls(specs, {spec.name: load(spec) for spec in specs})
 
     @property
     def scores(self) -> dict[str, float | None]:
@@ -130,7 +140,8 @@ class FittedStack:
 class Stack:
     """Fits a list of models to one set of features, under whatever labels it is given.
 
-    Models of one level run side by side unless ``one_at_a_time`` is set.
+    Models of one level run side by side unless ``one_at_a_time`` is set. ``finished`` holds each
+    model's latest run, also when the fit of another has failed.
     """
 
     def __init__(self, specs: Sequence[ModelSpec], examples: Examples, one_at_a_time: bool = False):
@@ -140,6 +151,7 @@ class Stack:
             raise ValueError("At least one model must be a base model.")
         self.specs = list(specs)
         self.examples = examples
+        self.finished: dict[str, ModelRun] = {}
         self._one_at_a_time = one_at_a_time
         self._medians = once(lambda: training_medians(examples))
 
@@ -161,7 +173,9 @@ class Stack:
             if spec.filled and shared.columns:
                 shared = shared.filled(training_medians(examples).fill_values)
             own = examples.with_inputs(shared + self._features_of(spec))
-            return run_model(spec.learner, own, f"{folder}/models/{spec.name}", force)
+            run = run_model(spec.learner, own, f"{folder}/models/{spec.name}", force)
+            self.finished[spec.name] = run
+            return run
 
         if self._one_at_a_time:
             return {spec.name: fit(spec) for spec in specs}

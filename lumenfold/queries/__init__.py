@@ -1,5 +1,7 @@
 """Ready-made jobs over a folder of Parquet tables.
 
-Each takes ``(spark, data_dir)`` and returns a DataFrame. Whatever a job saves goes to a new folder
-under ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results as plain DuckDB SQL.
+Each takes ``(spark, data_dir)`` and returns a DataFrame. A job that saves something takes the
+folder as ``output``; without one it uses a new folder under ``spark.checkpoint.dir``. A job that
+grows trees takes their number as ``n_trees``. The ``*_sql`` modules state the same results as plain
+DuckDB SQL.
 """

@@ -29,15 +29,16 @@ from lumenfold.sources.tables import read_pooled, read_table, write_table
 RANDOMIZED_SEED = 2021
 
 
-def year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_pivot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each place's history as one wide row, with a column per measure and year found.
 
     The result packs each measure's cells into an array over the standard years.
     """
+    output = output or new_run_folder(spark, "year_pivot")
     readings = with_area(read_pooled(spark, data_dir))
     pivot = Pivot.discover(readings, PLACE, YEAR, PIVOT_MEASURES)
     wide = pivot.features.unpack(pivot.apply(readings), [PLACE])
-    saved = write_table(wide, new_run_folder(spark, "year_pivot"), "histories")
+    saved = write_table(wide, output, "histories")
     standard = STANDARD_PIVOT.features
     packed = standard.arrange(saved, FeatureSet.of(*pivot.features.names))
     return packed.select(PLACE, *standard.columns)
@@ -49,11 +50,12 @@ def standardize_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot.standardize(wide)
 
 
-def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def pca_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the histories' principal components, and list loadings and variance shares."""
+    output = output or new_run_folder(spark, "pca_components")
     pivot, wide = pivot_histories(read_pooled(spark, data_dir))
     embedding = fit_embedding(wide, pivot, COMPONENTS)
-    embedding.save(spark, new_run_folder(spark, "pca_components"))
+    embedding.save(spark, output)
     return embedding.loadings(spark)
 
 
@@ -63,12 +65,13 @@ def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_embedding(wide, pivot, COMPONENTS).scores(wide)
 
 
-def approx_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_pca(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each measure's leading scores from a saved randomized fit, which suits very wide matrices."""
+    output = output or new_run_folder(spark, "approx_pca")
     pivot, wide = pivot_histories(read_pooled(spark, data_dir))
     sizes = {measure: COMPONENTS[measure] for measure in PIVOT_MEASURES}
     embedding = fit_randomized_embedding(wide, pivot, sizes, RANDOMIZED_SEED)
-    embedding.save(spark, new_run_folder(spark, "approx_pca"))
+    embedding.save(spark, output)
     return embedding.scores(wide)
 
 
@@ -83,12 +86,12 @@ def trajectory_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*ROW_KEY, PLACE, *STANDARD_TRAJECTORIES.columns)
 
 
-def embed_new_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def embed_new_places(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the evaluation places in an embedding that was fitted and saved without them."""
-    folder = new_run_folder(spark, "embed_new_places")
+    output = output or new_run_folder(spark, "embed_new_places")
     pivot, known = pivot_histories(with_finite(read_table(spark, data_dir, "light_train")))
-    fit_embedding(known, pivot, {ALL_MEASURES: COMPONENTS[ALL_MEASURES]}).save(spark, folder)
+    fit_embedding(known, pivot, {ALL_MEASURES: COMPONENTS[ALL_MEASURES]}).save(spark, output)
 
-    embedding = Embedding.load(spark, folder)
+    embedding = Embedding.load(spark, output)
     delivered = with_area(with_finite(read_table(spark, data_dir, "light_eval")))
     return embedding.scores(embedding.pivot.apply(delivered)).drop("block")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.scalars import label_of, with_finite
 from lumenfold.models import presets
-from lumenfold.models.base import Examples, Learner
+from lumenfold.models.base import Examples
+from lumenfold.models.presets import QUICK_TREES
 from lumenfold.models.ridge import Ridge
 from lumenfold.models.runner import fit_and_save
 from lumenfold.operators.feature_set import FeatureSet
@@ -33,7 +34,9 @@ BASE_MODELS = ("forest", "gbm_count", "gbm_deep", "gbm_leaf", "kernel_bag", "lin
 BASE_INPUTS = FeatureSet.of(*BASE_MODELS)
 STACKED_COLUMNS = ("row_id", "is_train", "fold", "label")
 WEIGHTS_ALPHA = 10.0
-QUICK_STACKER = presets.shortened(presets.STACKING_BOOSTER)
+# A stacker has few inputs and needs few trees, so its trial is measured often and ends soon.
+STOPPING_RATE = 0.2
+STOPPING = replace(presets.WATCH_PLACES, share=0.2, interval=3, patience=6)
 
 
 def read_store(spark: SparkSession, data_dir: str) -> PredictionStore:
@@ -50,10 +53,11 @@ def seed_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return averages.withColumnsRenamed({"n_predictions": "n_replicas", "value": "prediction"})
 
 
-def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaderboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rank the models by out-of-fold error against the observed prices, and write ``score.csv``."""
+    output = output or new_run_folder(spark, "leaderboard")
     board = read_store(spark, data_dir).leaderboard()
-    write_score_file(spark, new_run_folder(spark, "leaderboard"), board.scores)
+    write_score_file(spark, output, board.scores)
     return board.table(spark)
 
 
@@ -86,10 +90,11 @@ def model_error_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_store(spark, data_dir).error_correlations()
 
 
-def prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn each model's evaluation predictions into prices, and write them as its CSV files."""
+    output = output or new_run_folder(spark, "prediction_files")
     prices = materialize(read_store(spark, data_dir).prices())
-    write_price_files(prices, new_run_folder(spark, "prediction_files"), "row_id")
+    write_price_files(prices, output, "row_id")
     return prices
 
 
@@ -99,10 +104,11 @@ def winner_pseudo_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.select("row_id", "model", "predicted_price", "pseudo_label")
 
 
-def pseudo_label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def pseudo_label_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the training table, then swap its old pseudo-labels for the winner's in one step."""
+    output = output or new_run_folder(spark, "pseudo_label_merge")
     store = read_store(spark, data_dir)
-    table = KeyedTable(spark, new_run_folder(spark, "pseudo_label_merge"), ["row_id"])
+    table = KeyedTable(spark, output, ["row_id"])
     earlier = (
         store.rows.withColumn("label", label_of(PRICE))
         .where("row_kind IN ('train', 'pseudo') AND label IS NOT NULL")
@@ -120,15 +126,16 @@ def pseudo_label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_pseudo_rows(table, pseudo_rows)
 
 
-def stacking_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stacking_inputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the table that stackers learn from, with a column for each model in the store.
 
     The result shows the six standard base models.
     """
+    output = output or new_run_folder(spark, "stacking_inputs")
     store = read_store(spark, data_dir)
     columns = column_names(store.models(), taken=[*store.rows.columns, *STACKED_COLUMNS])
     wide = store.stacking_rows(columns).select(*STACKED_COLUMNS, *columns.values())
-    saved = write_table(wide, new_run_folder(spark, "stacking_inputs"), "stacking_inputs")
+    saved = write_table(wide, output, "stacking_inputs")
     shown = BASE_INPUTS.arrange(saved, FeatureSet.of(*columns.values()))
     return shown.select(*STACKED_COLUMNS, *BASE_MODELS)
 
@@ -154,10 +161,11 @@ def _filled_stacking_examples(spark: SparkSession, data_dir: str) -> Examples:
     return examples.with_inputs(BASE_INPUTS.filled(medians.fill_values))
 
 
-def stacked_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def stacked_ridge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Blend the base models with a ridge regression, using the best of fifty penalties."""
+    output = output or new_run_folder(spark, "stacked_ridge")
     examples = _filled_stacking_examples(spark, data_dir)
-    models = fit_and_save(presets.TUNED_RIDGE, examples, new_run_folder(spark, "stacked_ridge"))
+    models = fit_and_save(presets.TUNED_RIDGE, examples, output)
     return models.predict(examples, STACKED_COLUMNS).withColumn("alpha", F.lit(models.alpha))
 
 
@@ -172,28 +180,41 @@ def stacked_ridge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, terms, "fold int, term string, weight double")
 
 
-def _stack_with_trees(name: str, examples: Examples, learner: Learner = QUICK_STACKER) -> DataFrame:
-    folder = new_run_folder(examples.rows.sparkSession, name)
+def _stack_with_trees(examples: Examples, output: str | None, n_trees: int) -> DataFrame:
+    folder = output or new_run_folder(examples.rows.sparkSession, "stacked_trees")
+    learner = presets.shortened(presets.STACKING_BOOSTER, n_trees)
     return fit_and_save(learner, examples, folder).predict(examples, STACKED_COLUMNS)
 
 
-def stacked_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def stacked_trees(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_trees: int = QUICK_TREES
+) -> DataFrame:
     """Stack the base models with boosted trees on their out-of-fold predictions."""
-    return _stack_with_trees("stacked_trees", _stacking_examples(read_store(spark, data_dir)))
+    return _stack_with_trees(_stacking_examples(read_store(spark, data_dir)), output, n_trees)
 
 
-def stacked_trees_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like :func:`stacked_trees`, but each fold boosts for as long as held-back places gain."""
-    stopping = replace(presets.WATCH_PLACES, share=0.2, interval=3, patience=3)
-    learner = replace(presets.STACKING_BOOSTER, rate=0.35, stopping=stopping)
+def stacked_trees_early_stopping(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_trees: int = 200
+) -> DataFrame:
+    """Like :func:`stacked_trees`, but each fold finds how many of ``n_trees`` it needs.
+
+    A trial on four fifths of its training places tells that, and the model then learns from all.
+    The column ``n_trees`` has the count of the row's fold; it is null for evaluation rows.
+    """
+    learner = replace(presets.STACKING_BOOSTER, n_trees=n_trees, rate=STOPPING_RATE)
     examples = _stacking_examples(read_store(spark, data_dir))
-    return _stack_with_trees("stacked_trees_early_stopping", examples, learner)
+    folder = output or new_run_folder(spark, "stacked_trees")
+    models = fit_and_save(presets.stopping_early(learner, STOPPING), examples, folder)
+    counts = F.lit([models.tree_counts.get(fold, 0) for fold in range(N_FOLDS)])
+    return models.predict(examples, STACKED_COLUMNS).withColumn("n_trees", F.get(counts, "fold"))
 
 
-def stacked_trees_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stacked_trees_with_features(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_trees: int = QUICK_TREES
+) -> DataFrame:
     """Stack the base models with boosted trees that also see the median-filled features."""
     rows = _stacking_examples(read_store(spark, data_dir)).rows
     features = derive_features(rows).arranged_as(STANDARD_FEATURES)
     examples = median_filled(Examples(rows, features.found, features.add_to))
     both = examples.with_inputs(BASE_INPUTS + examples.inputs)
-    return _stack_with_trees("stacked_trees_with_features", both)
+    return _stack_with_trees(both, output, n_trees)

@@ -163,41 +163,44 @@ def custom_feature_step(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*ROW_KEY, "area", "year_light_share")
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Derive all ten feature families and write the training and evaluation feature tables.
 
     The tables have a column per feature; the result packs each family into a fixed-length array.
     """
-    readings = read_pooled(spark, data_dir)
-    features = derive_features(readings)
-    export_features(readings, features, new_run_folder(spark, "feature_matrix"))
-    rows = features.arranged_as(STANDARD_FEATURES).add_to(readings)
-    return rows.select(*ROW_KEY, PLACE, *STANDARD_FEATURES.columns)
+    output = output or new_run_folder(spark, "feature_matrix")
+    features = derive_features(read_pooled(spark, data_dir))
+    saved = export_features(features, output)
+    columns = FeatureSet.of(*features.found.names).expressions()
+    return saved.selectExpr(*ROW_KEY, PLACE, *STANDARD_FEATURES.built_from(columns))
 
 
-def feature_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_tables_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Turn the CSV delivery into saved feature tables, and describe each feature as saved."""
-    output = new_run_folder(spark, "feature_tables_export")
+    output = output or new_run_folder(spark, "feature_tables_export")
     readings = load_delivery(spark, table_path(data_dir, "light_csv_lines"), output)
     features = derive_features(readings)
-    saved = export_features(readings, features, output)
-    flat = FeatureSet.of(*features.found.names)
-    profiles = profile_features(Batches.of(saved, saved.columns), flat, "is_train")
-    return small_table(
-        spark,
-        (
-            (is_train, name, profile.n_rows, *figures)
-            for is_train, profile in profiles.items()
-            for name, figures in zip(flat.names, profile.per_feature())
-        ),
-        "is_train boolean, feature string, n_rows long, n_filled long, min_value double,"
-        " max_value double",
+    saved, names = export_features(features, output), features.found.names
+    values = F.expr(f"CAST(array({', '.join(map(sql.quoted, names))}) AS array<double>)")
+    figures = (
+        saved.select("is_train", F.posexplode(values).alias("position", "value"))
+        .groupBy("is_train", "position")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count(value) AS n_filled"),
+            F.expr("min(value) AS min_value"),
+            F.expr("max(value) AS max_value"),
+        )
     )
+    named = F.broadcast(small_table(spark, enumerate(names), "position int, feature string"))
+    return figures.join(named, "position").select("is_train", "feature", *figures.columns[2:])
 
 
-def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+def median_impute(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill missing and infinite readings of both data sets with saved training medians."""
-    output = new_run_folder(spark, "median_impute")
+    output = output or new_run_folder(spark, "median_impute")
     readings = read_pooled(spark, data_dir, as_delivered=True)
     train, _ = split_pool(readings)
     exact_medians(Batches.of(train, RAW_INPUTS.columns), RAW_INPUTS).save(spark, output)
@@ -212,14 +215,14 @@ def _standard_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive_features(readings).arranged_as(STANDARD_FEATURES).add_to(readings)
 
 
-def feature_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_fill_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the feature tables with exact training medians in their gaps, and list those medians.
 
     Forests, ridge and kernel models cannot take missing values.
     """
-    output = new_run_folder(spark, "feature_fill_values")
+    output = output or new_run_folder(spark, "feature_fill_values")
     rows = _standard_features(spark, data_dir)
-    batches = Batches.of(rows, ["is_train", *STANDARD_FEATURES.columns]).materialized()
+    batches = Batches.of(rows, [*ROW_KEY, PLACE, *STANDARD_FEATURES.columns]).materialized()
     medians, profiles = concurrently(
         spark,
         lambda: exact_medians(batches.where(IS_TRAIN), STANDARD_FEATURES),
@@ -227,7 +230,7 @@ def feature_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     medians.save(spark, output)
     filled = STANDARD_FEATURES.filled(medians.fill_values)
-    write_feature_tables(rows, filled, [*ROW_KEY, PLACE], output)
+    write_feature_tables(batches.rows(), filled, [*ROW_KEY, PLACE], output)
 
     def n_missing(is_train: bool) -> Sequence[int]:
         if is_train not in profiles:
@@ -241,12 +244,13 @@ def feature_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_fill_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate and save all features' training medians in one pass, within 0.1% in rank."""
+    output = output or new_run_folder(spark, "approx_fill_values")
     train, _ = split_pool(_standard_features(spark, data_dir))
     batches = Batches.of(train, STANDARD_FEATURES.columns)
     medians = estimated_medians(batches, STANDARD_FEATURES, rank_error=0.001)
-    medians.save(spark, new_run_folder(spark, "approx_fill_values"))
+    medians.save(spark, output)
     lines = ((name, n, medians.fill_values[name]) for name, n in medians.n_values.items())
     return small_table(spark, lines, "feature string, n_values long, fill_value double")
 

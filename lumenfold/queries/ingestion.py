@@ -33,19 +33,21 @@ from lumenfold.sources.tables import (
 )
 
 
-def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the CSV delivery into one typed table, each file by its own header.
 
     Lines that cannot be read go to quarantine and never stop the job.
     """
+    output = output or new_run_folder(spark, "csv_ingest")
     delivery = ParsedDelivery(read_table(spark, data_dir, "light_csv_lines"))
-    return delivery.write(new_run_folder(spark, "csv_ingest"))
+    return delivery.write(output)
 
 
-def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save and list the lines that cannot be loaded, with where and why, for the sender to mend."""
+    output = output or new_run_folder(spark, "csv_quarantine")
     delivery = ParsedDelivery(read_table(spark, data_dir, "light_csv_lines"))
-    return write_table(delivery.rejected, new_run_folder(spark, "csv_quarantine"), "quarantine")
+    return write_table(delivery.rejected, output, "quarantine")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,14 +55,14 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(read_table(spark, data_dir, "light_csv_lines"))
 
 
-def csv_source_union(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_source_union(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export both data sets as CSV folders, read them back and stack them by column name."""
-    root = new_run_folder(spark, "csv_source_union")
+    output = output or new_run_folder(spark, "csv_source_union")
 
     def exchanged(table: str, folder: str) -> DataFrame:
         rows = read_table(spark, data_dir, table)
-        write_csv_folder(rows, root, folder)
-        return read_csv_folder(spark, root, folder, rows.schema)
+        write_csv_folder(rows, output, folder)
+        return read_csv_folder(spark, output, folder, rows.schema)
 
     train, evaluation = concurrently(
         spark,
@@ -113,12 +115,12 @@ def panel_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def narrow_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def narrow_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store both data sets in the narrowest types that hold their values, and list those types.
 
     The tables' sizes before and after go to ``sizes.csv``.
     """
-    output = new_run_folder(spark, "narrow_types")
+    output = output or new_run_folder(spark, "narrow_types")
     tables = ("light_train", "light_eval")
 
     def narrowed(table: str) -> list[ColumnRange]:

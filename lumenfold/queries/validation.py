@@ -78,9 +78,9 @@ def oof_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_predict(BASELINE_RIDGE, examples).drop("is_train")
 
 
-def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_predict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Price the evaluation table with saved ridge fold models, and write the prices as CSV."""
-    output = new_run_folder(spark, "batch_predict")
+    output = output or new_run_folder(spark, "batch_predict")
     models = saved_baseline(spark, data_dir, f"{output}/model")
     unseen = Unseen(read_table(spark, data_dir, "light_eval"))
     predicted = models.predict(unseen, ["row_id"])
@@ -111,7 +111,9 @@ def custom_model_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_predict(learner, examples).select(*ROW_KEY, "fold", "prediction")
 
 
-def pseudo_label_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
+def pseudo_label_iterations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Fit and rank three ridge models three times, each time adding the last winner's labels.
 
     Lists the label that every evaluation row got from each winner.
@@ -129,6 +131,6 @@ def pseudo_label_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
             "pseudo_label",
         )
 
-    output = new_run_folder(spark, "pseudo_labels")
+    output = output or new_run_folder(spark, "pseudo_labels")
     iterations = self_train(stack, output, iterations=3, price_key=None)
     return reduce(DataFrame.union, map(labels_of, iterations))

@@ -1,15 +1,17 @@
 """The whole feature matrix and its fill values, against brute force."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lumenfold.operators.history import History
 from lumenfold.operators.steps import FeatureStep, RowCountError, checked_chain
 from lumenfold.plans.experiment import export_features
 from lumenfold.plans.features import STANDARD_FEATURES, FeatureState, derive_features
-from lumenfold.queries import features, ingestion_sql
+from lumenfold.queries import experiments, features, ingestion_sql
 from lumenfold.sources.tables import read_pooled
 from tests import brute_force
 from tests.helpers import assert_close, in_file_order, physical_plan, run_sql, to_frame
@@ -45,8 +47,8 @@ def test_saved_tables_have_the_years_found_and_survive_a_rerun(
 ):
     readings = read_pooled(spark, awkward_dir)
     derived = derive_features(readings)
-    export_features(readings, derived, str(tmp_path))
-    saved = in_file_order(export_features(readings, derived, str(tmp_path)))
+    export_features(derived, str(tmp_path))
+    saved = in_file_order(export_features(derived, str(tmp_path)))
     assert set(saved) == {"is_train", "row_id", "place_id", *expected}
     assert "sum_light_at_2030" in saved and "area_at_2030" not in saved
     assert_close(saved[expected.columns], expected)
@@ -141,6 +143,40 @@ def test_a_family_that_multiplies_rows_is_named(spark, sample_dir):
         derive_features(readings, state=doubled)
 
 
+def test_a_family_that_loses_rows_fails_the_export_by_name(spark, sample_dir, monkeypatch):
+    add_to = History.add_to
+    monkeypatch.setattr(History, "add_to", lambda *given: add_to(*given).where("is_train"))
+    with pytest.raises(RowCountError, match="lags, differences and running means"):
+        features.feature_matrix(spark, sample_dir)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        features.feature_matrix,
+        features.feature_fill_values,
+        partial(experiments.experiment_simple, n_trees=1),
+    ],
+    ids=["matrix", "fill_values", "experiment"],
+)
+def test_each_row_passes_the_history_window_once(spark, sample_dir, monkeypatch, job):
+    add_to, passed, inputs = History.add_to, spark.sparkContext.accumulator(0), []
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    def counted(history, rows):
+        inputs.append(rows)
+        widened = add_to(history, rows)
+        return widened.mapInArrow(count, widened.schema)
+
+    monkeypatch.setattr(History, "add_to", counted)
+    job(spark, sample_dir).write.format("noop").mode("overwrite").save()
+    assert passed.value == inputs[0].count()
+
+
 def test_tables_without_rows_give_no_features_and_zero_fill_values(spark, empty_dir):
     assert features.feature_matrix(spark, empty_dir).count() == 0
     fills = features.feature_fill_values(spark, empty_dir).collect()

@@ -7,13 +7,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lumenfold.models.base import Examples
+from lumenfold.models import presets
+from lumenfold.models.base import MODEL_BYTES_SETTING, Examples
 from lumenfold.models.runner import cross_predict, fit_and_save
 from lumenfold.models.trees import learners, training
 from lumenfold.models.trees.growth import TreeShape
 from lumenfold.models.trees.learners import BoostedTrees, RandomForest
 from lumenfold.models.trees.stopping import EarlyStopping
 from lumenfold.operators.feature_set import FeatureSet
+from lumenfold.plans.stack import STANDARD_MODELS
 from lumenfold.queries import ensembles, models
 from tests import brute_force
 from tests.helpers import assert_close, assert_same_rows, in_file_order, to_frame
@@ -185,6 +187,48 @@ def test_each_fold_stops_by_its_own_training_rows_and_is_cut_back_to_its_best(ex
     assert len(trees(noisy, n_trees=3, stopping=replace(stopping, share=0.0))) == 3
 
 
+def test_after_stopping_every_labelled_and_guessed_row_trains(data, examples):
+    x, labels, folds = data
+    is_guessed = np.arange(N_ROWS) % 7 == 0
+    rows = examples.rows.withColumn("fold", F.expr("if(row_id % 7 = 0, -1, fold)"))
+    stopping = EarlyStopping("row_id", share=0.5, interval=1, patience=2)
+    learner = presets.stopping_early(BOOSTER, stopping)
+    found = in_file_order(cross_predict(learner, examples.with_rows(rows)))
+    expected = naive_booster((x, labels, np.where(is_guessed, -1, folds)), BOOSTER)
+    assert_close(found.prediction[~is_guessed], expected[~is_guessed], rtol=1e-5)
+    watched = stopping.watches(rows.orderBy("row_id").toArrow().combine_chunks().to_batches()[0])
+    assert watched.any() and not watched[is_guessed].any()
+
+
+@pytest.mark.parametrize("n_trees", [5, 25, 26])
+def test_shortening_changes_only_the_count_and_the_rate(n_trees):
+    for spec in STANDARD_MODELS:
+        full, short = spec.learner.settings(), presets.shortened(spec.learner, n_trees).settings()
+        assert {name for name in full if full[name] != short[name]} <= {"n_trees", "rate"}
+        assert full.get("stopping") is None
+
+
+def test_bins_are_cached_once_and_only_scores_after_each_tree(examples, monkeypatch):
+    cached, kinds = training._cached, []
+
+    def recorded(values, checkpoint):
+        kinds.append(type(values.first()).__name__)
+        return cached(values, checkpoint)
+
+    monkeypatch.setattr(training, "_cached", recorded)
+    replace(BOOSTER, shape=TreeShape(max_depth=1)).fit(examples)
+    assert kinds == ["Block", "dict", "dict", "dict"]
+
+
+def test_a_model_is_measured_and_then_broadcast_once(spark, examples):
+    fitted = replace(BOOSTER, n_trees=1).fit(examples)
+    strict = spark.newSession()
+    strict.conf.set(MODEL_BYTES_SETTING, "500")
+    with pytest.raises(ValueError, match="maxModelBytes"):
+        fitted.shared(strict)
+    assert fitted.shared(spark) is fitted.shared(spark)
+
+
 def test_negative_labels_do_not_train_a_poisson_model(examples):
     learner = replace(BOOSTER, n_trees=1, loss="poisson")
     fits = (
@@ -226,6 +270,30 @@ def test_stackers_predict_well(spark, awkward_dir, job):
     assert brute_force.rmse(found.prediction, found.label) < 0.7 * found.label.std()
 
 
+def test_on_the_supplied_data_the_boosters_are_accurate_and_disagree(spark, medium_dir):
+    jobs = models.boost_main, models.boost_second, models.boost_poisson
+    main, second, poisson = (in_file_order(job(spark, medium_dir)) for job in jobs)
+    for found in (main, second, poisson):
+        assert brute_force.rmse(found.prediction, found.label) < 0.7 * found.label.std()
+    assert not np.isclose(main.prediction, second.prediction).all()
+
+
+def test_a_stacker_that_finds_its_own_size_beats_the_short_one(spark, medium_dir):
+    short = to_frame(ensembles.stacked_trees(spark, medium_dir))
+    found = to_frame(ensembles.stacked_trees_early_stopping(spark, medium_dir, n_trees=60))
+    assert found.n_trees[found.is_train].between(3, 50).all()
+    assert found.n_trees[~found.is_train].isna().all()
+    errors = [brute_force.rmse(rows.prediction, rows.label) for rows in (found, short)]
+    assert errors[0] <= errors[1] < 0.7 * short.label.std()
+
+
+def test_each_folds_curve_goes_past_its_best_on_the_supplied_data(spark, medium_dir):
+    found = to_frame(models.boosting_curve(spark, medium_dir), "fold", "n_trees")
+    for _, curve in found.groupby("fold"):
+        assert curve.n_trees[curve.is_best].item() < curve.n_trees.max()
+        assert curve.validation_rmse.min() < 0.7 * curve.validation_rmse.iloc[0]
+
+
 def test_importance_lists_all_features_and_finds_brightness(spark, medium_dir):
     found = to_frame(models.feature_importance(spark, medium_dir), "fold", "gain_rank")
     assert set(found.fold) == set(range(5))
