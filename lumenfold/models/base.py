@@ -199,7 +199,7 @@ class MatrixModels(FoldModels):
     inputs: FeatureSet
 
     def shared(self, spark: SparkSession) -> Broadcast:
-        """These models as a broadcast, made once after measuring them, and freed along with them."""
+        """A broadcast of these models, made once after measuring them, and freed with them."""
         context = spark.sparkContext
         application, broadcast = vars(self).get("_shared", (None, None))
         if application != context.applicationId:

@@ -31,7 +31,7 @@ def shuffled_folds(
 
 
 def ordered_folds(rows: DataFrame, key: str, n_folds: int = N_FOLDS) -> DataFrame:
-    """As :func:`shuffled_folds`, but each fold is a run of consecutive keys of any sortable type."""
+    """As :func:`shuffled_folds`, but each fold is a run of consecutive keys, of any type."""
     keys = _counted_keys(rows, key, n_folds)
     size, n_larger = divmod(keys.count(), n_folds)
     among_larger = f"{POSITION} DIV {size + 1}"

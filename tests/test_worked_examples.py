@@ -1,4 +1,4 @@
-"""Jobs on a few made-up rows whose results were worked out by hand, and the files that they leave."""
+"""Jobs on a few made-up rows whose results were worked out by hand, and the files they leave."""
 
 import json
 import math
@@ -16,7 +16,7 @@ SCHEMAS = {name: table.schema for name, table in awkward_tables.build().items()}
 
 
 def tables(folder, **given):
-    """A data folder with the ``given`` pairs of column names and rows; all else is null or empty."""
+    """A data folder with the ``given`` column names and rows; all else is null or empty."""
     built = {}
     for name, schema in SCHEMAS.items():
         columns, rows = given.get(name, ("", []))
