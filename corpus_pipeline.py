@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumenfold.functions import sql
 from lumenfold.llm.decontamination import find_contamination
 from lumenfold.llm.language_id import identify_languages
 from lumenfold.llm.near_duplicates import drop_near_duplicates
@@ -26,13 +27,12 @@ MIN_LANGUAGE_SCORE = 0.4
 
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Id and text, with all else in one struct where no operator's column can replace it."""
-    others = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
+    others = [sql.quoted(name) for name in docs.columns if name != "text"]
     return docs.select("doc_id", "text", F.struct(*others).alias("others"))
 
 
 def _restore(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    others = F.col("others")
-    return rows.select(*(name if name == "text" else others[name].alias(name) for name in docs.columns))
+    return rows.select("text", "others.*").select(*map(sql.quoted, docs.columns))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
