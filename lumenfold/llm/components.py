@@ -34,7 +34,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         ends = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
         is_ordered = len(moves) < ORDERED_ROUNDS
         priority = F.col("other") if is_ordered else F.xxhash64(F.lit(len(moves)), "other")
-        move = scratch.table(ends.groupBy("node").agg(F.min_by("other", priority).alias("component")))
+        first = F.min_by("other", priority).alias("component")
+        move = scratch.table(ends.groupBy("node").agg(first))
         links = scratch.table(_undirected(relabel(relabel(links, "a", move), "b", move)))
         moves.append(move)
     labels = moves.pop() if moves else links.toDF("node", "component")

@@ -81,7 +81,8 @@ class _Shard:
         words, documents = self._words, self._document_at[self._starts]
         n_hit = np.bincount(documents, self._ends - self._starts, len(self._texts)).astype(np.int64)
         # Each earlier document's end takes one position in the index.
-        starts, ends = words.starts[self._starts - documents], words.ends[self._ends - documents - 1]
+        starts = words.starts[self._starts - documents]
+        ends = words.ends[self._ends - documents - 1]
         item_ids = [sorted(ids - {None}) for ids in self._items]
         return words.counts, n_hit, item_ids, span_lists(self._texts.offsets, starts, ends)
 

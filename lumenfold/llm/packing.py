@@ -85,13 +85,14 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, n_groups: int, seed: int = 0
     pieces = pieces.drop("sequence_id", "offset")
     draw = F.xxhash64(F.lit(seed), F.struct("*"))
     # Until they are known, the two new columns hold the group and the order within it.
-    dealt = pieces.select("*", F.pmod(draw, F.lit(n_groups)).alias("sequence_id"), draw.alias("offset"))
+    dealt = pieces.withColumns({"sequence_id": F.pmod(draw, F.lit(n_groups)), "offset": draw})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         next_id = 0
         for group, rows in _groups(batches):
             first_id = max(next_id, group << SEQUENCE_BITS)
-            bins, offsets = first_fit_decreasing(rows["length"].fill_null(0).to_pylist(), max_tokens)
+            lengths = rows["length"].fill_null(0).to_pylist()
+            bins, offsets = first_fit_decreasing(lengths, max_tokens)
             next_id = first_id + int(bins.max()) + 1
             yield *rows.columns[:-2], first_id + bins, offsets
 

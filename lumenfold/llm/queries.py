@@ -58,7 +58,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     weights, grown = sharding.equal_weights(N_SHARDS), sharding.equal_weights(N_SHARDS + 1)
-    placed = sharding.assign_shards(materialize(summaries), "doc_id", weights, ["text_crc32", "size"])
+    placed = sharding.assign_shards(materialize(summaries), "doc_id", weights, summaries.columns)
     return placed.withColumn("grown_shard", sharding.shard_of("doc_id", grown))
 
 

@@ -30,7 +30,8 @@ def span_lists(origins: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.
 
 def span_bytes(spans: str) -> Column:
     """How many bytes the spans cover."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    total = F.aggregate(spans, F.lit(0), lambda n, span: n + (span["end"] - span["start"]))
+    return total.cast("long")
 
 
 def without_spans(text: str, spans: str, whole_characters: bool = True) -> Column:

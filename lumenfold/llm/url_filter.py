@@ -67,10 +67,8 @@ def _resolve(base: Column, link: Column) -> Column:
 
 def declared_aliases(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``(source, target)`` for each canonical link and refresh redirect in the pages' markup."""
-    tags = pages.select(
-        F.col(url).alias("source"), F.explode(F.regexp_extract_all(html, F.lit(TAG), 0)).alias("tag")
-    )
-    tag = F.col("tag")
+    each_tag = F.explode(F.regexp_extract_all(html, F.lit(TAG), 0))
+    tags, tag = pages.select(F.col(url).alias("source"), each_tag.alias("tag")), F.col("tag")
     link = F.when(tag.rlike(CANONICAL), _part(tag, CANONICAL_TARGET)).when(
         tag.rlike(REFRESH), _part(tag, REFRESH_TARGET)
     )
@@ -112,7 +110,8 @@ def _winning_rule() -> Column:
 
 
 def _located(rows: DataFrame, url: str, *others: Column | str) -> DataFrame:
-    return rows.select(*others, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
+    host, path = host_of(F.col(url)), path_of(F.col(url))
+    return rows.select(*others, host.alias("host"), path.alias("path"))
 
 
 def judge_urls(

@@ -95,7 +95,9 @@ def _compare_tile(tile: pa.Table, planes: Hyperplanes, min_cosine: float) -> Ite
     yield nodes[linked], nodes[merge_roots(np.arange(len(tile)), a, b)[linked]], n_links[linked]
 
 
-def _links(hashed: DataFrame, planes: Hyperplanes, min_cosine: float, scratch: Scratch) -> DataFrame:
+def _links(
+    hashed: DataFrame, planes: Hyperplanes, min_cosine: float, scratch: Scratch
+) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for tiles in whole_groups(batches, "tile", TILE_BATCH_BYTES):
             bounds = [*np.flatnonzero(changes(tiles["tile"].to_numpy())), len(tiles)]

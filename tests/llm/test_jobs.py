@@ -61,7 +61,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, odd_corpus, tmp_path,
     }
     for doc_id, text in planted.items():
         docs.loc[len(docs)] = {**docs.iloc[0], "doc_id": doc_id, "text": text, "n_chars": len(text)}
-    docs.to_parquet(tmp_path / "documents.parquet")
+    docs.to_parquet(tmp_path / "documents.parquet", index=False)
     benchmark.to_parquet(tmp_path / "benchmark.parquet")
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")

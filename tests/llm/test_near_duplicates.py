@@ -69,7 +69,8 @@ def test_document_groups_equal_all_pairs(spark, monkeypatch, n_words, similarity
     for seed, n in ((4, 100), (4, n_shared), (5, 100), (5, n_shared - 1)):
         texts.append(prose(n + n_words - 1, seed))
     docs = list(zip(np.random.default_rng(0).permutation(len(texts)).tolist(), texts))
-    found = near_duplicates.group_near_duplicates(documents(spark, docs), n_words, float(similarity))
+    table = documents(spark, docs)
+    found = near_duplicates.group_near_duplicates(table, n_words, float(similarity))
     expected = brute_force.near_duplicate_report(docs, n_words, similarity)
     assert_rows(found.drop("row_digest"), expected)
 

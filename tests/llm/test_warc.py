@@ -1,4 +1,4 @@
-"""WARC archives by round trip. The pages, and the damage done to files, are made up for the test."""
+"""WARC archives by round trip. The pages and the damaged files are made up for the test."""
 
 import base64
 import gzip
