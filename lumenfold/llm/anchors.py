@@ -11,11 +11,12 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from lumenfold.llm.batches import Texts, changes, ranges, scramble
+from lumenfold.llm.batches import Texts, changes, is_first, numbered, ranges, scramble
 
 ANCHOR_BYTES = 32
-MIN_WINDOW_BYTES, MAX_WINDOW_BYTES = 8, 2**14
+MIN_WINDOW_BYTES, MAX_WINDOW_BYTES = 16, 2**14
 # A position within a block, which also holds the rest of its last window, must fit 16 bits.
 BLOCK_WINDOWS = 2**15
 
@@ -28,31 +29,44 @@ class Runs(NamedTuple):
     count: np.ndarray
 
 
+def _order(leading_bytes: np.ndarray) -> np.ndarray:
+    """The 16-bit hash by which anchors are chosen. Among equals, the leftmost wins."""
+    return leading_bytes * 0x9E3779B97F4A7C15 >> 48
+
+
 class Windows:
-    """All windows of ``width`` bytes that lie inside one of ``texts``."""
+    """All windows of ``width`` bytes that lie inside one of ``texts``.
+
+    ``eight_bytes`` reads that many bytes from any position as one number.
+    """
 
     def __init__(self, texts: Texts, width: int) -> None:
         self._texts, self._width, self._anchor = texts, width, min(ANCHOR_BYTES, width)
         padded = np.append(texts.data, np.zeros(width, np.uint8))
-        self._eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+        self.eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
 
     def _hash(self, starts: np.ndarray, n_bytes: int) -> np.ndarray:
         hashes = np.full(len(starts), n_bytes, np.uint64)
         for offset in [*range(0, n_bytes - 8, 8), n_bytes - 8]:
-            hashes = scramble(hashes + self._eight_bytes[starts + offset])
+            hashes = scramble(hashes + self.eight_bytes[starts + offset])
         return hashes.view(np.int64)
 
     def _anchor_changes(self, first: int) -> np.ndarray:
         """The windows of one block at which the anchor moves, and where it moves to."""
         n_choices, covered = self._width - self._anchor + 1, 1
-        leading = self._eight_bytes[first : first + BLOCK_WINDOWS + n_choices - 1]
-        least = (leading * 0x9E3779B97F4A7C15 >> 48).astype(np.uint32) << 16
+        leading = self.eight_bytes[first : first + BLOCK_WINDOWS + n_choices - 1]
+        least = _order(leading).astype(np.uint32) << 16
         least |= np.arange(len(least), dtype=np.uint32)
         while step := min(covered, n_choices - covered):
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         moves = np.flatnonzero(changes(least))
         return first + np.stack([moves, least[moves] & 0xFFFF])
 
+    def anchors(self, starts: np.ndarray) -> np.ndarray:
+        """The position of the anchor of the window at each of ``starts``."""
+        choices = sliding_window_view(self.eight_bytes, self._width - self._anchor + 1)[starts]
+        return starts + _order(choices).argmin(axis=1)
+
     def runs(self, crowded: np.ndarray | None = None) -> Runs:
         """Runs that hold each window once.
 
@@ -83,9 +97,8 @@ class Windows:
     def varied_anchors(self) -> tuple[np.ndarray, np.ndarray]:
         """The keys that occur here in several different runs, and in how many."""
         runs = self.runs()
-        in_order = np.sort(runs.key)
-        chosen = np.isin(runs.key, in_order[~changes(in_order)])
-        keys, starts, counts = (values[chosen] for values in runs)
-        contents = 3 * self._hash(starts, self._width) + self._hash(starts + counts - 1, self._width)
-        keys, n_runs = np.unique(keys[np.unique(contents, return_index=True)[1]], return_counts=True)
+        ids = numbered(runs.key)
+        keys, starts, counts = (values[np.bincount(ids)[ids] > 1] for values in runs)
+        first, last = self._hash(starts, self._width), self._hash(starts + counts - 1, self._width)
+        keys, n_runs = np.unique(keys[is_first(numbered(3 * first + last))], return_counts=True)
         return keys[n_runs > 1], n_runs[n_runs > 1]

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -89,6 +90,16 @@ def changes(*keys: np.ndarray) -> np.ndarray:
     return starts
 
 
+def numbered(values: np.ndarray | pa.Array) -> np.ndarray:
+    """A number for each element, counting the distinct values in order of appearance."""
+    return pc.dictionary_encode(values).indices.to_numpy()
+
+
+def is_first(numbers: np.ndarray) -> np.ndarray:
+    """Whether each element of a result of :func:`numbered` is the first with its value."""
+    return changes(np.maximum.accumulate(numbers))
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to ``limit`` at most; a larger element stands alone."""
     offsets, start = offsets_of(sizes), 0
@@ -126,6 +137,12 @@ class Texts:
         data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
         return cls(data, offsets - offsets[0])
 
+    @classmethod
+    def of_rows(cls, rows: np.ndarray) -> Texts:
+        """The bytes of each row of an array."""
+        data = np.ascontiguousarray(rows).reshape(-1).view(np.uint8)
+        return cls(data, np.arange(len(rows) + 1) * rows[:1].nbytes)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

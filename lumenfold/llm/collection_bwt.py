@@ -19,12 +19,13 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-from lumenfold.llm.batches import Texts, offsets_of
+from lumenfold.llm.batches import offsets_of
 
-# The symbol before a string's first byte. All bytes are numbered after it.
+# The symbol before a string's first one. All real symbols are greater.
 START = 0
+SYMBOL, LENGTH = np.dtype("<u4"), np.dtype("<u2")
 # A file is read in blocks of about this many rows. They end where the first symbol changes.
-BLOCK_ROWS = 2**17
+BLOCK_ROWS = 2**18
 
 
 class _Insertions(NamedTuple):
@@ -67,46 +68,46 @@ class CollectionIndex:
 
 
 def _merge_block(
-    old: Sequence[np.ndarray], new: _Insertions, column: np.ndarray
+    symbols: np.ndarray, shared: np.ndarray, new: _Insertions, column: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """A block's symbols and common prefixes once ``new`` is inserted, and a spare last row."""
-    symbols, shared = np.zeros((2, len(old[0]) + len(column) + 1), column.dtype)
-    is_old = np.ones(len(symbols), bool)
+    is_old = np.ones(len(symbols) + len(column) + 1, bool)
     is_old[new.row] = is_old[-1] = False
-    symbols[is_old], shared[is_old] = old
-    symbols[new.row] = column
-    shared[new.row + 1] = new.below
-    shared[new.row] = new.above
-    return symbols, shared
+    all_symbols, all_shared = (np.zeros(len(is_old), old.dtype) for old in (symbols, shared))
+    all_symbols[is_old], all_shared[is_old] = symbols, shared
+    all_symbols[new.row] = column
+    all_shared[new.row + 1] = new.below
+    all_shared[new.row] = new.above
+    return all_symbols, all_shared
 
 
 def _extend(
-    symbols: np.ndarray, shared: np.ndarray, new: _Insertions, seen: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Prepend each new suffix's symbol: ``(symbol, string, rank, above, below)``.
+    symbols: np.ndarray, shared: np.ndarray, rows: np.ndarray, seen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Prepend to the suffix of each of ``rows`` its symbol: ``(rank, above, below)``.
 
     The longer suffix keeps its rank among the rows with that symbol; ``seen`` counts those of
     earlier blocks and is brought up to date. With the nearest such row on either side it shares the
-    symbol, and then the least common prefix of the rows between them, which is 0 across blocks.
+    symbol, and then the least common prefix of the rows between them.
     """
-    # Symbol, row and whether it is new make one number, as plain numbers sort much the fastest.
-    shift = len(symbols).bit_length() + 1
-    packed_type = np.promote_types(np.min_scalar_type(len(seen) << shift), np.uint32)
-    packed = np.left_shift(symbols, shift, dtype=packed_type)
-    packed |= np.arange(0, 2 * len(symbols), 2, dtype=packed_type)
-    packed[new.row] |= 1
+    # Symbol and row make one number, as plain numbers sort much the fastest.
+    packed = np.left_shift(symbols, 32, dtype=np.int64) | np.arange(len(symbols))
+    own = packed[rows]
+    by_symbol = np.argsort(own)
     packed.sort()
-    edges = np.searchsorted(packed, np.arange(len(seen) + 1, dtype=packed_type) << shift)
-    places = np.flatnonzero((packed.astype(np.uint8) & 1).view(bool))[::-1]
-    rows = (packed.take(places[:, None] + (-1, 0, 1), mode="clip") & 2**shift - 1) >> 1
-    symbol = (packed[places] >> shift).astype(np.intp)
-    has_above, has_below = places > edges[symbol], places + 1 < edges[symbol + 1]
-    # Falling order keeps the unwanted third range, up to the next triple of rows, empty.
-    least = np.minimum.reduceat(shared, rows.ravel().astype(np.intp) + 1)
-    ranks = places + (seen - edges[:-1])[symbol]
-    seen += np.diff(edges)
-    strings = new.string[np.argsort(symbols[new.row], kind="stable")[::-1]]
-    return symbol, strings, ranks, least[0::3] * has_above + 1, least[1::3] * has_below + 1
+    places, firsts = np.empty((2, len(rows)), np.int64)
+    places[by_symbol] = np.searchsorted(packed, own[by_symbol])
+    firsts[by_symbol] = np.searchsorted(packed, (own - rows)[by_symbol])
+    ranks = seen[symbols[rows]] + places - firsts
+    seen += np.bincount(symbols, minlength=len(seen))
+    # Beyond the rows that start alike, the least common prefix is 0 and need not be searched for.
+    piles = np.flatnonzero(shared == 0)
+    pile = np.searchsorted(piles, rows, "right")
+    neighbours = np.r_[-(2**62), packed, 2**62][places[:, None] + (0, 1, 2)] - (own - rows)[:, None]
+    bounds = (neighbours + 1).clip(piles[pile - 1, None], piles[pile, None] + 1)
+    # Falling order keeps the unwanted third range, up to the next triple of bounds, empty.
+    least = np.minimum.reduceat(np.pad(shared, (0, 1)), bounds[::-1].ravel())[::-1]
+    return ranks, least[2::3] + 1, least[1::3] + 1
 
 
 def _round(
@@ -126,35 +127,42 @@ def _round(
     for low, high in itertools.pairwise(bounds.tolist()):
         inside = slice(*np.searchsorted(new.row, (low, high)))
         here = new.at(inside)._replace(row=new.row[inside] - low)
-        n_bytes = (high - low - len(here.row)) * column.itemsize
-        old = [np.frombuffer(reader.read(n_bytes), column.dtype) for reader in readers]
-        symbols, shared = _merge_block(old, here, column[inside])
+        old = _read(readers, high - low - len(here.row))
+        symbols, shared = _merge_block(*old, here, column[inside])
         for writer, values in zip(writers, (symbols, shared)):
             writer.write(values[:-1])
-        extended.append(_extend(symbols[:-1], shared, here, seen))
-    symbols, strings, ranks, above, below = map(np.concatenate, zip(*extended))
+        extended.append(_extend(symbols[:-1], shared, here.row, seen))
+    ranks, above, below = map(np.concatenate, zip(*extended))
     piles[START + 1 :] = seen[START + 1 :]
-    rows = offsets_of(piles)[symbols] + ranks
-    longer = _Insertions(strings, rows, above * (ranks > 0), below * (ranks + 1 < seen[symbols]))
-    going = np.flatnonzero(symbols != START)
+    rows = offsets_of(piles)[column] + ranks
+    longer = _Insertions(new.string, rows, above * (ranks > 0), below * (ranks + 1 < seen[column]))
+    going = np.flatnonzero(column != START)
     return longer.at(going[np.argsort(rows[going])])
 
 
+def _read(readers: Sequence[pa.NativeFile], n_rows: int) -> Iterator[np.ndarray]:
+    for reader, kind in zip(readers, (SYMBOL, LENGTH)):
+        yield np.frombuffer(reader.read(n_rows * kind.itemsize), kind)
+
+
 def _with_empty_suffixes(new: _Insertions, lengths: np.ndarray, start: int) -> _Insertions:
     """Let the strings that end at column ``start`` join in, ahead of all longer suffixes."""
     joining = np.flatnonzero(lengths == start)
-    nothing = np.zeros(len(joining), np.uint8)
+    nothing = np.zeros(len(joining), LENGTH)
     empty = _Insertions(joining, np.cumsum(lengths >= start)[joining] - 1, nothing, nothing)
     return _Insertions(*map(np.append, empty, new._replace(row=new.row + len(joining))))
 
 
-def build_index(strings: Texts, system: FileSystem, folder: str) -> CollectionIndex:
-    """Index ``strings``. Each round writes two files in ``folder``, which the next one uses up."""
-    lengths, is_used = strings.lengths, np.bincount(strings.data, minlength=256) > 0
-    field = np.min_scalar_type(max(is_used.sum(), lengths.max() + 1))
-    codes = np.append(np.cumsum(is_used).astype(field)[strings.data], field.type(START))
-    piles = np.zeros(is_used.sum() + 1, np.int64)
-    new = _Insertions(*np.zeros((2, 0), np.int64), *np.zeros((2, 0), field))
+def build_index(
+    symbols: np.ndarray, lengths: np.ndarray, system: FileSystem, folder: str
+) -> CollectionIndex:
+    """Index strings of positive ``symbols`` that lie end to end.
+
+    Each round writes two files in ``folder``, which the next one uses up.
+    """
+    symbols, offsets = np.append(symbols, START).astype(SYMBOL), offsets_of(lengths)
+    piles = np.zeros(symbols.max() + 1, np.int64)
+    new = _Insertions(*np.zeros((2, 0), np.int64), *np.zeros((2, 0), LENGTH))
 
     @contextmanager
     def files_of(start: int, mode: str) -> Iterator[list[pa.NativeFile]]:
@@ -170,8 +178,8 @@ def build_index(strings: Texts, system: FileSystem, folder: str) -> CollectionIn
     for start in range(lengths.max(), -1, -1):
         new = _with_empty_suffixes(new, lengths, start)
         piles[START] = len(new.row)
-        column = codes[strings.offsets[new.string] + start - 1] * bool(start)
+        column = symbols[offsets[new.string] + start - 1] * bool(start)
         with files_of(start + 1, "r") as readers, files_of(start, "w") as writers:
             new = _round(readers, writers, new, column, piles)
     with files_of(0, "r") as readers:
-        return CollectionIndex(*(np.frombuffer(file.read(), field) for file in readers), lengths)
+        return CollectionIndex(*_read(readers, piles.sum()), lengths)

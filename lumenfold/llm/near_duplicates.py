@@ -68,11 +68,6 @@ def shingle_sets(texts: Texts, n_words: int) -> list[np.ndarray]:
     return [values[changes(values)] for values in in_order]
 
 
-def _rows_as_bytes(matrix: np.ndarray) -> pa.Array:
-    data = matrix.view(np.uint8)
-    return Texts(data.ravel(), np.arange(len(data) + 1) * data.shape[1]).to_arrow()
-
-
 @dataclass(frozen=True)
 class _Matcher:
     """The work inside tasks: sketching documents, estimating pairs and confirming links."""
@@ -87,7 +82,8 @@ class _Matcher:
             sizes = np.array(list(map(len, sets)))
             registers = setsketch.sketch(np.concatenate(sets), owners_of(sizes), len(sets))
             digests = list(map(xxhash.xxh3_128_digest, sets))
-            yield batch["doc_id"], batch["row_digest"], sizes, digests, _rows_as_bytes(registers)
+            sketches = Texts.of_rows(registers).to_arrow()
+            yield batch["doc_id"], batch["row_digest"], sizes, digests, sketches
 
     def _plausible_pairs(self, tiles: pa.Table) -> Iterator[np.ndarray]:
         tile, side, label, band, sizes = (

@@ -4,9 +4,9 @@ Column-wise construction needs a round per byte of its longest string, so it is
 
 1. Texts are cut into runs of windows, keyed so that equal windows get equal keys (``anchors``).
    Only keys are shuffled at first, since a run whose key occurs once can repeat nothing.
-2. The other runs travel as strings, equal ones merged into the earliest. The different strings
-   under some keys make up a collection of bounded size, whose transform and common prefixes are
-   built through sequential files in the shared folder (``collection_bwt``).
+2. The other runs travel as strings, equal ones merged into the earliest. The strings under some
+   keys make up a collection of bounded size, whose transform and common prefixes are built through
+   sequential files in the shared folder (``collection_bwt``).
 3. Suffixes that share a window stand together there, and the index names the first of them.
 4. Every other window of those runs starts earlier somewhere, and its bytes are removed.
 
@@ -17,12 +17,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.llm.anchors import MAX_WINDOW_BYTES, MIN_WINDOW_BYTES, Windows
@@ -30,24 +30,30 @@ from lumenfold.llm.batches import (
     Columns,
     Texts,
     changes,
+    is_first,
     map_batches,
+    numbered,
+    offsets_of,
     owners_of,
     portions,
     ranges,
     text_slices,
     whole_groups,
 )
-from lumenfold.llm.collection_bwt import CollectionIndex, build_index
+from lumenfold.llm.collection_bwt import build_index
 from lumenfold.llm.scratch import Scratch
 from lumenfold.llm.spans import SPANS, merge_spans, span_lists
 from lumenfold.runtime import task_limit
 from lumenfold.sources import storage
 
 SLICE_BYTES = 2**21
-COLLECTION_BYTES = 2**23
+COLLECTION_BYTES = 2**21
+SYMBOL_BYTES = 8
+# Runs are shuffled in packed blocks, to buckets that each stand for at most about so much text.
+BUCKET_TEXT_BYTES = 2**24
+MIN_BUCKETS_PER_TASK = 4
 # A long document's runs are listed per section of this many windows.
 SECTION_WINDOWS = 2**17
-RUNS_AT_ONCE = 2**16
 # An anchor with more different runs is split. Only so many are broadcast, the most crowded first;
 # any others make larger collections, with the same result.
 CROWDED_RUNS = 1024
@@ -55,6 +61,64 @@ MAX_CROWDED = 2**20
 
 # Identify a document, and order documents.
 DOCUMENT = ["doc", "variant"]
+RUN = np.dtype([(n, "<i8") for n in ("key", *DOCUMENT)] + [("start", "<i4"), ("count", "<i4")])
+BLOCKS = "bucket long, runs binary"
+
+
+def first_windows(strings: Texts, width: int, system: FileSystem, folder: str) -> np.ndarray:
+    """For all windows of ``strings`` in order, whether each is the first with its bytes.
+
+    Symbols are eight bytes wide and in step with the anchor, so equal windows consist of the same
+    whole symbols and the same few bytes on either side. The index settles the whole symbols.
+    """
+    windows, n_whole = Windows(strings, width), (width + 1) // SYMBOL_BYTES - 1
+    _, starts, counts = windows.runs()
+    skipped = (windows.anchors(starts) - starts) % SYMBOL_BYTES
+    lengths = (counts + width - 1 - skipped) // SYMBOL_BYTES
+    steps = SYMBOL_BYTES * ranges(np.zeros_like(lengths), lengths)
+    symbols = windows.eight_bytes[np.repeat(starts + skipped, lengths) + steps]
+    index = build_index(numbered(symbols) + 1, lengths, system, folder)
+    intervals = np.cumsum(index.common_prefixes < n_whole)[index.suffix_rows(n_whole)]
+
+    origins = SYMBOL_BYTES * offsets_of(lengths - n_whole + 1)[:-1] - skipped + SYMBOL_BYTES - 1
+    suffixes, phases = np.divmod(ranges(origins, counts), SYMBOL_BYTES)
+    firsts = (np.bincount(intervals) == 1)[intervals][suffixes]
+    rivals = np.flatnonzero(~firsts)
+    rim_offsets = 0, width - 2 * SYMBOL_BYTES, width - SYMBOL_BYTES
+    rims = windows.eight_bytes[ranges(starts, counts)[rivals, None] + rim_offsets].view(np.int64)
+    contents = np.column_stack([intervals[suffixes[rivals]] * SYMBOL_BYTES + phases[rivals], rims])
+    firsts[rivals] = is_first(numbered(Texts.of_rows(contents).to_arrow()))
+    return firsts
+
+
+def _runs_at(documents: pa.RecordBatch | pa.Table, rows: np.ndarray, **fields) -> np.ndarray:
+    runs = np.zeros(len(rows), RUN)
+    for name, values in (fields | {name: documents[name].take(rows) for name in DOCUMENT}).items():
+        runs[name] = values
+    return runs
+
+
+def _packed(runs: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """The runs from each of ``firsts`` up to the next, as binary values."""
+    return Texts(runs.view(np.uint8), RUN.itemsize * np.append(firsts, len(runs))).to_arrow()
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of a binary column, and the row that each came from."""
+    blocks = Texts.of(column)
+    return blocks.data.view(RUN), owners_of(blocks.lengths // RUN.itemsize)
+
+
+def _with_places(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One run of each document, and where all runs start on an axis with 2 ** 32 bytes for each."""
+    documents = numbered(Texts.of_rows(np.column_stack([runs[n] for n in DOCUMENT])).to_arrow())
+    return runs[is_first(documents)], (documents.astype(np.int64) << 32) + runs["start"]
+
+
+def _earliest_copies(strings: pa.Table) -> pa.Table:
+    """Each distinct string once, at its earliest place, in order of those places."""
+    order = np.lexsort([strings[name] for name in ("start", *reversed(DOCUMENT))])
+    return strings.take(order[is_first(numbered(strings["text"].take(order).combine_chunks()))])
 
 
 def _crowded_anchors(rows: DataFrame, width: int) -> np.ndarray:
@@ -67,116 +131,116 @@ def _crowded_anchors(rows: DataFrame, width: int) -> np.ndarray:
     return np.sort(crowded.orderBy(F.desc("n"), "key").limit(MAX_CROWDED).toArrow()["key"])
 
 
-def _shared_runs(rows: DataFrame, width: int) -> DataFrame:
-    """Per section of a document, the runs whose key also occurs elsewhere."""
-    crowded = rows.sparkSession.sparkContext.broadcast(_crowded_anchors(rows, width))
-
-    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch, texts in text_slices(batches, "text", SLICE_BYTES):
-            runs = Windows(texts, width).runs(crowded.value)
-            ids = pa.array(runs.key).dictionary_encode().indices.to_numpy()
-            # One run per key and slice meets the other slices. The rest are salted away from it.
-            salts = np.arange(len(ids)) * ~changes(np.maximum.accumulate(ids))
-            owners = texts.owners(runs.start)
-            places = *batch.select(DOCUMENT).take(owners).columns, runs.start - texts.offsets[owners]
-            yield runs.key, salts, np.bincount(ids)[ids] > 1, *places, runs.count
-
-    schema = "key long, salt int, recurs boolean, doc long, variant long, start int, count int"
-    meets_another = F.count("*").over(Window.partitionBy("key", "salt")) > 1
-    return (
-        map_batches(rows, list_runs, schema)
-        .withColumn("is_shared", F.col("recurs") | meets_another)
-        .where("is_shared")
-        .groupBy(*DOCUMENT, F.expr(f"start - start % {SECTION_WINDOWS}").alias("section"))
-        .agg(F.collect_set(F.struct("key", "start", "count")).alias("runs"))
-    )
-
-
-def _earliest_copies(strings: pa.Table) -> pa.Table:
-    """Each distinct string once, at its earliest place, in order of those places."""
-    ordered = strings.sort_by([(name, "ascending") for name in (*DOCUMENT, "start")])
-    ids = ordered["text"].combine_chunks().dictionary_encode().indices.to_numpy()
-    return ordered.filter(changes(np.maximum.accumulate(ids)))
-
-
-def _strings(rows: DataFrame, shared: DataFrame, width: int) -> DataFrame:
-    """The bytes of the shared runs. Equal strings are merged ahead of the shuffle."""
-    names = ["key", *DOCUMENT, "start", "text"]
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            n_runs = batch["runs"].value_lengths().to_numpy()
-            for part in portions(n_runs, RUNS_AT_ONCE):
-                sections, owners = batch[part], owners_of(n_runs[part])
-                keys, starts, counts = map(np.asarray, sections["runs"].flatten().flatten())
-                texts = Texts.of(sections["text"])
-                positions = starts + (texts.offsets[:-1] - sections["section"].to_numpy())[owners]
-                strings = texts.substrings(positions, counts + width - 1).to_arrow()
-                places = sections.select(DOCUMENT).take(owners).columns
-                yield _earliest_copies(pa.table([keys, *places, starts, strings], names)).columns
-
-    section = F.substring("text", F.col("section") + 1, SECTION_WINDOWS + 2 * width)
-    sections = rows.join(shared, DOCUMENT).withColumn("text", section)
-    return map_batches(sections, cut, "key long, doc long, variant long, start int, text binary")
-
-
-def _first_windows(strings: pa.Table, index: CollectionIndex, width: int) -> Columns:
-    """The runs of windows that no earlier window equals, among strings in order of their places."""
-    blocks = np.cumsum(index.common_prefixes < width, dtype=np.int32)[index.suffix_rows(width)]
-    firsts = np.sort(np.unique(blocks, return_index=True)[1])
-    n_windows = index.lengths - width + 1
-    owners = owners_of(n_windows)[firsts]
-    leads = np.flatnonzero(changes(owners, firsts - np.arange(len(firsts))))
-    starts = ranges(strings["start"].to_numpy(), n_windows)[firsts[leads]]
-    places = strings.select(DOCUMENT).take(owners[leads]).columns
-    return *places, starts, np.diff(leads, append=len(firsts))
-
-
-def _first_occurrences(strings: DataFrame, width: int, scratch: Scratch) -> DataFrame:
-    spark = strings.sparkSession
-    files = storage.qualified(spark, scratch.new_path())
-
-    def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        system, folder = FileSystem.from_uri(f"{files}/{uuid.uuid4().hex}")
-        system.create_dir(folder)
-        for distinct in map(_earliest_copies, whole_groups(batches, "key", COLLECTION_BYTES)):
-            keys = np.unique_all(distinct["key"].to_numpy())
-            has_rival = keys.counts[keys.inverse_indices] > 1
-            collection, alone = distinct.filter(has_rival), distinct.filter(~has_rival)
-            # A string with a key of its own would stand next to no other in the index.
-            n_windows = Texts.of(alone["text"]).lengths - width + 1
-            yield *alone.select([*DOCUMENT, "start"]).columns, n_windows
-            if len(collection):
-                index = build_index(Texts.of(collection["text"]), system, folder)
-                yield _first_windows(collection, index, width)
-
-    by_key = strings.repartition(task_limit(spark), "key").sortWithinPartitions("key")
-    return map_batches(by_key, sort_suffixes, "doc long, variant long, start int, count int")
-
-
-def _removal_spans(shared: DataFrame, firsts: DataFrame, width: int) -> DataFrame:
-    """Per document, the bytes under the windows of ``shared`` that are not among ``firsts``."""
-
-    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in whole_groups(batches, "group", SLICE_BYTES):
-            opens_document = changes(*(rows[name].to_numpy() for name in DOCUMENT))
-            # All documents lie on one axis, each in a stretch that is longer than any text.
-            origins = np.arange(opens_document.sum() + 1) << 32
-            owners, runs = pc.list_parent_indices(rows["runs"]), pc.list_flatten(rows["runs"])
-            starts, counts = map(np.asarray, runs.flatten())
-            starts = starts + origins[np.cumsum(opens_document) - 1][owners]
-            is_first = rows["is_first"].to_numpy()[owners]
-            lows, highs = np.sort([starts + counts * is_first, starts + counts * ~is_first])
-            spans = merge_spans(lows[lows < highs], highs[lows < highs] + width - 1)
-            yield *rows.select(DOCUMENT).filter(opens_document).columns, span_lists(origins, *spans)
-
-    listed = F.transform("runs", lambda run: run.dropFields("key")).alias("runs")
-    both = shared.select(*DOCUMENT, listed, F.lit(False).alias("is_first")).union(
-        firsts.select(*DOCUMENT, F.array(F.struct("start", "count")), F.lit(True))
-    )
-    grouped = both.withColumn("group", F.xxhash64(*DOCUMENT)).repartition("group")
-    ordered = grouped.sortWithinPartitions("group", *DOCUMENT)
-    return map_batches(ordered, subtract, f"doc long, variant long, spans {SPANS}")
+def _by(rows: DataFrame, column: str) -> DataFrame:
+    """Over all tasks, because the work on these rows is far more than their bytes suggest."""
+    return rows.repartition(task_limit(rows.sparkSession), column).sortWithinPartitions(column)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The four steps, for windows of ``width`` bytes."""
+
+    width: int
+    n_buckets: int
+
+    def _dealt(self, runs: np.ndarray, hashes: np.ndarray) -> Columns:
+        buckets = hashes % self.n_buckets
+        order = np.argsort(buckets)
+        firsts = np.flatnonzero(changes(buckets[order]))
+        return buckets[order[firsts]], _packed(runs.take(order), firsts)
+
+    def shared_runs(self, rows: DataFrame) -> DataFrame:
+        """Per section of a document, the runs whose key also occurs elsewhere."""
+        crowded = rows.sparkSession.sparkContext.broadcast(_crowded_anchors(rows, self.width))
+
+        def deal_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch, texts in text_slices(batches, "text", SLICE_BYTES):
+                keys, starts, counts = Windows(texts, self.width).runs(crowded.value)
+                owners = texts.owners(starts)
+                starts -= texts.offsets[owners]
+                runs = _runs_at(batch, owners, key=keys, start=starts, count=counts)
+                runs = runs[changes(*map(np.asarray, batch.select(DOCUMENT)))[owners]]
+                # A key that recurs right here is shared in any case, and may be hot. Its runs are
+                # salted, and only an empty run goes to tell the other slices.
+                ids = numbered(runs["key"])
+                recurs = np.bincount(ids)[ids] > 1
+                witnesses = runs[recurs & is_first(ids)]
+                witnesses["count"] = 0
+                routes = runs["key"] ^ recurs * batch["variant"][0].as_py()
+                yield self._dealt(np.append(runs, witnesses), np.append(routes, witnesses["key"]))
+
+        def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for blocks in whole_groups(batches, "bucket", SLICE_BYTES):
+                runs, _ = _unpacked(blocks["runs"])
+                ids = numbered(runs["key"])
+                shared = runs[(np.bincount(ids)[ids] > 1) & (runs["count"] > 0)]
+                yield self._dealt(shared, shared["variant"])
+
+        def list_by_section(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for blocks in whole_groups(batches, "bucket", SLICE_BYTES):
+                runs, _ = _unpacked(blocks["runs"])
+                runs = runs.take(np.unique(_with_places(runs)[1], return_index=True)[1])
+                sections = runs["start"] - runs["start"] % SECTION_WINDOWS
+                firsts = np.flatnonzero(changes(sections, *(runs[name] for name in DOCUMENT)))
+                yield *(runs[n][firsts] for n in DOCUMENT), sections[firsts], _packed(runs, firsts)
+
+        # Sorted rows make the same slices, and so the same salts, when a task is repeated.
+        by_key = map_batches(rows.sortWithinPartitions(DOCUMENT), deal_by_key, BLOCKS)
+        by_document = map_batches(_by(by_key, "bucket"), keep_shared, BLOCKS)
+        schema = "doc long, variant long, section int, runs binary"
+        return map_batches(_by(by_document, "bucket"), list_by_section, schema)
+
+    def strings(self, rows: DataFrame, shared: DataFrame) -> DataFrame:
+        """The bytes of the shared runs. Equal strings are merged ahead of the shuffle."""
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for sections, _ in text_slices(batches, "runs", SLICE_BYTES):
+                (runs, owners), texts = _unpacked(sections["runs"]), Texts.of(sections["text"])
+                origins = (texts.offsets[:-1] - sections["section"].to_numpy())[owners]
+                strings = texts.substrings(origins + runs["start"], runs["count"] + self.width - 1)
+                columns = {name: runs[name] for name in ("key", *DOCUMENT, "start")}
+                yield _earliest_copies(pa.table(columns | {"text": strings.to_arrow()})).columns
+
+        section = F.substring("text", F.col("section") + 1, SECTION_WINDOWS + 2 * self.width)
+        schema = "key long, doc long, variant long, start int, text binary"
+        return map_batches(rows.join(shared, DOCUMENT).withColumn("text", section), cut, schema)
+
+    def first_occurrences(self, strings: DataFrame, files: str) -> DataFrame:
+        """The runs of windows that no earlier window equals."""
+
+        def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            system, folder = FileSystem.from_uri(f"{files}/{uuid.uuid4().hex}")
+            system.create_dir(folder)
+            for collection in map(_earliest_copies, whole_groups(batches, "key", COLLECTION_BYTES)):
+                texts = Texts.of(collection["text"])
+                firsts = np.flatnonzero(first_windows(texts, self.width, system, folder))
+                n_windows = texts.lengths - self.width + 1
+                owners = owners_of(n_windows)[firsts]
+                leads = np.flatnonzero(changes(owners, firsts - np.arange(len(firsts))))
+                starts = ranges(collection["start"].to_numpy(), n_windows)[firsts[leads]]
+                counts = np.diff(leads, append=len(firsts))
+                runs = _runs_at(collection, owners[leads], start=starts, count=counts)
+                yield self._dealt(runs, runs["variant"])
+
+        return map_batches(_by(strings, "key"), sort_suffixes, BLOCKS)
+
+    def removal_spans(self, shared: DataFrame, firsts: DataFrame) -> DataFrame:
+        """Per document, the bytes under the windows of ``shared`` that are not among ``firsts``."""
+
+        def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for blocks in whole_groups(batches, "bucket", SLICE_BYTES):
+                runs, owners = _unpacked(blocks["runs"])
+                (documents, starts), stays = _with_places(runs), blocks["stays"].to_numpy()[owners]
+                # What stays lies inside what is shared, so swapping its ends cuts it out.
+                lows, highs = np.sort(starts + runs["count"] * np.stack([stays, ~stays]))
+                spans = merge_spans(lows[lows < highs], highs[lows < highs] + self.width - 1)
+                origins = np.arange(len(documents) + 1) << 32
+                yield *(documents[name] for name in DOCUMENT), span_lists(origins, *spans)
+
+        both = firsts.withColumn("stays", F.lit(True)).union(
+            shared.select(F.pmod("variant", F.lit(self.n_buckets)), "runs", F.lit(False))
+        )
+        return map_batches(_by(both, "bucket"), subtract, f"doc long, variant long, spans {SPANS}")
 
 
 def _document_key(doc_id: str, text: str) -> list[Column]:
@@ -200,11 +264,14 @@ def find_repeats(
     if not MIN_WINDOW_BYTES <= min_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes must lie between {MIN_WINDOW_BYTES} and {MAX_WINDOW_BYTES}.")
     rows = docs.select(*_document_key(doc_id, text), F.col(text).cast("binary").alias("text"))
-    with Scratch(docs.sparkSession, "repeats") as scratch:
-        shared = scratch.table(_shared_runs(rows, min_bytes))
-        strings = _strings(rows, shared, min_bytes)
-        firsts = scratch.table(_first_occurrences(strings, min_bytes, scratch))
-        spans = scratch.result(_removal_spans(shared, firsts, min_bytes).where("size(spans) > 0"))
+    spark, n_bytes = docs.sparkSession, rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    n_buckets = max(MIN_BUCKETS_PER_TASK * task_limit(spark), n_bytes // BUCKET_TEXT_BYTES)
+    search = _Search(min_bytes, n_buckets)
+    with Scratch(spark, "repeats") as scratch:
+        shared = scratch.table(search.shared_runs(rows))
+        files = storage.qualified(spark, scratch.new_path())
+        firsts = scratch.table(search.first_occurrences(search.strings(rows, shared), files))
+        spans = scratch.result(search.removal_spans(shared, firsts).where("size(spans) > 0"))
     keyed = docs.select(F.struct("*").alias("row"), *_document_key(doc_id, text))
     return keyed.join(spans, DOCUMENT, "left").select(
         *(F.col("row")[name].alias(name) for name in docs.drop("spans").columns),
