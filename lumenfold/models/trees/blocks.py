@@ -28,7 +28,7 @@ class Scorer:
     """How one member of an ensemble reads a block.
 
     ``index`` is its key in the block's scores, which are relative to ``start``. It never sees the
-    rows of ``fold``, and is judged by them. A trial leaves out the watched rows as well, and is
+    rows of ``fold``, and is judged by them. A ``trial`` also leaves out its watched rows, and is
     judged by those instead. With a ``bootstrap_seed``, each row counts as often as it was drawn.
     """
 
@@ -37,7 +37,7 @@ class Scorer:
     start: float
     loss: str
     bootstrap_seed: int | None = None
-    is_trial: bool = False
+    trial: int | None = None
 
 
 @dataclass(frozen=True)
@@ -62,8 +62,8 @@ class Block:
     """Up to ``BLOCK_ROWS`` rows or so, one byte per feature.
 
     Most features describe a place, and a place's rows lie together. Those features are stored,
-    and counted, once per run of rows that agree on all of them. Rows that are ``watched`` tell a
-    trial fit when to stop.
+    and counted, once per run of rows that agree on all of them. ``watched`` names the trial fit,
+    if any, that a row tells when to stop.
     """
 
     bins: list[np.ndarray]
@@ -115,7 +115,8 @@ class Block:
     def squared_error(self, scorer: Scorer) -> tuple[float, int]:
         """The member's summed squared error on the rows that judge it, and their number."""
         held_out = self.folds == scorer.fold
-        rows = np.flatnonzero(self.watched & ~held_out if scorer.is_trial else held_out)
+        judging = (self.watched == scorer.trial) & ~held_out if scorer.trial else held_out
+        rows = np.flatnonzero(judging)
         errors = LOSSES[scorer.loss].output(self._scores(scorer, rows)) - self.labels[rows]
         return errors @ errors, len(rows)
 
@@ -124,8 +125,8 @@ class Block:
         scorer, (_, n_slots, n_bins) = request.scorer, histograms.shape
         slots = request.slots.take(self.leaves(request.tree))
         weights = (slots != NO_SLOT) & (self.folds != scorer.fold)
-        if scorer.is_trial:
-            weights &= ~self.watched
+        if scorer.trial:
+            weights &= self.watched != scorer.trial
         if scorer.bootstrap_seed is not None:
             factor, shift = np.random.default_rng(scorer.bootstrap_seed).integers(2**63, size=2)
             weights = weights * _draw_counts()[(self.hashes * (factor | 1) + (shift << 1)) >> 48]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow.compute as pc
@@ -104,7 +105,8 @@ class BoostedTrees(_TreeLearner):
         def boost(rows: BinnedRows, members: Sequence[Member]) -> list[Member]:
             if self.stopping is None:
                 return self._boost(rows, members, {})[0]
-            _, errors = self._boost(rows, members, {}, self.stopping, is_trial=True)
+            trials = range(1, self.stopping.n_trials + 1)
+            _, errors = self._boost(rows, members, {}, self.stopping, trials)
             sizes = {fold: self.stopping.best(measured) for fold, measured in errors.items()}
             return self._boost(rows, members, sizes)[0]
 
@@ -146,17 +148,18 @@ class BoostedTrees(_TreeLearner):
         members: Sequence[Member],
         sizes: Mapping[int, int],
         patience: Patience | None = None,
-        is_trial: bool = False,
+        trials: Sequence[int | None] = (None,),
     ) -> tuple[list[Member], dict[int, dict[int, float]]]:
         """The members with their trees, and each fold's measured errors by number of trees.
 
-        ``sizes`` may give a fold fewer trees than ``n_trees``.
+        ``sizes`` may give a fold fewer trees than ``n_trees``. All ``trials`` share the passes.
         """
         rows.restart()
         active = {
-            Scorer(index, member.fold, member.start, self.loss, is_trial=is_trial): member
-            for index, member in enumerate(members)
+            Scorer(index, member.fold, member.start, self.loss, trial=trial): member
+            for index, (member, trial) in enumerate(product(members, trials))
         }
+        members = list(active.values())
         grown, errors, barren = [[] for _ in members], {}, 0
         for size in range(1, self.n_trees + 1):
             trees = {s: self._step(t) for s, t in self._grow(rows, active, size - 1).items()}

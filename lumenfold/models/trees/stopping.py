@@ -12,6 +12,8 @@ from pandas.util import hash_array
 from lumenfold.models.base import folds_of
 from lumenfold.schema import ALWAYS_TRAIN
 
+UNWATCHED = 0
+
 
 @dataclass(frozen=True, kw_only=True)
 class Patience:
@@ -34,14 +36,18 @@ class Patience:
 class EarlyStopping(Patience):
     """Count each fold's trees in a trial fit that watches a ``share`` of the training groups.
 
-    ``group`` is a whole-number column, such as the place. The watched groups are kept from the
-    trial only: the model itself is then fitted on all training rows.
+    ``group`` is a whole-number column, such as the place. With few groups one share is a noisy
+    judge; then let ``n_trials`` each watch another share, and their errors are pooled. Groups are
+    kept from a trial only: the model itself is then fitted on all training rows.
     """
 
     group: str
     share: float = 0.1
+    n_trials: int = 1
 
     def watches(self, batch: pa.RecordBatch) -> np.ndarray:
-        """Which rows the trial is judged by. Guessed labels, which always train, judge nothing."""
-        is_drawn = hash_array(batch[self.group].fill_null(0).to_numpy()) < self.share * 2.0**64
-        return is_drawn & (folds_of(batch) != ALWAYS_TRAIN)
+        """The trial, from 1, that each row judges. Guessed labels always train and judge none."""
+        draws = hash_array(batch[self.group].fill_null(0).to_numpy()) / 2.0**64
+        trials = np.searchsorted(self.share * np.arange(self.n_trials + 1), draws, "right")
+        judges = (trials <= self.n_trials) & (folds_of(batch) != ALWAYS_TRAIN)
+        return np.where(judges, trials, UNWATCHED).astype(np.min_scalar_type(self.n_trials))

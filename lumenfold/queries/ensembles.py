@@ -34,9 +34,9 @@ BASE_MODELS = ("forest", "gbm_count", "gbm_deep", "gbm_leaf", "kernel_bag", "lin
 BASE_INPUTS = FeatureSet.of(*BASE_MODELS)
 STACKED_COLUMNS = ("row_id", "is_train", "fold", "label")
 WEIGHTS_ALPHA = 10.0
-# A stacker has few inputs and needs few trees, so its trial is measured often and ends soon.
+# A stacker has few inputs and needs few trees, so its trials are measured often and end soon.
 STOPPING_RATE = 0.2
-STOPPING = replace(presets.WATCH_PLACES, share=0.2, interval=3, patience=6)
+STOPPING = replace(presets.WATCH_PLACES, share=0.2, n_trials=5, interval=3, patience=6)
 
 
 def read_store(spark: SparkSession, data_dir: str) -> PredictionStore:
@@ -198,7 +198,7 @@ def stacked_trees_early_stopping(
 ) -> DataFrame:
     """Like :func:`stacked_trees`, but each fold finds how many of ``n_trees`` it needs.
 
-    A trial on four fifths of its training places tells that, and the model then learns from all.
+    Cross-validation within its training places tells that, and the model then learns from all.
     The column ``n_trees`` has the count of the row's fold; it is null for evaluation rows.
     """
     learner = replace(presets.STACKING_BOOSTER, n_trees=n_trees, rate=STOPPING_RATE)
