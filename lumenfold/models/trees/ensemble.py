@@ -16,7 +16,7 @@ from lumenfold.models.trees.losses import LOSSES
 from lumenfold.models.trees.tree import LEAF, PackedTrees, Tree
 from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.sources import storage
-from lumenfold.sources.tables import small_table, write_table
+from lumenfold.sources.tables import small_table
 
 _MEMBER_SCHEMA = (
     "fold int, seed int, start double, ends array<bigint>, feature array<int>,"
@@ -78,7 +78,7 @@ class TreeModels(MatrixModels):
             (m.fold, m.seed, m.start, m.trees.ends, *vars(m.trees.nodes).values())
             for m in self.members
         )
-        write_table(small_table(spark, members, _MEMBER_SCHEMA), folder, "members")
+        small_table(spark, members, _MEMBER_SCHEMA).write.parquet(f"{folder}/members")
         described = {"inputs": asdict(self.inputs), "loss": self.loss}
         storage.write_json(spark, f"{folder}/ensemble.json", described)
 
