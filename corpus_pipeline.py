@@ -19,7 +19,7 @@ from lumenfold.llm.repeats import find_repeats
 from lumenfold.llm.spans import without_spans
 from lumenfold.llm.tokenization import token_pieces
 from lumenfold.runtime import new_run_folder, spread
-from lumenfold.sources.tables import read_table, write_table
+from lumenfold.sources.tables import read_table
 
 # Low enough to keep a text that is half in each of two known languages.
 MIN_LANGUAGE_SCORE = 0.4
@@ -96,9 +96,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the table ``documents``, saving each one's result under ``output``."""
+    """Apply all stages to the table ``documents``, saving each result in the new ``output``."""
     folder = output or new_run_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), folder, name)
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
