@@ -46,7 +46,7 @@ from lumenfold.llm.tiles import LEFT, RIGHT, TILE_BATCH_BYTES, block_of, by_tile
 
 SLICE_BYTES = 2**20
 # A block holds this many short documents. A document counts once more for every so many shingles.
-BLOCK_DOCUMENTS = 256
+BLOCK_DOCUMENTS = 96
 SHINGLES_PER_DOCUMENT = 2048
 PAIRS_AT_ONCE = 2**13
 SKETCH_COLUMNS = "n_shingles long, set_digest binary, registers binary"
@@ -180,17 +180,20 @@ def _bucket_members(nodes: DataFrame, band_width: int, scratch: Scratch) -> Data
     return scratch.table(members.join(scratch.table(buckets.where("n > 1").drop("n")), "bucket"))
 
 
-def _components(rows: DataFrame, nodes: DataFrame, matcher: _Matcher, scratch: Scratch) -> DataFrame:
+def _labels(rows: DataFrame, nodes: DataFrame, matcher: _Matcher, scratch: Scratch) -> DataFrame:
     members = _bucket_members(nodes, matcher.band_width, scratch)
     candidates = scratch.table(nodes.join(members.select("node").distinct(), "node"))
     sketches = candidates.select("node", "n_shingles", "registers")
-    texts = rows.join(candidates, "row_digest").select("node", "text").dropDuplicates(["node"])
-    texts = scratch.table(texts)
+    # Candidates grow with the corpus, so they are never broadcast. Nor need the texts be sorted.
+    wanted = candidates.select("row_digest", "node").hint("shuffle_hash")
+    texts = rows.join(wanted, "row_digest").select("node", "text")
+    texts = scratch.table(texts.dropDuplicates(["node"]))
 
     def links_in(tiles: DataFrame) -> DataFrame:
         schema = "tile long, side int, node long, label long, partners array<long>"
         plausible = map_batches(by_tile(tiles.join(sketches, "node")), matcher.estimate, schema)
-        return map_batches(by_tile(plausible.join(texts, "node")), matcher.confirm, "a long, b long")
+        with_texts = by_tile(plausible.join(texts, "node"))
+        return map_batches(with_texts, matcher.confirm, "a long, b long")
 
     labels = connected_components(links_in(_hub_tiles(members)), scratch)
     further = links_in(_remaining_tiles(members, labels, scratch))
@@ -229,14 +232,14 @@ def group_near_duplicates(
     schema = f"doc_id long, row_digest {DIGEST}, {SKETCH_COLUMNS}"
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         sketches = scratch.table(map_batches(rows, matcher.sketch, schema))
-        of_any_copy = (F.first(name).alias(name) for name in ("row_digest", "n_shingles", "registers"))
+        of_any_copy = (F.first(c).alias(c) for c in ("row_digest", "n_shingles", "registers"))
         nodes = scratch.table(
             sketches.where("n_shingles > 0")
             .groupBy("set_digest")
             .agg(F.min("doc_id").alias("first_id"), *of_any_copy)
             .withColumn("node", F.monotonically_increasing_id())
         )
-        named = with_smallest_ids(nodes, _components(rows, nodes, matcher, scratch), scratch)
+        named = with_smallest_ids(nodes, _labels(rows, nodes, matcher, scratch), scratch)
         joined = sketches.join(named.select("set_digest", "component_id"), "set_digest", "left")
         return scratch.result(
             joined.selectExpr(
