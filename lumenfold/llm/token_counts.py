@@ -1,8 +1,9 @@
-"""Exact token counts from a compiled tokenizer, without ever building the tokens."""
+"""Exact token counts from a tokenizer that is compiled into a finite-state transducer."""
 
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,36 +14,46 @@ from lumenfold.llm.word_bpe import SPACE, WordBpe, is_word_bpe
 from lumenfold.sources import storage
 
 CHUNK_CHARACTERS = 256
-CHUNKS_PER_SCAN = 2**14
-SLICE_BYTES = 3 * 2**20
+CHUNKS_PER_SCAN = 2**13
+SLICE_BYTES = 3 * 2**19
 
 
-class TokenCounter:
-    """A tokenizer compiled into a transducer whose transitions carry token counts."""
+class CompiledTokenizer:
+    """Cuts texts into chunks of ``width`` characters, wherever that falls, and scans them."""
 
-    def __init__(self, definition: str) -> None:
-        self._rules = WordBpe(definition)
+    def __init__(self, definition: str, width: int = CHUNK_CHARACTERS) -> None:
+        self._rules, self._width = WordBpe(definition), width
         self._machine = Transducer(self._rules.step, start=SPACE, reset=" ")
 
-    def count(self, texts: Texts, width: int = CHUNK_CHARACTERS) -> np.ndarray:
-        """Cut the texts into chunks of ``width`` characters, wherever that falls, and scan them."""
-        machine = self._machine
+    def _scan(self, texts: Texts, read: Callable) -> tuple[np.ndarray, list[np.ndarray]]:
+        width, state = self._width, self._machine.start
         prepared = (self._rules.prepare(text.decode(errors="replace")) for text in texts)
         # The padding also ends each text's last word.
-        padded = [text + machine.reset * (width - len(text) % width) for text in prepared]
-        stream, state, totals = "".join(padded), machine.start, [np.zeros(1, np.int64)]
+        padded = [text + self._machine.reset * (width - len(text) % width) for text in prepared]
+        stream, totals, outputs = "".join(padded), [np.zeros(1, np.int64)], []
         for start in range(0, len(stream), width * CHUNKS_PER_SCAN):
             part = stream[start : start + width * CHUNKS_PER_SCAN]
             symbols = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), "<u4")
-            counts, state = machine.running_counts(symbols.reshape(-1, width), state)
+            counts, state, *output = read(symbols.reshape(-1, width), state)
             totals.append(totals[-1][-1] + counts)
-        return np.diff(np.concatenate(totals)[offsets_of([len(text) // width for text in padded])])
+            outputs += output
+        ends = offsets_of([len(text) // width for text in padded])
+        return np.diff(np.concatenate(totals)[ends]), outputs
+
+    def count(self, texts: Texts) -> np.ndarray:
+        """Each text's number of tokens, summed from the transitions without listing a token."""
+        return self._scan(texts, self._machine.running_counts)[0]
+
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of tokens, and the ids of all texts end to end."""
+        counts, ids = self._scan(texts, self._machine.tokens)
+        return counts, np.concatenate(ids)
 
 
 @functools.lru_cache(maxsize=1)
-def _counter(definition: str) -> TokenCounter:
-    """A Python worker keeps its compiled transitions from one task to the next."""
-    return TokenCounter(definition)
+def compiled(definition: str) -> CompiledTokenizer:
+    """The tokenizer of this process. A Python worker keeps its transitions from task to task."""
+    return CompiledTokenizer(definition)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
@@ -59,6 +70,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
     definition = spark.sparkContext.broadcast(content)
 
     def count(texts: Texts) -> Columns:
-        return [_counter(definition.value).count(texts)]
+        return [compiled(definition.value).count(texts)]
 
     return with_text_columns(docs, text, count, "n_tokens long", SLICE_BYTES)

@@ -3,85 +3,50 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lumenfold.llm.batches import (
-    WHITE_SPACE,
     Columns,
     Texts,
-    Words,
     map_batches,
     offsets_of,
     owners_of,
-    portions,
     ranges,
     text_slices,
 )
+from lumenfold.llm.token_counts import SLICE_BYTES, compiled
 from lumenfold.llm.word_bpe import is_word_bpe
 from lumenfold.sources import storage
 
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 3 * 2**20
-ENCODE_BYTES = 2**17
-MAX_KNOWN_BYTES = 6 * 2**20
+PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-class Encoder:
-    """Token ids from a ``tokenizers`` file, without begin or end tokens.
+@functools.lru_cache(maxsize=1)
+def encoder(definition: str) -> Callable[[Texts], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to their numbers of tokens and all their ids, without special ones.
 
-    Where tokens cannot cross white space, each distinct word is encoded once and remembered.
+    A tokenizer that can be compiled runs in that form, which gives the same ids much sooner.
     """
+    if is_word_bpe(definition):
+        return compiled(definition).encode
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = is_word_bpe(definition)
-        self._known_words = pa.array([], pa.large_binary())
-        self._known_ids, self._known_counts = np.empty(0, ID_TYPE), np.empty(0, np.int64)
-
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and where each text's ids start and the last ones end."""
-        if not self._by_word:
-            strings = (text.decode(errors="replace") for text in texts)
-            encodings = (self._tokenizer.encode(s, add_special_tokens=False) for s in strings)
-            ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
-            return np.concatenate(ids), offsets_of(list(map(len, ids)))
-        words = Words.of(texts, WHITE_SPACE, lower=False)
-        entries, ids, counts = self._look_up(words.vocabulary)
-        starts, counts = offsets_of(counts)[entries][words.ids], counts[entries][words.ids]
-        return ids[ranges(starts, counts)], offsets_of(counts)[offsets_of(words.counts)]
-
-    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's entry in a table of ids, that table, and the length of each of its entries."""
-        entries = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
-        is_new = entries < 0
-        new = words.filter(is_new)
-        entries[is_new] = len(self._known_words) + np.arange(len(new))
-        ids, counts = [self._known_ids], [self._known_counts]
-        for part in portions(pc.binary_length(new).to_numpy(), ENCODE_BYTES):
-            strings = [word.decode(errors="replace") for word in new[part].to_pylist()]
-            found = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, ID_TYPE))
-            counts.append(np.bincount(np.array(found.word_ids, np.intp), minlength=len(strings)))
-        ids, counts = np.concatenate(ids), np.concatenate(counts)
-        if self._known_words.nbytes + new.nbytes <= MAX_KNOWN_BYTES:
-            self._known_words = pa.concat_arrays([self._known_words, new])
-            self._known_ids, self._known_counts = ids, counts
-        return entries, ids, counts
+    def encode(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        strings = (text.decode(errors="replace") for text in texts)
+        encodings = (tokenizer.encode(string, add_special_tokens=False) for string in strings)
+        ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+        return np.array(list(map(len, ids))), np.concatenate(ids)
 
-
-@functools.lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """A Python worker keeps the words that it knows from one task to the next."""
-    return Encoder(definition)
+    return encode
 
 
 def token_pieces(
@@ -103,8 +68,8 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, texts in text_slices(batches, "text", SLICE_BYTES):
-            ids, offsets = _encoder(definition.value).encode(texts)
-            ids, n_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+            counts, ids = encoder(definition.value)(texts)
+            ids, n_tokens = np.insert(ids.astype(ID_TYPE), np.cumsum(counts), end_id), counts + 1
             n_pieces = -(-n_tokens // max_tokens)
             owners = owners_of(n_pieces)
             starts = max_tokens * ranges(np.zeros_like(n_pieces), n_pieces)
@@ -112,5 +77,5 @@ def token_pieces(
             pieces = Texts(ids.view(np.uint8), ID_TYPE.itemsize * offsets_of(lengths)).to_arrow()
             yield batch["doc_id"].take(owners), starts, lengths, n_tokens[owners], pieces
 
-    rows = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("binary")).toDF("doc_id", "text")
-    return map_batches(rows, cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    rows = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("binary"))
+    return map_batches(rows.toDF("doc_id", "text"), cut, PIECE_SCHEMA)

@@ -1,18 +1,25 @@
-"""Deterministic counting transducers that run on many chunks at once and join them by a scan."""
+"""Deterministic transducers that run on many chunks at once and join them by a scan."""
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
+from lumenfold.llm.batches import ranges
+
 SYMBOL_BITS = 21
-COUNT_BITS = 24
+# A transition is one number: its next state, where its tokens are listed, and how many they are.
+LISTING_BITS, COUNT_BITS = 27, 12
+COUNT_MASK = 2**COUNT_BITS - 1
 ABSENT = -1
 # With more transitions than this, a machine forgets them all and compiles anew.
 MAX_TRANSITIONS = 1_500_000
 
+Step = Callable[[str, str], tuple[str, list[int]]]
+
 
 class _TransitionTable:
     """A hash table of non-negative integers that is read and filled by whole arrays."""
@@ -68,8 +75,8 @@ class StateMaps:
         places[-1] = np.arange(places.shape[1])
         return places
 
-    def scan(self) -> tuple[np.ndarray, int]:
-        """The count up to each chunk's end, and the last state, from the very first entry.
+    def scan(self) -> tuple[np.ndarray, np.ndarray]:
+        """The count so far and the state at each chunk's end, from the very first entry.
 
         Composing maps is associative, so each step doubles the stretch that a map stands for.
         """
@@ -79,11 +86,16 @@ class StateMaps:
             counts[reach:] = counts[:-reach] + np.take_along_axis(counts[reach:], middle, 1)
             places[reach:] = np.take_along_axis(places[reach:], middle, 1)
             reach *= 2
-        return counts[:, 0], self.exits[-1, places[-1, 0]]
+        return counts[:, 0], self.exits[np.arange(len(places)), np.append(0, places[:-1, 0])]
+
+
+def _outcomes(path: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The state in which each chunk's transitions end, and the sum of their counts."""
+    return path[-1] >> LISTING_BITS + COUNT_BITS, sum(taken & COUNT_MASK for taken in path)
 
 
 class Transducer:
-    """The table form of ``step(state, character) -> (next state, count)``.
+    """The table form of ``step(state, character) -> (next state, emitted tokens)``.
 
     A tokenizer has far too many states to list, so a transition is compiled when it is first
     taken. ``reset`` is a character that leads from every state to ``start``.
@@ -92,12 +104,13 @@ class Transducer:
     # A chunk's first state is guessed from this many characters before it.
     LOOKBACK = 24
 
-    def __init__(self, step: Callable[[str, str], tuple[str, int]], start: str, reset: str) -> None:
+    def __init__(self, step: Step, start: str, reset: str) -> None:
         self.start, self.reset, self._step = start, reset, step
         self._forget()
 
     def _forget(self) -> None:
         self._states, self._numbers, self._table = [self.start], {self.start: 0}, _TransitionTable()
+        self._tokens = array("I")
 
     def _number(self, state: str) -> int:
         number = self._numbers.setdefault(state, len(self._states))
@@ -107,53 +120,66 @@ class Transducer:
 
     def _compile(self, key: int) -> int:
         number, symbol = divmod(key, 2**SYMBOL_BITS)
-        state, count = self._step(self._states[number], chr(symbol))
-        return self._number(state) << COUNT_BITS | count
-
-    def _run(self, chunks: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Step through all rows of code points side by side; return last states and counts."""
-        counts = np.zeros(len(chunks), np.int64)
-        for symbols in np.ascontiguousarray(chunks.T):
-            keys = states << SYMBOL_BITS | symbols
-            taken = self._table.get(keys)
+        state, tokens = self._step(self._states[number], chr(symbol))
+        target = self._number(state) << LISTING_BITS | len(self._tokens)
+        self._tokens.extend(tokens)
+        return target << COUNT_BITS | len(tokens)
+
+    def _walk(self, chunks: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """Step through all rows of code points side by side: the transitions by (step, chunk)."""
+        path = chunks.T.astype(np.int64, order="C")
+        for taken in path:
+            keys = states << SYMBOL_BITS | taken
+            taken[:] = self._table.get(keys)
             if len(missing := np.flatnonzero(taken == ABSENT)):
                 new, inverse = np.unique(keys[missing], return_inverse=True)
                 compiled = np.fromiter(map(self._compile, new.tolist()), np.int64)
                 self._table.add(np.column_stack([new, compiled]))
                 taken[missing] = compiled[inverse]
-            states = taken >> COUNT_BITS
-            counts += taken & (2**COUNT_BITS - 1)
-        return states, counts
+            states = taken >> LISTING_BITS + COUNT_BITS
+        return path
 
-    def _state_maps(self, chunks: np.ndarray, first_state: int) -> StateMaps:
-        """Maps whose entries include every exit of the chunk before.
+    def _state_maps(self, chunks: np.ndarray, first_state: str) -> tuple[StateMaps, np.ndarray]:
+        """Maps whose entries include every exit of the chunk before, and the first entries' path.
 
         A reset shortly before a chunk leaves it one possible entry. Other chunks get more entries
         until nothing is lacking. They also try what an earlier chunk lacked, since in a long
         repetition the same state would otherwise travel on by only one chunk per round.
         """
+        if self._table.size > MAX_TRANSITIONS:
+            self._forget()
         before = np.roll(chunks[:, -self.LOOKBACK :], 1, axis=0)
         is_moot = np.logical_or.accumulate(before[:, ::-1] == ord(self.reset), axis=1)[:, ::-1]
         before[is_moot] = ord(self.reset)
-        guesses, _ = self._run(before, np.zeros(len(chunks), np.int64))
-        guesses[0] = first_state
-        columns = [np.stack([guesses, *self._run(chunks, guesses)])]
+        guesses, _ = _outcomes(self._walk(before, np.zeros(len(chunks), np.int64)))
+        guesses[0] = self._number(first_state)
+        path = self._walk(chunks, guesses)
+        columns = [np.stack([guesses, *_outcomes(path)])]
         while True:
             maps = StateMaps(*np.stack(columns, axis=2))
             is_unmatched = maps.successors() == ABSENT
             lacks = np.roll(is_unmatched.any(axis=1), 1)
             if not lacks.any():
-                return maps
+                return maps, path
             nearest = np.maximum.accumulate(lacks * np.arange(len(chunks)))
             chosen = np.flatnonzero(lacks | (~is_moot[:, 0] & (nearest > 0)))
             source = nearest[chosen] - 1
             states = maps.exits[source, is_unmatched[source].argmax(axis=1)]
             columns.append(columns[0].copy())
-            columns[-1][:, chosen] = states, *self._run(chunks[chosen], states)
+            columns[-1][:, chosen] = states, *_outcomes(self._walk(chunks[chosen], states))
 
     def running_counts(self, chunks: np.ndarray, state: str) -> tuple[np.ndarray, str]:
         """Read the rows of ``chunks`` from ``state``: the count after each, and the last state."""
-        if self._table.size > MAX_TRANSITIONS:
-            self._forget()
-        counts, last = self._state_maps(chunks, self._number(state)).scan()
-        return counts, self._states[last]
+        maps, _ = self._state_maps(chunks, state)
+        counts, exits = maps.scan()
+        return counts, self._states[exits[-1]]
+
+    def tokens(self, chunks: np.ndarray, state: str) -> tuple[np.ndarray, str, np.ndarray]:
+        """As :meth:`running_counts`, and also the emitted tokens themselves."""
+        maps, path = self._state_maps(chunks, state)
+        counts, exits = maps.scan()
+        misguessed = 1 + np.flatnonzero(exits[:-1] != maps.entries[1:, 0])
+        path[:, misguessed] = self._walk(chunks[misguessed], exits[misguessed - 1])
+        emitting = path.T[(path & COUNT_MASK != 0).T]
+        listed = ranges(emitting >> COUNT_BITS & 2**LISTING_BITS - 1, emitting & COUNT_MASK)
+        return counts, self._states[exits[-1]], np.frombuffer(self._tokens, np.uint32)[listed]

@@ -23,8 +23,8 @@ STEPS = (
 
 # Kinds of characters and of open words. A state is such a kind, followed by the undecided bytes.
 SPACE, LETTERS, NUMBER, SIGNS, QUOTE = "_LNSQ"
-# Stands for a special token. No decoded text holds a lone surrogate.
-SPECIAL = "\ud800"
+# Characters from here on stand for special tokens. No decoded text holds a lone surrogate.
+FIRST_MARKER = 0xD800
 
 
 def is_word_bpe(definition: str) -> bool:
@@ -48,20 +48,23 @@ class WordBpe:
     """Lower-casing, word splitting and merging as one deterministic transition function.
 
     A state holds the end of the open word whose tokens a later character could still change.
-    Tokens are emitted, as a count, as soon as every continuation agrees on them.
+    Tokens are emitted as soon as every continuation agrees on them.
     """
 
     def __init__(self, definition: str) -> None:
         if not is_word_bpe(definition):
             raise ValueError("Only lower-casing BPE tokenizers with word ends can be compiled.")
-        self._tokenizer = Tokenizer.from_str(definition)
-        spec = json.loads(self._tokenizer.to_str())
+        tokenizer = Tokenizer.from_str(definition)
+        spec, self._splitter = json.loads(tokenizer.to_str()), tokenizer.pre_tokenizer
         self._word_end = spec["model"]["end_of_word_suffix"]
         self._ranks = {tuple(pair): rank for rank, pair in enumerate(spec["model"]["merges"])}
-        tokens = {token.removesuffix(self._word_end) for token in spec["model"]["vocab"]}
+        self._ids = spec["model"]["vocab"]
+        tokens = {token.removesuffix(self._word_end) for token in self._ids}
         self._token_starts = {token[: n + 1] for token in tokens for n in range(len(token))}
-        specials = sorted((token["content"] for token in spec["added_tokens"]), key=len)
-        self._specials = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
+        specials = sorted(spec["added_tokens"], key=lambda token: -len(token["content"]))
+        self._markers = {token["content"]: chr(i) for i, token in enumerate(specials, FIRST_MARKER)}
+        self._special_ids = {self._markers[token["content"]]: token["id"] for token in specials}
+        self._specials = re.compile(f"({'|'.join(map(re.escape, self._markers)) or '(?!)'})")
         self._cuts = functools.lru_cache(2**16)(self._merge)
         self._read = functools.lru_cache(2**16)(self._classify)
 
@@ -69,14 +72,16 @@ class WordBpe:
         """``text`` as the machine reads it: composed, with one character per special token."""
         compose = normalizers.NFC().normalize_str
         parts = self._specials.split(text)
-        return SPECIAL.join(p if unicodedata.is_normalized("NFC", p) else compose(p) for p in parts)
+        parts[::2] = (p if unicodedata.is_normalized("NFC", p) else compose(p) for p in parts[::2])
+        parts[1::2] = map(self._markers.get, parts[1::2])
+        return "".join(parts)
 
     def _classify(self, character: str) -> list[tuple[str, str]]:
         """The kind and the bytes of each character of the lower-case form.
 
         The tokenizer's own tables are asked, as Python's may be of another Unicode version.
         """
-        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        split = self._splitter.pre_tokenize_str
 
         def classify(lower: str) -> tuple[str, str]:
             if not split(lower):
@@ -100,10 +105,17 @@ class WordBpe:
             del ends[i]
         return sum(1 << end for end in ends)
 
-    def _finish(self, word: str) -> int:
-        return self._cuts(word, self._word_end).bit_count()
+    def _tokens(self, word: str, cuts: int, ending: str = "") -> list[int]:
+        ends = [end for end in range(cuts.bit_length()) if cuts >> end & 1]
+        tokens = [word[start:end] for start, end in zip([0, *ends], ends)]
+        if tokens:
+            tokens[-1] += ending
+        return [self._ids[token] for token in tokens]
 
-    def _settle(self, kind: str, word: str) -> tuple[str, int]:
+    def _finish(self, word: str) -> list[int]:
+        return self._tokens(word, self._cuts(word, self._word_end), self._word_end) if word else []
+
+    def _settle(self, kind: str, word: str) -> tuple[str, list[int]]:
         """Emit the leading tokens of an open word that stay whatever follows.
 
         The token that will cover the last byte starts where the rest of ``word`` begins some
@@ -113,35 +125,35 @@ class WordBpe:
         for start in range(len(word)):
             if certain and word[start:] in self._token_starts:
                 certain &= self._cuts(word[:start], "")
-        return kind + word[max(0, certain.bit_length() - 1) :], certain.bit_count()
+        return kind + word[max(0, certain.bit_length() - 1) :], self._tokens(word, certain)
 
-    def _advance(self, state: str, kind: str, spelling: str) -> tuple[str, int]:
-        open_kind, word, count = state[0], state[1:], 0
+    def _advance(self, state: str, kind: str, spelling: str) -> tuple[str, list[int]]:
+        open_kind, word, emitted = state[0], state[1:], []
         if open_kind == QUOTE:
             longer = word + spelling
             if longer in CONTRACTIONS:
                 return SPACE, self._finish(longer)
             if spelling and any(ending.startswith(longer) for ending in CONTRACTIONS):
-                return QUOTE + longer, 0
+                return QUOTE + longer, []
             if word == "'":
                 open_kind = SIGNS
             else:
-                open_kind, word, count = LETTERS, word[1:], self._finish("'")
+                open_kind, word, emitted = LETTERS, word[1:], self._finish("'")
         if kind != open_kind:
-            word, count = "", count + self._finish(word)
+            word, emitted = "", emitted + self._finish(word)
         if kind in (SPACE, NUMBER):
-            return SPACE, count + self._finish(spelling)
+            return SPACE, emitted + self._finish(spelling)
         if spelling == "'" and not word:
-            return QUOTE + spelling, count
+            return QUOTE + spelling, emitted
         state, settled = self._settle(kind, word + spelling)
-        return state, count + settled
+        return state, emitted + settled
 
-    def step(self, state: str, character: str) -> tuple[str, int]:
-        """The state after ``character``, and how many tokens are emitted on the way."""
-        if character == SPECIAL:
-            return SPACE, self._advance(state, SPACE, "")[1] + 1
-        total = 0
+    def step(self, state: str, character: str) -> tuple[str, list[int]]:
+        """The state after ``character``, and the ids of the tokens emitted on the way."""
+        if character in self._special_ids:
+            return SPACE, [*self._advance(state, SPACE, "")[1], self._special_ids[character]]
+        emitted = []
         for kind, spelling in self._read(character):
-            state, count = self._advance(state, kind, spelling)
-            total += count
-        return state, total
+            state, tokens = self._advance(state, kind, spelling)
+            emitted += tokens
+        return state, emitted

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from lumenfold.llm import packing, queries, token_counts, transducer
 from lumenfold.llm.batches import Texts
-from lumenfold.llm.tokenization import Encoder, token_pieces
+from lumenfold.llm.tokenization import encoder, token_pieces
 from tests.helpers import to_frame
 from tests.llm.samples import ODD_TEXTS, assert_rows, documents, prose, stored_texts
 
@@ -25,29 +25,30 @@ FRAGMENTS = [
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text()).map("".join), min_size=1)
 
 
-@pytest.fixture(scope="module")
-def counter(tokenizer_file):
-    return token_counts.TokenCounter(Path(tokenizer_file).read_text())
+@pytest.fixture(scope="module", params=[1, 5, 256])
+def machine(tokenizer_file, request):
+    return token_counts.CompiledTokenizer(Path(tokenizer_file).read_text(), width=request.param)
 
 
-@pytest.fixture(scope="module")
-def encoder(tokenizer_file):
-    return Encoder(Path(tokenizer_file).read_text())
+def assert_same_tokens(machine, encode, texts):
+    flat, expected = Texts.of(pa.array(texts)), list(map(encode, texts))
+    assert machine.count(flat).tolist() == list(map(len, expected))
+    counts, ids = machine.encode(flat)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
-@settings(deadline=None)
-@given(texts=TEXTS, width=st.sampled_from([1, 5, 64]))
-def test_counts_do_not_depend_on_where_chunks_are_cut(counter, encode, texts, width):
-    found = counter.count(Texts.of(pa.array(texts)), width)
-    assert found.tolist() == [len(encode(text)) for text in texts]
+@settings(deadline=None, max_examples=60)
+@given(texts=TEXTS)
+def test_tokens_do_not_depend_on_where_chunks_are_cut(machine, encode, texts):
+    assert_same_tokens(machine, encode, texts)
 
 
-def test_state_is_carried_through_long_words_scans_and_resets(counter, encode, monkeypatch):
+def test_state_is_carried_through_long_words_scans_and_resets(tokenizer_file, encode, monkeypatch):
     monkeypatch.setattr(token_counts, "CHUNKS_PER_SCAN", 50)
     monkeypatch.setattr(transducer, "MAX_TRANSITIONS", 10)
+    machine = token_counts.CompiledTokenizer(Path(tokenizer_file).read_text())
     texts = ["x" + "a" * 30_000, "-" * 9_001, "ha" * 7_777, prose(5_000, 0).replace(" ", "")]
-    found = counter.count(Texts.of(pa.array(texts)))
-    assert found.tolist() == [len(encode(text)) for text in texts]
+    assert_same_tokens(machine, encode, texts)
 
 
 def test_counts_of_stored_and_odd_documents(spark, sample_dir, odd_corpus, encode):
@@ -59,19 +60,12 @@ def test_counts_of_stored_and_odd_documents(spark, sample_dir, odd_corpus, encod
 
 def test_other_tokenizers_encode_but_are_not_compiled(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    ids, _ = Encoder(Path(path).read_text()).encode(Texts.of(pa.array(["Two  words", None])))
+    _, ids = encoder(Path(path).read_text())(Texts.of(pa.array(["Two  words", None])))
     assert ids.tolist() == Tokenizer.from_file(path).encode("Two  words").ids
     with pytest.raises(ValueError, match="word ends"):
         token_counts.count_tokens(documents(spark, []), path)
 
 
-@settings(deadline=None)
-@given(texts=TEXTS)
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, encode, texts):
-    ids, offsets = encoder.encode(Texts.of(pa.array(texts)))
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(encode, texts))
-
-
 @given(st.lists(st.integers(1, 20)))
 def test_tournament_equals_trying_each_bin_in_turn(sizes):
     loads, expected = [0] * len(sizes), {}
