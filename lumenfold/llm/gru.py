@@ -47,22 +47,31 @@ class ByteGru(NamedTuple):
     @staticmethod
     def _rows(windows: np.ndarray) -> np.ndarray:
         """The embedding row that each (step, direction, window) reads."""
-        forward = windows.T.astype(np.intp)
+        forward = windows.T.astype(np.intp, order="C")
         return np.stack([forward, forward[::-1] + N_SYMBOLS], axis=1)
 
     def _steps(self, windows: np.ndarray) -> Iterator[_Step]:
-        embedding = self.embedding.reshape(3, 2 * N_SYMBOLS, -1)
-        state = np.zeros((2, len(windows), embedding.shape[-1]), embedding.dtype)
+        """The arrays of one step are overwritten by the next, so they stay in the cache."""
+        # sigmoid(x) is (1 + tanh(x / 2)) / 2, and the inner half is taken of the weights.
+        halves = np.array([0.5, 0.5, 1], self.embedding.dtype).reshape(3, 1, 1, 1)
+        embedding = (halves * self.embedding).reshape(3, 2 * N_SYMBOLS, -1)
+        recurrent = halves * self.recurrent
+        before, after = np.zeros((2, 2, len(windows), embedding.shape[-1]), embedding.dtype)
+        gates, recalled = np.empty((2, 3, *after.shape), embedding.dtype)
+        switches, (update, reset, new) = gates[:2], gates
         for rows in self._rows(windows):
-            gates, recalled = embedding.take(rows, axis=1), state @ self.recurrent
-            switches, new = gates[:2], gates[2]
-            switches += recalled[:2]
-            _sigmoid_in_place(switches)
-            new += gates[1] * recalled[2]
+            before, after = after, before
+            embedding.take(rows, axis=1, out=gates, mode="clip")
+            switches += np.matmul(before, recurrent, out=recalled)[:2]
+            np.tanh(switches, out=switches)
+            switches += 1
+            switches *= 0.5
+            new += np.multiply(reset, recalled[2], out=after)
             np.tanh(new, out=new)
-            step = _Step(state, gates, recalled[2], new + gates[0] * (state - new))
-            state = step.after
-            yield step
+            np.subtract(before, new, out=after)
+            after *= update
+            after += new
+            yield _Step(before, gates, recalled[2], after)
 
     def _label(self, steps: Iterable[_Step]) -> np.ndarray:
         votes = np.stack([self.output @ step.after.mT for step in steps])
@@ -77,8 +86,8 @@ class ByteGru(NamedTuple):
 
     def gradient(self, windows: np.ndarray, labels: np.ndarray) -> ByteGru:
         """Backpropagate the mean cross-entropy of all positions through time."""
-        steps, is_byte = list(self._steps(windows)), windows.T != PAD
-        errors = self._label(steps)
+        steps = [_Step(*map(np.copy, step)) for step in self._steps(windows)]
+        errors, is_byte = self._label(steps), windows.T != PAD
         errors[:, labels, np.arange(len(windows))] -= 1
         errors *= (is_byte / is_byte.sum())[:, None]
         errors = np.stack([errors, errors[::-1]], axis=1)
@@ -112,10 +121,3 @@ class ByteGru(NamedTuple):
                 mean += 0.1 * (clip * part - mean)
                 square += 0.01 * (np.square(clip * part) - square)
                 weights -= unbiased_rate * mean / (np.sqrt(square) + 1e-8)
-
-
-def _sigmoid_in_place(values: np.ndarray) -> None:
-    values *= 0.5
-    np.tanh(values, out=values)
-    values += 1
-    values *= 0.5
