@@ -35,7 +35,6 @@ from lumenfold.llm.batches import (
     numbered,
     offsets_of,
     owners_of,
-    portions,
     ranges,
     text_slices,
     whole_groups,
@@ -170,11 +169,20 @@ class _Search:
                 yield self._dealt(np.append(runs, witnesses), np.append(routes, witnesses["key"]))
 
         def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for blocks in whole_groups(batches, "bucket", SLICE_BYTES):
-                runs, _ = _unpacked(blocks["runs"])
+            # Of the bucket being read, one run per key is held, emptied once it has been passed on.
+            held, held_buckets = np.empty(0, RUN), np.empty(0, np.int64)
+            for blocks, _ in text_slices(batches, "runs", BUCKET_TEXT_BYTES // 2):
+                arrived, owners = _unpacked(blocks["runs"])
+                runs = np.append(held, arrived)
+                buckets = np.append(held_buckets, blocks["bucket"].take(owners))
                 ids = numbered(runs["key"])
-                shared = runs[(np.bincount(ids)[ids] > 1) & (runs["count"] > 0)]
+                is_shared = np.bincount(ids)[ids] > 1
+                shared = runs[is_shared & (runs["count"] > 0)]
                 yield self._dealt(shared, shared["variant"])
+                runs["count"][is_shared] = 0
+                last = np.flatnonzero(buckets == buckets[-1])
+                last = last[is_first(numbered(ids[last]))]
+                held, held_buckets = runs[last], buckets[last]
 
         def list_by_section(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for blocks in whole_groups(batches, "bucket", SLICE_BYTES):
