@@ -46,8 +46,11 @@ from lumenfold.llm.tiles import LEFT, RIGHT, TILE_BATCH_BYTES, block_of, by_tile
 
 SLICE_BYTES = 2**20
 # A block holds this many short documents. A document counts once more for every so many shingles.
-BLOCK_DOCUMENTS = 96
-SHINGLES_PER_DOCUMENT = 2048
+# A row is repeated for each block that it meets, so blocks are as large as a task can easily hold.
+BLOCK_DOCUMENTS = 1024
+SHINGLES_PER_DOCUMENT = 256
+# Against a hub only the hub is repeated, and small blocks spread the work better.
+SPOKE_DOCUMENTS = 96
 PAIRS_AT_ONCE = 2**13
 SKETCH_COLUMNS = "n_shingles long, set_digest binary, registers binary"
 
@@ -140,7 +143,7 @@ class _Matcher:
 
 def _hub_tiles(members: DataFrame) -> DataFrame:
     """Tiles in which each bucket's hub meets its members, once however many buckets they share."""
-    n_blocks = F.ceil(F.max("bucket_weight") / BLOCK_DOCUMENTS)
+    n_blocks = F.ceil(F.max("bucket_weight") / SPOKE_DOCUMENTS)
     tile = F.xxhash64("hub", n_blocks, block_of(n_blocks))
     spokes = members.where("node != hub").groupBy("hub", "node").agg(tile.alias("tile"))
     ends = spokes.selectExpr("tile", f"stack(2, hub, {LEFT}, node, {RIGHT}) AS (node, side)")

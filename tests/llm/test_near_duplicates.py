@@ -56,6 +56,7 @@ def test_components_of_a_chain_a_hub_and_random_links(spark):
 @pytest.mark.parametrize("n_words, similarity, block", [(3, "0.85", 8), (5, "0.8", 256)])
 def test_document_groups_equal_all_pairs(spark, monkeypatch, n_words, similarity, block):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", block)
+    monkeypatch.setattr(near_duplicates, "SPOKE_DOCUMENTS", block)
     base, chain = prose(300, 0), [prose(200, 1)]
     for seed in range(12):
         chain.append(edited(chain[-1], 4, seed))
