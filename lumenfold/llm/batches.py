@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lumenfold.runtime import ship_package
+from lumenfold.llm.workers import as_task, prepare_workers
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -28,11 +29,11 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run ``work`` on each partition; it yields columns in the order of ``schema``."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
+        for columns in as_task(work(batches)):
             yield from _record_batches(columns, arrow_schema)
 
     return rows.mapInArrow(run, schema)
@@ -45,24 +46,25 @@ def with_text_columns(
 
     The new columns take the place of any others of the same names.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     added = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(added)
     others = rows.drop(*added.names).schema
     positions = [i for i, name in enumerate(rows.columns) if name in others.names]
-    numbered = rows.select("*", F.col(text).cast("binary"))
-    numbered = numbered.toDF(*map("c{}".format, range(len(numbered.columns))))
+    text_position = rows.columns.index(text)
+    renamed = rows.toDF(*map("c{}".format, range(len(rows.columns))))
+
+    def extend(batch: pa.RecordBatch, texts: Texts) -> pa.Table:
+        new = pa.Table.from_arrays(list(work(texts)), schema=arrow_schema)
+        kept = batch.select(positions)
+        return pa.table([*kept.columns, *new.columns], [*kept.schema.names, *new.schema.names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches, -1, max_bytes):
-            result = pa.Table.from_batches([batch]).select(positions)
-            new = pa.Table.from_arrays(list(work(texts)), schema=arrow_schema)
-            for field, column in zip(arrow_schema, new.columns):
-                result = result.append_column(field, column)
-            yield from result.to_batches()
+        for table in as_task(starmap(extend, text_slices(batches, text_position, max_bytes))):
+            yield from table.to_batches()
 
-    fields = [numbered.schema[i] for i in positions] + added.fields
-    return numbered.mapInArrow(run, StructType(fields)).toDF(*others.names, *added.names)
+    fields = [renamed.schema[i] for i in positions] + added.fields
+    return renamed.mapInArrow(run, StructType(fields)).toDF(*others.names, *added.names)
 
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
@@ -175,7 +177,7 @@ class Texts:
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str | int, max_bytes: int
 ) -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Slices of whole rows with up to ``max_bytes`` in ``column``, each with that column's bytes."""
+    """Slices of whole rows with up to ``max_bytes`` in ``column``, each with those bytes."""
     for batch in batches:
         if batch.num_rows:
             for part in portions(Texts.of(batch.column(column)).lengths, max_bytes):

@@ -41,25 +41,23 @@ def without_spans(text: str, spans: str, whole_characters: bool = True) -> Colum
     Without ``whole_characters`` the result is binary and holds exactly the bytes outside.
     """
 
-    def is_inside_character(content: bytes, position: int) -> bool:
-        return whole_characters and position < len(content) and content[position] & 0xC0 == 0x80
-
-    def remainder(content: bytes, cuts: list[dict[str, int]]) -> bytes:
-        kept, position = [], 0
-        for cut in cuts:
-            start = cut["start"]
-            while start > position and is_inside_character(content, start):
-                start -= 1
-            kept.append(content[position:start])
-            position = cut["end"]
-            while is_inside_character(content, position):
-                position += 1
-        return b"".join([*kept, content[position:]])
-
-    @F.arrow_udf("binary")
-    def cut_out(contents: pa.Array, cuts: pa.Array) -> pa.Array:
-        pairs = zip(contents.to_pylist(), cuts.to_pylist())
-        return pa.array([remainder(*pair) if all(pair) else pair[0] for pair in pairs], pa.binary())
-
-    kept = cut_out(F.col(text).cast("binary"), F.col(spans))
-    return kept.cast("string") if whole_characters else kept
+    def moved_out(content: Column, position: Column, step: int) -> Column:
+        """``position``, or the nearest start of a character from there in steps of ``step``."""
+        moved = position + 3 * step
+        for nearer in (position + 2 * step, position + step, position):
+            continues = F.substring(content, nearer + 1, 1).between(b"\x80", b"\xbf")
+            moved = F.when(continues, moved).otherwise(nearer)
+        return moved if whole_characters else position
+
+    def remainder(content: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            start, end = moved_out(content, start, 1), moved_out(content, end, -1)
+            return F.substring(content, start + 1, F.greatest(end - start, F.lit(0))).cast("string")
+
+        starts = F.array_prepend(F.col(spans)["end"], 0)
+        ends = F.array_append(F.col(spans)["start"], F.length(content))
+        return F.when(content.isNotNull(), F.array_join(F.zip_with(starts, ends, between), ""))
+
+    # As the argument of a function, the text is copied out of its row once rather than per span.
+    kept = F.transform(F.array(F.col(text).cast("binary")), remainder)[0]
+    return kept if whole_characters else kept.cast("binary")

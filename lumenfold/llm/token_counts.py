@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable
 
 import numpy as np
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame
 from lumenfold.llm.batches import Columns, Texts, offsets_of, with_text_columns
 from lumenfold.llm.transducer import Transducer
 from lumenfold.llm.word_bpe import SPACE, WordBpe, is_word_bpe
+from lumenfold.llm.workers import resident
 from lumenfold.sources import storage
 
 CHUNK_CHARACTERS = 256
@@ -50,12 +50,6 @@ class CompiledTokenizer:
         return counts, np.concatenate(ids)
 
 
-@functools.lru_cache(maxsize=1)
-def compiled(definition: str) -> CompiledTokenizer:
-    """The tokenizer of this process. A Python worker keeps its transitions from task to task."""
-    return CompiledTokenizer(definition)
-
-
 def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
     """Add ``n_tokens``: how many ids the ``tokenizers`` file gives the whole text. No shuffle.
 
@@ -70,6 +64,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
     definition = spark.sparkContext.broadcast(content)
 
     def count(texts: Texts) -> Columns:
-        return [compiled(definition.value).count(texts)]
+        return [resident(CompiledTokenizer, definition.value).count(texts)]
 
     return with_text_columns(docs, text, count, "n_tokens long", SLICE_BYTES)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,22 +19,22 @@ from lumenfold.llm.batches import (
     ranges,
     text_slices,
 )
-from lumenfold.llm.token_counts import SLICE_BYTES, compiled
+from lumenfold.llm.token_counts import SLICE_BYTES, CompiledTokenizer
 from lumenfold.llm.word_bpe import is_word_bpe
+from lumenfold.llm.workers import resident
 from lumenfold.sources import storage
 
 ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-@functools.lru_cache(maxsize=1)
 def encoder(definition: str) -> Callable[[Texts], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to their numbers of tokens and all their ids, without special ones.
 
     A tokenizer that can be compiled runs in that form, which gives the same ids much sooner.
     """
     if is_word_bpe(definition):
-        return compiled(definition).encode
+        return CompiledTokenizer(definition).encode
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -68,7 +67,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, texts in text_slices(batches, "text", SLICE_BYTES):
-            counts, ids = encoder(definition.value)(texts)
+            counts, ids = resident(encoder, definition.value)(texts)
             ids, n_tokens = np.insert(ids.astype(ID_TYPE), np.cumsum(counts), end_id), counts + 1
             n_pieces = -(-n_tokens // max_tokens)
             owners = owners_of(n_pieces)
