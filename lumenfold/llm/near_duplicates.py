@@ -46,11 +46,13 @@ from lumenfold.llm.tiles import LEFT, RIGHT, TILE_BATCH_BYTES, block_of, by_tile
 
 SLICE_BYTES = 2**20
 # A block holds this many short documents. A document counts once more for every so many shingles.
-# A row is repeated for each block that it meets, so blocks are as large as a task can easily hold.
-BLOCK_DOCUMENTS = 1024
+# A row is repeated for each block that it meets, so blocks must not be small.
+BLOCK_DOCUMENTS = 512
 SHINGLES_PER_DOCUMENT = 256
 # Against a hub only the hub is repeated, and small blocks spread the work better.
 SPOKE_DOCUMENTS = 96
+# Buckets that each hold this share of one large component are searched as one.
+POOLED_SHARE = 0.1
 PAIRS_AT_ONCE = 2**13
 SKETCH_COLUMNS = "n_shingles long, set_digest binary, registers binary"
 
@@ -103,7 +105,8 @@ class _Matcher:
             is_open = (label[a] != label[b]) & self._suffices(smaller, larger)
             a, b = a[is_open], b[is_open]
             # A pair that shares an earlier band is left to the bucket of that one.
-            is_due = (band_keys[a] == band_keys[b]).argmax(axis=1) >= band[a]
+            agree = band_keys[a] == band_keys[b]
+            is_due = agree.any(axis=1) & (agree.argmax(axis=1) >= band[a])
             a, b = a[is_due], b[is_due]
             sketches = registers[a], registers[b], sizes[a], sizes[b]
             yield np.stack([a, b])[:, setsketch.may_reach(*sketches, float(self.similarity))]
@@ -150,19 +153,46 @@ def _hub_tiles(members: DataFrame) -> DataFrame:
     return ends.distinct().withColumns({"label": F.col("node"), "band": F.lit(0)})
 
 
-def _remaining_tiles(members: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
-    """Tiles for all other pairs of a bucket, except those inside its heaviest component."""
-    spokes = members.where("node != hub").withColumn("label", F.col("node"))
-    labelled = relabel(spokes, "label", labels)
+def _divided_buckets(labelled: DataFrame) -> DataFrame:
+    """The buckets with several components: the heaviest one, its weight and that of the others."""
     weights = labelled.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"))
-    divided = weights.groupBy("bucket").agg(
+    summary = weights.groupBy("bucket").agg(
         F.max_by("label", "weight").alias("main_label"),
-        F.ceil(F.max("weight") / BLOCK_DOCUMENTS).alias("main_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_DOCUMENTS).alias("other_blocks"),
+        F.max("weight").alias("main_weight"),
+        (F.sum("weight") - F.max("weight")).alias("other_weight"),
+    )
+    return summary.where("other_weight > 0")
+
+
+def _unsettled_members(members: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of divided buckets, apart from the hubs, which have met all of them.
+
+    A large group of copies fills a bucket in every band. Those are pooled into one, so that each
+    copy meets the outsiders once rather than once per band.
+    """
+    spokes = members.where("node != hub").withColumn("label", F.col("node"))
+    labelled = relabel(spokes, "label", labels)
+    divided = scratch.table(labelled.join(scratch.table(_divided_buckets(labelled)), "bucket"))
+    is_large = F.col("main_weight") > SPOKE_DOCUMENTS
+    copies = divided.where(is_large).where("label = main_label").select("label", "node", "weight")
+    totals = copies.distinct().groupBy("label").agg(F.sum("weight")).toDF("main_label", "total")
+    is_pooled = is_large & (F.col("main_weight") >= POOLED_SHARE * F.col("total"))
+    pooled = divided.join(scratch.table(totals), "main_label", "left").select(
+        F.when(is_pooled, F.xxhash64("main_label")).otherwise(F.col("bucket")).alias("bucket"),
+        F.when(is_pooled, 0).otherwise(F.col("band")).alias("band"),
+        "node",
+        "label",
+        "weight",
     )
-    unsettled = labelled.join(scratch.table(divided.where("other_blocks > 0")), "bucket")
+    return scratch.table(pooled.distinct())
+
+
+def _remaining_tiles(members: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    """Tiles for all other pairs of a bucket, except those inside its heaviest component."""
+    unsettled = _unsettled_members(members, labels, scratch)
+    unsettled = unsettled.join(scratch.table(_divided_buckets(unsettled)), "bucket")
     is_main = F.col("label") == F.col("main_label")
-    n_main, n_other = F.col("main_blocks"), F.col("other_blocks")
+    n_main, n_other = (F.ceil(F.col(c) / BLOCK_DOCUMENTS) for c in ("main_weight", "other_weight"))
     block = F.when(is_main, n_other + block_of(n_main)).otherwise(block_of(n_other))
     tiles = into_tiles(unsettled, block, F.when(is_main, n_other).otherwise(n_other + n_main))
     return tiles.select("tile", "node", "side", "label", "band")
