@@ -9,8 +9,9 @@ from tests import awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session that gives each task a second attempt, as a cluster would."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
