@@ -23,6 +23,11 @@ WINDOWS_PER_STEP = 48
 # So many windows are labelled side by side; their states fit a processor's cache.
 LANES = 512
 SLICE_BYTES = 2**22
+# From these values on, a byte starts a UTF-8 character of two, three and four bytes. It also names
+# the block of Unicode that the character is from, which stands in for its script.
+FIRST_BYTES = (0xC0, 0xE0, 0xF0)
+# A block is foreign unless it starts a character at this share of some language's bytes.
+MIN_BLOCK_SHARE = 1e-3
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -32,23 +37,35 @@ def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network, and the language that each of its labels stands for."""
+    """A trained network, the language of each of its labels, and the blocks that none uses."""
 
     languages: tuple[str, ...]
     network: ByteGru
+    foreign_blocks: tuple[int, ...]
+
+    def _symbols(self, texts: Texts) -> np.ndarray:
+        """The bytes, blank in foreign characters, whose untrained weights would vote at random."""
+        symbols = texts.data.astype(np.int16)
+        starts = np.flatnonzero(texts.data >= FIRST_BYTES[0])
+        starts = starts[np.isin(symbols[starts], self.foreign_blocks)]
+        lengths = 1 + np.searchsorted(FIRST_BYTES, symbols[starts], "right")
+        room = texts.offsets[texts.owners(starts) + 1] - starts
+        symbols[ranges(starts, np.minimum(lengths, room))] = PAD
+        return symbols
 
     def probabilities(self, texts: Texts) -> np.ndarray:
         """Per text and language, the mean probability over all its bytes.
 
-        The network reads a text in consecutive windows of the length that it was trained on.
+        The network reads a text in consecutive windows of the length that it was trained on. The
+        bytes of a foreign character have probability 0 in every language.
         """
-        n_windows = -(-texts.lengths // WINDOW_BYTES)
+        symbols, n_windows = self._symbols(texts), -(-texts.lengths // WINDOW_BYTES)
         owners = owners_of(n_windows)
         starts = texts.offsets[owners] + WINDOW_BYTES * ranges(np.zeros_like(n_windows), n_windows)
         totals = np.zeros((len(texts), len(self.languages)))
         for first in range(0, len(starts), LANES):
             lanes = slice(first, first + LANES)
-            windows = _windows(texts.data, starts[lanes], texts.offsets[owners[lanes] + 1])
+            windows = _windows(symbols, starts[lanes], texts.offsets[owners[lanes] + 1])
             np.add.at(totals, owners[lanes], self.network.probabilities(windows).sum(axis=0).T)
         return np.minimum(totals / np.maximum(texts.lengths, 1)[:, None], 1)
 
@@ -65,14 +82,15 @@ class LanguageModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as one JSON file."""
         weights = [part.tolist() for part in self.network]
-        storage.write_json(spark, path, {"languages": self.languages, "weights": weights})
+        saved = {"languages": self.languages, "weights": weights, "foreign": self.foreign_blocks}
+        storage.write_json(spark, path, saved)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LanguageModel:
         """The model that :meth:`save` wrote."""
         saved = storage.read_json(spark, path)
         weights = (np.array(part, np.float32) for part in saved["weights"])
-        return cls(tuple(saved["languages"]), ByteGru(*weights))
+        return cls(tuple(saved["languages"]), ByteGru(*weights), tuple(saved["foreign"]))
 
 
 def _sample(labelled: DataFrame, max_documents: int, excerpt_bytes: int, seed: int) -> pa.Table:
@@ -96,6 +114,15 @@ def _sample(labelled: DataFrame, max_documents: int, excerpt_bytes: int, seed: i
     return sample.sort_by("lang")
 
 
+def _foreign_blocks(excerpts: Texts, per_language: np.ndarray) -> tuple[int, ...]:
+    """The first bytes of characters that every language lacks, but for a stray quotation."""
+    is_foreign = np.arange(256) >= FIRST_BYTES[0]
+    for start, end in itertools.pairwise(excerpts.offsets[offsets_of(per_language)]):
+        counts = np.bincount(excerpts.data[start:end], minlength=256)
+        is_foreign &= counts < MIN_BLOCK_SHARE * (end - start)
+    return tuple(np.flatnonzero(is_foreign).tolist())
+
+
 def _training_batches(
     excerpts: Texts, per_language: np.ndarray, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -130,20 +157,23 @@ def fit_language_model(
     )
     sample = _sample(labelled, max_documents, excerpt_bytes, seed)
     languages, sizes = sample["lang"].value_counts().flatten()
+    excerpts, per_language = Texts.of(sample["excerpt"]), sizes.to_numpy()
     random = np.random.default_rng(seed)
     network = ByteGru.random(n_units, len(languages), random)
     if len(languages) > 1:
-        batches = _training_batches(Texts.of(sample["excerpt"]), sizes.to_numpy(), random)
+        batches = _training_batches(excerpts, per_language, random)
         network.train(batches, rates=np.linspace(0.04, 0.001, n_steps))
-    return LanguageModel(tuple(languages.to_pylist()), network)
+    foreign_blocks = _foreign_blocks(excerpts, per_language)
+    return LanguageModel(tuple(languages.to_pylist()), network, foreign_blocks)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, pooled over the whole text. No shuffle.
 
-    A text that is null or has no letter is ``und`` with score 0. Of languages that tie, the first
-    by name wins. Repeated rows get equal results, and an empty table stays empty. Other columns
-    pass through unless they are named like the new ones.
+    A text that is null or has no letter is ``und`` with score 0. One in a script that no learned
+    language uses scores near 0. Of languages that tie, the first by name wins. Repeated rows get
+    equal results, and an empty table stays empty. Other columns pass through unless they are named
+    like the new ones.
     """
     schema = "lang_pred string, score double"
     return with_text_columns(docs, text, model.predict, schema, SLICE_BYTES)

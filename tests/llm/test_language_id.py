@@ -72,6 +72,21 @@ def test_whole_texts_decide_and_a_saved_model_agrees(spark, sample_dir, tmp_path
     assert np.allclose(found.score, [*model.predict(Texts.of(pa.array(mixed)))[1], 0, 0, 0])
 
 
+def test_foreign_scripts_count_for_no_language(spark, sample_dir, tmp_path):
+    model = fit_language_model(read_table(spark, sample_dir, "documents"), n_steps=40)
+    model.save(spark, f"{tmp_path}/model.json")
+    model = LanguageModel.load(spark, f"{tmp_path}/model.json")
+    english = read_frame(sample_dir, "documents").groupby("lang").text.sum().en[:2000]
+    foreign = ["Сегодня утром мы гуляли", "今天早上我们走了很久", "مشينا طويلا هذا الصباح"]
+    texts = [*foreign, english, english + "世界" * 500]
+    languages, scores = model.predict(Texts.of(pa.array(texts)))
+    assert scores[:3].max() < 0.15 and languages[3:] == ["en", "en"]
+    assert scores[4] == pytest.approx(0.4 * scores[3], abs=0.02)
+    # The first of these is made up for the test, and ends in the middle of a character.
+    _, after_cut = model.probabilities(Texts.of(pa.array([b"a\xe4", b"the"])))
+    assert np.allclose(after_cut, model.probabilities(Texts.of(pa.array(["the"]))), atol=1e-6)
+
+
 @pytest.mark.parametrize("lang, expected", [(None, ("und", 0.0)), ("xx", ("xx", 1.0))])
 def test_models_of_no_language_and_of_one(spark, lang, expected):
     docs = small_table(spark, [("世界", lang), ("42", "yy")], "text string, lang string")
