@@ -218,7 +218,7 @@ def _labels(rows: DataFrame, nodes: DataFrame, matcher: _Matcher, scratch: Scrat
     candidates = scratch.table(nodes.join(members.select("node").distinct(), "node"))
     sketches = candidates.select("node", "n_shingles", "registers")
     # Candidates grow with the corpus, so they are never broadcast. Nor need the texts be sorted.
-    wanted = candidates.select("row_digest", "node").hint("shuffle_hash")
+    wanted = candidates.select("first_id.row_digest", "node").hint("shuffle_hash")
     texts = rows.join(wanted, "row_digest").select("node", "text")
     texts = scratch.table(texts.dropDuplicates(["node"]))
 
@@ -233,26 +233,10 @@ def _labels(rows: DataFrame, nodes: DataFrame, matcher: _Matcher, scratch: Scrat
     return connected_components(further.union(labels), scratch)
 
 
-def group_near_duplicates(
-    docs: DataFrame,
-    shingle_words: int = 5,
-    similarity: float = 0.8,
-    doc_id: str = "doc_id",
-    text: str = "text",
-    miss_rate: float = 1e-4,
+def _with_first_rows(
+    docs: DataFrame, shingle_words: int, similarity: float, doc_id: str, text: str, miss_rate: float
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable), ``kept``.
-
-    Words lie between ASCII white space, with A-Z lower-cased. A text with fewer than
-    ``shingle_words`` is one shingle. Two documents link if the Jaccard similarity of their sets is
-    at least ``similarity``. The bands miss a pair right at that limit with probability
-    ``miss_rate`` at most, and a closer one far less often. ``row_digest`` hashes id and text.
-
-    A null text, or one without words, links with nothing. Repeated rows get equal results, and
-    rows that share only their id are separate documents. A null id takes part in links, but names
-    a component and is kept only if the component has no other id. An empty table stays empty, and
-    other columns are ignored.
-    """
+    """Each row's ``doc_id`` and ``row_digest``, and as ``first`` those of its group's first row."""
     if not (shingle_words > 0 and 0 < similarity <= 1):
         raise ValueError("shingle_words must be positive, and similarity must lie in (0, 1].")
     exact = Fraction(similarity).limit_denominator(10**6)
@@ -263,26 +247,45 @@ def group_near_duplicates(
         digest_of(doc_id, text).alias("row_digest"),
     )
     schema = f"doc_id long, row_digest {DIGEST}, {SKETCH_COLUMNS}"
+    rank = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_digest")
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         sketches = scratch.table(map_batches(rows, matcher.sketch, schema))
-        of_any_copy = (F.first(c).alias(c) for c in ("row_digest", "n_shingles", "registers"))
+        of_any_copy = (F.first(c).alias(c) for c in ("n_shingles", "registers"))
         nodes = scratch.table(
             sketches.where("n_shingles > 0")
             .groupBy("set_digest")
-            .agg(F.min("doc_id").alias("first_id"), *of_any_copy)
+            .agg(F.min(rank).alias("first_id"), *of_any_copy)
             .withColumn("node", F.monotonically_increasing_id())
         )
         named = with_smallest_ids(nodes, _labels(rows, nodes, matcher, scratch), scratch)
         joined = sketches.join(named.select("set_digest", "component_id"), "set_digest", "left")
-        return scratch.result(
-            joined.selectExpr(
-                "doc_id",
-                "n_shingles",
-                "coalesce(component_id, doc_id) AS component_id",
-                "doc_id <=> coalesce(component_id, doc_id) AS kept",
-                "row_digest",
-            )
-        )
+        first = F.coalesce("component_id", rank).alias("first")
+        return scratch.result(joined.select("doc_id", "row_digest", "n_shingles", first))
+
+
+def group_near_duplicates(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    similarity: float = 0.8,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    miss_rate: float = 1e-4,
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable), ``kept``.
+
+    Words lie between ASCII white space, with A-Z lower-cased. A text with fewer than
+    ``shingle_words`` is one shingle. Two documents link if the Jaccard similarity of their sets is
+    at least ``similarity``. The bands miss a pair right at that limit with probability
+    ``miss_rate`` at most, and a closer one far less often.
+
+    A null text, or one without words, links with nothing. Repeated rows get equal results, and
+    rows that share only their id are separate documents. A null id takes part in links, but names
+    a component and is kept only if the component has no other id. An empty table stays empty, and
+    other columns are ignored.
+    """
+    return _with_first_rows(docs, shingle_words, similarity, doc_id, text, miss_rate).selectExpr(
+        "doc_id", "n_shingles", "first.doc_id AS component_id", "doc_id <=> first.doc_id AS kept"
+    )
 
 
 def drop_near_duplicates(
@@ -291,12 +294,14 @@ def drop_near_duplicates(
     similarity: float = 0.8,
     doc_id: str = "doc_id",
     text: str = "text",
+    miss_rate: float = 1e-4,
 ) -> DataFrame:
-    """The rows that :func:`group_near_duplicates` keeps, with all their columns.
+    """One row of each group of :func:`group_near_duplicates`, with all its columns.
 
-    Of rows that are equal in id and text, one stays.
+    It has the smallest id. A hash of the text decides among rows that share that id, or that all
+    lack one. Of rows that are equal in id and text, one stays.
     """
-    groups = group_near_duplicates(docs, shingle_words, similarity, doc_id, text)
+    groups = _with_first_rows(docs, shingle_words, similarity, doc_id, text, miss_rate)
     rows = docs.select(F.struct("*").alias("row"), digest_of(doc_id, text).alias("row_digest"))
-    dropped = groups.where("NOT kept").select("row_digest").distinct()
+    dropped = groups.where("row_digest != first.row_digest").select("row_digest").distinct()
     return rows.dropDuplicates(["row_digest"]).join(dropped, "row_digest", "anti").select("row.*")

@@ -134,8 +134,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are linked by sharing 85% of their three-word shingles."""
-    groups = group_near_duplicates(_texts(spark, data_dir), shingle_words=3, similarity=0.85)
-    return groups.drop("row_digest")
+    return group_near_duplicates(_texts(spark, data_dir), shingle_words=3, similarity=0.85)
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:

@@ -73,7 +73,7 @@ def test_document_groups_equal_all_pairs(spark, monkeypatch, n_words, similarity
     table = documents(spark, docs)
     found = near_duplicates.group_near_duplicates(table, n_words, float(similarity))
     expected = brute_force.near_duplicate_report(docs, n_words, similarity)
-    assert_rows(found.drop("row_digest"), expected)
+    assert_rows(found, expected)
 
 
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
@@ -83,6 +83,13 @@ def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     assert_rows(near_duplicates.drop_near_duplicates(docs), [(*row, "mine") for row in expected])
 
 
+def test_one_near_copy_stays_where_ids_tie_or_are_null(spark):
+    groups = {7: prose(300, 0), None: prose(300, 1)}
+    rows = [(doc_id, edited(text, n, n)) for doc_id, text in groups.items() for n in range(3)]
+    kept = near_duplicates.drop_near_duplicates(documents(spark, [*rows, (8, groups[7])]))
+    assert_rows(kept.select("doc_id"), [(7,), (None,)])
+
+
 def test_groups_of_the_sample_equal_all_pairs(spark, medium_dir):
     expected = brute_force.near_duplicate_report(stored_texts(medium_dir), 3, "0.85")
     assert_rows(queries.near_duplicate_groups(spark, medium_dir), expected)
