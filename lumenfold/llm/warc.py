@@ -10,9 +10,11 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import itertools
 import string
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from operator import itemgetter
@@ -33,6 +35,7 @@ from lumenfold.sources import storage
 RESPONSE, REVISIT = "response", "revisit"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_URL = "about:blank"
+GZIP_START = b"\x1f\x8b"
 
 CHUNK_BYTES = 2**16
 ARCHIVE_BYTES = 2**28
@@ -213,7 +216,8 @@ def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
 def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
     fields, _ = _read_fields(stream, MAX_HEADER_BYTES)
     record_id, record_type = fields["warc-record-id"], fields["warc-type"]
-    size = int(fields["content-length"])
+    if (size := int(fields["content-length"])) < 0:
+        raise ValueError(f"The length of {record_id} is negative.")
     if size and fields.get("content-type", "").startswith("application/http"):
         size -= _read_fields(stream, min(size, MAX_HEADER_BYTES))[1]
     algorithm, _, digest = fields.get("warc-payload-digest", "").upper().partition(":")
@@ -232,15 +236,16 @@ def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
 
 def _read_archive(path: str, chunk_bytes: int) -> Iterator[tuple]:
     system, location = FileSystem.from_uri(path)
-    with system.open_input_stream(location, compression=None, buffer_size=BATCH_BYTES) as file:
-        stream = gzip.GzipFile(fileobj=file, mode="rb")
+    with io.BufferedReader(system.open_input_stream(location, None), BATCH_BYTES) as file:
+        is_compressed = file.peek().startswith(GZIP_START)
+        stream = gzip.GzipFile(fileobj=file, mode="rb") if is_compressed else file
         try:
             while line := stream.readline(64):
                 if line.startswith(b"WARC/"):
                     yield from _read_record(stream, chunk_bytes)
                 elif line.strip():
                     raise ValueError("A record does not start with a WARC version.")
-        except (EOFError, KeyError, ValueError, gzip.BadGzipFile) as error:
+        except (EOFError, KeyError, ValueError, gzip.BadGzipFile, zlib.error) as error:
             raise ValueError(f"{path} is damaged: {error}") from error
 
 
@@ -258,7 +263,7 @@ def _in_batches(chunks: Iterable[tuple]) -> Iterator[Columns]:
 
 
 def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The chunks of the ``.warc.gz`` files whose URIs stand in the column ``path``.
+    """The chunks of the WARC files, gzipped or plain, whose URIs stand in the column ``path``.
 
     ``running_digest`` is the base-32 SHA-1 of the payload up to the chunk's end, and so of the
     whole payload where ``is_last``. An empty payload has one empty chunk. A damaged file, or a

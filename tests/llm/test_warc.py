@@ -61,17 +61,22 @@ def test_the_largest_id_holds_a_shared_payload(spark, tmp_path):
     assert stored.count(b"common") == 1 and stored.count(b"WARC/1.1\r\n") == len(rows)
 
 
-def test_records_of_other_writers_are_read(spark, tmp_path):
+@pytest.mark.parametrize("name, store", [("other.warc.gz", gzip.compress), ("other.warc", bytes)])
+def test_records_of_other_writers_are_read(spark, tmp_path, name, store):
     head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <id>\r\nContent-Length: 2\r\n"
-    (tmp_path / "other.warc.gz").write_bytes(gzip.compress(head + b"\r\nhi\r\n\r\n"))
-    paths = small_table(spark, [(f"{tmp_path}/other.warc.gz",), (None,)], "path string")
+    (tmp_path / name).write_bytes(store(head + b"\r\nhi\r\n\r\n"))
+    paths = small_table(spark, [(f"{tmp_path}/{name}",), (None,)], "path string")
     found = warc.read_archives(paths).select("record_id", "record_type", "data")
     assert_rows(found, [("<id>", "resource", b"hi")])
 
 
 @pytest.mark.parametrize(
     "damage, complaint",
-    [(lambda raw: raw.replace(b"xxxx", b"xxxy"), "digest"), (lambda raw: raw[:-99], "cut off")],
+    [
+        (lambda raw: raw.replace(b"xxxx", b"xxxy"), "digest"),
+        (lambda raw: raw[:-99], "cut off"),
+        (lambda raw: raw.replace(b"Content-Length: ", b"Content-Length: -"), "negative"),
+    ],
 )
 def test_damage_fails_the_job(spark, tmp_path, damage, complaint):
     archives = archived(spark, PAGES[3:], tmp_path / "out")
