@@ -36,7 +36,7 @@ def _restore(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in none of the labelled languages.
+    """Drop texts that are null, have no letter, use a foreign script or fit no language clearly.
 
     The languages are learned from ``docs``. A document's own label, null or not, decides nothing.
     """
@@ -47,7 +47,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their five-word shingles, keep the one with the smallest id.
 
-    A repeated row stays once. A text that is null or has no words belongs to no group and stays.
+    One row stays even if several have that id. A text that is null or has no words belongs to no
+    group and stays.
     """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
