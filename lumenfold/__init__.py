@@ -1,3 +1,3 @@
 """Lumenfold: features and stacked regression models for panels of yearly readings, on Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from lumenfold.functions import sql
 from lumenfold.operators.batches import Batches, groups_of
 from lumenfold.operators.feature_set import FeatureSet
-from lumenfold.runtime import once
+from lumenfold.operators.stored_batches import StoredBatches
+from lumenfold.runtime import SharedCache, once
 from lumenfold.schema import ALWAYS_TRAIN, N_FOLDS, ROW_KEY
+from lumenfold.sources.journal import Journal
 
 PREDICTION_KEEPS = (*ROW_KEY, "fold", "label")
 
@@ -53,12 +55,15 @@ class Examples:
     together. Rows with a label train the models of all folds but their own. They and the
     evaluation rows get predictions; training rows without a label are only context for ``widen``.
 
-    ``widen`` adds whatever ``inputs`` the rows lack. Labels and other models' predictions are
-    joined before it, while the rows are still narrow. Saved models are reused only if all that it
-    adds is unchanged. Where most of that follows from the rows by fixed rules, ``own_columns`` may
-    add just the rest, which is much cheaper to compare.
+    ``widen`` adds whatever ``inputs`` the rows lack, and its result is stored once. Saved models
+    are reused only if all that it adds is unchanged. Where most of that follows from the rows by
+    fixed rules, ``own_columns`` may add just the rest, which is much cheaper to compare.
+
+    In ``cache``, learners share what they derive from these rows and labels.
     """
 
+    key: Sequence[str] = ROW_KEY
+
     def __init__(
         self,
         rows: DataFrame,
@@ -67,13 +72,19 @@ class Examples:
         n_folds: int = N_FOLDS,
         own_columns: Widen | None = None,
     ):
-        self.rows = rows
         self.inputs = inputs
         self.n_folds = n_folds
         self._widen = widen
-        self._wide = once(lambda: widen(rows))
-        self._wide_batches = once(lambda: self._arranged(self._wide()).materialized())
-        self._own_columns = own = own_columns or widen
+        self._own_columns = own_columns or widen
+        self._readings = set(rows.columns) - {*self.key, "fold", "label"}
+        self._stored = once(lambda: StoredBatches(self._arranged(widen(rows)), self.key))
+        self._take(rows, lambda: self._stored().batches)
+
+    def _take(self, rows: DataFrame, wide_batches: Callable[[], Batches]) -> None:
+        own = self._own_columns
+        self.rows = rows
+        self.cache = SharedCache()
+        self._wide_batches = once(wide_batches)
         self._checksum = once(lambda: _checksum(own(rows) if own else rows, exact=rows.columns))
 
     @staticmethod
@@ -91,9 +102,19 @@ class Examples:
         view.inputs = inputs
         return view
 
-    def with_rows(self, rows: DataFrame) -> Examples:
-        """The same readings with other labels or further columns."""
-        return Examples(rows, self.inputs, self._widen, self.n_folds, self._own_columns)
+    def with_rows(self, rows: DataFrame, n_folds: int | None = None) -> Examples:
+        """The same readings with other labels, other folds or further columns.
+
+        They are not widened again: what is new is laid beside the stored wide rows.
+        """
+        view, new = copy.copy(self), rows.drop(*self._readings)
+        view.n_folds = n_folds or self.n_folds
+        view._take(rows, lambda: self._stored().with_columns(new))
+        return view
+
+    def count_widened(self) -> int:
+        """Widen and store the rows, unless that is done, and tell how many there are then."""
+        return self._stored().count()
 
     @property
     def _needs_widening(self) -> bool:
@@ -101,7 +122,7 @@ class Examples:
 
     @property
     def _frame(self) -> DataFrame:
-        return self._wide() if self._needs_widening else self.rows
+        return self._wide_batches().rows() if self._needs_widening else self.rows
 
     @property
     def checksum(self) -> list[int]:
@@ -141,9 +162,10 @@ class Examples:
 
 
 class Unseen(Examples):
-    """Rows under any key, all to be predicted by the mean of the fold models."""
+    """Rows under any ``key``, all to be predicted by the mean of the fold models."""
 
-    def __init__(self, rows: DataFrame, widen: Widen | None = None):
+    def __init__(self, rows: DataFrame, widen: Widen | None = None, key: Sequence[str] = ROW_KEY):
+        self.key = key
         super().__init__(rows.withColumn("fold", F.expr("int(NULL)")), FeatureSet(), widen)
 
     @staticmethod
@@ -181,6 +203,10 @@ class Learner(ABC):
     def fit(self, examples: Examples) -> FoldModels:
         """Fit each fold's model on the labelled rows of all other folds."""
 
+    def resume(self, examples: Examples, journal: Journal | None) -> FoldModels:
+        """As :meth:`fit`. A learner whose fits are long goes on from ``journal`` and adds to it."""
+        return self.fit(examples)
+
     @abstractmethod
     def load(self, spark: SparkSession, folder: str) -> FoldModels:
         """Read models that this learner fitted and saved."""

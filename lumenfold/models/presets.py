@@ -10,9 +10,8 @@ from lumenfold.models.svr import BaggedSvr
 from lumenfold.models.trees.growth import TreeShape
 from lumenfold.models.trees.learners import BoostedTrees, RandomForest
 from lumenfold.models.trees.stopping import EarlyStopping
-from lumenfold.schema import PLACE
 
-WATCH_PLACES = EarlyStopping(group=PLACE)
+WATCH_NEXT_FOLD = EarlyStopping(patience=50)
 
 MAIN_BOOSTER = BoostedTrees(
     n_trees=20_000,
@@ -63,6 +62,6 @@ def shortened(learner: Learner, n_trees: int = QUICK_TREES) -> Learner:
     return learner
 
 
-def stopping_early(learner: Learner, stopping: EarlyStopping = WATCH_PLACES) -> Learner:
+def stopping_early(learner: Learner, stopping: EarlyStopping = WATCH_NEXT_FOLD) -> Learner:
     """A booster that finds its own number of trees; any other learner as it is."""
     return replace(learner, stopping=stopping) if isinstance(learner, BoostedTrees) else learner

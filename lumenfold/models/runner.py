@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lumenfold import __version__
 from lumenfold.models.base import Examples, FoldModels, Learner
 from lumenfold.sources import storage
+from lumenfold.sources.journal import Journal
 from lumenfold.sources.tables import write_table
 from lumenfold.sources.versions import Versions
 
@@ -24,10 +25,12 @@ def cross_predict(learner: Learner, examples: Examples) -> DataFrame:
     return learner.fit(examples).predict(examples)
 
 
-def fit_and_save(learner: Learner, examples: Examples, folder: str) -> FoldModels:
+def fit_and_save(
+    learner: Learner, examples: Examples, folder: str, journal: Journal | None = None
+) -> FoldModels:
     """Fit the fold models and save them, with the settings used, in the new folder ``folder``."""
     spark = examples.rows.sparkSession
-    models = learner.fit(examples)
+    models = learner.resume(examples, journal)
     models.save(spark, folder)
     storage.write_json(spark, f"{folder}/settings.json", learner.settings())
     return models
@@ -85,11 +88,23 @@ def load_run(spark: SparkSession, learner: Learner, folder: str, version: str) -
     return ModelRun.scored(learner.load(spark, saved), predictions, version, reused=True)
 
 
-def run_model(learner: Learner, examples: Examples, folder: str, force: bool = False) -> ModelRun:
+def journal_folder(folder: str) -> str:
+    """Where :func:`run_model` keeps the progress of the fit that is under way in ``folder``."""
+    return f"{folder}/journal"
+
+
+def run_model(
+    learner: Learner,
+    examples: Examples,
+    folder: str,
+    force: bool = False,
+    journal: Journal | None = None,
+) -> ModelRun:
     """Fit, predict, score and save in ``folder``, unless the same work is finished there already.
 
-    A run counts as finished only once its manifest is published, after everything else. It is
-    reused only for the same settings, rows, features and fill values, and never under ``force``.
+    A run counts as finished only once its manifest is published, after everything else. A fit that
+    was stopped goes on from its ``journal``, by default the one in :func:`journal_folder`. Either
+    is reused only for the same settings, rows, features and fill values, and never under ``force``.
     """
     spark = examples.rows.sparkSession
     versions = Versions(spark, folder)
@@ -98,9 +113,12 @@ def run_model(learner: Learner, examples: Examples, folder: str, force: bool = F
     if not force and (manifest := versions.latest()) and _is_same_work(manifest, work):
         return load_run(spark, learner, folder, manifest["version"])
 
+    journal = journal or Journal(spark, journal_folder(folder))
+    if force or journal.header is None or not _is_same_work(journal.header, work):
+        journal.start_over({**work, "settings": learner.settings()})
     version = versions.new_name()
     attempt = f"{folder}/{version}"
-    models = fit_and_save(learner, examples, attempt)
+    models = fit_and_save(learner, examples, attempt, journal)
     saved = write_table(models.predict(examples), attempt, "predictions")
     versions.publish({"version": version, **work})
     return ModelRun.scored(models, saved, version, reused=False)

@@ -1,21 +1,18 @@
-"""Blocks of binned training rows, and the histograms that a task builds from them."""
+"""Blocks of binned training rows, as the executors cache them."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import cache
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pandas.util import hash_array
 
 from lumenfold.models.base import folds_of
-from lumenfold.models.trees.growth import MISSING_BIN, NO_SLOT
-from lumenfold.models.trees.losses import LOSSES
-from lumenfold.models.trees.stopping import EarlyStopping
-from lumenfold.models.trees.tree import Tree
+from lumenfold.models.trees.binning import MISSING_BIN, Bins
+from lumenfold.models.trees.growth import Question
+from lumenfold.models.trees.tree import LEAF, Tree
 from lumenfold.operators.feature_set import FeatureSet
 
 BLOCK_ROWS = 60_000
@@ -23,129 +20,70 @@ BLOCK_ROWS = 60_000
 RUN_COST = 3
 
 
-@dataclass(frozen=True)
-class Scorer:
-    """How one member of an ensemble reads a block.
-
-    ``index`` is its key in the block's scores, which are relative to ``start``. It never sees the
-    rows of ``fold``, and is judged by them. A ``trial`` also leaves out its watched rows, and is
-    judged by those instead. With a ``bootstrap_seed``, each row counts as often as it was drawn.
-    """
-
-    index: int
-    fold: int
-    start: float
-    loss: str
-    bootstrap_seed: int | None = None
-    trial: int | None = None
-
-
-@dataclass(frozen=True)
-class HistogramRequest:
-    """What a growing tree needs from a pass: histograms of ``features`` for each slot."""
-
-    scorer: Scorer
-    tree: Tree
-    slots: np.ndarray
-    features: np.ndarray
-
-
-@cache
-def _draw_counts() -> np.ndarray:
-    """How often a bootstrap draws a row, for each value of a 16-bit hash: Poisson with mean 1."""
-    up_to = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(10)])
-    return up_to.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
-
-
 @dataclass(frozen=True)
 class Block:
-    """Up to ``BLOCK_ROWS`` rows or so, one byte per feature.
+    """Rows with one byte per feature, their labels and folds, and a hash of their keys.
 
     Most features describe a place, and a place's rows lie together. Those features are stored,
-    and counted, once per run of rows that agree on all of them. ``watched`` names the trial fit,
-    if any, that a row tells when to stop.
+    and counted, once per run of rows that agree on all of them. A feature's ``line`` is its
+    position in ``run_bins`` if it is ``per_run``, and in ``row_bins`` if not.
     """
 
-    bins: list[np.ndarray]
+    row_bins: np.ndarray
+    run_bins: np.ndarray
     per_run: np.ndarray
-    run_lengths: np.ndarray
+    line: np.ndarray
+    run_of_row: np.ndarray
     labels: np.ndarray
     folds: np.ndarray
     hashes: np.ndarray
-    watched: np.ndarray
-    scores: dict[int, np.ndarray] = field(default_factory=dict)
 
     @classmethod
-    def pack(cls, bins: np.ndarray, *per_row: np.ndarray) -> Block:
-        """Store as many of the slowest features per run as makes counting cheapest."""
+    def pack(cls, parts: Iterable[Sequence[np.ndarray]]) -> Block:
+        """One block of parts like :meth:`unpacked`, with as much per run as is cheapest."""
+        bins, *per_row = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts))
         n_features, n_rows = bins.shape
-        changes = np.packbits(bins[:, 1:] != bins[:, :-1], axis=1)
+        changes = np.array([np.packbits(feature[1:] != feature[:-1]) for feature in bins])
         slowest = np.bitwise_count(changes).sum(axis=1).argsort(kind="stable")
         any_changes = np.bitwise_or.accumulate(changes[slowest])
         n_runs = 1 + np.bitwise_count(any_changes).sum(axis=1, dtype=int)
         last = (np.arange(1, n_features + 1) * (n_rows - RUN_COST * n_runs)).argmax()
-        starts = np.flatnonzero(np.r_[1, np.unpackbits(any_changes[last], count=n_rows - 1)])
+        starts = np.append(1, np.unpackbits(any_changes[last], count=n_rows - 1))
         per_run = np.isin(np.arange(n_features), slowest[: last + 1])
-        stored = [column[starts] if slow else column for column, slow in zip(bins, per_run)]
-        return cls(stored, per_run, np.diff(starts, append=n_rows), *per_row)
-
-    def leaves(self, tree: Tree) -> np.ndarray:
-        """Each row's leaf in a tree whose thresholds are bin numbers."""
-
-        def goes_right(node: int) -> np.ndarray:
-            bins = self.bins[tree.feature[node]]
-            right = bins > tree.threshold[node]
-            if tree.missing_right[node]:
-                right |= bins == MISSING_BIN
-            return right.repeat(self.run_lengths) if self.per_run[tree.feature[node]] else right
-
-        return tree.leaves(goes_right, len(self.labels))
-
-    def advanced(self, trees: Mapping[int, Tree]) -> dict[int, np.ndarray]:
-        """The scores of each member given, after a further tree."""
-        return {
-            index: self.scores.get(index, 0) + tree.value.astype(np.float32)[self.leaves(tree)]
-            for index, tree in trees.items()
-        }
-
-    def _scores(self, scorer: Scorer, rows: np.ndarray) -> np.ndarray:
-        start = np.full(len(rows), scorer.start)
-        return start + self.scores[scorer.index][rows] if self.scores else start
-
-    def squared_error(self, scorer: Scorer) -> tuple[float, int]:
-        """The member's summed squared error on the rows that judge it, and their number."""
-        held_out = self.folds == scorer.fold
-        judging = (self.watched == scorer.trial) & ~held_out if scorer.trial else held_out
-        rows = np.flatnonzero(judging)
-        errors = LOSSES[scorer.loss].output(self._scores(scorer, rows)) - self.labels[rows]
-        return errors @ errors, len(rows)
-
-    def add_histograms(self, request: HistogramRequest, histograms: np.ndarray) -> None:
-        """Add the block's derivatives to ``histograms``: features by slots by bins."""
-        scorer, (_, n_slots, n_bins) = request.scorer, histograms.shape
-        slots = request.slots.take(self.leaves(request.tree))
-        weights = (slots != NO_SLOT) & (self.folds != scorer.fold)
-        if scorer.trial:
-            weights &= self.watched != scorer.trial
-        if scorer.bootstrap_seed is not None:
-            factor, shift = np.random.default_rng(scorer.bootstrap_seed).integers(2**63, size=2)
-            weights = weights * _draw_counts()[(self.hashes * (factor | 1) + (shift << 1)) >> 48]
-        rows = np.flatnonzero(weights)
-        slots = slots[rows].astype(np.intp)
-        derivatives = LOSSES[scorer.loss].derivatives(self.labels[rows], self._scores(scorer, rows))
-        derivatives *= weights[rows]
-
-        run_of_row = np.arange(len(self.run_lengths)).repeat(self.run_lengths)
-        run_sums = np.zeros(len(self.run_lengths) * n_slots, dtype=complex)
-        np.add.at(run_sums, run_of_row[rows] * n_slots + slots, derivatives)
-        occupied = np.flatnonzero(run_sums)
-        runs, run_slots = np.divmod(occupied, n_slots)
-        by_row = rows, slots * n_bins, derivatives
-        by_run = runs, run_slots * n_bins, run_sums[occupied]
-        for histogram, feature in zip(histograms, request.features.tolist()):
-            entries, offsets, amounts = by_run if self.per_run[feature] else by_row
-            cells = offsets + self.bins[feature].take(entries, mode="wrap")
-            np.add.at(histogram.ravel(), cells, amounts)
+        line = np.where(per_run, per_run.cumsum(), (~per_run).cumsum()) - 1
+        run_bins = bins.take(np.flatnonzero(starts), axis=1)[per_run]
+        run_of_row = starts.cumsum(dtype=np.int32) - 1
+        return cls(bins[~per_run], run_bins, per_run, line, run_of_row, *per_row)
+
+    def unpacked(self) -> tuple[np.ndarray, ...]:
+        """The bins as features by rows, then the labels, folds and hashes."""
+        bins = np.empty((len(self.per_run), len(self.labels)), np.uint8)
+        bins[self.per_run] = self.run_bins.take(self.run_of_row, axis=1)
+        bins[~self.per_run] = self.row_bins
+        return bins, self.labels, self.folds, self.hashes
+
+    def divide(self, rows: np.ndarray, question: Question) -> tuple[np.ndarray, np.ndarray]:
+        """Those of ``rows`` that go left, and those that go right."""
+        line = self.line[question.feature]
+        if self.per_run[question.feature]:
+            bins = self.run_bins[line].take(self.run_of_row.take(rows))
+        else:
+            bins = self.row_bins[line].take(rows)
+        right = bins > question.last_left_bin
+        if question.missing_right:
+            right |= bins == MISSING_BIN
+        return rows.compress(~right), rows.compress(right)
+
+    def leaf_values(self, tree: Tree) -> np.ndarray:
+        """What a tree whose thresholds are bin numbers gives each row."""
+        values, rows_at = np.empty(len(self.labels), np.float32), {0: np.arange(len(self.labels))}
+        fields = tree.left, tree.value, tree.feature, tree.threshold.astype(int), tree.missing_right
+        for node, (left, value, *asked) in enumerate(zip(*(part.tolist() for part in fields))):
+            if left == LEAF:
+                values[rows_at.pop(node)] = value
+            else:
+                rows_at[left], rows_at[left + 1] = self.divide(rows_at.pop(node), Question(*asked))
+        return values
 
 
 def _row_hashes(batch: pa.RecordBatch) -> np.ndarray:
@@ -154,66 +92,14 @@ def _row_hashes(batch: pa.RecordBatch) -> np.ndarray:
     return hash_array(2 * batch["row_id"].to_numpy() + is_train).view(np.int64)
 
 
-def bin_rows(
-    batches: Iterable[pa.RecordBatch],
-    inputs: FeatureSet,
-    edges: Sequence[np.ndarray],
-    stopping: EarlyStopping | None,
-) -> Iterator[Block]:
-    """Turn a task's rows into blocks. A value's bin is the first whose edge it does not exceed."""
-    waiting: list[tuple[np.ndarray, ...]] = []
-
-    def block() -> Block:
-        return Block.pack(*(np.concatenate(parts, axis=-1) for parts in zip(*waiting)))
-
+def bin_rows(batches: Iterable[pa.RecordBatch], inputs: FeatureSet, bins: Bins) -> Iterator[Block]:
+    """Turn a task's labelled rows into blocks of about ``BLOCK_ROWS``."""
+    waiting, n_rows = [], 0
     for batch in batches:
-        columns = inputs.matrix(batch).T
-        bins = np.empty(columns.shape, dtype=np.uint8)
-        for feature, upper_edges in enumerate(edges):
-            passed = columns[feature] > upper_edges[:, None]
-            passed.view(np.uint8).sum(axis=0, dtype=np.uint8, out=bins[feature])
-        # A missing value has passed no edge, and is the only one to stay in bin 0.
-        bins += ~np.isnan(columns)
-        labels, folds = batch["label"].to_numpy(), folds_of(batch).astype(np.int16)
-        watched = stopping.watches(batch) if stopping else np.zeros(batch.num_rows, dtype=bool)
-        waiting.append((bins, labels, folds, _row_hashes(batch), watched))
-        if sum(len(part[1]) for part in waiting) >= BLOCK_ROWS:
-            yield block()
-            waiting.clear()
+        labels, folds = batch["label"].to_numpy().copy(), folds_of(batch).astype(np.int16)
+        waiting.append((bins.of(inputs.matrix(batch)), labels, folds, _row_hashes(batch)))
+        if (n_rows := n_rows + batch.num_rows) >= BLOCK_ROWS:
+            yield Block.pack(waiting)
+            waiting, n_rows = [], 0
     if waiting:
-        yield block()
-
-
-@dataclass(frozen=True)
-class Histograms:
-    """The filled cells of some histograms. Deep in a tree, a task leaves most cells empty."""
-
-    shape: tuple[int, ...]
-    is_filled: np.ndarray
-    sums: np.ndarray
-
-    @classmethod
-    def of(cls, cells: np.ndarray, precision: type = complex) -> Histograms:
-        """Pack an array of features by slots by bins."""
-        is_filled = cells.imag != 0
-        return cls(cells.shape, np.packbits(is_filled), cells[is_filled].astype(precision))
-
-    @staticmethod
-    def total(parts: Sequence[Histograms]) -> np.ndarray:
-        """The sum of ``parts`` as an array of features by slots by bins."""
-        cells = np.zeros(parts[0].shape, complex)
-        for part in parts:
-            filled = np.flatnonzero(np.unpackbits(part.is_filled).view(bool))
-            np.add.at(cells.ravel(), filled, part.sums.astype(complex, copy=False))
-        return cells
-
-
-def count_histograms(
-    blocks: Iterable[Block], requests: Sequence[HistogramRequest], n_bins: int
-) -> list[Histograms]:
-    """For each request, the histograms of all ``blocks``."""
-    totals = [np.zeros((len(r.features), r.slots.max() + 1, n_bins), complex) for r in requests]
-    for block in blocks:
-        for request, histograms in zip(requests, totals):
-            block.add_histograms(request, histograms)
-    return [Histograms.of(histograms, np.complex64) for histograms in totals]
+        yield Block.pack(waiting)

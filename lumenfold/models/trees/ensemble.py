@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
-from functools import cache
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lumenfold.models.base import Examples, MatrixModels, folds_of
 from lumenfold.models.trees.losses import LOSSES
@@ -18,10 +18,19 @@ from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.sources import storage
 from lumenfold.sources.tables import small_table
 
-_MEMBER_SCHEMA = (
-    "fold int, seed int, start double, ends array<bigint>, feature array<int>,"
-    " threshold array<double>, missing_right array<boolean>, left array<int>, value array<double>,"
-    " gain array<double>"
+_MEMBER_SCHEMA = pa.schema(
+    {
+        "fold": pa.int32(),
+        "seed": pa.int32(),
+        "start": pa.float64(),
+        "ends": pa.list_(pa.int64()),
+        "feature": pa.list_(pa.int32()),
+        "threshold": pa.list_(pa.float64()),
+        "missing_right": pa.list_(pa.bool_()),
+        "left": pa.list_(pa.int32()),
+        "value": pa.list_(pa.float64()),
+        "gain": pa.list_(pa.float64()),
+    }
 )
 
 
@@ -32,34 +41,37 @@ class Member:
     fold: int
     seed: int
     start: float
-    trees: PackedTrees | tuple[()] = ()
+    trees: PackedTrees
 
-    def staged_scores(self, column, n_rows: int) -> Iterator[np.ndarray]:
-        """The rows' scores before the first tree and after each."""
-        scores = np.full(n_rows, self.start)
-        yield scores
-        for tree in self.trees:
-            scores = scores + tree.predict(column, n_rows)
-            yield scores
 
-    def scores(self, column, n_rows: int) -> np.ndarray:
-        """The rows' scores after all trees."""
-        steps = (tree.predict(column, n_rows) for tree in self.trees)
-        return sum(steps, np.full(n_rows, self.start))
+def members_table(members: Iterable[Member]) -> pa.Table:
+    """A row for each member, with its nodes in arrays."""
+    rows = ((m.fold, m.seed, m.start, m.trees.ends, *vars(m.trees.nodes).values()) for m in members)
+    records = [dict(zip(_MEMBER_SCHEMA.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, _MEMBER_SCHEMA)
 
 
-def _columns_of(matrix: np.ndarray):
-    """Access to contiguous copies of those columns that the trees ask for."""
-    return cache(lambda feature: np.ascontiguousarray(matrix[:, feature]))
+def members_of(table: pa.Table) -> list[Member]:
+    """The reverse of :func:`members_table`."""
+    return [
+        Member(int(fold), int(seed), float(start), PackedTrees(Tree(*nodes), ends))
+        for fold, seed, start, ends, *nodes in zip(*(column.to_numpy() for column in table.columns))
+    ]
 
 
 @dataclass(frozen=True)
 class TreeModels(MatrixModels):
-    """The members of all folds; a fold's model is the mean of its members' predictions."""
+    """The members of all folds; a fold's model is the mean of its members' predictions.
+
+    After a search for the numbers of trees, ``watch_rmse`` has each fold's watched error at every
+    number from 0. ``n_reused`` counts the trees that the fit took over from a stopped one.
+    """
 
     inputs: FeatureSet
     loss: str
     members: list[Member]
+    watch_rmse: dict[int, list[float]] = field(default_factory=dict)
+    n_reused: int = 0
 
     @property
     def folds(self) -> list[int]:
@@ -68,36 +80,76 @@ class TreeModels(MatrixModels):
     def _members_of(self, fold: int) -> list[Member]:
         return [member for member in self.members if member.fold == fold]
 
+    def _packed(self, fold: int) -> tuple[np.ndarray, np.ndarray, PackedTrees]:
+        """The start and the number of trees of each member of a fold, and all their trees."""
+        members = self._members_of(fold)
+        starts, sizes = [[m.start] for m in members], [len(m.trees) for m in members]
+        return np.array(starts), np.array(sizes), PackedTrees.joined([m.trees for m in members])
+
     def predict_fold(self, fold: int, matrix: np.ndarray) -> np.ndarray:
-        column = _columns_of(matrix)
-        scores = [member.scores(column, len(matrix)) for member in self._members_of(fold)]
-        return LOSSES[self.loss].output(np.array(scores)).mean(axis=0)
+        starts, sizes, trees = self._packed(fold)
+        scores, firsts = starts.repeat(len(matrix), axis=1), (sizes.cumsum() - sizes)[sizes > 0]
+        for rows, values in trees.leaf_values(matrix):
+            scores[sizes > 0, rows] += np.add.reduceat(values, firsts)
+        return LOSSES[self.loss].output(scores).mean(axis=0)
+
+    def _staged_predictions(self, fold: int, matrix: np.ndarray) -> Iterator[tuple]:
+        """For one stretch of rows after another, their predictions at each number of trees."""
+        starts, sizes, trees = self._packed(fold)
+        for rows, values in trees.leaf_values(matrix):
+            steps = np.zeros((len(sizes), sizes.max() + 1, values.shape[1]))
+            steps[:, 0] = starts
+            steps[:, 1:][np.arange(sizes.max()) < sizes[:, None]] = values
+            yield rows, LOSSES[self.loss].output(steps.cumsum(axis=1)).mean(axis=0)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        members = (
-            (m.fold, m.seed, m.start, m.trees.ends, *vars(m.trees.nodes).values())
-            for m in self.members
-        )
-        small_table(spark, members, _MEMBER_SCHEMA).write.parquet(f"{folder}/members")
-        described = {"inputs": asdict(self.inputs), "loss": self.loss}
+        spark.createDataFrame(members_table(self.members)).write.parquet(f"{folder}/members")
+        described = {
+            "inputs": asdict(self.inputs),
+            "loss": self.loss,
+            "tree_counts": self.tree_counts,
+            "watch_rmse": self.watch_rmse,
+        }
         storage.write_json(spark, f"{folder}/ensemble.json", described)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeModels:
         """Read what :meth:`save` wrote."""
         saved = storage.read_json(spark, f"{folder}/ensemble.json")
-        table = spark.read.schema(_MEMBER_SCHEMA).parquet(f"{folder}/members").toArrow()
-        columns = table.sort_by([("fold", "ascending"), ("seed", "ascending")]).columns
-        members = [
-            Member(int(fold), int(seed), start, PackedTrees(Tree(*nodes), ends))
-            for fold, seed, start, ends, *nodes in zip(*(column.to_numpy() for column in columns))
-        ]
-        return cls(FeatureSet(**saved["inputs"]), saved["loss"], members)
+        table = spark.read.schema(from_arrow_schema(_MEMBER_SCHEMA)).parquet(f"{folder}/members")
+        members = sorted(members_of(table.toArrow()), key=lambda member: (member.fold, member.seed))
+        watch_rmse = {int(fold): errors for fold, errors in saved["watch_rmse"].items()}
+        return cls(FeatureSet(**saved["inputs"]), saved["loss"], members, watch_rmse)
 
     @property
     def tree_counts(self) -> dict[int, int]:
-        """How many trees each member of a fold has."""
-        return {member.fold: len(member.trees) for member in self.members}
+        """Per fold, the most trees that a member has. After a search, all have that many."""
+        return {fold: max(len(m.trees) for m in self._members_of(fold)) for fold in self.folds}
+
+    @property
+    def n_trees(self) -> int:
+        """The number of trees over all folds and seeds."""
+        return sum(len(member.trees) for member in self.members)
+
+    def search_report(self, predictions: DataFrame, n_folds: int) -> DataFrame:
+        """Per fold: the search's errors, the trees chosen, and the rows and error of the model.
+
+        ``predictions`` are these models' own. ``n_train`` counts the labelled rows outside the
+        fold, and ``validation_rmse`` is over the ``n_scored`` inside it.
+        """
+        figures = "count(*) AS n", "sqrt(avg(pow(prediction - label, 2))) AS rmse"
+        per_fold = predictions.where("label IS NOT NULL").groupBy("fold").agg(*map(F.expr, figures))
+        scored = {row.fold: (row.n, row.rmse) for row in per_fold.collect()}
+        n_labelled, lines = sum(n for n, _ in scored.values()), []
+        for fold in range(n_folds):
+            n_scored, rmse = scored.get(fold, (0, None))
+            search = self.watch_rmse.get(fold, []), self.tree_counts.get(fold, 0)
+            lines.append((fold, *search, n_labelled - n_scored, n_scored, rmse))
+        schema = (
+            "fold int, watch_rmse array<double>, n_trees int, n_train long, n_scored long,"
+            " validation_rmse double"
+        )
+        return small_table(predictions.sparkSession, lines, schema)
 
     def importance(self, spark: SparkSession, n_folds: int) -> DataFrame:
         """Per fold and feature, its share of the training loss removed, and its rank by that."""
@@ -114,21 +166,22 @@ class TreeModels(MatrixModels):
         schema = "fold int, feature string, gain_share double, gain_rank int"
         return small_table(spark, lines, schema)
 
-    def _staged_errors(self, batch: pa.RecordBatch) -> Iterator[dict]:
-        labels, column = batch["label"].to_numpy(), _columns_of(self.inputs.matrix(batch))
+    def _staged_errors(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        labels, matrix = batch["label"].to_numpy(), self.inputs.matrix(batch)
         for fold in self.folds:
-            held_out = folds_of(batch) == fold
-            stages = (m.staged_scores(column, len(labels)) for m in self._members_of(fold))
-            for n_trees, scores in enumerate(zip(*stages)):
-                errors = (LOSSES[self.loss].output(np.array(scores)).mean(axis=0) - labels) ** 2
-                for is_held_out, part in ((False, errors[~held_out]), (True, errors[held_out])):
-                    yield {
-                        "fold": fold,
-                        "n_trees": n_trees,
-                        "held_out": is_held_out,
-                        "n": len(part),
-                        "error": float(part.sum()),
-                    }
+            sides = (folds_of(batch) == fold)[:, None] == [False, True]
+            stages = self._staged_predictions(fold, matrix)
+            errors = sum((staged - labels[rows]) ** 2 @ sides[rows] for rows, staged in stages)
+            n_trees, side = np.indices(errors.shape).reshape(2, -1)
+            yield pa.record_batch(
+                {
+                    "fold": np.full(errors.size, fold),
+                    "n_trees": n_trees,
+                    "held_out": side == 1,
+                    "n": sides.sum(axis=0)[side],
+                    "error": errors.ravel(),
+                }
+            )
 
     def learning_curve(self, examples: Examples) -> DataFrame:
         """Per fold and number of trees, the training and held-out error, in one pass.
@@ -139,7 +192,7 @@ class TreeModels(MatrixModels):
 
         def staged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.RecordBatch.from_pylist(list(shared.value._staged_errors(batch)))
+                yield from shared.value._staged_errors(batch)
 
         def rmse(side: str) -> str:
             return f"sqrt(try_divide(sum(if({side}, error, 0)), sum(if({side}, n, 0))))"

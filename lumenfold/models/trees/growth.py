@@ -1,23 +1,23 @@
-"""Choosing a tree's splits from histograms that were summed over the cluster.
-
-A pass over the data is expensive, so trees grow a whole level per pass. The result is still the
-tree that splitting the best leaf first would give: after each level the best-first order is
-replayed, and only nodes that it reaches within the leaf limit are explored further.
-"""
+"""Choosing a node's split from its histogram, and the order in which a tree takes its splits."""
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+from lumenfold.models.trees.binning import MISSING_BIN
 from lumenfold.models.trees.tree import LEAF, Tree
 
-MISSING_BIN = 0
-NO_SLOT = -1
+# While a tree grows, the children of node n are 2 n and 2 n + 1.
+ROOT = 1
 # A split that removes less loss than this per unit of weight removes rounding noise.
 MIN_GAIN = 1e-10
+# Splits within this share of the best count as tied, and the first of them wins.
+TIED = 1e-9
 
 
 @dataclass(frozen=True)
@@ -29,124 +29,127 @@ class TreeShape:
     l2: float = 0.0
     min_leaf_weight: float = 20.0
 
+    def __post_init__(self):
+        if self.min_leaf_weight <= 0 or self.l2 < 0:
+            raise ValueError("A leaf needs a positive weight, and its penalty cannot be negative.")
+
     @property
     def most_splits(self) -> int:
         """The number of splits in the largest tree allowed."""
         return min(self.max_leaves or 2**self.max_depth, 2**self.max_depth) - 1
 
 
-@dataclass(eq=False)
-class _Node:
-    depth: int
-    total: complex = 0j
-    histogram: np.ndarray | None = None
-    gain: float = 0.0
+class Question(NamedTuple):
+    """What sends a row to a node's right child."""
+
     feature: int = LEAF
     last_left_bin: int = 0
     missing_right: bool = False
-    children: tuple[_Node, ...] = ()
-
-    def children_by_weight(self) -> list[_Node]:
-        return sorted(self.children, key=lambda child: child.total.imag)
-
-
-def _find_split(node: _Node, features: np.ndarray, shape: TreeShape) -> None:
-    """Give ``node`` the best split that its histogram offers, if any removes loss."""
-    missing = node.histogram[:, MISSING_BIN, None]
-    up_to_bin = np.cumsum(node.histogram[:, MISSING_BIN + 1 :], axis=1)
-    has_missing = np.flatnonzero(missing[:, 0].imag > 0)
-    # Features with missing rows are tried twice: with those rows on the right, then on the left.
-    left = np.concatenate([up_to_bin, up_to_bin[has_missing] + missing[has_missing]])
-    right = node.total - left
-    allowed = np.minimum(left.imag, right.imag) >= shape.min_leaf_weight
-    if not allowed.any():
-        return
-
-    def quality(sums: np.ndarray | complex) -> np.ndarray:
-        return sums.real**2 / (sums.imag + shape.l2)
-
-    with np.errstate(divide="ignore", invalid="ignore"):
-        qualities = np.where(allowed, quality(left) + quality(right), 0.0)
-    row, cut = np.unravel_index(qualities.argmax(), qualities.shape)
-    gain = qualities[row, cut] - quality(node.total)
-    if gain <= MIN_GAIN * node.total.imag:
-        return
-    first_try = row < len(features)
-    position = row if first_try else has_missing[row - len(features)]
-    node.gain, node.feature, node.last_left_bin = gain, features[position], cut + 1
-    node.children = tuple(_Node(node.depth + 1, side[row, cut]) for side in (left, right))
+
+
+class Split(NamedTuple):
+    """The best that can be done with a node; its ``gain`` is 0 if that is to leave it whole.
+
+    ``total`` sums the derivatives of the node's rows, and ``left`` those of its left child.
+    """
+
+    total: complex
+    gain: float = 0.0
+    left: complex = 0j
+    question: Question = Question()
+
+
+def best_split(histogram: np.ndarray, features: np.ndarray, shape: TreeShape) -> Split:
+    """Search a node's summed derivatives, given as ``features`` by bins."""
+    (n_features, n_bins), missing = histogram.shape, histogram[:, MISSING_BIN]
+    # Features with missing rows are tried twice: with those rows on the left, then on the right.
+    twice = np.flatnonzero(missing.imag)
+    left = np.empty((n_features + len(twice), n_bins), complex)
+    histogram.cumsum(axis=1, out=left[:n_features])
+    np.subtract(left[twice], missing[twice, None], out=left[n_features:])
+    total = complex(left[0, -1])
+
+    # With penalized weights a and b, a split is as good as (G_left - G a / (a + b))^2 / (a b).
+    both, least = total.imag + 2 * shape.l2, shape.min_leaf_weight + shape.l2
+    if both < 2 * least:
+        return Split(total)
+    weight = left.imag + shape.l2
+    quality = weight * (total.real / both)
+    quality -= left.real
+    quality *= quality
+    weight *= both - weight
+    np.putmask(weight, weight < least * (both - least) * (1 - TIED), np.inf)
+    quality /= weight
+    if (best := quality.max()) == 0:
+        return Split(total)
+    row, cut = divmod(int((quality >= best * (1 - TIED)).argmax()), n_bins)
+    gain = float(best * both + total.real**2 * (1 / both - 1 / (both - shape.l2)))
+    if gain <= MIN_GAIN * total.imag:
+        return Split(total)
+
+    chosen, second_try = complex(left[row, cut]), row >= n_features
+    position = twice[row - n_features] if second_try else row
     # Where no training row was missing, missing values follow the majority.
-    majority_right = right[row, cut].imag > left[row, cut].imag
-    node.missing_right = first_try if position in has_missing else majority_right
+    missing_right = second_try if missing[position].imag else 2 * chosen.imag < total.imag
+    return Split(total, gain, chosen, Question(int(features[position]), cut, missing_right))
 
 
 class GrowingTree:
-    """One tree between passes. Its thresholds are bin numbers."""
+    """A tree that always splits its best leaf, as far as the ``splits`` of its nodes are known.
 
-    def __init__(self, features: np.ndarray, shape: TreeShape):
-        self.features = features
-        self._shape = shape
-        self._nodes = [_Node(depth=0)]
-        self._parents: list[_Node] = []
-        self._awaited = list(self._nodes)
+    It can be explored a node at a time or a level at a time, and ends as the same tree.
+    """
 
-    @property
-    def n_awaited(self) -> int:
-        """How many histograms the next pass has to deliver; 0 once the tree is finished."""
-        return len(self._awaited)
-
-    def slots(self) -> np.ndarray:
-        """For each node of :meth:`tree`, which awaited histogram its rows go to, if any."""
-        slot_of = {node: slot for slot, node in enumerate(self._awaited)}
-        return np.array([slot_of.get(node, NO_SLOT) for node in self._nodes], dtype=np.int32)
-
-    def absorb(self, histograms: np.ndarray) -> None:
-        """Take the awaited histograms, each features by bins, and grow by a level."""
-        fresh = list(self._awaited)
-        for node, histogram in zip(fresh, histograms):
-            node.histogram = histogram
-        if not self._parents:
-            fresh[0].total = histograms[0, 0].sum()
-        # Only the lighter child was counted; the heavier one is the rest of its parent.
-        for parent in self._parents:
-            lighter, heavier = parent.children_by_weight()
-            heavier.histogram, parent.histogram = parent.histogram - lighter.histogram, None
-            fresh.append(heavier)
-        for node in fresh:
-            _find_split(node, self.features, self._shape)
-
-        split = self._replay_best_first()
-        depth = fresh[0].depth
-        may_grow = split[: self._shape.most_splits - 1] if depth + 1 < self._shape.max_depth else []
-        self._parents = [node for node in may_grow if node.depth == depth]
-        self._awaited = [parent.children_by_weight()[0] for parent in self._parents]
-        for node in set(fresh).difference(self._parents):
-            node.histogram = None
-
-    def _replay_best_first(self) -> list[_Node]:
-        """Rebuild the node list by always taking the best known split; return the nodes split."""
-        del self._nodes[1:]
-        split, candidates = [], [(0.0, 0)] if self._nodes[0].children else []
-        while candidates and len(split) < self._shape.most_splits:
-            node = self._nodes[heapq.heappop(candidates)[1]]
-            split.append(node)
-            for child in node.children:
-                if child.children:
-                    heapq.heappush(candidates, (-child.gain, len(self._nodes)))
-                self._nodes.append(child)
-        return split
+    def __init__(self, shape: TreeShape):
+        self._shape = shape
+        self.splits: dict[int, Split] = {}
+
+    def _best_first(self, limit: int) -> Iterator[int]:
+        """The nodes in the order of splitting. Each one's children are looked up only after it."""
+        candidates, fresh = [], [ROOT]
+        for _ in range(limit):
+            for node in fresh:
+                if node in self.splits and self.splits[node].gain:
+                    heapq.heappush(candidates, (-self.splits[node].gain, node))
+            if not candidates:
+                return
+            _, node = heapq.heappop(candidates)
+            yield node
+            fresh = [2 * node, 2 * node + 1]
+
+    def _total(self, node: int) -> complex:
+        if node == ROOT:
+            return self.splits[ROOT].total
+        parent = self.splits[node // 2]
+        return parent.total - parent.left if node % 2 else parent.left
+
+    def to_count(self) -> Iterator[int]:
+        """The nodes whose histograms are needed next.
+
+        Of two children only the lighter one is named, as the other is the rest of their parent.
+        If the caller fills in the splits of both as it goes, their descendants follow.
+        """
+        shape = self._shape
+        if ROOT not in self.splits:
+            yield ROOT
+        for node in self._best_first(shape.most_splits - 1):
+            if 2 * node not in self.splits and node.bit_length() < shape.max_depth:
+                lighter = min(2 * node, 2 * node + 1, key=lambda child: self._total(child).imag)
+                if self._total(lighter ^ 1).imag >= 2 * shape.min_leaf_weight:
+                    yield lighter
 
     def tree(self) -> Tree:
-        """The tree so far; a node's value is the Newton step for its rows."""
-        index = {node: position for position, node in enumerate(self._nodes)}
-        left = np.array([index.get(n.children[0], LEAF) if n.children else LEAF for n in index])
-        totals = np.array([node.total for node in index])
+        """The tree, with bin numbers as thresholds and each node's Newton step as its value."""
+        nodes, first_child = [ROOT], {}
+        for node in self._best_first(self._shape.most_splits):
+            first_child[node] = len(nodes)
+            nodes += [2 * node, 2 * node + 1]
+        splits = [self.splits[n] if n in first_child else Split(self._total(n)) for n in nodes]
+        totals = np.array([split.total for split in splits])
         weights = totals.imag + self._shape.l2
         return Tree(
-            feature=np.where(left == LEAF, LEAF, [node.feature for node in index]),
-            threshold=np.array([node.last_left_bin for node in index], dtype=np.uint8),
-            missing_right=np.array([node.missing_right for node in index], dtype=bool),
-            left=left,
-            value=np.divide(-totals.real, weights, out=np.zeros(len(left)), where=weights > 0),
-            gain=np.where(left == LEAF, 0.0, [node.gain for node in index]),
+            *map(np.array, zip(*(split.question for split in splits))),
+            left=np.array([first_child.get(node, LEAF) for node in nodes]),
+            value=np.divide(-totals.real, weights, out=np.zeros(len(nodes)), where=weights > 0),
+            gain=np.array([split.gain for split in splits]),
         )

@@ -2,54 +2,80 @@
 
 MLlib's trees reject missing values, have no leaf limit, leaf penalty or Poisson loss, and fit one
 model per series of passes. These learners have all four, and fit every fold and seed together.
-The method is that of Friedman (2001) and Chen and Guestrin (2016), on binned features.
+The method is that of Friedman (2001) and Chen and Guestrin (2016), on binned features. All sums
+are exact, so the same rows give the same trees however they are partitioned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from itertools import product
+from typing import Any
 
 import numpy as np
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.functions import sql
-from lumenfold.models.base import PREDICTION_KEEPS, Examples, Learner
-from lumenfold.models.trees.blocks import HistogramRequest, Scorer
-from lumenfold.models.trees.ensemble import Member, TreeModels
-from lumenfold.models.trees.growth import GrowingTree, TreeShape
-from lumenfold.models.trees.losses import LOSSES
-from lumenfold.models.trees.stopping import EarlyStopping, Patience
-from lumenfold.models.trees.training import BinnedRows
+from lumenfold.models.base import Examples, Learner
+from lumenfold.models.trees.by_members import FitByMembers
+from lumenfold.models.trees.by_rows import FitByRows
+from lumenfold.models.trees.ensemble import Member, TreeModels, members_of, members_table
+from lumenfold.models.trees.growth import TreeShape
+from lumenfold.models.trees.losses import LOSSES, Grid
+from lumenfold.models.trees.recipes import Recipe
+from lumenfold.models.trees.stopping import EarlyStopping, best_count
+from lumenfold.models.trees.training import BinnedRows, Fit
 from lumenfold.models.trees.tree import PackedTrees, Tree
+from lumenfold.sources.journal import Journal
 
 FIRST_SEED = 71
-# A pass serves as many trees as it can without building more histogram cells than this.
-MAX_HISTOGRAM_CELLS = 5_500_000
 # Boosting ends once each feature has been offered about this often without any tree splitting.
 FRUITLESS_OFFERS = 5
+# The sections of a booster's journal.
+SEARCH, TREES = "search", "trees"
 
 
-@dataclass(frozen=True)
 class _Labels:
-    mean: float
-    low: float
-    high: float
+    """The labels' counts, means and ranges by fold, and the grids on which their sums are exact."""
+
+    def __init__(self, examples: Examples, loss: str):
+        facts = "count(*)", "coalesce(min(label), 0D)", "coalesce(max(label), 0D)"
+        self.n_rows, low, high = examples.labels.selectExpr(*facts).first()
+        scale = LOSSES[loss].scale(low, high) or 1.0
+        self.grid, self.error_grid = (Grid.up_to(self.n_rows * scale**power) for power in (1, 2))
+        self._origin = max(low, LOSSES[loss].lowest_label)
+        origin, step = sql.double(self._origin), sql.double(self.grid.step)
+        per_fold = (
+            "count(*) AS n_rows",
+            "count(usable) AS n",
+            f"sum(rint((usable - {origin}) / {step})) * {step} AS total",
+            "min(usable) AS low",
+            "max(usable) AS high",
+        )
+        usable = examples.labels.selectExpr("fold", f"if(label < {origin}, NULL, label) AS usable")
+        self._folds = usable.groupBy("fold").agg(*map(F.expr, per_fold)).collect()
+
+    def count(self, fold: int) -> int:
+        return sum(row.n_rows for row in self._folds if row.fold == fold)
+
+    def outside(self, *folds: int | None) -> tuple[float, float, float] | None:
+        """The mean, lowest and highest of the labels that train without ``folds``, if any do."""
+        if not (rest := [row for row in self._folds if row.n and row.fold not in folds]):
+            return None
+        mean = self._origin + sum(row.total for row in rest) / sum(row.n for row in rest)
+        return mean, min(row.low for row in rest), max(row.high for row in rest)
+
+
+def _fit_of(rows: BinnedRows, members: Sequence[Recipe]) -> Fit:
+    return FitByMembers(rows, members) if rows.is_copied else FitByRows(rows)
 
 
-def _training_labels(labelled: DataFrame, n_folds: int) -> dict[int, _Labels]:
-    """For each fold that has training rows, their labels' mean and range."""
-    facts = ("count(*) AS n", "sum(label) AS total", "min(label) AS low", "max(label) AS high")
-    per_fold = sorted(labelled.groupBy("fold").agg(*map(F.expr, facts)).collect())
-    found = {}
-    for fold in range(n_folds):
-        if others := [row for row in per_fold if row.fold != fold]:
-            mean = sum(row.total for row in others) / sum(row.n for row in others)
-            found[fold] = _Labels(mean, min(r.low for r in others), max(r.high for r in others))
-    return found
+def _member(recipe: Recipe, trees: PackedTrees) -> Member:
+    return Member(recipe.fold, recipe.seed, recipe.start, trees)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -63,28 +89,41 @@ class _TreeLearner(Learner):
     def load(self, spark: SparkSession, folder: str) -> TreeModels:
         return TreeModels.load(spark, folder)
 
-    def _grow(
-        self, rows: BinnedRows, members: Mapping[Scorer, Member], tree_no: int
-    ) -> dict[Scorer, Tree]:
-        """One more tree for each member, on its own random share of the features."""
-        n_chosen = min(rows.n_features, max(1, round(self.feature_share * rows.n_features)))
-        growing = {}
-        for scorer, member in members.items():
-            random = np.random.default_rng([member.seed, scorer.fold, tree_no])
-            chosen = np.sort(random.choice(rows.n_features, n_chosen, replace=False))
-            growing[scorer] = GrowingTree(chosen, self.shape)
-        _finish(rows, growing, MAX_HISTOGRAM_CELLS // (n_chosen * self.n_bins))
-        return {scorer: tree.tree() for scorer, tree in growing.items()}
-
-
-def _finish(rows: BinnedRows, growing: Mapping[Scorer, GrowingTree], max_slots: int) -> None:
-    """Grow all the trees to their full size, a level per pass; the earlier trees go first."""
-    while unfinished := [(scorer, tree) for scorer, tree in growing.items() if tree.n_awaited]:
-        n_slots = np.cumsum([tree.n_awaited for _, tree in unfinished])
-        served = unfinished[: max(1, n_slots.searchsorted(max_slots, "right"))]
-        requests = [HistogramRequest(s, t.tree(), t.slots(), t.features) for s, t in served]
-        for (_, tree), histograms in zip(served, rows.histograms(requests)):
-            tree.absorb(histograms)
+    @contextmanager
+    def _binned(self, examples: Examples, labels: _Labels) -> Iterator[BinnedRows]:
+        """The binned rows, shared with other learners that have the same inputs and bins."""
+        inputs = examples.inputs
+        key = BinnedRows, self.n_bins, *inputs.names, *inputs.fill_values.items()
+        with examples.cache as cache:
+            yield cache.get(key, lambda: BinnedRows(examples, self.n_bins, labels.n_rows))
+
+    def _recipe(self, labels: _Labels, loss: str, fold: int, **details: Any) -> Recipe:
+        mean, _, _ = labels.outside(fold, details.get("watched"))
+        return Recipe(
+            fold=fold,
+            start=LOSSES[loss].start(mean),
+            shape=self.shape,
+            feature_share=self.feature_share,
+            loss=loss,
+            grid=labels.grid,
+            error_grid=labels.error_grid,
+            **details,
+        )
+
+
+@dataclass(frozen=True)
+class _Boosted:
+    """Grown members, their folds' watched errors, and how many trees came from a journal."""
+
+    members: list[Member]
+    watch_rmse: dict[int, list[float]]
+    n_reused: int
+
+
+def _until_fruitless(trees: Sequence[Tree], streak: int) -> int | None:
+    """The number of trees up to the first ``streak`` in a row that found no split."""
+    position = bytes(len(tree.left) > 1 for tree in trees).find(bytes(streak))
+    return None if position < 0 else position + streak
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -92,90 +131,133 @@ class BoostedTrees(_TreeLearner):
     """The mean of ``n_seeds`` boosters, each of up to ``n_trees`` trees scaled by ``rate``.
 
     Missing inputs need no filling: every split learns which way they go. Each tree sees a random
-    ``feature_share`` of the inputs, and that is what the seeds vary. Boosting ends sooner once no
-    tree finds a split. With ``stopping``, a trial fit first finds each fold's number of trees.
+    ``feature_share`` of the inputs, and that is what the seeds vary. With ``stopping``, a search
+    first finds each fold's number of trees, and every seed then gets exactly so many from all
+    training rows. Without it, a booster ends sooner only once its trees find no more splits.
+
+    Trees are grown, and saved to a journal, ``save_every`` at a time, which changes no result.
     """
 
     rate: float
     loss: str = "squared"
     n_seeds: int = 1
     stopping: EarlyStopping | None = None
+    save_every: int = 50
 
-    def fit(self, examples: Examples) -> TreeModels:
-        def boost(rows: BinnedRows, members: Sequence[Member]) -> list[Member]:
-            if self.stopping is None:
-                return self._boost(rows, members, {})[0]
-            trials = range(1, self.stopping.n_trials + 1)
-            _, errors = self._boost(rows, members, {}, self.stopping, trials)
-            sizes = {fold: self.stopping.best(measured) for fold, measured in errors.items()}
-            return self._boost(rows, members, sizes)[0]
+    def __post_init__(self):
+        if min(self.n_trees, self.n_seeds, self.save_every) < 1:
+            raise ValueError("A booster needs at least one tree, one seed and one tree per save.")
 
-        return self._fit(examples, boost)
+    def settings(self) -> dict[str, Any]:
+        return {name: value for name, value in super().settings().items() if name != "save_every"}
+
+    def fit(self, examples: Examples) -> TreeModels:
+        return self.resume(examples, None)
+
+    def resume(self, examples: Examples, journal: Journal | None) -> TreeModels:
+        labels = _Labels(examples, self.loss)
+        if not (recipes := self._recipes(labels, examples.n_folds)):
+            return TreeModels(examples.inputs, self.loss, [])
+        with self._binned(examples, labels) as rows:
+            search, counts = _Boosted([], {}, 0), None
+            if self.stopping:
+                trials, patience = self._trials(labels, examples.n_folds), self.stopping.patience
+                search = self._boost(rows, labels, trials, journal, SEARCH, patience=patience)
+                counts = {r.fold: best_count(search.watch_rmse.get(r.fold, [])) for r in recipes}
+            final = self._boost(rows, labels, recipes, journal, TREES, counts=counts)
+        n_reused = search.n_reused + final.n_reused
+        return TreeModels(examples.inputs, self.loss, final.members, search.watch_rmse, n_reused)
+
+    def saved_so_far(self, examples: Examples, journal: Journal) -> TreeModels:
+        """The models that the trees in the journal of an unfinished fit make up."""
+        parts = defaultdict(list)
+        for table in journal.entries(TREES):
+            for member in members_of(table):
+                parts[member.fold, member.seed, member.start].append(member.trees)
+        members = [Member(*key, PackedTrees.joined(trees)) for key, trees in parts.items()]
+        return TreeModels(examples.inputs, self.loss, members)
 
-    def fit_past_best(self, examples: Examples, patience: Patience) -> TreeModels:
-        """Boost each fold until its own held-out error has stopped falling.
+    def fit_past_best(self, examples: Examples, patience: int) -> TreeModels:
+        """Boost each fold until ``patience`` trees in a row have not lowered its held-out error.
 
         This is for a learning curve: models that were stopped like that must not be scored.
         """
-        return self._fit(examples, lambda *given: self._boost(*given, {}, patience)[0])
-
-    def _fit(
-        self, examples: Examples, boost: Callable[[BinnedRows, Sequence[Member]], list[Member]]
-    ) -> TreeModels:
-        loss = LOSSES[self.loss]
-        usable = examples.labels.where(f"label >= {sql.double(loss.lowest_label)}")
-        members = [
-            Member(fold, self.seed + replica, loss.start(labels.mean))
-            for fold, labels in _training_labels(usable, examples.n_folds).items()
+        labels = _Labels(examples, self.loss)
+        recipes = [replace(r, watched=r.fold) for r in self._recipes(labels, examples.n_folds)]
+        if not recipes:
+            return TreeModels(examples.inputs, self.loss, [])
+        with self._binned(examples, labels) as rows:
+            members = self._boost(rows, labels, recipes, patience=patience).members
+        return TreeModels(examples.inputs, self.loss, members)
+
+    def _recipes(self, labels: _Labels, n_folds: int) -> list[Recipe]:
+        return [
+            self._recipe(labels, self.loss, fold, seed=self.seed + replica, rate=self.rate)
+            for fold in range(n_folds)
             for replica in range(self.n_seeds)
+            if labels.outside(fold)
         ]
-        if members:
-            groups = [self.stopping.group] if self.stopping else []
-            batches = examples.batches([*PREDICTION_KEEPS, *groups]).where(
-                lambda batch: pc.greater_equal(batch["label"], loss.lowest_label)
-            )
-            with BinnedRows(batches, examples.inputs, self.n_bins, self.stopping) as rows:
-                members = boost(rows, members)
-        return TreeModels(examples.inputs, self.loss, members)
 
-    def _step(self, tree: Tree) -> Tree:
-        limit = LOSSES[self.loss].largest_step
-        return replace(tree, value=self.rate * tree.value.clip(-limit, limit))
+    def _trials(self, labels: _Labels, n_folds: int) -> list[Recipe]:
+        return [
+            self._recipe(labels, self.loss, fold, seed=self.seed, rate=self.rate, watched=watched)
+            for fold in range(n_folds)
+            for watched in self.stopping.watched(fold, n_folds)
+            if labels.count(watched) and labels.outside(fold, watched)
+        ]
 
     def _boost(
         self,
         rows: BinnedRows,
-        members: Sequence[Member],
-        sizes: Mapping[int, int],
-        patience: Patience | None = None,
-        trials: Sequence[int | None] = (None,),
-    ) -> tuple[list[Member], dict[int, dict[int, float]]]:
-        """The members with their trees, and each fold's measured errors by number of trees.
-
-        ``sizes`` may give a fold fewer trees than ``n_trees``. All ``trials`` share the passes.
+        labels: _Labels,
+        recipes: Sequence[Recipe],
+        journal: Journal | None = None,
+        section: str = TREES,
+        counts: Mapping[int, int] | None = None,
+        patience: int | None = None,
+    ) -> _Boosted:
+        """Grow the members to their folds' ``counts``, or ``patience`` trees past their best.
+
+        Trees that the journal holds are taken from there, and all others are added to it.
         """
-        rows.restart()
-        active = {
-            Scorer(index, member.fold, member.start, self.loss, trial=trial): member
-            for index, (member, trial) in enumerate(product(members, trials))
-        }
-        members = list(active.values())
-        grown, errors, barren = [[] for _ in members], {}, 0
-        for size in range(1, self.n_trees + 1):
-            trees = {s: self._step(t) for s, t in self._grow(rows, active, size - 1).items()}
-            for scorer, tree in trees.items():
-                grown[scorer.index].append(rows.with_value_thresholds(tree))
-            rows.advance({scorer.index: tree for scorer, tree in trees.items()})
-            done = {fold for fold, wanted in sizes.items() if wanted == size}
-            if patience and (size % patience.interval == 0 or size == self.n_trees):
-                for fold, error in rows.errors(list(active)).items():
-                    errors.setdefault(fold, {})[size] = error
-                done |= {fold for fold in errors if patience.has_stalled(errors[fold])}
-            active = {scorer: m for scorer, m in active.items() if scorer.fold not in done}
-            barren = 0 if any(len(tree.left) > 1 for tree in trees.values()) else barren + 1
-            if not active or barren * self.feature_share >= FRUITLESS_OFFERS:
-                break
-        return [replace(m, trees=PackedTrees.of(trees)) for m, trees in zip(members, grown)], errors
+        grown = {recipe: [] for recipe in recipes}
+        goals = {r: counts[r.fold] if counts else patience or self.n_trees for r in recipes}
+        saved, watch_rmse, n_reused = journal.entries(section) if journal else iter(()), {}, 0
+
+        def next_trees(recipe: Recipe) -> range:
+            return range(len(grown[recipe]), min(goals[recipe], self.n_trees))[: self.save_every]
+
+        with _fit_of(rows, recipes) as fit:
+            while orders := {r: numbers for r in recipes if (numbers := next_trees(r))}:
+                if (entry := next(saved, None)) is not None:
+                    fresh = {r: m.trees for r, m in zip(recipes, members_of(entry), strict=True)}
+                    fit.replay({recipe: rows.bins.for_bins(fresh[recipe]) for recipe in orders})
+                    n_reused += sum(map(len, fresh.values()))
+                else:
+                    fresh = dict.fromkeys(recipes, PackedTrees.of([]))
+                    fresh |= {r: rows.bins.for_values(t) for r, t in fit.grow(orders).items()}
+                    if journal:
+                        journal.append(section, members_table(map(_member, fresh, fresh.values())))
+                for recipe in orders:
+                    grown[recipe] += fresh[recipe]
+
+                if patience:
+                    watch_rmse |= _pooled_rmse(fit.errors(), labels)
+                    goals = {r: best_count(watch_rmse[r.fold]) + patience for r in recipes}
+                elif not counts:
+                    streak = math.ceil(FRUITLESS_OFFERS / self.feature_share)
+                    goals = {r: _until_fruitless(grown[r], streak) or self.n_trees for r in recipes}
+        members = [_member(r, PackedTrees.of(trees[: goals[r]])) for r, trees in grown.items()]
+        return _Boosted(members, watch_rmse, n_reused)
+
+
+def _pooled_rmse(errors: Mapping[Recipe, np.ndarray], labels: _Labels) -> dict[int, list[float]]:
+    """Per fold, the error over all rows that its members watch, at each number of trees."""
+    totals, n_rows = defaultdict(float), defaultdict(int)
+    for recipe, squared in errors.items():
+        totals[recipe.fold] += squared
+        n_rows[recipe.fold] += labels.count(recipe.watched)
+    return {fold: np.sqrt(totals[fold] / max(n, 1)).tolist() for fold, n in n_rows.items()}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -187,23 +269,20 @@ class RandomForest(_TreeLearner):
     """
 
     def fit(self, examples: Examples) -> TreeModels:
-        labels = _training_labels(examples.labels, examples.n_folds)
-        members = [
-            Member(fold, self.seed + fold * self.n_trees + number, start=0.0)
-            for fold in labels
-            for number in range(self.n_trees)
+        labels, members = _Labels(examples, "squared"), []
+        recipes = [
+            self._recipe(labels, "squared", fold, seed=seed + fold * self.n_trees, bootstrap=True)
+            for fold in range(examples.n_folds)
+            for seed in range(self.seed, self.seed + self.n_trees)
+            if labels.outside(fold)
         ]
-        # Trees are grown on centred labels, which keeps the histograms precise.
-        by_scorer = {
-            Scorer(index, member.fold, labels[member.fold].mean, "squared", member.seed): member
-            for index, member in enumerate(members)
-        }
-        if members:
-            with BinnedRows(examples.training_batches(), examples.inputs, self.n_bins) as rows:
-                for scorer, tree in self._grow(rows, by_scorer, tree_no=0).items():
-                    known = labels[scorer.fold]
-                    means = (known.mean + tree.value).clip(known.low, known.high)
-                    tree = rows.with_value_thresholds(replace(tree, value=means))
-                    finished = PackedTrees.of([tree])
-                    members[scorer.index] = replace(by_scorer[scorer], trees=finished)
+        if recipes:
+            with self._binned(examples, labels) as rows, _fit_of(rows, recipes) as fit:
+                grown = fit.grow(dict.fromkeys(recipes, range(1)))
+        for recipe in recipes:
+            # Trees are grown on centred labels, which keeps the histograms precise.
+            (tree,) = rows.bins.for_values(grown[recipe])
+            mean, low, high = labels.outside(recipe.fold)
+            tree = replace(tree, value=(mean + tree.value).clip(low, high))
+            members.append(Member(recipe.fold, recipe.seed, 0.0, PackedTrees.of([tree])))
         return TreeModels(examples.inputs, "squared", members)

@@ -7,9 +7,29 @@ so that a single scatter-add builds both halves of a histogram.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 
+# Of a double's 53 bits, a few are spared for terms that exceed their expected size.
+SUM_BITS = 50
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Multiples of a power of two. Sums of them are exact, and so the same in any order."""
+
+    step: float
+
+    @classmethod
+    def up_to(cls, largest_sum: float) -> Grid:
+        """The finest grid that can hold sums of this size."""
+        return cls(math.ldexp(1, math.frexp(largest_sum)[1] - SUM_BITS))
+
+    def round(self, values: np.ndarray) -> np.ndarray:
+        """The nearest points of the grid."""
+        return np.rint(values * (1 / self.step)) * self.step
+
 
 class SquaredError:
     """The summed trees are the prediction."""
@@ -17,15 +37,20 @@ class SquaredError:
     lowest_label = -math.inf
     largest_step = math.inf
 
+    @staticmethod
+    def scale(low: float, high: float) -> float:
+        """The size to expect of derivatives and errors, given the labels' range."""
+        return high - low
+
     @staticmethod
     def start(mean_label: float) -> float:
         """The best score before any tree."""
         return mean_label
 
     @staticmethod
-    def derivatives(labels: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    def derivatives(labels: np.ndarray, scores: np.ndarray, grid: Grid) -> np.ndarray:
         """Gradient plus ``1j`` times curvature, per row."""
-        return (scores - labels) + 1j
+        return grid.round(scores - labels) + 1j
 
     @staticmethod
     def output(scores: np.ndarray) -> np.ndarray:
@@ -40,15 +65,20 @@ class PoissonDeviance:
     # Newton steps overshoot where the prediction is far below the label.
     largest_step = 1.0
 
+    @staticmethod
+    def scale(low: float, high: float) -> float:
+        """The size to expect of derivatives and errors, given the labels' range."""
+        return high - min(low, 0)
+
     @staticmethod
     def start(mean_label: float) -> float:
         """The best score before any tree, finite even if all labels are 0."""
         return math.log(max(mean_label, 1e-9))
 
     @staticmethod
-    def derivatives(labels: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    def derivatives(labels: np.ndarray, scores: np.ndarray, grid: Grid) -> np.ndarray:
         """Gradient plus ``1j`` times curvature, per row."""
-        return np.exp(scores) * (1 + 1j) - labels
+        return grid.round(np.exp(scores)) * (1 + 1j) - grid.round(labels)
 
     @staticmethod
     def output(scores: np.ndarray) -> np.ndarray:

@@ -2,52 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pandas.util import hash_array
 
-from lumenfold.models.base import folds_of
-from lumenfold.schema import ALWAYS_TRAIN
 
-UNWATCHED = 0
-
-
-@dataclass(frozen=True, kw_only=True)
-class Patience:
-    """Measure an error every ``interval`` trees, and go on for ``patience`` past its lowest."""
-
-    interval: int = 10
-    patience: int = 100
-
-    @staticmethod
-    def best(errors: Mapping[int, float]) -> int:
-        """The fewest trees with the lowest of ``errors``, which are by rising number of trees."""
-        return min(errors, key=errors.__getitem__)
-
-    def has_stalled(self, errors: Mapping[int, float]) -> bool:
-        """Whether the patience has run out."""
-        return bool(errors) and max(errors) - self.best(errors) >= self.patience
+def best_count(errors: Sequence[float]) -> int:
+    """The fewest trees with the lowest of ``errors``, which start at no trees; 0 if empty."""
+    return int(np.argmin(errors)) if len(errors) else 0
 
 
 @dataclass(frozen=True)
-class EarlyStopping(Patience):
-    """Count each fold's trees in a trial fit that watches a ``share`` of the training groups.
+class EarlyStopping:
+    """Find each fold's number of trees by a search that never sees the fold.
 
-    ``group`` is a whole-number column, such as the place. With few groups one share is a noisy
-    judge; then let ``n_trials`` each watch another share, and their errors are pooled. Groups are
-    kept from a trial only: the model itself is then fitted on all training rows.
+    The search, with one seed, watches the next fold and trains on the others. It measures its
+    error after every tree, and ends once ``patience`` trees in a row bring no new minimum. With few
+    places one fold is a noisy judge; then let ``n_trials`` each watch another fold, and their
+    errors are pooled. Guessed labels always train and are never watched.
     """
 
-    group: str
-    share: float = 0.1
+    patience: int = 50
     n_trials: int = 1
 
-    def watches(self, batch: pa.RecordBatch) -> np.ndarray:
-        """The trial, from 1, that each row judges. Guessed labels always train and judge none."""
-        draws = hash_array(batch[self.group].fill_null(0).to_numpy()) / 2.0**64
-        trials = np.searchsorted(self.share * np.arange(self.n_trials + 1), draws, "right")
-        judges = (trials <= self.n_trials) & (folds_of(batch) != ALWAYS_TRAIN)
-        return np.where(judges, trials, UNWATCHED).astype(np.min_scalar_type(self.n_trials))
+    def __post_init__(self):
+        if min(self.patience, self.n_trials) < 1:
+            raise ValueError("A search needs at least one trial and the patience for one tree.")
+
+    def watched(self, fold: int, n_folds: int) -> list[int]:
+        """The folds that the trials of ``fold`` watch."""
+        if n_folds < max(3, self.n_trials + 1):
+            raise ValueError("A search needs at least three folds, and more folds than trials.")
+        return [(fold + step) % n_folds for step in range(1, self.n_trials + 1)]

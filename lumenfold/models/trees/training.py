@@ -1,58 +1,40 @@
-"""The distributed side of growing trees: cached blocks, and one pass over them per level.
+"""The distributed side of growing trees: the binned rows, and the members' scores beside them.
 
-The trees of all folds and seeds share each pass. This is the one place that uses an RDD: the
-blocks are NumPy arrays that are read hundreds of times, and a DataFrame would copy them through
-its row format and plan a new query for every level.
+Trees are the one place that uses RDDs: the blocks are NumPy arrays that are read thousands of
+times, and a DataFrame would copy them through its row format and plan a new query for each pass.
 """
 
 from __future__ import annotations
 
-import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import replace
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, CPickleSerializer, StorageLevel
-
-from lumenfold.models.trees.blocks import (
-    Block,
-    HistogramRequest,
-    Histograms,
-    Scorer,
-    bin_rows,
-    count_histograms,
-)
-from lumenfold.models.trees.stopping import EarlyStopping
-from lumenfold.models.trees.tree import LEAF, Tree
-from lumenfold.operators.batches import Batches
-from lumenfold.operators.feature_set import FeatureSet
-from lumenfold.operators.sketch import RankSketch
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from lumenfold.models.base import Examples
+from lumenfold.models.trees.binning import Bins
+from lumenfold.models.trees.blocks import Block, bin_rows
+from lumenfold.models.trees.recipes import Recipe, Standing
+from lumenfold.models.trees.tree import PackedTrees
 from lumenfold.runtime import shared_folder
 from lumenfold.sources import storage
 
-SKETCH_POINTS_PER_BIN = 4
-# Histograms are summed in a tree of shuffles, about this many at a time.
-HISTOGRAM_FAN_IN = 8
-# The scores are checkpointed after this many trees, which bounds the cost of a lost executor.
+# Session setting for the largest table of binned rows that is copied to several tasks. A row takes
+# a byte per feature, and ROW_BYTES for its label, scores and derivatives.
+COPY_BYTES_SETTING = "spark.lumenfold.maxCopiedBinBytes"
+MAX_COPIED_BYTES = 2**27
+ROW_BYTES = 128
+MAX_COPIES = 32
+# The scores are checkpointed after this many changes, which bounds the cost of a lost executor.
 CHECKPOINT_INTERVAL = 10
 
-
-def _bin_edges(rows: Batches, inputs: FeatureSet, n_value_bins: int) -> list[np.ndarray]:
-    """Per feature, rising upper edges of about equally filled bins; the last is infinite."""
-    size = SKETCH_POINTS_PER_BIN * n_value_bins
-    sketch = rows.summarize(lambda b: RankSketch.of(inputs.matrix(b), size), RankSketch.merge)
-    inner = sketch.points[:, SKETCH_POINTS_PER_BIN - 1 : -1 : SKETCH_POINTS_PER_BIN]
-    return [np.append(np.unique(points[np.isfinite(points)]), np.inf) for points in inner]
-
-
-def _add_histograms(first: list[list[Histograms]], second: list[list[Histograms]]) -> list[list]:
-    """Gather the results of tasks, and sum them per request whenever enough have come together."""
-    if len(results := first + second) <= HISTOGRAM_FAN_IN:
-        return results
-    return [[Histograms.of(Histograms.total(parts)) for parts in zip(*results)]]
+Standings = Mapping[Recipe, Standing]
 
 
 def _cached(values: RDD, checkpoint: bool = False) -> RDD:
@@ -65,106 +47,127 @@ def _cached(values: RDD, checkpoint: bool = False) -> RDD:
     return values.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
+def _copies(packed: DataFrame, n_copies: int) -> RDD:
+    """``n_copies`` partitions that each hold all of ``packed`` as one block."""
+
+    def merge(rows: Iterable[Row]) -> Iterator[Block]:
+        yield Block.pack(pickle.loads(row.block).unpacked() for row in rows)
+
+    copied = packed.withColumn("copy", F.expr(f"explode(sequence(0, {n_copies - 1}))"))
+    return copied.repartitionById(n_copies, "copy").rdd.mapPartitions(merge)
+
+
 class BinnedRows:
-    """Labelled rows, binned and cached on the executors for the length of a ``with`` block.
+    """The ``n_rows`` labelled rows of some examples, binned, cached and checkpointed until closed.
 
-    The bins are cached and checkpointed once. Only the scores, in a second RDD that is zipped to
-    them, are written anew for each tree.
+    Any number of fits can read them at once. If they are measured to be small, then ``is_copied``,
+    and every partition holds them all.
     """
 
-    def __init__(
-        self, rows: Batches, inputs: FeatureSet, n_bins: int, stopping: EarlyStopping | None = None
-    ):
-        if not 3 <= n_bins <= 255:
-            raise ValueError("Trees take 3 to 255 bins, one of them for missing values.")
-        self._spark = rows.frame.sparkSession
-        self.n_features, self.n_bins = len(inputs.names), n_bins
-        self._edges = edges = _bin_edges(rows, inputs, n_bins - 1)
+    def __init__(self, examples: Examples, n_bins: int, n_rows: int):
+        self.spark = spark = examples.rows.sparkSession
+        rows, inputs = examples.training_batches(), examples.inputs
+        self.bins = bins = Bins.fit(rows, inputs, n_bins)
+        limit = int(spark.conf.get(COPY_BYTES_SETTING, str(MAX_COPIED_BYTES)))
+        self.is_copied = n_rows * (len(inputs.names) + ROW_BYTES) <= limit
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in bin_rows(batches, inputs, edges, stopping):
+            for block in bin_rows(batches, inputs, bins):
                 yield pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
 
-        shared_folder(self._spark)
-        packed = rows.map(pack, "block binary").rdd
-        self._blocks = _cached(packed.map(lambda row: pickle.loads(row.block)), checkpoint=True)
-        self._scores: RDD | None = None
+        shared_folder(spark)
+        packed = rows.map(pack, "block binary")
+        if self.is_copied:
+            blocks = _copies(packed, min(spark.sparkContext.defaultParallelism, MAX_COPIES))
+        else:
+            blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
+        self.blocks = _cached(blocks, checkpoint=True)
+        # Counted on the JVM's side, which spares the workers a reading of the blocks.
+        self.blocks._jrdd.count()
+
+    def close(self) -> None:
+        """Free the cache and the checkpoint."""
+        self.blocks.unpersist()
+        storage.remove_own(self.spark, self.blocks.getCheckpointFile())
+
+
+def _with_trees(
+    trees: Mapping[Recipe, PackedTrees], task: int, block: Block, standings: Standings
+) -> Standings:
+    return {r: standings.get(r, Standing()).after(more, block, r) for r, more in trees.items()}
+
+
+def _add_errors(first: Mapping, second: Mapping) -> dict[Recipe, np.ndarray]:
+    return {recipe: first.get(recipe, 0) + second.get(recipe, 0) for recipe in first | second}
+
+
+class Fit(ABC):
+    """The growth of some members over binned rows, for the length of a ``with`` block.
+
+    Their standings are a second RDD that is zipped to the blocks. Only that is written anew when
+    trees are added, and only for the members that got some. Thresholds are bin numbers throughout.
+    """
+
+    def __init__(self, rows: BinnedRows):
+        self._spark, self._blocks = rows.spark, rows.blocks
+        self._n_features, self._n_bins = rows.bins.edges.shape
+        self._standings: RDD | None = None
         self._superseded: list[RDD | None] = []
         self._checkpoint: str | None = None
-        self._n_advances = 0
+        self._n_changes = 0
 
-    def __enter__(self) -> BinnedRows:
+    def __enter__(self) -> Fit:
         return self
 
     def __exit__(self, *_) -> None:
-        self.restart()
-        self._blocks.unpersist()
-        if self._blocks.isCheckpointed():
-            storage.remove_own(self._spark, self._blocks.getCheckpointFile())
-
-    def restart(self) -> None:
-        """Forget all scores."""
-        self._superseded.append(self._scores)
-        self._scores = None
-        self._free_superseded()
+        for standings in filter(None, [*self._superseded, self._standings]):
+            standings.unpersist()
         self._keep_only_checkpoint(None)
 
+    @abstractmethod
+    def grow(self, orders: Mapping[Recipe, range]) -> dict[Recipe, PackedTrees]:
+        """Grow and add the trees with the given numbers for each member."""
+
+    def replay(self, trees: Mapping[Recipe, PackedTrees]) -> None:
+        """Add trees that were grown earlier."""
+        self._change(self._adding(trees))
+        self._standings._jrdd.count()
+        self._free_superseded()
+
+    def errors(self) -> dict[Recipe, np.ndarray]:
+        """Of the members that got trees last, the watched squared error at each number of trees."""
+        per_block = self._standings.map(lambda each: {r: s.errors for r, s in each.items()})
+        totals = per_block.treeReduce(_add_errors)
+        self._free_superseded()
+        return totals
+
+    def _adding(self, trees: Mapping[Recipe, PackedTrees]) -> Callable[..., Standings]:
+        return partial(_with_trees, trees)
+
+    def _with_standings(self) -> RDD:
+        if self._standings is None:
+            return self._blocks.map(lambda block: (block, {}))
+        return self._blocks.zip(self._standings)
+
+    def _change(self, change: Callable[[int, Block, Standings], Standings]) -> None:
+        """Derive new standings from a task's number, a block and its standings, in the next job."""
+        changed = self._with_standings().mapPartitionsWithIndex(
+            lambda task, pairs: (change(task, *pair) for pair in pairs)
+        )
+        self._superseded.append(self._standings)
+        self._n_changes += 1
+        self._standings = _cached(changed, checkpoint=self._n_changes % CHECKPOINT_INTERVAL == 0)
+
     def _free_superseded(self) -> None:
-        for scores in filter(None, self._superseded):
-            scores.unpersist()
+        """To be called once a job has computed the current standings."""
+        if self._superseded and self._standings.isCheckpointed():
+            self._keep_only_checkpoint(self._standings.getCheckpointFile())
+        for standings in filter(None, self._superseded):
+            standings.unpersist()
         self._superseded.clear()
 
     def _keep_only_checkpoint(self, newest: str | None) -> None:
-        """Remove the scores that this object checkpointed before, which nothing reads any more."""
+        """Remove the standings that this fit checkpointed before, which nothing reads any more."""
         if self._checkpoint not in (None, newest):
             storage.remove_own(self._spark, self._checkpoint)
         self._checkpoint = newest
-
-    def _scored_blocks(self) -> RDD:
-        if self._scores is None:
-            return self._blocks
-        return self._blocks.zip(self._scores).map(lambda pair: replace(pair[0], scores=pair[1]))
-
-    def _pass(self, per_task: Callable, add: Callable):
-        """Add up what ``per_task`` makes of each task's blocks, then free the earlier scores."""
-        levels = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), HISTOGRAM_FAN_IN))
-        results = self._scored_blocks().mapPartitions(lambda some: [per_task(some)])
-        total = results.treeReduce(add, levels)
-        if self._superseded and self._scores.isCheckpointed():
-            self._keep_only_checkpoint(self._scores.getCheckpointFile())
-        self._free_superseded()
-        return total
-
-    def histograms(self, requests: Sequence[HistogramRequest]) -> list[np.ndarray]:
-        """One pass: for each request, the histograms of all rows as slots by features by bins."""
-        count = partial(count_histograms, requests=requests, n_bins=self.n_bins)
-        results = self._pass(lambda blocks: [count(blocks)], _add_histograms)
-        return [Histograms.total(parts).swapaxes(0, 1).copy() for parts in zip(*results)]
-
-    def errors(self, scorers: Sequence[Scorer]) -> dict[int, float]:
-        """One pass: per fold, its members' mean squared error on the rows that judge them."""
-
-        def per_task(blocks: Iterable[Block]) -> np.ndarray:
-            sums = np.zeros((max(scorer.fold for scorer in scorers) + 1, 2))
-            for block in blocks:
-                for scorer in scorers:
-                    sums[scorer.fold] += block.squared_error(scorer)
-            return sums
-
-        totals = self._pass(per_task, np.add).tolist()
-        return {fold: error / n for fold, (error, n) in enumerate(totals) if n}
-
-    def advance(self, trees: Mapping[int, Tree]) -> None:
-        """Add a tree to the scores of each member given; the next pass carries this out."""
-        scores = self._scored_blocks().map(lambda block: block.advanced(trees))
-        self._superseded.append(self._scores)
-        self._n_advances += 1
-        self._scores = _cached(scores, checkpoint=self._n_advances % CHECKPOINT_INTERVAL == 0)
-
-    def with_value_thresholds(self, tree: Tree) -> Tree:
-        """The same tree for raw feature values instead of bin numbers."""
-        thresholds = [
-            0.0 if feature == LEAF else self._edges[feature][last_left_bin - 1]
-            for feature, last_left_bin in zip(tree.feature.tolist(), tree.threshold.tolist())
-        ]
-        return replace(tree, threshold=np.array(thresholds))

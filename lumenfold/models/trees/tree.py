@@ -1,14 +1,27 @@
-"""A regression tree as parallel arrays, with one entry per node."""
+"""Regression trees as parallel arrays, with one entry per node."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 
 LEAF = -1
+LARGEST = np.finfo(np.float32).max
+# About so many pairs of a tree and a row descend together; their state fits a processor's cache.
+TILE_PAIRS, MIN_TILE_ROWS = 2**15, 32
+
+
+def as_compared(values: np.ndarray) -> np.ndarray:
+    """A copy of ``values`` as trees compare them: finite or NaN, and in single precision.
+
+    Derived features vary in their last bits from run to run, which must not change a model.
+    """
+    with np.errstate(over="ignore"):
+        narrowed = values.astype(np.float32)
+    return narrowed.clip(-LARGEST, LARGEST, out=narrowed)
 
 
 @dataclass(frozen=True)
@@ -26,25 +39,11 @@ class Tree:
     value: np.ndarray
     gain: np.ndarray
 
-    def leaves(self, goes_right: Callable[[int], np.ndarray], n_rows: int) -> np.ndarray:
-        """Each row's leaf, given every row's answer to a node's question.
-
-        Asking all rows at every node is a few narrow vector operations, which is quicker than
-        following each row down its own path.
-        """
-        at = np.zeros(n_rows, dtype=np.min_scalar_type(len(self.left)))
-        for node in np.flatnonzero(self.left != LEAF).tolist():
-            at += (at == node) * (goes_right(node) + at.dtype.type(self.left[node] - node))
-        return at
-
-    def predict(self, column: Callable[[int], np.ndarray], n_rows: int) -> np.ndarray:
-        """The leaf value of each row; ``column`` gives a feature's values, NaN where missing."""
 
-        def goes_right(node: int) -> np.ndarray:
-            values, threshold = column(self.feature[node]), self.threshold[node]
-            return ~(values <= threshold) if self.missing_right[node] else values > threshold
-
-        return self.value[self.leaves(goes_right, n_rows)]
+def _end_to_end(trees: Sequence[Tree]) -> Tree:
+    kinds = np.int32, float, bool, np.int32, float, float
+    fields = zip(kinds, *(vars(tree).values() for tree in trees))
+    return Tree(*(np.hstack([np.empty(0, kind), *parts], dtype=kind) for kind, *parts in fields))
 
 
 @dataclass(frozen=True)
@@ -56,10 +55,19 @@ class PackedTrees:
 
     @classmethod
     def of(cls, trees: Sequence[Tree]) -> PackedTrees:
-        """Pack one tree or more."""
-        joined = map(np.concatenate, zip(*(vars(tree).values() for tree in trees)))
-        narrowed = (part.astype(np.int32) if part.dtype.kind == "i" else part for part in joined)
-        return cls(Tree(*narrowed), np.cumsum([len(tree.left) for tree in trees]))
+        """Pack any number of trees."""
+        return cls(_end_to_end(trees), np.cumsum([len(tree.left) for tree in trees], dtype=int))
+
+    @classmethod
+    def joined(cls, parts: Sequence[PackedTrees]) -> PackedTrees:
+        """The trees of one part or more, in order."""
+        sizes = np.concatenate([part.sizes for part in parts])
+        return cls(_end_to_end([part.nodes for part in parts]), sizes.cumsum())
+
+    @property
+    def sizes(self) -> np.ndarray:
+        """The number of nodes in each tree."""
+        return np.diff(self.ends, prepend=0)
 
     def __len__(self) -> int:
         return len(self.ends)
@@ -67,3 +75,34 @@ class PackedTrees:
     def __iter__(self) -> Iterator[Tree]:
         for start, end in pairwise([0, *self.ends.tolist()]):
             yield Tree(*(part[start:end] for part in vars(self.nodes).values()))
+
+    def leaf_values(self, matrix: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """For one stretch of the rows after another, their leaves' values as trees by rows.
+
+        All trees descend a level at a time, so the number of array operations follows their depth
+        and not their count. A leaf leads to itself.
+        """
+        nodes, n_rows = self.nodes, len(matrix)
+        roots, splits = self.ends - self.sizes, nodes.left != LEAF
+        left = np.where(splits, nodes.left + roots.repeat(self.sizes), np.arange(len(splits)))
+        threshold = np.where(splits, nodes.threshold, np.inf).astype(np.float32)
+        depth, level = 0, roots
+        while len(level := left[level[splits[level]]]):
+            depth, level = depth + 1, np.append(level, level + 1)
+
+        # A feature is copied for each way that its missing values go, with an infinity for them.
+        asked = (2 * nodes.feature + nodes.missing_right)[splits]
+        copies, copy_of_split = np.unique(asked, return_inverse=True)
+        values = as_compared(matrix.T[copies // 2])
+        infinities = np.where(copies % 2, np.inf, -np.inf).astype(np.float32)
+        np.copyto(values, infinities[:, None], where=np.isnan(values))
+        first_value = np.zeros(len(splits), int)
+        first_value[splits] = copy_of_split * n_rows
+
+        step = max(MIN_TILE_ROWS, TILE_PAIRS // max(len(self), 1))
+        for start in range(0, n_rows, step):
+            rows = np.arange(start, min(start + step, n_rows))
+            at = roots[:, None].repeat(len(rows), axis=1)
+            for _ in range(depth):
+                at = left.take(at) + (values.take(first_value.take(at) + rows) > threshold.take(at))
+            yield slice(start, start + step), nodes.value.take(at)

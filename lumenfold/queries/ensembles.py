@@ -13,6 +13,8 @@ from lumenfold.models.base import Examples
 from lumenfold.models.presets import QUICK_TREES
 from lumenfold.models.ridge import Ridge
 from lumenfold.models.runner import fit_and_save
+from lumenfold.models.trees.ensemble import TreeModels
+from lumenfold.models.trees.stopping import EarlyStopping
 from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.operators.imputation import exact_medians
 from lumenfold.plans.examples import median_filled
@@ -34,9 +36,9 @@ BASE_MODELS = ("forest", "gbm_count", "gbm_deep", "gbm_leaf", "kernel_bag", "lin
 BASE_INPUTS = FeatureSet.of(*BASE_MODELS)
 STACKED_COLUMNS = ("row_id", "is_train", "fold", "label")
 WEIGHTS_ALPHA = 10.0
-# A stacker has few inputs and needs few trees, so its trials are measured often and end soon.
+# A stacker has few inputs and needs few trees, so every other fold can be watched in turn.
 STOPPING_RATE = 0.2
-STOPPING = replace(presets.WATCH_PLACES, share=0.2, n_trials=5, interval=3, patience=6)
+STOPPING = EarlyStopping(patience=6, n_trials=N_FOLDS - 1)
 
 
 def read_store(spark: SparkSession, data_dir: str) -> PredictionStore:
@@ -180,17 +182,34 @@ def stacked_ridge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, terms, "fold int, term string, weight double")
 
 
-def _stack_with_trees(examples: Examples, output: str | None, n_trees: int) -> DataFrame:
+def _tree_stacker(examples: Examples, output: str | None, n_trees: int | None) -> TreeModels:
     folder = output or new_run_folder(examples.rows.sparkSession, "stacked_trees")
-    learner = presets.shortened(presets.STACKING_BOOSTER, n_trees)
-    return fit_and_save(learner, examples, folder).predict(examples, STACKED_COLUMNS)
+    full = presets.STACKING_BOOSTER
+    learner = presets.stopping_early(full) if n_trees is None else presets.shortened(full, n_trees)
+    return fit_and_save(learner, examples, folder)
 
 
 def stacked_trees(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_trees: int = QUICK_TREES
+    spark: SparkSession, data_dir: str, output: str | None = None, n_trees: int | None = None
+) -> DataFrame:
+    """Stack the base models with boosted trees on their out-of-fold predictions.
+
+    The booster runs at full size and finds its own number of trees, unless ``n_trees`` shortens it.
+    """
+    examples = _stacking_examples(read_store(spark, data_dir))
+    return _tree_stacker(examples, output, n_trees).predict(examples, STACKED_COLUMNS)
+
+
+def stacked_trees_search(
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stack the base models with boosted trees on their out-of-fold predictions."""
-    return _stack_with_trees(_stacking_examples(read_store(spark, data_dir)), output, n_trees)
+    """How :func:`stacked_trees` found each fold's number of trees, and how well it then does.
+
+    ``watch_rmse`` lists the error on the next fold at every number of trees from 0.
+    """
+    examples = _stacking_examples(read_store(spark, data_dir))
+    models = _tree_stacker(examples, output, n_trees=None)
+    return models.search_report(models.predict(examples), N_FOLDS)
 
 
 def stacked_trees_early_stopping(
@@ -217,4 +236,4 @@ def stacked_trees_with_features(
     features = derive_features(rows).arranged_as(STANDARD_FEATURES)
     examples = median_filled(Examples(rows, features.found, features.add_to))
     both = examples.with_inputs(BASE_INPUTS + examples.inputs)
-    return _stack_with_trees(both, output, n_trees)
+    return _tree_stacker(both, output, n_trees).predict(both, STACKED_COLUMNS)

@@ -26,6 +26,7 @@ from lumenfold.operators.profile import profile_features
 from lumenfold.operators.skew import KeySlices
 from lumenfold.operators.steps import FeatureStep, checked_chain
 from lumenfold.plans.examples import IS_TRAIN, RAW_INPUTS
+from lumenfold.operators.stored_batches import StoredBatches
 from lumenfold.plans.experiment import export_features, load_delivery
 from lumenfold.plans.features import (
     SATURATION,
@@ -222,7 +223,8 @@ def feature_fill_values(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output or new_run_folder(spark, "feature_fill_values")
     rows = _standard_features(spark, data_dir)
-    batches = Batches.of(rows, [*ROW_KEY, PLACE, *STANDARD_FEATURES.columns]).materialized()
+    wide = Batches.of(rows, [*ROW_KEY, PLACE, *STANDARD_FEATURES.columns])
+    batches = StoredBatches(wide, ROW_KEY).batches
     medians, profiles = concurrently(
         spark,
         lambda: exact_medians(batches.where(IS_TRAIN), STANDARD_FEATURES),

@@ -9,8 +9,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, closing
 from pathlib import Path
 from typing import Any, TypeVar
 from urllib.parse import unquote
@@ -110,6 +111,37 @@ def once(compute: Callable[[], Result]) -> Callable[[], Result]:
     return result
 
 
+class SharedCache:
+    """Costly things with a ``close`` method, each built once for all threads that ask for it.
+
+    They live for as long as any ``with`` block on the cache is open.
+    """
+
+    def __init__(self) -> None:
+        self._lock, self._built = threading.Lock(), ExitStack()
+        self._entries: dict[Hashable, Callable[[], Any]] = {}
+        self._n_users = 0
+
+    def __enter__(self) -> SharedCache:
+        with self._lock:
+            self._n_users += 1
+        return self
+
+    def __exit__(self, *_) -> None:
+        with self._lock:
+            self._n_users -= 1
+            if not self._n_users:
+                self._entries.clear()
+                self._built.close()
+
+    def get(self, key: Hashable, build: Callable[[], Result]) -> Result:
+        """What was built for ``key``, or else a new one."""
+        entry = once(lambda: self._built.enter_context(closing(build())))
+        with self._lock:
+            entry = self._entries.setdefault(key, entry)
+        return entry()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per application."""
     context = spark.sparkContext

@@ -1,6 +1,7 @@
 """Boosted trees and forests: against a naive tree grower, and by held-out accuracy."""
 
 from dataclasses import replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 
 from lumenfold.models import presets
 from lumenfold.models.base import MODEL_BYTES_SETTING, Examples
-from lumenfold.models.runner import cross_predict, fit_and_save
-from lumenfold.models.trees import learners, training
+from lumenfold.models.runner import cross_predict, fit_and_save, journal_folder, run_model
+from lumenfold.models.trees import by_members, by_rows, training
+from lumenfold.models.trees.ensemble import members_table
 from lumenfold.models.trees.growth import TreeShape
 from lumenfold.models.trees.learners import BoostedTrees, RandomForest
 from lumenfold.models.trees.stopping import EarlyStopping
 from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.plans.stack import STANDARD_MODELS
 from lumenfold.queries import ensembles, models
+from lumenfold.sources.journal import Journal
 from tests import brute_force
 from tests.helpers import assert_close, assert_same_rows, in_file_order, to_frame
 
@@ -51,6 +54,20 @@ def examples(spark, data):
     return Examples(spark.createDataFrame(pa.table(table)), inputs, n_folds=3)
 
 
+@pytest.fixture
+def spread_rows(spark):
+    """Make every table count as too large to copy."""
+    spark.conf.set(training.COPY_BYTES_SETTING, "0")
+    yield
+    spark.conf.unset(training.COPY_BYTES_SETTING)
+
+
+@pytest.fixture(params=["copied", "spread"])
+def either_plan(request):
+    if request.param == "spread":
+        request.getfixturevalue("spread_rows")
+
+
 def naive_tree(x, gradients, curvatures, shape):
     """Each row's Newton step from a tree that always makes the best of all possible splits."""
 
@@ -81,22 +98,45 @@ def naive_tree(x, gradients, curvatures, shape):
     return sum(rows * step for (_, rows), step in zip(leaves, steps))
 
 
-def naive_booster(data, learner):
-    x, labels, folds = data
-    predictions = np.empty(N_ROWS)
+def naive_stages(x, labels, trains, learner):
+    """All rows' predictions after no tree, one tree, and so on."""
     poisson = learner.loss == "poisson"
     link, output = (np.log, np.exp) if poisson else (np.asarray, np.asarray)
+    scores = np.full(N_ROWS, link(labels[trains].mean()))
+    yield output(scores)
+    for _ in range(learner.n_trees):
+        curvatures = (output(scores) if poisson else 1.0) * trains
+        step = naive_tree(x, (output(scores) - labels) * trains, curvatures, learner.shape)
+        scores = scores + learner.rate * (step.clip(-1, 1) if poisson else step)
+        yield output(scores)
+
+
+def naive_booster(data, learner, counts=None):
+    x, labels, folds = data
+    predictions = np.empty(N_ROWS)
     for fold in range(3):
-        trains = folds != fold
-        scores = np.full(N_ROWS, link(labels[trains].mean()))
-        for _ in range(learner.n_trees):
-            curvatures = (output(scores) if poisson else 1.0) * trains
-            step = naive_tree(x, (output(scores) - labels) * trains, curvatures, learner.shape)
-            scores += learner.rate * (step.clip(-1, 1) if poisson else step)
-        predictions[~trains] = output(scores)[~trains]
+        stages = naive_stages(x, labels, folds != fold, learner)
+        *_, last = islice(stages, counts[fold] + 1 if counts else None)
+        predictions[folds == fold] = last[folds == fold]
     return predictions
 
 
+def naive_search(data, learner, fold):
+    x, labels, folds = data
+    watched, errors = folds == (fold + 1) % 3, []
+    for predicted in naive_stages(x, labels, (folds != fold) & ~watched, learner):
+        errors.append(np.sqrt(np.mean((predicted - labels)[watched] ** 2)))
+        if len(errors) > np.argmin(errors) + learner.stopping.patience:
+            break
+    return errors
+
+
+def relabelled(examples, labels, folds):
+    table = examples.rows.orderBy("row_id").toArrow().drop_columns(["label", "fold"])
+    table = table.append_column("label", [labels]).append_column("fold", [folds.astype("int32")])
+    return examples.with_rows(examples.rows.sparkSession.createDataFrame(table))
+
+
 @pytest.mark.parametrize(
     "learner",
     [
@@ -107,31 +147,36 @@ def naive_booster(data, learner):
     ],
     ids=["best_leaf_first", "poisson", "depth_only", "stumps"],
 )
-def test_booster_equals_naive_tree_growing(data, examples, learner):
+def test_booster_equals_naive_tree_growing(data, examples, learner, either_plan):
     found = in_file_order(cross_predict(learner, examples))
     assert_close(found.prediction, naive_booster(data, learner), rtol=1e-5)
 
 
-def test_checkpoints_groups_and_staged_sums_do_not_change_the_model(data, examples, monkeypatch):
+def test_checkpoints_groups_and_staged_sums_do_not_change_the_model(
+    data, examples, monkeypatch, spread_rows
+):
     monkeypatch.setattr(training, "CHECKPOINT_INTERVAL", 1)
-    monkeypatch.setattr(training, "HISTOGRAM_FAN_IN", 2)
-    monkeypatch.setattr(learners, "MAX_HISTOGRAM_CELLS", 3_000)
+    monkeypatch.setattr(by_rows, "HISTOGRAM_FAN_IN", 3)
+    monkeypatch.setattr(by_rows, "MAX_HISTOGRAM_CELLS", 3_000)
+    examples = examples.with_rows(examples.rows.repartition(4, "row_id"))
     learner = replace(BOOSTER, n_trees=4, shape=replace(SHAPE, max_depth=4))
     found = in_file_order(cross_predict(learner, examples))
     assert_close(found.prediction, naive_booster(data, learner), rtol=1e-5)
 
 
-def test_training_survives_the_loss_of_all_cached_blocks(spark, data, examples, monkeypatch):
-    histograms, context = training.BinnedRows.histograms, spark.sparkContext._jsc
+def test_training_survives_the_loss_of_all_cached_blocks(
+    spark, data, examples, monkeypatch, either_plan
+):
+    with_standings, context = training.Fit._with_standings, spark.sparkContext._jsc
 
-    def after_losing_the_cache(rows, requests):
+    def after_losing_the_cache(fit):
         for rdd_id in context.getPersistentRDDs():
             context.sc().env().blockManager().master().removeRdd(rdd_id, True)
-        return histograms(rows, requests)
+        return with_standings(fit)
 
-    monkeypatch.setattr(training.BinnedRows, "histograms", after_losing_the_cache)
+    monkeypatch.setattr(training.Fit, "_with_standings", after_losing_the_cache)
     monkeypatch.setattr(training, "CHECKPOINT_INTERVAL", 2)
-    learner = replace(BOOSTER, n_trees=6, shape=TreeShape(max_depth=2))
+    learner = replace(BOOSTER, n_trees=6, shape=TreeShape(max_depth=2), save_every=1)
     found = in_file_order(cross_predict(learner, examples))
     assert_close(found.prediction, naive_booster(data, learner), rtol=1e-5)
     assert context.getPersistentRDDs().isEmpty()
@@ -163,6 +208,33 @@ def test_the_members_of_a_fold_differ(examples, learner):
     assert len(values) == len(members)
 
 
+@pytest.mark.parametrize("learner", [*LEARNERS, replace(LEARNERS[0], loss="poisson")])
+def test_the_trees_are_the_same_to_the_bit_under_any_plan_and_partitioning(
+    examples, learner, request
+):
+    varied = {f"x{i}": F.expr(f"x{i} * exp(hash(row_id, {i}) / 1e9)") for i in range(3)}
+    rows = examples.rows.withColumns(varied)
+    copied = learner.fit(examples.with_rows(rows))
+    request.getfixturevalue("spread_rows")
+    spread = learner.fit(examples.with_rows(rows.repartition(3, "label")))
+    assert members_table(spread.members).equals(members_table(copied.members))
+
+
+def test_a_copied_table_takes_one_job_for_many_trees_and_a_spread_one_a_job_per_level(
+    spark, examples, request
+):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+
+    def n_jobs(n_trees):
+        before = scheduler.numTotalJobs()
+        replace(BOOSTER, n_trees=n_trees, shape=TreeShape(max_depth=2)).fit(examples)
+        return scheduler.numTotalJobs() - before
+
+    assert n_jobs(50) == n_jobs(1)
+    request.getfixturevalue("spread_rows")
+    assert n_jobs(2) - n_jobs(1) == 2
+
+
 def test_boosting_ends_when_nothing_is_left_to_split(examples):
     constant = examples.with_rows(examples.rows.withColumn("label", F.lit(2.5)))
     fitted = replace(BOOSTER, n_trees=20_000).fit(constant)
@@ -171,8 +243,8 @@ def test_boosting_ends_when_nothing_is_left_to_split(examples):
 
 
 def test_each_fold_stops_by_its_own_training_rows_and_is_cut_back_to_its_best(examples):
-    stopping = EarlyStopping("row_id", share=0.3, interval=2, patience=4)
-    learner = BoostedTrees(n_trees=500, rate=0.5, shape=TreeShape(4, min_leaf_weight=2))
+    shape, stopping = TreeShape(4, min_leaf_weight=2), EarlyStopping(patience=4, n_trials=2)
+    learner = BoostedTrees(n_trees=500, rate=0.5, shape=shape, stopping=stopping)
     noisy = examples.rows.withColumn("label", F.expr("label + hash(row_id) / 2e8"))
     spoiled = noisy.withColumn("label", F.expr("if(fold = 1, 100 * label, label)"))
 
@@ -180,24 +252,114 @@ def test_each_fold_stops_by_its_own_training_rows_and_is_cut_back_to_its_best(ex
         fitted = replace(learner, **settings).fit(examples.with_rows(rows))
         return [tree.value for tree in fitted.members[1].trees]
 
-    kept = trees(noisy, stopping=stopping)
+    kept = trees(noisy)
     assert 2 <= len(kept) <= 20
-    assert_close(np.concatenate(trees(spoiled, stopping=stopping)), np.concatenate(kept))
-    assert len(trees(noisy, n_trees=len(kept) + 2, stopping=stopping)) == len(kept)
-    assert len(trees(noisy, n_trees=3, stopping=replace(stopping, share=0.0))) == 3
+    assert_close(np.concatenate(trees(spoiled)), np.concatenate(kept))
+    assert len(trees(noisy, n_trees=len(kept) + 2)) == len(kept)
 
 
-def test_after_stopping_every_labelled_and_guessed_row_trains(data, examples):
+@pytest.mark.parametrize("loss", ["squared", "poisson"])
+def test_the_search_equals_a_naive_one_and_every_labelled_and_guessed_row_then_trains(
+    spark, data, examples, loss, either_plan, tmp_path
+):
     x, labels, folds = data
     is_guessed = np.arange(N_ROWS) % 7 == 0
-    rows = examples.rows.withColumn("fold", F.expr("if(row_id % 7 = 0, -1, fold)"))
-    stopping = EarlyStopping("row_id", share=0.5, interval=1, patience=2)
-    learner = presets.stopping_early(BOOSTER, stopping)
-    found = in_file_order(cross_predict(learner, examples.with_rows(rows)))
-    expected = naive_booster((x, labels, np.where(is_guessed, -1, folds)), BOOSTER)
-    assert_close(found.prediction[~is_guessed], expected[~is_guessed], rtol=1e-5)
-    watched = stopping.watches(rows.orderBy("row_id").toArrow().combine_chunks().to_batches()[0])
-    assert watched.any() and not watched[is_guessed].any()
+    labels = labels + 60 * np.random.default_rng(1).random(N_ROWS)
+    data = x, labels, np.where(is_guessed, -1, folds)
+    shape, stopping = TreeShape(max_depth=2), EarlyStopping(patience=2)
+    learner = BoostedTrees(n_trees=5, rate=0.7, shape=shape, loss=loss, stopping=stopping)
+    examples = relabelled(examples, *data[1:])
+    fit_and_save(learner, examples, str(tmp_path))
+    fitted = learner.load(spark, str(tmp_path))
+    predictions = fitted.predict(examples)
+    report = to_frame(fitted.search_report(predictions, 3), "fold")
+
+    curves = [naive_search(data, learner, fold) for fold in range(3)]
+    assert min(map(len, curves)) <= learner.n_trees
+    assert list(report.n_trees) == [np.argmin(curve) for curve in curves]
+    expected = naive_booster(data, learner, list(report.n_trees))
+    found = in_file_order(predictions).prediction
+    assert_close(found[~is_guessed], expected[~is_guessed], rtol=1e-5)
+    for line, curve in zip(report.itertuples(), curves):
+        own = data[2] == line.fold
+        assert_close(line.watch_rmse, curve, rtol=1e-6)
+        assert (line.n_train, line.n_scored) == (sum(~own), sum(own))
+        assert_close(line.validation_rmse, np.sqrt(np.mean((expected - labels)[own] ** 2)), 1e-6)
+
+
+def test_a_search_chooses_no_trees_if_none_helps_or_there_is_nothing_to_watch(examples):
+    learner = presets.stopping_early(replace(BOOSTER, n_trees=20_000, n_seeds=2))
+    constant = examples.with_rows(examples.rows.withColumn("label", F.lit(2.5)), n_folds=4)
+    fitted = learner.fit(constant)
+    report = to_frame(fitted.search_report(fitted.predict(constant), 4), "fold")
+    assert [list(curve) for curve in report.watch_rmse] == [[0] * 51, [0] * 51, [], [0] * 51]
+    assert list(report.n_trees) == [0] * 4 and list(report.n_scored) == [1000] * 3 + [0]
+    assert_close(report.validation_rmse, [0, 0, 0, np.nan])
+    with pytest.raises(ValueError, match="three folds"):
+        learner.fit(examples.with_rows(examples.rows.where("fold < 2"), n_folds=2))
+
+
+class FailingJournal(Journal):
+    """Leaves half a file after ``n_saves``. The failure is made up for the tests."""
+
+    n_saves = 3
+
+    def _write(self, path, content):
+        self.n_saves -= 1
+        super()._write(path, content if self.n_saves >= 0 else content[:100])
+        if self.n_saves < 0:
+            raise InterruptedError
+
+
+def stop_while_saving(learner, examples, folder, n_saves=3):
+    journal = FailingJournal(examples.rows.sparkSession, journal_folder(folder))
+    journal.n_saves = n_saves
+    with pytest.raises(InterruptedError):
+        run_model(learner, examples, folder, journal=journal)
+
+
+def test_a_fit_stopped_at_tree_30_of_50_resumes_there_and_gives_the_same_model(
+    spark, examples, tmp_path, monkeypatch
+):
+    learner, folder = replace(LEARNERS[0], n_trees=50, rate=0.1, save_every=10), str(tmp_path)
+    stop_while_saving(learner, examples, folder)
+    so_far = learner.saved_so_far(examples, Journal(spark, journal_folder(folder)))
+    shorter = replace(learner, n_trees=30).fit(examples)
+    assert members_table(so_far.members).equals(members_table(shorter.members))
+
+    grow, numbers = by_members.FitByMembers.grow, set()
+
+    def recorded(fit, orders):
+        numbers.update(*orders.values())
+        return grow(fit, orders)
+
+    monkeypatch.setattr(by_members.FitByMembers, "grow", recorded)
+    resumed = run_model(replace(learner, save_every=7), examples, folder).models
+    assert numbers == set(range(30, 50)) and (resumed.n_reused, resumed.n_trees) == (180, 300)
+    forced = run_model(replace(learner, save_every=50), examples, folder, force=True).models
+    assert numbers == set(range(50)) and forced.n_reused == 0
+    assert members_table(resumed.members).equals(members_table(forced.members))
+    assert len(list(Journal(spark, journal_folder(folder)).entries("trees"))) == 1
+
+
+def test_a_search_resumes_too_and_under_the_other_plan(examples, tmp_path, request):
+    stumps = replace(BOOSTER, n_trees=4, shape=TreeShape(max_depth=1), save_every=2)
+    learner, folder = presets.stopping_early(stumps), str(tmp_path)
+    unbroken = learner.fit(examples)
+    stop_while_saving(learner, examples, folder, n_saves=1)
+    request.getfixturevalue("spread_rows")
+    stop_while_saving(learner, examples, folder, n_saves=2)
+    resumed = run_model(learner, examples, folder).models
+    assert resumed.n_reused == 3 * (4 + 2) and resumed.watch_rmse == unbroken.watch_rmse
+    assert members_table(resumed.members).equals(members_table(unbroken.members))
+
+
+def test_trees_saved_for_other_labels_or_settings_are_not_continued(examples, tmp_path):
+    learner, folder = replace(BOOSTER, save_every=1), str(tmp_path)
+    other = examples.with_rows(examples.rows.withColumn("label", F.expr("label + 1")))
+    for changed in ((learner, other), (replace(learner, rate=0.4), examples)):
+        stop_while_saving(learner, examples, folder, n_saves=1)
+        assert run_model(*changed, folder).models.n_reused == 0
 
 
 @pytest.mark.parametrize("n_trees", [5, 25, 26])
@@ -208,7 +370,7 @@ def test_shortening_changes_only_the_count_and_the_rate(n_trees):
         assert full.get("stopping") is None
 
 
-def test_bins_are_cached_once_and_only_scores_after_each_tree(examples, monkeypatch):
+def test_bins_are_cached_once_and_only_scores_after_each_tree(examples, monkeypatch, spread_rows):
     cached, kinds = training._cached, []
 
     def recorded(values, checkpoint):
@@ -279,13 +441,17 @@ def test_on_the_supplied_data_the_boosters_are_accurate_and_disagree(spark, medi
 
 
 def test_a_stacker_that_finds_its_own_size_beats_the_short_one(spark, medium_dir):
-    short = to_frame(ensembles.stacked_trees(spark, medium_dir))
+    short = to_frame(ensembles.stacked_trees(spark, medium_dir, n_trees=presets.QUICK_TREES))
     found = to_frame(ensembles.stacked_trees_early_stopping(spark, medium_dir, n_trees=60))
     assert found.n_trees[found.is_train].between(3, 50).all()
     assert found.n_trees[~found.is_train].isna().all()
     errors = [brute_force.rmse(rows.prediction, rows.label) for rows in (found, short)]
     assert errors[0] <= errors[1] < 0.7 * short.label.std()
 
+    report = to_frame(ensembles.stacked_trees_search(spark, medium_dir))
+    assert list(report.watch_rmse.map(len)) == list(report.n_trees + 51)
+    assert np.sqrt(np.average(report.validation_rmse**2, weights=report.n_scored)) < errors[1]
+
 
 def test_each_folds_curve_goes_past_its_best_on_the_supplied_data(spark, medium_dir):
     found = to_frame(models.boosting_curve(spark, medium_dir), "fold", "n_trees")
