@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from lumenfold.llm import packing, sharding, url_filter, warc
 from lumenfold.llm.decontamination import find_contamination
+from lumenfold.llm.infilling import fill_in_the_middle, restored
 from lumenfold.llm.language_id import LanguageModel, fit_language_model, identify_languages
+from lumenfold.llm.mixing import cyclic_weights, mix_sources
 from lumenfold.llm.near_duplicates import group_near_duplicates
 from lumenfold.llm.repeats import find_repeats
+from lumenfold.llm.scratch import Scratch
 from lumenfold.llm.spans import span_bytes, without_spans
 from lumenfold.llm.token_counts import count_tokens
 from lumenfold.llm.tokenization import token_pieces
+from lumenfold.llm.vector_codes import encode_vectors, fit_codebooks
 from lumenfold.llm.vector_duplicates import link_vectors
 from lumenfold.runtime import materialize, new_run_folder, spread
 from lumenfold.sources.tables import read_table
@@ -23,6 +27,8 @@ N_SHARDS = 8
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
+SOURCE_WEIGHTS = (1, 2, 3)
+NOT_SPACE = r"[^\x20\x09-\x0D]"
 URL_RULES = {
     "com/": url_filter.ALLOW,
     "example.com/en/": url_filter.BLOCK,
@@ -145,3 +151,51 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None =
         "n_tokens",
         (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"),
     )
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of that and of its reversal."""
+    docs = _texts(spark, data_dir).fillna({"text": ""})
+    return fill_in_the_middle(docs, percent=50, spm_percent=80, unit="word", seed=42).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of four bytes, the error of that, and the error of its whole label."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = fit_codebooks(vectors, n_parts=4, n_entries=256, n_rounds=4, scale=1024)
+    with Scratch(spark, "codes") as scratch:
+        coded = scratch.table(encode_vectors(vectors, codebooks))
+        by_label = coded.groupBy(F.col("label").alias("group"))
+        errors = scratch.table(by_label.agg(F.sum("error").alias("label_error")))
+        coded = scratch.result(coded.join(errors, F.col("label").eqNullSafe(F.col("group"))))
+    return coded.select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix as large as the corpus takes of each document, in up to three epochs.
+
+    The sources weigh 1, 2 and 3 in turn. A document's quality is the smoothed share of its words
+    that hold a letter, so tables and runs of symbols are the least likely to be drawn.
+    """
+    patterns = {"size": f"{NOT_SPACE}+", "lettered": rf"\p{{L}}{NOT_SPACE}*"}
+    counts = (F.regexp_count("text", F.lit(p)).cast("long").alias(n) for n, p in patterns.items())
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    sized = materialize(docs.fillna({"text": ""}).select("doc_id", "source", *counts))
+    sized = sized.withColumn("quality", F.expr("(lettered + 1) / (size + 1)"))
+    weights = cyclic_weights(sized, SOURCE_WEIGHTS)
+    mixed = mix_sources(sized, weights, share=1.0, max_epochs=3, quality="quality")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "epochs")

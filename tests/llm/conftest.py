@@ -12,7 +12,8 @@ TABLES = ("documents", "pages", "embeddings", "benchmark")
 # Names that the operators use for their own columns.
 CLASHING = (
     "shard slot size spans score lang_pred n_tokens n_hit host path rule verdict node key row "
-    "others doc start length ids kept component_id digest payload c0"
+    "others doc start length ids kept component_id digest payload c0 n form output cuts draws "
+    "code error vector id group weight target taken epochs quality rest"
 ).split()
 
 

@@ -20,6 +20,8 @@ JOBS = {
     queries.benchmark_overlap: "documents",
     queries.near_duplicate_groups: "documents",
     queries.document_tokens: "documents",
+    queries.infilled_documents: "documents",
+    queries.source_mix: "documents",
 }
 SQL = {
     queries.url_verdicts: queries_sql.URL_VERDICTS_WITHOUT_ALIASES,

@@ -10,7 +10,13 @@ from tests.helpers import assert_same_rows
 
 
 @pytest.mark.parametrize(
-    "job", [corpus_pipeline.run, queries.archived_pages, queries.embedding_duplicates]
+    "job",
+    [
+        corpus_pipeline.run,
+        queries.archived_pages,
+        queries.embedding_duplicates,
+        queries.embedding_codes,
+    ],
 )
 def test_losing_every_python_task_once_changes_nothing(
     spark, odd_corpus, tmp_path, monkeypatch, job
