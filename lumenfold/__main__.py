@@ -17,7 +17,7 @@ def _arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="lumenfold", description=__doc__)
     add = parser.add_argument
     add("--input", required=True, help="folder of CSV data sets, or a Parquet table of their lines")
-    add("--output", required=True, help="folder for tables, models, score.csv and prices")
+    add("--output", required=True, help="folder for the models, and for each run's reports")
     add("--force", action="store_true", help="refit models that are finished already")
     add("--simple", action="store_true", help="fit only the seed-averaged main booster")
     add("--trees", dest="n_trees", type=int, help="boost with fewer trees, at a higher rate")
@@ -45,6 +45,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for rank, name in enumerate(ranked(scores), start=1):
             score = "none" if scores[name] is None else f"{scores[name]:.5f}"
             print(f"{rank:3}  {name:30} {score}")
+        print(f"Its score.csv and prices are in {iteration.reports}")
 
 
 if __name__ == "__main__":

@@ -12,10 +12,11 @@ from lumenfold.schema import ALWAYS_TRAIN, N_FOLDS
 FOLD_SEED = 2020
 
 
-def _counted_keys(rows: DataFrame, key: str, n_folds: int) -> DataFrame:
+def _counted_keys(rows: DataFrame, key: str, n_folds: int, *further: Column) -> DataFrame:
     if n_folds < 2:
         raise ValueError("Cross-validation needs at least two folds.")
-    return materialize(rows.dropna(subset=[key]).groupBy(key).agg(F.expr("count(*) AS n_rows")))
+    per_key = rows.dropna(subset=[key]).groupBy(key)
+    return materialize(per_key.agg(F.expr("count(*) AS n_rows"), *further))
 
 
 def shuffled_folds(
@@ -30,14 +31,14 @@ def shuffled_folds(
     return numbered.selectExpr(key, "n_rows", f"int({POSITION} % {n_folds}) AS fold")
 
 
-def ordered_folds(rows: DataFrame, key: str, n_folds: int = N_FOLDS) -> DataFrame:
-    """As :func:`shuffled_folds`, but each fold is a run of consecutive keys, of any type."""
-    keys = _counted_keys(rows, key, n_folds)
+def ordered_folds(rows: DataFrame, key: str, position: str, n_folds: int = N_FOLDS) -> DataFrame:
+    """As :func:`shuffled_folds`, but each fold is a run of keys in order of first ``position``."""
+    keys = _counted_keys(rows, key, n_folds, F.expr(f"struct(min({position}), {key}) AS _first"))
     size, n_larger = divmod(keys.count(), n_folds)
     among_larger = f"{POSITION} DIV {size + 1}"
     among_smaller = f"({POSITION} - {n_larger}) DIV {max(size, 1)}"
     fold = f"int(greatest({among_larger}, {among_smaller})) AS fold"
-    return with_earlier_totals(keys, key, {POSITION: "1"}).selectExpr(key, "n_rows", fold)
+    return with_earlier_totals(keys, "_first", {POSITION: "1"}).selectExpr(key, "n_rows", fold)
 
 
 def remainder_fold(key: str, n_folds: int = N_FOLDS) -> Column:

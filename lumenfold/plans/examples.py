@@ -40,10 +40,18 @@ def with_remainder_folds(readings: DataFrame) -> DataFrame:
 def with_balanced_folds(
     readings: DataFrame, places: KeySlices, n_folds: int, seed: int | None
 ) -> DataFrame:
-    """Add labels, and folds from a shuffle of the training places; without a seed, in order."""
-    deal = ordered_folds if seed is None else partial(shuffled_folds, seed=seed)
-    folds = deal(readings.where("is_train"), PLACE, n_folds)
-    return _with_labels(places.attach(readings, folds.select(PLACE, "fold")))
+    """The readings with labels for prices, and folds from a shuffle of the training places.
+
+    Without a ``seed``, the places are taken in the order in which the training rows first name
+    them. The result is computed once.
+    """
+    train = readings.where("is_train")
+    if seed is None:
+        folds = ordered_folds(train, PLACE, "row_id", n_folds)
+    else:
+        folds = shuffled_folds(train, PLACE, n_folds, seed)
+    folded = places.attach(readings, folds.select(PLACE, "fold"))
+    return materialize(_with_labels(folded).drop(PRICE))
 
 
 def feature_examples(
@@ -58,7 +66,7 @@ def feature_examples(
     features, labelled = concurrently(
         readings.sparkSession,
         lambda: derive_features(readings, places, own_steps=own_steps),
-        lambda: materialize(with_balanced_folds(readings, places, n_folds, fold_seed).drop(PRICE)),
+        lambda: with_balanced_folds(readings, places, n_folds, fold_seed),
     )
     if shape is not None:
         features = features.arranged_as(shape)
@@ -66,6 +74,12 @@ def feature_examples(
     return Examples(labelled, features.found, features.add_to, n_folds, own_columns), features
 
 
+def refolded(examples: Examples, features: Features, n_folds: int, seed: int | None) -> Examples:
+    """A result of :func:`feature_examples` under other folds, with the same stored features."""
+    rows = with_balanced_folds(features.readings, features.places, n_folds, seed)
+    return examples.with_rows(rows, n_folds)
+
+
 def training_medians(examples: Examples) -> Medians:
     """The inputs' exact medians over all training rows, with or without a label."""
     return exact_medians(examples.batches(["is_train"]).where(IS_TRAIN), examples.inputs)

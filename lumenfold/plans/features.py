@@ -144,13 +144,13 @@ class Features:
     steps: tuple[FeatureStep, ...]
     state: FeatureState
     readings: DataFrame
-    n_rows: int
+    places: KeySlices
 
-    def require_all_rows(self, widened: DataFrame) -> None:
+    def require_all_rows(self, n_widened: int) -> None:
         """Fail, naming the family at fault, unless a stored result has a row for each reading."""
-        if (found := widened.count()) != self.n_rows:
+        if n_widened != self.places.n_rows:
             checked_chain(self.readings, self.steps)
-            require_row_count("all families", found, self.n_rows)
+            require_row_count("all families", n_widened, self.places.n_rows)
 
     def add_to(self, readings: DataFrame) -> DataFrame:
         """Widen the readings that were analysed; they may have gained columns, such as labels."""
@@ -222,4 +222,4 @@ def derive_features(
         FeatureStep("year statistics", add_years),
     )
     found, state = feature_set(trajectories) + own, FeatureState(years, embedding)
-    return Features(found, steps, state, readings, places.n_rows)
+    return Features(found, steps, state, readings, places)

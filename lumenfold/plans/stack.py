@@ -123,17 +123,23 @@ class FittedStack:
         """The model with the lowest error."""
         return ranked(self.scores)[0]
 
+    @property
+    def predictions(self) -> DataFrame:
+        """The saved predictions of all models, each under the name of its ``model``."""
+        named = (run.predictions.withColumn("model", F.lit(m)) for m, run in self.runs.items())
+        return reduce(DataFrame.union, named)
+
     def predict(self, model: str, rows: DataFrame, widen: Widen, key: Sequence[str]) -> DataFrame:
         """``rows`` with the mean ``prediction`` of a model's saved fold models.
 
         ``widen`` adds the features and ``key`` identifies a row. For a stacker, all base models
         predict first.
         """
-        unseen = Unseen(rows, widen)
+        unseen = Unseen(rows, widen, key)
         bases = [spec.name for spec in self.specs if not spec.is_stacker]
         if model not in bases:
             predictions = {name: self.runs[name].models.predict(unseen, key) for name in bases}
-            unseen = Unseen(_with_base_predictions(rows, predictions, key), widen)
+            unseen = unseen.with_rows(_with_base_predictions(unseen.rows, predictions, key))
         return self.runs[model].models.predict(unseen, rows.columns)
 
 
@@ -177,9 +183,11 @@ class Stack:
             self.finished[spec.name] = run
             return run
 
-        if self._one_at_a_time:
-            return {spec.name: fit(spec) for spec in specs}
-        runs = concurrently(examples.rows.sparkSession, *(partial(fit, spec) for spec in specs))
+        # The cache stays open, so that the models of a level bin equal inputs only once.
+        with examples.cache:
+            if self._one_at_a_time:
+                return {spec.name: fit(spec) for spec in specs}
+            runs = concurrently(examples.rows.sparkSession, *(partial(fit, s) for s in specs))
         return {spec.name: run for spec, run in zip(specs, runs)}
 
     def fit(
@@ -187,8 +195,8 @@ class Stack:
     ) -> FittedStack:
         """Fit whichever models are not finished in ``folder``, or all of them if forced.
 
-        ``relabelled`` is the stack's own examples under other labels. Stackers learn from the
-        bases' out-of-fold predictions, under the same folds.
+        ``relabelled`` is the stack's own examples under other labels or folds. Stackers learn from
+        the bases' out-of-fold predictions, under the same folds.
         """
         examples = relabelled or self.examples
         bases = [spec for spec in self.specs if not spec.is_stacker]

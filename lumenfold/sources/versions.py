@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -43,10 +44,14 @@ class Versions:
     def _manifest_path(self, number: int) -> str:
         return f"{self.folder}/_manifests/{number:010}"
 
+    def newest_first(self) -> Iterator[dict[str, Any]]:
+        """All manifests, each read only when it is reached."""
+        for number in range(self._last_number(), 0, -1):
+            yield storage.read_json(self.spark, self._manifest_path(number))
+
     def latest(self) -> dict[str, Any] | None:
         """The manifest published last, ``None`` before the first."""
-        number = self._last_number()
-        return storage.read_json(self.spark, self._manifest_path(number)) if number else None
+        return next(self.newest_first(), None)
 
     def publish(self, manifest: dict[str, Any]) -> None:
         """Make ``manifest`` the latest, in one atomic step."""
