@@ -147,6 +147,9 @@ class GrowingTree:
         splits = [self.splits[n] if n in first_child else Split(self._total(n)) for n in nodes]
         totals = np.array([split.total for split in splits])
         weights = totals.imag + self._shape.l2
+        if len(nodes) == 1 and totals.real**2 <= MIN_GAIN * totals.imag * weights:
+            # Steps of rounding noise would pass for progress, and keep a search from ending.
+            totals[:] = 0
         return Tree(
             *map(np.array, zip(*(split.question for split in splits))),
             left=np.array([first_child.get(node, LEAF) for node in nodes]),
