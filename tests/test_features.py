@@ -156,8 +156,10 @@ def test_a_family_that_loses_rows_fails_the_export_by_name(spark, sample_dir, mo
         features.feature_matrix,
         features.feature_fill_values,
         partial(experiments.experiment_simple, n_trees=1),
+        partial(experiments.experiment_full, n_trees=1),
+        partial(experiments.pseudo_label_round, n_trees=1, iterations=3),
     ],
-    ids=["matrix", "fill_values", "experiment"],
+    ids=["matrix", "fill_values", "experiment", "both_levels", "three_iterations"],
 )
 def test_each_row_passes_the_history_window_once(spark, sample_dir, monkeypatch, job):
     add_to, passed, inputs = History.add_to, spark.sparkContext.accumulator(0), []
