@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from operator import itemgetter
 
 import numpy as np
@@ -12,14 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenfold.llm.batches import Columns, changes, map_batches
+from lumenfold.llm.batches import Columns, map_batches, whole_groups
 from lumenfold.llm.tokenization import ID_TYPE
 
 GROUP_BYTES = 2**23
 # A document weighs this much on top of its text, so that tiny ones do not make huge groups.
 ROW_BYTES = 256
-# Only repeated rows, which hash alike, can fill a group this far. It is then packed in parts.
-MAX_GROUP_BYTES = 2**26
 SEQUENCE_BITS = 32
 
 
@@ -59,45 +56,44 @@ def group_count(docs: DataFrame, text: str = "text", group_bytes: int = GROUP_BY
     return math.ceil((docs.agg(F.sum(weight)).first()[0] or 1) / group_bytes)
 
 
-def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
-    held, n_bytes, held_group = [], 0, None
-    for batch in batches:
-        groups = batch["sequence_id"].to_numpy()
-        for start, stop in itertools.pairwise([*np.flatnonzero(changes(groups)), len(groups)]):
-            if held and (groups[start] != held_group or n_bytes > MAX_GROUP_BYTES):
-                yield held_group, pa.Table.from_batches(held)
-                held, n_bytes = [], 0
-            held.append(batch[start:stop])
-            n_bytes, held_group = n_bytes + held[-1].nbytes, int(groups[start])
-    if held:
-        yield held_group, pa.Table.from_batches(held)
+def _dealt(pieces: DataFrame, n_groups: int, seed: int) -> DataFrame:
+    """The pieces with their group as ``sequence_id`` and their order in it as ``offset``.
+
+    Equal rows are counted first. Their copies go round the groups in turn, and travel as one row
+    for each group.
+    """
+    counted = pieces.select(F.struct("*").alias("piece")).groupBy("piece").count()
+    shares = counted.select(
+        "*",
+        F.xxhash64(F.lit(seed), "piece").alias("draw"),
+        F.explode(F.sequence(F.lit(0), F.least("count", F.lit(n_groups)) - 1)).alias("turn"),
+    ).withColumn("group", F.expr(f"(pmod(draw, {n_groups}) + turn) % {n_groups}"))
+    copies = F.expr(f"explode(sequence(turn, count - 1, {n_groups}))")
+    ordered = shares.repartition("group").sortWithinPartitions("group", "draw")
+    return ordered.withColumn("copy", copies).selectExpr(
+        "piece.*", "group AS sequence_id", "draw AS offset"
+    )
 
 
 def pack_pieces(pieces: DataFrame, max_tokens: int, n_groups: int, seed: int = 0) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` from 1 to ``max_tokens``.
 
     A seeded hash of the whole row deals the pieces into ``n_groups`` groups and breaks ties, and
-    each group is packed on its own. So one shuffle suffices, neighbours in a sequence are
-    unrelated, and the result does not depend on partitioning. Sequence ids are unique but have
-    gaps. Repeated rows are all placed, a null length counts as an error, and an empty table stays
-    empty. Other columns pass through unless they are named like the new ones.
+    each group is packed whole, on its own. So neighbours in a sequence are unrelated, and the
+    result does not depend on partitioning. Sequence ids are unique but have gaps. Repeated rows are
+    all placed and spread evenly over the groups. A null length counts as an error, and an empty
+    table stays empty. Other columns pass through unless they are named like the new ones.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    draw = F.xxhash64(F.lit(seed), F.struct("*"))
-    # Until they are known, the two new columns hold the group and the order within it.
-    dealt = pieces.withColumns({"sequence_id": F.pmod(draw, F.lit(n_groups)), "offset": draw})
+    dealt = _dealt(pieces.drop("sequence_id", "offset"), n_groups, seed)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        next_id = 0
-        for group, rows in _groups(batches):
-            first_id = max(next_id, group << SEQUENCE_BITS)
+        for rows in whole_groups(batches, "sequence_id", n_bytes=1):
+            first_id = rows["sequence_id"][0].as_py() << SEQUENCE_BITS
             lengths = rows["length"].fill_null(0).to_pylist()
             bins, offsets = first_fit_decreasing(lengths, max_tokens)
-            next_id = first_id + int(bins.max()) + 1
             yield *rows.columns[:-2], first_id + bins, offsets
 
-    ordered = dealt.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
-    return map_batches(ordered, pack, dealt.schema.toNullable().toDDL())
+    return map_batches(dealt, pack, dealt.schema.toNullable().toDDL())
 
 
 def assemble_sequences(packed: DataFrame, max_tokens: int, pad_id: int) -> DataFrame:

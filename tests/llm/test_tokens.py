@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lumenfold.llm import packing, queries, token_counts, transducer
@@ -77,7 +78,7 @@ def test_tournament_equals_trying_each_bin_in_turn(sizes):
 
 
 def test_sequences_give_back_every_document_on_any_partitioning(spark, tokenizer_file, encode):
-    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, *(prose(n, n) for n in range(60))]
+    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, *(prose(n, n) for n in (*range(60), 20_000))]
 
     def packed(n_partitions):
         docs = documents(spark, enumerate(texts), n_partitions)
@@ -96,6 +97,15 @@ def test_sequences_give_back_every_document_on_any_partitioning(spark, tokenizer
     assert restored == [[*encode(text), 1] for text in texts]
 
 
+def test_repeated_pieces_spread_over_the_groups_and_pack_alike_however_wide(spark):
+    pieces = spark.range(30_000).selectExpr("if(id % 2 = 0, 1500, 548) AS length")
+    wide = pieces.selectExpr("*", "binary(repeat('abcd', length)) AS ids")
+    for rows, n_groups in ((pieces, 1), (wide, 1), (wide, 8)):
+        groups = packing.pack_pieces(rows, 2048, n_groups).groupBy(F.expr("sequence_id >> 32"))
+        expected = [(group, 30_000 / n_groups, 15_000 / n_groups) for group in range(n_groups)]
+        assert_rows(groups.agg(F.count("*"), F.count_distinct("sequence_id")), expected)
+
+
 def test_stored_and_odd_documents_are_packed_tightly(spark, medium_dir, odd_corpus, encode):
     for folder, most_padding in ((medium_dir, 0.01), (odd_corpus, 0.1)):
         found, expected = queries.packed_pieces(spark, folder), []
