@@ -26,8 +26,6 @@ SLICE_BYTES = 2**22
 # From these values on, a byte starts a UTF-8 character of two, three and four bytes. It also names
 # the block of Unicode that the character is from, which stands in for its script.
 FIRST_BYTES = (0xC0, 0xE0, 0xF0)
-# A block is foreign unless it starts a character at this share of some language's bytes.
-MIN_BLOCK_SHARE = 1e-3
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -94,18 +92,21 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, max_documents: int, excerpt_bytes: int, seed: int) -> pa.Table:
-    """Excerpts of about equally many documents per language, in order of language.
+    """Excerpts of about equally many different texts per language, in order of language.
 
-    A hash of the text picks both the documents and the excerpts, so partitioning has no effect.
+    A hash of the text picks both the texts and the excerpts, so neither partitioning nor copies
+    have an effect. Each language's least hash ranks first, which keeps it in the sample.
     """
-    counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
-    sizes = F.create_map(*map(F.lit, itertools.chain(*counts.items()))).cast("map<string, long>")
     draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(2**52))
+    facts = F.array(F.count_distinct(draw), F.min(draw))
+    counts = dict(labelled.groupBy("lang").agg(facts).limit(MAX_LANGUAGES + 1).collect())
+    if len(counts) > min(MAX_LANGUAGES, max_documents):
+        raise ValueError(f"The labels name over {min(MAX_LANGUAGES, max_documents)} languages.")
+    by_language = F.create_map(*map(F.lit, itertools.chain(*counts.items())))
+    own = by_language.cast("map<string, array<long>>")[F.col("lang")]
     start = F.pmod(draw, F.greatest(F.length("text") - excerpt_bytes + 1, F.lit(1))) + 1
     ranked = labelled.select(
-        (draw / 2.0**52 * sizes[F.col("lang")]).alias("rank"),
+        ((draw - own[1]) / 2.0**52 * own[0]).alias("rank"),
         "lang",
         F.substring("text", start.cast("int"), excerpt_bytes).alias("excerpt"),
     )
@@ -114,12 +115,12 @@ def _sample(labelled: DataFrame, max_documents: int, excerpt_bytes: int, seed: i
     return sample.sort_by("lang")
 
 
-def _foreign_blocks(excerpts: Texts, per_language: np.ndarray) -> tuple[int, ...]:
+def _foreign_blocks(excerpts: Texts, per_language: np.ndarray, min_share: float) -> tuple[int, ...]:
     """The first bytes of characters that every language lacks, but for a stray quotation."""
     is_foreign = np.arange(256) >= FIRST_BYTES[0]
     for start, end in itertools.pairwise(excerpts.offsets[offsets_of(per_language)]):
         counts = np.bincount(excerpts.data[start:end], minlength=256)
-        is_foreign &= counts < MIN_BLOCK_SHARE * (end - start)
+        is_foreign &= counts < min_share * (end - start)
     return tuple(np.flatnonzero(is_foreign).tolist())
 
 
@@ -146,11 +147,16 @@ def fit_language_model(
     n_units: int = 16,
     n_steps: int = 250,
     seed: int = 0,
+    min_block_share: float = 1e-3,
 ) -> LanguageModel:
     """Train on at most ``max_documents`` labelled documents, ``excerpt_bytes`` from each.
 
     Rows without a label or without a letter are left out. If none remains, the model calls every
-    text undetermined. Many or similar languages need more ``n_units`` and ``n_steps``.
+    text undetermined. Many or similar languages need more ``n_units`` and ``n_steps``. Copies of
+    a text count once.
+
+    A block of Unicode is foreign, and its characters count for no language, unless it starts a
+    character at ``min_block_share`` of some language's bytes. With 0, no block is foreign.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(lang).cast("string").alias("lang"), F.col(text).cast("binary").alias("text")
@@ -163,7 +169,7 @@ def fit_language_model(
     if len(languages) > 1:
         batches = _training_batches(excerpts, per_language, random)
         network.train(batches, rates=np.linspace(0.04, 0.001, n_steps))
-    foreign_blocks = _foreign_blocks(excerpts, per_language)
+    foreign_blocks = _foreign_blocks(excerpts, per_language, min_block_share)
     return LanguageModel(tuple(languages.to_pylist()), network, foreign_blocks)
 
 
@@ -173,7 +179,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     A text that is null or has no letter is ``und`` with score 0. One in a script that no learned
     language uses scores near 0. Of languages that tie, the first by name wins. Repeated rows get
     equal results, and an empty table stays empty. Other columns pass through unless they are named
-    like the new ones.
+    like the new ones. A worker holds a text whole, and arrays of several times its size.
     """
     schema = "lang_pred string, score double"
     return with_text_columns(docs, text, model.predict, schema, SLICE_BYTES)

@@ -54,6 +54,42 @@ def test_held_out_documents_are_identified(spark, medium_dir):
     assert (found.lang_pred == found.lang)[found.held_out].mean() > 0.95
 
 
+def plain_probabilities(network, content):
+    """Each label's mean probability, from one unbroken pass over the bytes in either direction."""
+
+    def votes(direction, symbols):
+        state = np.zeros(network.recurrent.shape[-1])
+        for symbol in symbols:
+            seen = network.embedding[:, direction, symbol]
+            recalled = state @ network.recurrent[:, direction]
+            update, reset = 1 / (1 + np.exp(-seen[:2] - recalled[:2]))
+            state = update * state + (1 - update) * np.tanh(seen[2] + reset * recalled[2])
+            yield network.output[direction] @ state
+
+    odds = np.exp(np.add(list(votes(0, content)), list(votes(1, content[::-1]))[::-1]))
+    return (odds / odds.sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+def test_windows_predict_as_one_plain_unbroken_pass(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    model = fit_language_model(docs, n_steps=60, min_block_share=0)
+    texts = [text.encode() for text in read_frame(sample_dir, "documents").text if len(text) > 600]
+    short, long = [text[: 1 + 9 * i] for i, text in enumerate(texts[:15])], texts[:15]
+    expected = [plain_probabilities(model.network, text) for text in short + long]
+    found = model.probabilities(Texts.of(pa.array(short + long)))
+    assert np.allclose(found[:15], expected[:15], atol=1e-4)
+    assert list(found.argmax(axis=1)) == list(np.argmax(expected, axis=1))
+
+
+def test_a_language_survives_many_copies_of_one_of_its_texts(spark):
+    docs = spark.range(100_040).selectExpr(
+        "concat('text ', least(id, 40)) AS text", "if(id < 20, 'en', 'de') AS lang"
+    )
+    few, many = (fit_language_model(docs.limit(n), n_steps=2) for n in (41, 100_040))
+    assert many.languages == ("de", "en")
+    assert np.array_equal(few.network.output, many.network.output)
+
+
 def test_held_out_labels_are_never_learned(spark, sample_dir):
     marked = F.expr("if(crc32(string(doc_id)) % 3 = 1, 'held out', 'seen')")
     docs = read_table(spark, sample_dir, "documents").withColumn("lang", marked)
