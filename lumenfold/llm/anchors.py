@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from lumenfold.llm.batches import Texts, changes, is_first, numbered, ranges, scramble
+from lumenfold.llm.batches import Texts, changes, ranges, scramble
 
 ANCHOR_BYTES = 32
 MIN_WINDOW_BYTES, MAX_WINDOW_BYTES = 16, 2**14
@@ -94,11 +94,9 @@ class Windows:
             np.append(counts[~is_split], np.ones_like(singles)),
         )
 
-    def varied_anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """The keys that occur here in several different runs, and in how many."""
-        runs = self.runs()
-        ids = numbered(runs.key)
-        keys, starts, counts = (values[np.bincount(ids)[ids] > 1] for values in runs)
+    def sampled_runs(self, one_in: int) -> tuple[np.ndarray, np.ndarray]:
+        """The key and a hash of the content of ``one_in`` so many runs, chosen by that hash."""
+        keys, starts, counts = self.runs()
         first, last = self._hash(starts, self._width), self._hash(starts + counts - 1, self._width)
-        keys, n_runs = np.unique(keys[is_first(numbered(3 * first + last))], return_counts=True)
-        return keys[n_runs > 1], n_runs[n_runs > 1]
+        contents = first + 2 * last
+        return keys[contents % one_in == 0], contents[contents % one_in == 0]

@@ -25,6 +25,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumenfold.llm import task_files
 from lumenfold.llm.anchors import MAX_WINDOW_BYTES, MIN_WINDOW_BYTES, Windows
 from lumenfold.llm.batches import (
     Columns,
@@ -43,7 +44,6 @@ from lumenfold.llm.collection_bwt import build_index
 from lumenfold.llm.scratch import Scratch
 from lumenfold.llm.spans import SPANS, merge_spans, span_lists
 from lumenfold.runtime import task_limit
-from lumenfold.sources import storage
 
 SLICE_BYTES = 2**21
 COLLECTION_BYTES = 2**21
@@ -57,6 +57,10 @@ SECTION_WINDOWS = 2**17
 # any others make larger collections, with the same result.
 CROWDED_RUNS = 1024
 MAX_CROWDED = 2**20
+# Runs are sampled so that about this many of a barely crowded anchor are seen.
+CROWDED_SAMPLES = 16
+# No task gets more buckets than this.
+MAX_BUCKETS_PER_TASK = 16
 
 # Identify a document, and order documents.
 DOCUMENT = ["doc", "variant"]
@@ -121,18 +125,24 @@ def _earliest_copies(strings: pa.Table) -> pa.Table:
 
 
 def _crowded_anchors(rows: DataFrame, width: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The keys with very many different runs in the whole corpus. They only steer the routing."""
+    one_in = max(1, CROWDED_RUNS // CROWDED_SAMPLES)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for _, texts in text_slices(batches, "text", SLICE_BYTES):
-            yield Windows(texts, width).varied_anchors()
+            yield Windows(texts, width).sampled_runs(one_in)
 
-    counts = map_batches(rows.select("text"), count, "key long, n long")
-    crowded = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > CROWDED_RUNS)
+    runs = map_batches(rows.select("text"), sample, "key long, content long")
+    counts = runs.groupBy("key").agg((F.count_distinct("content") * one_in).alias("n"))
+    crowded = counts.where(F.col("n") > CROWDED_RUNS)
     return np.sort(crowded.orderBy(F.desc("n"), "key").limit(MAX_CROWDED).toArrow()["key"])
 
 
-def _by(rows: DataFrame, column: str) -> DataFrame:
-    """Over all tasks, because the work on these rows is far more than their bytes suggest."""
-    return rows.repartition(task_limit(rows.sparkSession), column).sortWithinPartitions(column)
+def _thinned(strings: pa.RecordBatch) -> pa.RecordBatch:
+    """A very common string arrives once from every slice. Where its key fills a batch, merge it."""
+    if len(strings) < 2 or strings["key"][0] != strings["key"][-1]:
+        return strings
+    return _earliest_copies(pa.table(strings)).to_batches()[0]
 
 
 @dataclass(frozen=True)
@@ -142,6 +152,11 @@ class _Search:
     width: int
     n_buckets: int
 
+    def _by(self, rows: DataFrame, column: str) -> DataFrame:
+        """Over many tasks, because the work on these rows is far more than their bytes suggest."""
+        n_tasks = max(task_limit(rows.sparkSession), self.n_buckets // MAX_BUCKETS_PER_TASK)
+        return rows.repartition(n_tasks, column).sortWithinPartitions(column)
+
     def _dealt(self, runs: np.ndarray, hashes: np.ndarray) -> Columns:
         buckets = hashes % self.n_buckets
         order = np.argsort(buckets)
@@ -194,9 +209,9 @@ class _Search:
 
         # Sorted rows make the same slices, and so the same salts, when a task is repeated.
         by_key = map_batches(rows.sortWithinPartitions(DOCUMENT), deal_by_key, BLOCKS)
-        by_document = map_batches(_by(by_key, "bucket"), keep_shared, BLOCKS)
+        by_document = map_batches(self._by(by_key, "bucket"), keep_shared, BLOCKS)
         schema = "doc long, variant long, section int, runs binary"
-        return map_batches(_by(by_document, "bucket"), list_by_section, schema)
+        return map_batches(self._by(by_document, "bucket"), list_by_section, schema)
 
     def strings(self, rows: DataFrame, shared: DataFrame) -> DataFrame:
         """The bytes of the shared runs. Equal strings are merged ahead of the shuffle."""
@@ -217,9 +232,10 @@ class _Search:
         """The runs of windows that no earlier window equals."""
 
         def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            system, folder = FileSystem.from_uri(f"{files}/{uuid.uuid4().hex}")
+            system, folder = task_files.locate(f"{files}/{uuid.uuid4().hex}")
             system.create_dir(folder)
-            for collection in map(_earliest_copies, whole_groups(batches, "key", COLLECTION_BYTES)):
+            groups = whole_groups(map(_thinned, batches), "key", COLLECTION_BYTES)
+            for collection in map(_earliest_copies, groups):
                 texts = Texts.of(collection["text"])
                 firsts = np.flatnonzero(first_windows(texts, self.width, system, folder))
                 n_windows = texts.lengths - self.width + 1
@@ -230,7 +246,7 @@ class _Search:
                 runs = _runs_at(collection, owners[leads], start=starts, count=counts)
                 yield self._dealt(runs, runs["variant"])
 
-        return map_batches(_by(strings, "key"), sort_suffixes, BLOCKS)
+        return map_batches(self._by(strings, "key"), sort_suffixes, BLOCKS)
 
     def removal_spans(self, shared: DataFrame, firsts: DataFrame) -> DataFrame:
         """Per document, the bytes under the windows of ``shared`` that are not among ``firsts``."""
@@ -248,7 +264,8 @@ class _Search:
         both = firsts.withColumn("stays", F.lit(True)).union(
             shared.select(F.pmod("variant", F.lit(self.n_buckets)), "runs", F.lit(False))
         )
-        return map_batches(_by(both, "bucket"), subtract, f"doc long, variant long, spans {SPANS}")
+        schema = f"doc long, variant long, spans {SPANS}"
+        return map_batches(self._by(both, "bucket"), subtract, schema)
 
 
 def _document_key(doc_id: str, text: str) -> list[Column]:
@@ -267,17 +284,19 @@ def find_repeats(
 
     A null or short text has no spans. Null ids come last, and different texts under one id are
     ordered by a hash. Rows equal in id and text are one document, and each gets its result. An
-    empty table stays empty. Other columns pass through, except one named ``spans``.
+    empty table stays empty. Other columns pass through, except one named ``spans``. A worker holds
+    a text whole, and arrays of several times its size.
     """
     if not MIN_WINDOW_BYTES <= min_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes must lie between {MIN_WINDOW_BYTES} and {MAX_WINDOW_BYTES}.")
     rows = docs.select(*_document_key(doc_id, text), F.col(text).cast("binary").alias("text"))
-    spark, n_bytes = docs.sparkSession, rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_buckets = max(MIN_BUCKETS_PER_TASK * task_limit(spark), n_bytes // BUCKET_TEXT_BYTES)
-    search = _Search(min_bytes, n_buckets)
+    spark = docs.sparkSession
     with Scratch(spark, "repeats") as scratch:
+        files = task_files.reachable(spark, scratch.new_path())
+        n_bytes = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+        n_buckets = max(MIN_BUCKETS_PER_TASK * task_limit(spark), n_bytes // BUCKET_TEXT_BYTES)
+        search = _Search(min_bytes, n_buckets)
         shared = scratch.table(search.shared_runs(rows))
-        files = storage.qualified(spark, scratch.new_path())
         firsts = scratch.table(search.first_occurrences(search.strings(rows, shared), files))
         spans = scratch.result(search.removal_spans(shared, firsts).where("size(spans) > 0"))
     keyed = docs.select(F.struct("*").alias("row"), *_document_key(doc_id, text))

@@ -22,11 +22,11 @@ from typing import Any, BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumenfold.llm import task_files
 from lumenfold.llm.batches import Columns, map_batches
 from lumenfold.llm.scratch import Scratch
 from lumenfold.runtime import materialize, task_limit
@@ -174,11 +174,11 @@ def write_archives(
     spark = chunks.sparkSession
     if storage.exists(spark, folder):
         raise FileExistsError(f"{folder} exists already.")
-    target = storage.qualified(spark, folder)
+    target = task_files.reachable(spark, folder)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        system, root = FileSystem.from_uri(target)
+        system, root = task_files.locate(target)
         system.create_dir(root)
         slices = (batch[i : i + 64] for batch in batches for i in range(0, batch.num_rows, 64))
         rows = itertools.chain.from_iterable(part.to_pylist() for part in slices)
@@ -235,7 +235,7 @@ def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
 
 
 def _read_archive(path: str, chunk_bytes: int) -> Iterator[tuple]:
-    system, location = FileSystem.from_uri(path)
+    system, location = task_files.locate(path)
     with io.BufferedReader(system.open_input_stream(location, None), BATCH_BYTES) as file:
         is_compressed = file.peek().startswith(GZIP_START)
         stream = gzip.GzipFile(fileobj=file, mode="rb") if is_compressed else file
