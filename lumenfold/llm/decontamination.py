@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumenfold.llm import task_files
 from lumenfold.llm.batches import (
     Columns,
     Texts,
@@ -32,9 +33,35 @@ from lumenfold.sources.tables import write_table
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 SHARD_BYTES = 2**21
 ITEM_BLOCK_BYTES = 2**21
+# A benchmark is broadcast up to this measured size, with ITEM_BYTES for each item besides its text.
+MAX_BROADCAST_BYTES = 2**25
+ITEM_BYTES = 64
 ABSENT, DOCUMENT_END, FIRST_WORD = range(3)
 
 
+@dataclass(frozen=True)
+class _Phrases:
+    """The windows of some items: where each starts among the ``words``, and whose it is."""
+
+    vocabulary: pa.LargeBinaryArray
+    words: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    sources: np.ndarray
+    item_ids: list[str | None]
+
+    @classmethod
+    def in_blocks(cls, items: Iterable[pa.RecordBatch], window: int) -> Iterator[_Phrases]:
+        for block, texts in text_slices(items, "text", ITEM_BLOCK_BYTES):
+            words = Words.of(texts, SEPARATORS)
+            n_windows = np.maximum(words.counts - window + 1, words.counts > 0)
+            sources = owners_of(n_windows)
+            lengths = np.minimum(words.counts, window)[sources]
+            starts = ranges(offsets_of(words.counts)[:-1], n_windows)
+            windows = np.array([starts, lengths, sources], np.int32)
+            yield cls(words.vocabulary, words.ids, *windows, block["id"].to_pylist())
+
+
 class _Shard:
     """The index of some documents, and what has been found in them so far."""
 
@@ -46,16 +73,12 @@ class _Shard:
         self._starts = self._ends = np.empty(0, np.int64)
         self._items = [set() for _ in range(len(texts))]
 
-    def search(self, items: Texts, item_ids: list[str | None], window: int) -> None:
+    def search(self, items: _Phrases) -> None:
         """Record every occurrence of every window of ``items``."""
-        words = Words.of(items, SEPARATORS)
-        known = pc.index_in(words.vocabulary, self._words.vocabulary)
-        symbols = pc.add(known, FIRST_WORD).fill_null(ABSENT).to_numpy()[words.ids]
-        n_windows = np.maximum(words.counts - window + 1, words.counts > 0)
-        sources = owners_of(n_windows)
-        lengths = np.minimum(words.counts, window)[sources]
-        starts = ranges(offsets_of(words.counts)[:-1], n_windows)
-        first_rows, n_rows = self._index.search(symbols, starts, lengths)
+        lengths, sources, item_ids = items.lengths, items.sources, items.item_ids
+        known = pc.index_in(items.vocabulary, self._words.vocabulary)
+        symbols = pc.add(known, FIRST_WORD).fill_null(ABSENT).to_numpy()[items.words]
+        first_rows, n_rows = self._index.search(symbols, items.starts, lengths)
         # Different phrases of one length never share a row, which bounds each round's occurrences.
         for length in np.unique(lengths[n_rows > 0]):
             found = (n_rows > 0) & (lengths == length)
@@ -89,11 +112,24 @@ class _Shard:
 
 def _item_blocks(files: list[str]) -> Iterator[pa.RecordBatch]:
     for file in files:
-        system, path = FileSystem.from_uri(file)
+        system, path = task_files.locate(file)
         with pq.ParquetFile(path, filesystem=system) as items:
             yield from items.iter_batches(batch_size=4096, use_threads=False)
 
 
+def _phrases_for_tasks(items: DataFrame, window: int) -> Callable[[], Iterable[_Phrases]]:
+    spark = items.sparkSession
+    size = f"sum(nvl(length(text), 0L) + nvl(octet_length(id), 0) + {ITEM_BYTES})"
+    if (items.selectExpr(size).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        batches = items.distinct().toArrow().combine_chunks().to_batches()
+        shared = spark.sparkContext.broadcast(list(_Phrases.in_blocks(batches, window)))
+        return lambda: shared.value
+    folder = new_run_folder(spark, "benchmark")
+    task_files.reachable(spark, folder)
+    files = write_table(items.distinct(), folder, "items").inputFiles()
+    return lambda: _Phrases.in_blocks(_item_blocks(files), window)
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -109,8 +145,10 @@ def find_contamination(
     columns are ``n_words``, ``n_hit``, ``item_ids`` (as sorted strings) and ``spans``: the merged
     byte ranges to remove, for :func:`lumenfold.llm.spans.without_spans`.
 
-    Documents are neither shuffled nor held beyond their shard. The items are written to the shared
-    folder once and streamed past each shard's index in blocks, so they need not fit into memory.
+    Documents are neither shuffled nor held beyond their shard. A very long one is a shard of its
+    own, whose index takes several times its size. The items are split into phrases once and
+    broadcast. If they are too large for that, they are left in the shared folder instead, and
+    streamed from there past each shard's index.
 
     A null text has no words, as a document or as an item. An item with a null id hits words but is
     not listed, and repeated items count once. Repeated documents get equal results; either table
@@ -119,13 +157,12 @@ def find_contamination(
     if window < 1:
         raise ValueError("A window has at least one word.")
     items = benchmark.select(F.col(item_id).cast("string"), F.col(item_text).cast("binary"))
-    items = items.toDF("id", "text").distinct()
-    files = write_table(items, new_run_folder(docs.sparkSession, "benchmark"), "items").inputFiles()
+    phrases = _phrases_for_tasks(items.toDF("id", "text"), window)
 
     def search(texts: Texts) -> Columns:
         shard = _Shard(texts)
-        for block, item_texts in text_slices(_item_blocks(files), "text", ITEM_BLOCK_BYTES):
-            shard.search(item_texts, block["id"].to_pylist(), window)
+        for block in phrases():
+            shard.search(block)
         return shard.findings()
 
     schema = f"n_words long, n_hit long, item_ids array<string>, spans {SPANS}"

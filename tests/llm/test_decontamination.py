@@ -38,7 +38,10 @@ ITEMS += [(13, None), (14, "?!"), (None, prose(12, 1))]
     [ITEMS, ITEMS + [(100 + i, prose(11, i)) for i in range(5000)], []],
     ids=["few_items", "several_blocks", "no_items"],
 )
-def test_hits_items_and_spans_equal_a_plain_search(spark, items):
+@pytest.mark.parametrize("max_broadcast", [2**20, -1], ids=["broadcast", "streamed"])
+def test_hits_items_and_spans_equal_a_plain_search(spark, items, max_broadcast, monkeypatch):
+    monkeypatch.setattr("lumenfold.llm.decontamination.MAX_BROADCAST_BYTES", max_broadcast)
+    monkeypatch.setattr("lumenfold.llm.decontamination.ITEM_BLOCK_BYTES", 200_000)
     texts = [*ODD_TEXTS, QUESTION, QUESTION, "_-".join(WORDS).replace("a", "A"), prose(20, 1)]
     texts += [" ".join(WORDS[:9]), " ".join(WORDS[9:18]), " ".join(WORDS[20:] + WORDS[:10])]
     texts += [edited(QUESTION, 1, 3), f"{prose(50_000, 4)} {QUESTION}. {prose(11, 4999)}"]
