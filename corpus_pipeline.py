@@ -1,17 +1,22 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns that they were given. An empty table passes through every stage.
+the last return the columns that they were given. An empty table passes through every stage, and a
+text of any length is processed whole.
 """
 
 from __future__ import annotations
 
+import zlib
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumenfold import __version__
 from lumenfold.functions import sql
 from lumenfold.llm.decontamination import find_contamination
-from lumenfold.llm.language_id import identify_languages
+from lumenfold.llm.language_id import LanguageModel, identify_languages
 from lumenfold.llm.near_duplicates import drop_near_duplicates
 from lumenfold.llm.packing import group_count, pack_pieces
 from lumenfold.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, language_model, tokenizer_path
@@ -19,7 +24,9 @@ from lumenfold.llm.repeats import find_repeats
 from lumenfold.llm.spans import without_spans
 from lumenfold.llm.tokenization import token_pieces
 from lumenfold.runtime import new_run_folder, spread
-from lumenfold.sources.tables import read_table
+from lumenfold.sources import storage
+from lumenfold.sources.tables import read_table, write_table
+from lumenfold.sources.versions import Versions
 
 # Low enough to keep a text that is half in each of two known languages.
 MIN_LANGUAGE_SCORE = 0.4
@@ -35,12 +42,20 @@ def _restore(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select("text", "others.*").select(*map(sql.quoted, docs.columns))
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
     """Drop texts that are null, have no letter, use a foreign script or fit no language clearly.
 
-    The languages are learned from ``docs``. A document's own label, null or not, decides nothing.
+    Without a ``model``, the languages are learned from the labels in ``docs``. If there are texts
+    to judge but no label to learn from, the stage fails rather than drop them all. A document's own
+    label decides nothing. Repeated rows stay or go together, and a tie of languages is no reason to
+    go.
     """
-    scored = identify_languages(_set_aside(spread(docs, "doc_id")), language_model(docs))
+    model = model or language_model(docs)
+    if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("No language could be learned. Label some documents, or pass a model.")
+    scored = identify_languages(_set_aside(spread(docs, "doc_id")), model)
     return _restore(scored.where(F.col("score") >= MIN_LANGUAGE_SCORE), docs)
 
 
@@ -57,7 +72,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut every passage of 100 bytes or more that occurs earlier, and update ``n_chars``.
 
     A document goes if the cuts leave only white space. One without cuts, even if its text is null
-    or empty, stays as it is.
+    or empty, stays as it is. Repeated rows are one document, and a hash orders texts of equal id.
     """
     is_cut = F.size("spans") > 0
     rows = find_repeats(_set_aside(docs), min_bytes=100)
@@ -71,10 +86,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote ten words of a benchmark item, or all of a shorter one.
 
-    The whole document goes, as the text around a question tends to give its answer away. A null or
-    empty text quotes nothing and stays.
+    The whole document goes, as the text around a question tends to give its answer away. So does
+    one whose quotation an earlier stage has cut as a repeat: its text in the table ``documents`` is
+    searched too, and all rows of its id go. A null or empty text quotes nothing, and repeated rows
+    stay or go together.
     """
-    found = find_contamination(_set_aside(docs), read_table(spark, sf_dir, "benchmark"), window=10)
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    search = partial(find_contamination, benchmark=benchmark, window=10)
+    delivered = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    quoting = search(delivered).where("n_hit > 0").select("doc_id")
+    # Spark knows the size of a written table, and broadcasts it only if that is small.
+    quoting = write_table(quoting, new_run_folder(spark, "contaminated"), "ids")
+    found = search(_set_aside(docs).join(quoting, "doc_id", "anti"))
     return _restore(found.where("n_hit = 0"), docs)
 
 
@@ -82,6 +105,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """One row per piece of a document, with its token ids and its place in a sequence.
 
     Every row is packed, repeated or not. A null or empty text is just the end-of-document id.
+    A hash orders pieces of equal length. Columns other than the id and the text are left behind.
     """
     pieces = token_pieces(docs, tokenizer_path(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces, SEQUENCE_TOKENS, group_count(docs))
@@ -96,11 +120,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the table ``documents``, saving each result in the new ``output``."""
+def _files_digest(table: DataFrame) -> int | None:
+    """Of the names, sizes and times of a table's files."""
+    facts = (f"_metadata.file_{name}" for name in ("path", "size", "modification_time"))
+    files = table.select(F.xxhash64(*facts).alias("file")).distinct()
+    return files.agg(F.bit_xor("file")).first()[0]
+
+
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, saved_model: str | None = None
+) -> DataFrame:
+    """Apply all stages to the table ``documents``, saving each result as Parquet in ``output``.
+
+    A rerun skips the stages that have finished there for the same input files. It never writes over
+    an earlier result: a stage whose folder is taken gets another. ``saved_model`` is the path of a
+    language model to use instead of learning one.
+    """
     folder = output or new_run_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    work = [__version__, tokenizer_path(), _files_digest(docs), _files_digest(benchmark)]
+    stages = dict(STAGES)
+    if saved_model:
+        model = LanguageModel.load(spark, saved_model)
+        stages["language_id"] = partial(keep_known_languages, model=model)
+        work.append(zlib.crc32(storage.read_bytes(spark, saved_model)))
+    versions = Versions(spark, folder)
+    earlier = versions.latest()
+    finished = earlier["stages"] if earlier and earlier["work"] == work else {}
+    for name, stage in stages.items():
+        if name not in finished:
+            is_taken = storage.exists(spark, f"{folder}/{name}")
+            finished[name] = f"{name}-{versions.new_name()}" if is_taken else name
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{finished[name]}")
+            versions.publish({"work": work, "stages": finished})
+        docs = spark.read.parquet(f"{folder}/{finished[name]}")
     return docs

@@ -1,10 +1,13 @@
 """The ready-made corpus jobs and the pipeline, on supplied, odd and empty tables."""
 
+import pandas as pd
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lumenfold.llm import queries, queries_sql
+from lumenfold.llm.language_id import fit_language_model
 from lumenfold.sources.tables import read_table
 from tests.helpers import assert_same_rows, read_frame, run_sql, to_frame
 from tests.llm.samples import edited
@@ -50,10 +53,12 @@ def test_each_stage_removes_what_was_planted_for_it(spark, odd_corpus, tmp_path,
     docs = read_frame(odd_corpus, "documents")
     benchmark = read_frame(odd_corpus, "benchmark")
     english = docs.text[(docs.lang == "en") & (docs.doc_id < 1000)].str.split().explode().dropna()
-    fresh = [" ".join(english.sample(200, random_state=seed)) for seed in range(5)]
+    fresh = [" ".join(english.sample(200, random_state=seed)) for seed in range(6)]
+    question = max(benchmark.text.dropna(), key=len)
     # These documents are made up for the test, from the words of the others.
     planted = {
-        -9: f"{fresh[0]} {benchmark.text[20]}",
+        -10: f"{fresh[5]}:{question}",
+        -9: f"{fresh[0]};{question}",
         -8: fresh[1],
         -7: fresh[1],
         -6: edited(fresh[1], 2, 0),
@@ -67,7 +72,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, odd_corpus, tmp_path,
     benchmark.to_parquet(tmp_path / "benchmark.parquet")
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
-    changes = [{-3: None}, {-7: None, -6: None}, {-4: f"{fresh[4]}#"}, {-9: None}]
+    cuts = {-4: f"{fresh[4]}#", -9: f"{fresh[0]};"}
+    changes = [{-3: None}, {-7: None, -6: None}, cuts, {-10: None, -9: None}]
     for (name, _), change in zip(corpus_pipeline.STAGES, changes):
         planted = {doc_id: text for doc_id, text in (planted | change).items() if text}
         kept = to_frame(spark.read.parquet(f"{tmp_path}/out/{name}"))
@@ -79,6 +85,37 @@ def test_each_stage_removes_what_was_planted_for_it(spark, odd_corpus, tmp_path,
     assert pieces.agg(F.sum("length"), F.sum(F.length("ids"))).first() == (n_tokens, 4 * n_tokens)
 
 
+def test_an_unlabelled_corpus_needs_a_saved_model(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    docs, model = read_table(spark, sample_dir, "documents"), f"{tmp_path}/model.json"
+    docs.withColumn("lang", F.expr("string(NULL)")).write.parquet(f"{tmp_path}/documents.parquet")
+    read_frame(sample_dir, "benchmark").to_parquet(tmp_path / "benchmark.parquet")
+    with pytest.raises(ValueError, match="No language"):
+        corpus_pipeline.run(spark, str(tmp_path))
+    fit_language_model(docs, n_steps=40).save(spark, model)
+    kept = corpus_pipeline.run(spark, str(tmp_path), saved_model=model)
+    assert kept.count() > 0.95 * docs.count()
+
+
+def test_a_rerun_skips_the_stages_finished_for_the_same_input(spark, tmp_path, monkeypatch):
+    calls, output = [], f"{tmp_path}/out"
+
+    def stage(spark, docs, sf_dir):
+        calls.append(docs.first().n)
+        # The failure of the second call is made up for the test.
+        return docs.selectExpr("n + 1 AS n" if len(calls) != 2 else "n DIV 0 AS n")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name in "abc"])
+    for name in ("documents", "benchmark"):
+        pd.DataFrame({"n": [0]}).to_parquet(tmp_path / f"{name}.parquet")
+    with pytest.raises(ArithmeticException):
+        corpus_pipeline.run(spark, str(tmp_path), output)
+    assert corpus_pipeline.run(spark, str(tmp_path), output).collect() == [(3,)]
+    pd.DataFrame({"n": [10, 10]}).to_parquet(tmp_path / "documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path), output).collect() == [(13,)] * 2
+    assert calls == [0, 1, 1, 2, 10, 11, 12]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
 
