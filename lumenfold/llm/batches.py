@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lumenfold.functions import sql
 from lumenfold.llm.workers import as_task, prepare_workers
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -39,6 +40,32 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def map_beside(
+    rows: DataFrame,
+    inputs: Mapping[str, Column],
+    work: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[pa.RecordBatch | pa.Table, Columns]]],
+    schema: str,
+    replaced: str,
+) -> DataFrame:
+    """Put the columns ``schema`` in the place of the column ``replaced`` and any of their names.
+
+    ``work`` finds ``inputs`` in a partition's batches, and yields stretches of those batches, each
+    with its new columns. All other columns ride along, whatever they are called.
+    """
+    added = StructType.fromDDL(schema)
+    others = rows.drop(replaced, *added.names).columns
+    riders = {f"_{i}": F.col(sql.quoted(name)) for i, name in enumerate(others)}
+    given = rows.select(*(column.alias(name) for name, column in (riders | dict(inputs)).items()))
+    names = list(riders)
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for stretch, new in work(batches):
+            yield *stretch.select(names).columns, *new
+
+    result = StructType(given.select(names).schema.toNullable().fields + added.fields)
+    return map_batches(given, extend, result.toDDL()).toDF(*others, *added.names)
+
+
 def with_text_columns(
     rows: DataFrame, text: str, work: Callable[[Texts], Columns], schema: str, max_bytes: int
 ) -> DataFrame:

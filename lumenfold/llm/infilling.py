@@ -1,7 +1,7 @@
 """Fill-in-the-middle: moving a random stretch of each text to its end (Bavarian et al., 2022).
 
-A model that is trained on such texts learns to complete a gap from both of its sides. Only the two
-cut points are found in Python, on 64-bit words (``swar``); no text is ever split into its units.
+A model that is trained on such texts learns to complete a gap from both of its sides. The two cut
+points are found on 64-bit words (``swar``), so no text is ever split into its units.
 """
 
 from __future__ import annotations
@@ -14,18 +14,17 @@ from operator import or_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.llm import swar
-from lumenfold.llm.batches import Texts, text_slices
-from lumenfold.llm.workers import prepare_workers
+from lumenfold.llm.batches import Columns, Texts, map_beside, text_slices
 
 PLAIN, PSM, SPM = "plain", "psm", "spm"
 # The words of so much text, and the marks made of them, stay in a processor's cache.
-SLICE_BYTES = 2**18
-CUTS = ("n", "prefix_bytes", "middle_bytes", "prefix_chars", "middle_chars")
-ADDED = ("n", "form", "prefix_chars", "middle_chars", "output")
+SLICE_BYTES = 2**19
+ADDED = "n long, form string, prefix_chars long, middle_chars long, output string"
 
 
 @dataclass(frozen=True)
@@ -57,7 +56,10 @@ UNIT_ENDS = {"word": _word_ends, "character": _character_ends}
 
 
 def cut_points(texts: Texts, draws: np.ndarray, unit: str) -> np.ndarray:
-    """``CUTS`` by texts. Each of a text's two ``draws``, modulo ``n + 1``, is a number of units."""
+    """For all texts: their ``n`` units, the bytes of prefix and middle, and their characters.
+
+    Each of a text's two ``draws``, modulo ``n + 1``, is a number of units before a cut.
+    """
     words, starts = swar.words_of(texts.data), texts.offsets[:-1]
     marks = UNIT_ENDS[unit](words).astype(swar.WORD, copy=False)
     marks.view(np.uint8)[texts.offsets[texts.offsets > 0] - 1] = 0x80
@@ -71,24 +73,29 @@ def cut_points(texts: Texts, draws: np.ndarray, unit: str) -> np.ndarray:
     return np.vstack([n_units, np.diff(bounds, axis=0), np.diff(characters.rank(bounds), axis=0)])
 
 
-def _cuts(text: Column, first_draw: Column, second_draw: Column, unit: str) -> Column:
-    def per_slice(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for part, texts in text_slices([batch], 0, SLICE_BYTES):
-            yield cut_points(texts, np.stack([part[1].to_numpy(), part[2].to_numpy()]), unit)
-
-    @F.arrow_udf(", ".join(f"{name} long" for name in CUTS))
-    def find_cuts(texts: pa.Array, first: pa.Array, second: pa.Array) -> pa.Array:
-        batch = pa.record_batch([texts, first, second], ["text", "first", "second"])
-        found = np.hstack([np.empty((len(CUTS), 0), np.int64), *per_slice(batch)])
-        return pa.StructArray.from_arrays(list(found), CUTS)
+def _rearranged(batch: pa.RecordBatch, texts: Texts, unit: str, sentinels: Sentinels) -> Columns:
+    form = batch["form"].to_numpy(zero_copy_only=False)
+    is_plain, is_spm = form == PLAIN, form == SPM
+    draws = batch["draws"].flatten().to_numpy().reshape(len(texts), 2).T
+    n_units, prefix_bytes, middle_bytes, *n_chars = cut_points(texts, draws, unit)
 
-    return find_cuts(text, first_draw, second_draw)
+    # Without a copy, each text is three strings. A plain one is all prefix and has no sentinels.
+    lengths = np.where(is_plain, texts.lengths, [prefix_bytes, prefix_bytes + middle_bytes])
+    ends = np.vstack([texts.offsets[:-1] + lengths, texts.offsets[1:]])
+    parts = Texts(texts.data, np.append(0, ends.T)).to_arrow()
+    marks = pa.array([sentinels.prefix, sentinels.middle, sentinels.suffix, ""], pa.large_binary())
+    pieces = []
+    for part in (2 * is_spm, 2 * ~is_spm, 1):
+        pieces.append(marks.take(np.where(is_plain, 3, part)))
+        pieces.append(parts.take(3 * np.arange(len(texts)) + part))
+    output = pc.binary_join_element_wise(*pieces, marks[-1]).view(pa.large_string())
+    return n_units, batch["form"], *(pa.array(n, mask=is_plain) for n in n_chars), output
 
 
-def _draws(doc_id: Column, seed: int) -> Column:
+def _draws(doc_id: Column, seed: int) -> list[Column]:
     """Four numbers of 32 bits: the start of the SHA-256 of ``seed:id``."""
     digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), doc_id.cast("string")), 256)
-    return F.array(*(F.conv(digest.substr(8 * i + 1, 8), 16, 10).cast("long") for i in range(4)))
+    return [F.conv(digest.substr(8 * i + 1, 8), 16, 10).cast("long") for i in range(4)]
 
 
 def fill_in_the_middle(
@@ -101,7 +108,7 @@ def fill_in_the_middle(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Add each text's training ``output``, its ``form``, and where it was cut. No shuffle.
+    """Replace each text by its training ``output``, its ``form`` and its cuts. No shuffle.
 
     A text has ``n`` units: characters, or words with the white space before them and a last unit
     for any white space at the end. Two cuts between units give a prefix, a middle and a suffix,
@@ -110,41 +117,24 @@ def fill_in_the_middle(
     behind its sentinel. ``prefix_chars`` and ``middle_chars`` count code points. All choices follow
     from ``seed`` and the id alone, so use a new seed for each epoch. :func:`restored` undoes it.
 
-    A text stays ``plain``, with null lengths, if it is not drawn, contains a sentinel, or is empty
-    or null; a null text has a null output. Repeated rows get equal results, as do null ids, and an
-    empty table stays empty. A worker holds one batch of texts, and about seven times the bytes of
+    A text stays ``plain``, with null lengths, if it is not drawn, contains a sentinel, or is empty;
+    null counts as empty. Repeated rows get equal results, null ids all make the same draws, and an
+    empty table stays empty. A worker holds one batch of texts, and about ten times the bytes of
     the longest. Other columns pass through unless they are named like the new ones.
     """
     if unit not in UNIT_ENDS or not (0 <= percent <= 100 and 0 <= spm_percent <= 100):
         raise ValueError(f"Give percentages from 0 to 100, and a unit out of {list(UNIT_ENDS)}.")
-    prepare_workers(docs.sparkSession)
-    source, draws, cuts = F.col("row")[text], F.col("draws"), F.col("cuts")
+    source, draws = F.col(text), _draws(F.col(doc_id), seed)
     has_sentinel = reduce(or_, map(source.contains, astuple(sentinels)))
     is_cut = (draws[2] % 100 < percent) & (source != "") & ~has_sentinel
     form = F.when(is_cut, F.when(draws[3] % 100 < spm_percent, SPM).otherwise(PSM)).otherwise(PLAIN)
-    rows = docs.select(F.struct("*").alias("row"), _draws(F.col(doc_id), seed).alias("draws"))
-    rows = rows.withColumns({"cuts": _cuts(source, draws[0], draws[1], unit), "form": form})
-
-    def part(sentinel: str, start: Column, n_bytes: Column) -> Column:
-        content = source.cast("binary").substr(start.cast("int") + 1, n_bytes.cast("int"))
-        return F.concat(F.lit(sentinel), content.cast("string"))
-
-    prefix = part(sentinels.prefix, F.lit(0), cuts.prefix_bytes)
-    middle = part(sentinels.middle, cuts.prefix_bytes, cuts.middle_bytes)
-    suffix = part(sentinels.suffix, cuts.prefix_bytes + cuts.middle_bytes, F.octet_length(source))
-    output = (
-        F.when(F.col("form") == PSM, F.concat(prefix, suffix, middle))
-        .when(F.col("form") == SPM, F.concat(suffix, prefix, middle))
-        .otherwise(source)
-    )
-    return rows.select(
-        *(F.col("row")[name].alias(name) for name in docs.drop(*ADDED).columns),
-        cuts.n.alias("n"),
-        "form",
-        F.when(F.col("form") != PLAIN, cuts.prefix_chars).alias("prefix_chars"),
-        F.when(F.col("form") != PLAIN, cuts.middle_chars).alias("middle_chars"),
-        output.alias("output"),
-    )
+
+    def rearrange(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Columns]]:
+        for batch, texts in text_slices(batches, "text", SLICE_BYTES):
+            yield batch, _rearranged(batch, texts, unit, sentinels)
+
+    inputs = {"text": source, "draws": F.array(*draws[:2]), "form": form}
+    return map_beside(docs, inputs, rearrange, ADDED, replaced=text)
 
 
 def restored(output: str, form: str, sentinels: Sentinels = Sentinels()) -> Column:

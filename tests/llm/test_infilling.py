@@ -37,7 +37,7 @@ def rearranged(doc_id, text, unit="word", percent=50, spm=80, seed=42, marks=("<
     draws = [int(digest[start : start + 8], 16) for start in range(0, 32, 8)]
     n, prefix, middle, suffix = cut(text or "", draws[:2], unit)
     if not text or any(mark in text for mark in marks) or draws[2] % 100 >= percent:
-        return n, "plain", None, None, text
+        return n, "plain", None, None, text or ""
     first, second, last = marks[0] + prefix, marks[1] + suffix, marks[2] + middle
     if draws[3] % 100 < spm:
         return n, "spm", len(prefix), len(middle), second + first + last
@@ -87,13 +87,13 @@ def test_odd_and_very_long_texts_are_rearranged_and_restored(spark, unit, marks)
     found = fill_in_the_middle(clashing, 100, 50, unit, sentinels, seed=3)
     assert_rows(
         found.withColumn("again", restored("output", "form", sentinels)),
-        [(*row, 7, *rearranged(*row, unit, 100, 50, 3, marks), row[1]) for row in rows],
+        [(i, 7, *rearranged(i, text, unit, 100, 50, 3, marks), text or "") for i, text in rows],
     )
 
 
 def test_texts_are_neither_shuffled_nor_sent_to_python_twice(spark, sample_dir):
     plan = physical_plan(fill_in_the_middle(spark.read.parquet(f"{sample_dir}/documents.parquet")))
-    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+    assert "Exchange" not in plan and plan.count("MapInArrow") == 1
 
 
 @pytest.mark.parametrize("marks", ["a,a,b", "<a,a>,m", "##,s,m", ",s,m"])
