@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenfold.llm.batches import Columns, Texts, map_batches
+from lumenfold.llm.batches import Columns, Texts, map_batches, map_beside
 from lumenfold.llm.hilbert_blocks import HilbertBlocks
 from lumenfold.operators.batches import Batches
 from lumenfold.runtime import materialize
@@ -31,6 +31,7 @@ MAX_ENTRIES = 256
 MAX_DIMENSIONS = 2**16
 # A task sorts about so many components at a time.
 SLAB_COMPONENTS = 2**21
+NOT_FINITE = (math.nan, -math.inf, math.inf)
 
 
 @dataclass(frozen=True)
@@ -79,8 +80,9 @@ class Codebooks:
 
 
 def _is_usable(vector: str) -> Column:
-    """Null where a component is null. To Spark, NaN is greater than infinity."""
-    return F.forall(vector, lambda component: F.abs(component) < math.inf)
+    """Not true, but null, where the vector or a component is null."""
+    nan, low, high = (F.array_contains(vector, F.lit(x).cast("float")) for x in NOT_FINITE)
+    return ~(nan | low | high)
 
 
 def _slabs(batches: Iterable[pa.RecordBatch], n_dimensions: int) -> Iterator[pa.Table]:
@@ -169,19 +171,15 @@ def encode_vectors(
     zeros, while longer ones fail the job. Repeated rows get equal results, and an empty table stays
     empty. Other columns pass through unless they are named like the new ones.
     """
-    usable = vectors.where(_is_usable(vector))
-    others = usable.drop(vector, "code", "error").columns
-    rows = usable.select(F.struct("*").alias("row"), F.col(vector).alias("vector"))
-    rows = rows.select(*(rows.row[name].alias(f"c{i}") for i, name in enumerate(others)), "vector")
     shared = vectors.sparkSession.sparkContext.broadcast(codebooks)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Columns]]:
         for slab in _slabs(batches, shared.value.n_dimensions):
             codes, errors = [], 0
             for points, entries in zip(shared.value.parts_of(slab["vector"]), shared.value.entries):
                 codes.append(HilbertBlocks.of(points).nearest(entries).astype(np.uint8))
                 errors += np.square(points - entries[codes[-1]]).sum(axis=1)
-            yield *slab.columns[:-1], Texts.of_rows(np.column_stack(codes)).to_arrow(), errors
+            yield slab, [Texts.of_rows(np.column_stack(codes)).to_arrow(), errors]
 
-    schema = rows.drop("vector").schema.toNullable().add("code", "binary").add("error", "long")
-    return map_batches(rows, encode, schema.toDDL()).toDF(*others, "code", "error")
+    usable, inputs = vectors.where(_is_usable(vector)), {"vector": F.col(vector)}
+    return map_beside(usable, inputs, encode, "code binary, error long", replaced=vector)
