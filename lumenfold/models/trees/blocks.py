@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,36 +39,45 @@ class Block:
     hashes: np.ndarray
 
     @classmethod
-    def pack(cls, parts: Iterable[Sequence[np.ndarray]]) -> Block:
-        """One block of parts like :meth:`unpacked`, with as much per run as is cheapest."""
-        bins, *per_row = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts))
-        n_features, n_rows = bins.shape
-        changes = np.array([np.packbits(feature[1:] != feature[:-1]) for feature in bins])
+    def pack(
+        cls, column: Callable[[int], np.ndarray], n_features: int, *per_row: np.ndarray
+    ) -> Block:
+        """Store as many of the slowest features per run as makes counting cheapest."""
+        n_rows, columns = len(per_row[0]), map(column, range(n_features))
+        changes = np.array([np.packbits(bins[1:] != bins[:-1]) for bins in columns])
         slowest = np.bitwise_count(changes).sum(axis=1).argsort(kind="stable")
         any_changes = np.bitwise_or.accumulate(changes[slowest])
         n_runs = 1 + np.bitwise_count(any_changes).sum(axis=1, dtype=int)
         last = (np.arange(1, n_features + 1) * (n_rows - RUN_COST * n_runs)).argmax()
-        starts = np.append(1, np.unpackbits(any_changes[last], count=n_rows - 1))
+        is_start = np.append(1, np.unpackbits(any_changes[last], count=n_rows - 1))
+        starts, run_of_row = np.flatnonzero(is_start), is_start.cumsum(dtype=np.int32) - 1
+
         per_run = np.isin(np.arange(n_features), slowest[: last + 1])
         line = np.where(per_run, per_run.cumsum(), (~per_run).cumsum()) - 1
-        run_bins = bins.take(np.flatnonzero(starts), axis=1)[per_run]
-        run_of_row = starts.cumsum(dtype=np.int32) - 1
-        return cls(bins[~per_run], run_bins, per_run, line, run_of_row, *per_row)
+        run_bins = np.array([column(feature)[starts] for feature in np.flatnonzero(per_run)])
+        row_bins = np.empty((n_features - len(run_bins), n_rows), np.uint8)
+        for feature in np.flatnonzero(~per_run):
+            row_bins[line[feature]] = column(feature)
+        return cls(row_bins, run_bins, per_run, line, run_of_row, *per_row)
+
+    @classmethod
+    def joined(cls, blocks: Sequence[Block]) -> Block:
+        """The rows of one block or more, repacked a feature at a time."""
+
+        def column(feature: int) -> np.ndarray:
+            return np.concatenate([block._column(feature) for block in blocks])
+
+        per_row = map(np.concatenate, zip(*((b.labels, b.folds, b.hashes) for b in blocks)))
+        return cls.pack(column, len(blocks[0].per_run), *per_row) if blocks[1:] else blocks[0]
 
-    def unpacked(self) -> tuple[np.ndarray, ...]:
-        """The bins as features by rows, then the labels, folds and hashes."""
-        bins = np.empty((len(self.per_run), len(self.labels)), np.uint8)
-        bins[self.per_run] = self.run_bins.take(self.run_of_row, axis=1)
-        bins[~self.per_run] = self.row_bins
-        return bins, self.labels, self.folds, self.hashes
+    def _column(self, feature: int, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        if self.per_run[feature]:
+            return self.run_bins[self.line[feature]].take(self.run_of_row[rows])
+        return self.row_bins[self.line[feature]][rows]
 
     def divide(self, rows: np.ndarray, question: Question) -> tuple[np.ndarray, np.ndarray]:
         """Those of ``rows`` that go left, and those that go right."""
-        line = self.line[question.feature]
-        if self.per_run[question.feature]:
-            bins = self.run_bins[line].take(self.run_of_row.take(rows))
-        else:
-            bins = self.row_bins[line].take(rows)
+        bins = self._column(question.feature, rows)
         right = bins > question.last_left_bin
         if question.missing_right:
             right |= bins == MISSING_BIN
@@ -94,12 +103,13 @@ def _row_hashes(batch: pa.RecordBatch) -> np.ndarray:
 
 def bin_rows(batches: Iterable[pa.RecordBatch], inputs: FeatureSet, bins: Bins) -> Iterator[Block]:
     """Turn a task's labelled rows into blocks of about ``BLOCK_ROWS``."""
-    waiting, n_rows = [], 0
+    waiting = []
     for batch in batches:
-        labels, folds = batch["label"].to_numpy().copy(), folds_of(batch).astype(np.int16)
-        waiting.append((bins.of(inputs.matrix(batch)), labels, folds, _row_hashes(batch)))
-        if (n_rows := n_rows + batch.num_rows) >= BLOCK_ROWS:
-            yield Block.pack(waiting)
-            waiting, n_rows = [], 0
+        binned, labels = bins.of(inputs.matrix(batch)), batch["label"].to_numpy().copy()
+        per_row = labels, folds_of(batch).astype(np.int16), _row_hashes(batch)
+        waiting.append(Block.pack(binned.__getitem__, len(binned), *per_row))
+        if sum(len(block.labels) for block in waiting) >= BLOCK_ROWS:
+            yield Block.joined(waiting)
+            waiting = []
     if waiting:
-        yield Block.pack(waiting)
+        yield Block.joined(waiting)

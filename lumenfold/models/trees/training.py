@@ -51,7 +51,7 @@ def _copies(packed: DataFrame, n_copies: int) -> RDD:
     """``n_copies`` partitions that each hold all of ``packed`` as one block."""
 
     def merge(rows: Iterable[Row]) -> Iterator[Block]:
-        yield Block.pack(pickle.loads(row.block).unpacked() for row in rows)
+        yield Block.joined([pickle.loads(row.block) for row in rows])
 
     copied = packed.withColumn("copy", F.expr(f"explode(sequence(0, {n_copies - 1}))"))
     return copied.repartitionById(n_copies, "copy").rdd.mapPartitions(merge)
