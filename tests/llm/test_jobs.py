@@ -65,6 +65,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, odd_corpus, tmp_path,
         -5: f"{fresh[2]}|{fresh[3]}",
         -4: f"{fresh[4]}#{fresh[3]}",
         -3: "12 345 - 678",
+        -2: " ".join(english.sample(100_000, replace=True, random_state=0)),
     }
     for doc_id, text in planted.items():
         docs.loc[len(docs)] = {**docs.iloc[0], "doc_id": doc_id, "text": text, "n_chars": len(text)}

@@ -1,10 +1,13 @@
 """Rendezvous shards: their shares, what moves when they change, and their slots."""
 
+import math
+import struct
 import zlib
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from lumenfold.llm import queries
 from lumenfold.llm.sharding import assign_shards, equal_weights, shard_of, write_shards
@@ -13,6 +16,21 @@ from tests.llm.brute_force import utf8
 from tests.llm.samples import assert_rows, stored_texts
 
 
+def test_the_shard_with_the_shortest_wait_wins(spark):
+    weights = {0: 1, 3: 0.25, 7: 2}
+
+    def wait(key, shard):
+        # Spark's xxhash64 starts from 42, and each argument's hash is the seed for the next.
+        key_hash = xxh64_intdigest(key.encode(), xxh64_intdigest(struct.pack("<i", 5), 42))
+        chained = xxh64_intdigest(struct.pack("<Q", key_hash), 42)
+        bits = xxh64_intdigest(struct.pack("<i", shard), chained)
+        return -math.log(((bits >> 12) + 0.5) / 2**52) / weights[shard]
+
+    keys = spark.range(500).selectExpr("repeat(string(id), if(id = 7, 1000000, 1)) AS key")
+    for key, shard in keys.select("key", shard_of("key", weights, seed=5)).collect():
+        assert shard == min(weights, key=lambda candidate: wait(key, candidate))
+
+
 def test_shares_follow_the_weights_and_only_necessary_keys_move(spark):
     weights = {0: 1, 1: 2, 5: 3, 9: 4}
     found = to_frame(

@@ -1,5 +1,7 @@
 """URL rules and their reach through aliases, on hand-worked pages that are made up for the test."""
 
+import random
+
 from lumenfold.llm.queries import URL_RULES
 from lumenfold.llm.url_filter import declared_aliases, judge_urls, rule_table
 from lumenfold.sources.tables import small_table
@@ -57,6 +59,24 @@ def test_blocks_reach_aliases_unless_a_rule_allows_one(spark):
     assert_rows(judged(spark, expected, aliases).select("url", "verdict"), expected.items())
 
 
+def test_a_random_alias_graph_equals_merging_classes_one_link_at_a_time(spark):
+    draw, verdicts = random.Random(0), {"a.net/es": "block", "a.com/en": "allow", "a.org/en": None}
+    sites = draw.choices(list(verdicts), [8, 3, 89], k=400)
+    ruled = {f"http://{site}/{number}": verdicts[site] for number, site in enumerate(sites)}
+    ruled["http://a.org/" + "long/" * 100_000] = None
+    urls = list(ruled)
+    aliases = [draw.sample(urls, 2) for _ in range(190)]
+    aliases.append((urls[-1], urls[sites.index("a.net/es")]))
+    classes = {url: {url} for url in urls}
+    for source, target in aliases:
+        merged = classes[source] | classes[target]
+        classes |= dict.fromkeys(merged, merged)
+    inherited = {url for url in urls if set(map(ruled.get, classes[url])) == {"block", None}}
+    assert len(inherited) > 20
+    expected = [(url, ruled[url] or ("block" if url in inherited else "allow")) for url in urls]
+    assert_rows(judged(spark, urls, aliases).select("url", "verdict"), expected)
+
+
 def test_links_are_read_from_the_markup_and_resolved(spark):
     targets = {
         '<link rel="canonical" href="https://b.org/?x=1&amp;y=2">': "https://b.org/?x=1&y=2",

@@ -3,7 +3,9 @@
 import base64
 import gzip
 import hashlib
+import io
 import itertools
+from http.client import parse_headers
 
 import pytest
 from pyspark.errors import PythonException
@@ -49,6 +51,21 @@ def test_payloads_come_back_in_chunks_with_running_digests(spark, tmp_path):
         archived(spark, PAGES, tmp_path / "second")
 
 
+def test_another_parser_finds_the_same_payloads(spark, tmp_path):
+    archived(spark, PAGES, tmp_path / "out", chunk_bytes=777)
+    files, payloads = (tmp_path / "out").iterdir(), {}
+    stream = io.BytesIO(b"".join(gzip.decompress(file.read_bytes()) for file in files))
+    while version := stream.readline():
+        header = parse_headers(stream)
+        block = io.BytesIO(stream.read(int(header["Content-Length"])))
+        assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
+        assert block.readline() == b"HTTP/1.1 200 OK\r\n"
+        length, payload = int(parse_headers(block)["Content-Length"]), block.read()
+        assert (length, header["WARC-Payload-Digest"]) == (len(payload), f"sha1:{digest(payload)}")
+        payloads[int(header["Page-Id"])] = payload
+    assert payloads == {page_id: utf8(html) for page_id, _, html in PAGES}
+
+
 def test_the_largest_id_holds_a_shared_payload(spark, tmp_path):
     rows = [(i, "http://a.org/", "common") for i in (*range(50), 49, None)]
     rows += [(60, None, "ab"), (61, None, "ab")]
