@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from lumenfold.llm import task_files
 from lumenfold.llm.batches import Columns, map_batches
 from lumenfold.llm.scratch import Scratch
+from lumenfold.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from lumenfold.runtime import materialize, task_limit
 from lumenfold.sources import storage
 
@@ -62,6 +63,49 @@ def _record_id(sha1_hex: str, page_id: str, copy: Column) -> Column:
     return F.regexp_replace(name, "(.{8})(.{4})(.{4})(.{4})(.{12})", "<urn:uuid:$1-$2-$3-$4-$5>")
 
 
+def _header_columns(copy: Column, response: Column) -> list[Column | str]:
+    """The fields of a page's record, which is a revisit if it has a ``response`` to refer to."""
+    is_response = response.isNull()
+    return [
+        _record_id("sha1", "page_id", copy).alias("record_id"),
+        F.when(is_response, RESPONSE).otherwise(REVISIT).alias("record_type"),
+        "page_id",
+        "url",
+        response.cast("string").alias("refers_to"),
+        _base32(F.col("sha1")).alias("payload_digest"),
+        F.when(is_response, F.col("size")).otherwise(0).cast("long").alias("payload_bytes"),
+    ]
+
+
+def _sharing_records(digests: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """The ``key`` and the header of each page whose payload another page has too."""
+    with Scratch(digests.sparkSession, "warc-roles") as scratch:
+        digests = scratch.table(digests)
+        shared = scratch.table(
+            digests.groupBy("sha1")
+            .agg(F.max("page_id").alias("response_id"), F.count("*").alias("n_copies"))
+            .where("n_copies > 1")
+        )
+        copy = F.row_number().over(Window.partitionBy("key").orderBy("url"))
+        is_later = F.expr("copy > 1 OR NOT page_id <=> response_id")
+        revisits = is_later & (F.col("size") >= min_revisit_bytes)
+        response = F.when(revisits, _record_id("sha1", "response_id", F.lit(1)))
+        numbered = digests.join(shared, "sha1").withColumn("copy", copy)
+        return scratch.result(numbered.select("key", *_header_columns(F.col("copy"), response)))
+
+
+def _marked(chunks: DataFrame, records: DataFrame) -> DataFrame:
+    """``chunks``, still in order, with ``listed`` true for the keys of ``records`` and else null.
+
+    This is an outer join because Spark would move a semi- or anti-join ahead of the chunking.
+    """
+    keys = records.select("key", F.lit(True).alias("listed")).distinct()
+    if (small := broadcast_if_small(keys, MAX_BROADCAST_ROWS)) is not None:
+        return chunks.join(small, "key", "left")
+    joined = chunks.repartition("key").join(keys.hint("merge"), "key", "left")
+    return joined.sortWithinPartitions("key", "chunk_no")
+
+
 def pages_to_chunks(
     pages: DataFrame,
     page_id: str = "page_id",
@@ -76,36 +120,38 @@ def pages_to_chunks(
     response. The others are revisits: one empty chunk that ``refers_to`` that record. A null id is
     the smallest, and of rows that tie just one is the response. A null payload is empty. Other
     columns are ignored, and an empty table gives no chunks.
+
+    Roles are settled on the digests alone, and a payload is cut where it is read, so none is ever
+    shuffled whole. While the pages that share a payload are few enough to broadcast their keys,
+    only the chunks of the responses among them move.
     """
     content = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(page_id).cast("long"), url, content).toDF("page_id", "url", "payload")
-    rows = rows.withColumn("sha1", F.sha1("payload"))
-    # Payloads are shuffled by this key, which spreads the copies of a common one over all tasks.
+    rows = rows.withColumns({"sha1": F.sha1("payload"), "size": F.length("payload").cast("long")})
+    # With the id in the key, the copies of a common payload spread over all tasks.
     rows = rows.withColumn("key", F.concat_ws(":", "sha1", "page_id"))
-    with Scratch(pages.sparkSession, "warc-roles") as scratch:
-        large = rows.where(F.length("payload") >= min_revisit_bytes)
-        digests = scratch.table(large.select("key", "sha1", "page_id"))
-        shared = scratch.table(
-            digests.groupBy("sha1")
-            .agg(F.max("page_id").alias("response_id"), F.count("*").alias("n_copies"))
-            .where("n_copies > 1")
-        )
-        roles = scratch.result(digests.join(shared, "sha1").drop("sha1", "page_id").distinct())
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("url"))
-    records = rows.join(roles, "key", "left").withColumn("copy", copy)
-    revisits = F.expr("n_copies IS NOT NULL AND (copy > 1 OR NOT page_id <=> response_id)")
-    records = records.select(
-        _record_id("sha1", "page_id", F.col("copy")).alias("record_id"),
-        F.when(revisits, REVISIT).otherwise(RESPONSE).alias("record_type"),
-        "page_id",
-        "url",
-        F.when(revisits, _record_id("sha1", "response_id", F.lit(1))).alias("refers_to"),
-        _base32(F.col("sha1")).alias("payload_digest"),
-        F.when(revisits, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
-    ).withColumn("payload_bytes", F.length("payload").cast("long"))
-    numbers = F.expr(f"explode(sequence(0, greatest(0, payload_bytes - 1) DIV {chunk_bytes}))")
+    sharing = _sharing_records(rows.drop("payload"), min_revisit_bytes)
+    responses, revisits = (sharing.where(F.col("record_type") == t) for t in (RESPONSE, REVISIT))
+
+    numbers = F.expr(f"explode(sequence(0, greatest(0, size - 1) DIV {chunk_bytes}))")
     data = F.expr(f"substring(payload, chunk_no * {chunk_bytes} + 1, {chunk_bytes})")
-    return records.withColumn("chunk_no", numbers).withColumn("data", data).drop("payload")
+    chunks = rows.withColumn("chunk_no", numbers).withColumn("data", data).drop("payload")
+    unique = (
+        _marked(chunks, sharing)
+        .where("listed IS NULL")
+        .select(*_header_columns(F.lit(1), F.lit(None)), "chunk_no", "data")
+    )
+    shared = (
+        _marked(chunks, responses)
+        .where("listed")
+        .select("key", "chunk_no", "data")
+        .distinct()
+        .join(responses, "key")
+        .repartition("record_id")
+        .sortWithinPartitions("record_id", "chunk_no")
+    )
+    empty = revisits.withColumns({"chunk_no": F.lit(0), "data": F.lit(b"")})
+    return unique.unionByName(shared.unionByName(empty).drop("key"))
 
 
 def _digest_so_far(sha1: Any) -> str:

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import itertools
+import re
 from http.client import parse_headers
 
 import pytest
@@ -78,6 +79,28 @@ def test_the_largest_id_holds_a_shared_payload(spark, tmp_path):
     assert stored.count(b"common") == 1 and stored.count(b"WARC/1.1\r\n") == len(rows)
 
 
+@pytest.mark.parametrize("max_keys", [0, 1000], ids=["shuffled", "broadcast"])
+def test_payloads_are_cut_before_any_shuffle(spark, tmp_path, monkeypatch, capsys, max_keys):
+    monkeypatch.setattr(warc, "MAX_BROADCAST_ROWS", max_keys)
+    short, alone = LONG[:300], LONG[::-1]
+    rows = [(i, f"http://a.org/{n}", LONG) for n, i in enumerate((1, 2, 3, 3, None))]
+    rows += [(4, None, short), (4, None, short), (5, None, short), (6, None, alone)]
+    small_table(spark, rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/in")
+    pages = spark.read.parquet(f"{tmp_path}/in")
+    chunks = warc.pages_to_chunks(pages, min_revisit_bytes=1000, chunk_bytes=100)
+    chunks.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not re.search(r"\b(payload|html)#", "".join(shuffled))
+
+    found = warc.read_archives(warc.write_archives(chunks, f"{tmp_path}/out"))
+    roles = [(i, LONG, "revisit", 3) for i in (1, 2, 3, None)]
+    stored = (3, LONG), (4, short), (4, short), (5, short), (6, alone)
+    roles += [(i, html, "response", None) for i, html in stored]
+    expected = [(i, len(utf8(html)), digest(utf8(html)), *role) for i, html, *role in roles]
+    assert_rows(warc.record_index(found).drop("url"), expected)
+    assert found.select("record_id").distinct().count() == len(rows)
+
+
 @pytest.mark.parametrize("name, store", [("other.warc.gz", gzip.compress), ("other.warc", bytes)])
 def test_records_of_other_writers_are_read(spark, tmp_path, name, store):
     head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <id>\r\nContent-Length: 2\r\n"
