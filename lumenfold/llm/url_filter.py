@@ -12,6 +12,8 @@ from lumenfold.llm.components import connected_components
 from lumenfold.llm.scratch import Scratch
 
 ALLOW, BLOCK = "allow", "block"
+# The parts of a URL that decide which rules fit it.
+LOCATION = ["host", "stem"]
 
 # Comments are matched too, so that the tags inside them are passed over.
 TAG = r"(?is)<!--.*?(?:-->|\z)|<(?:link|meta)\s[^<>]*>"
@@ -86,32 +88,51 @@ def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(rules)
 
 
-def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """``(host, rules)``: the rules of each distinct host and of the domains above it."""
-    domain = F.substring_index("rule", "/", 1)
-    # In this order of fields, the greatest entry is the longest rule, and allow wins a tie.
-    entry = F.struct(
-        F.length("rule").alias("length"),
-        (F.col("verdict") == ALLOW).alias("allows"),
-        "rule",
-        F.substr("rule", F.length(domain) + 1).alias("path"),
-    )
-    entries = rules.dropna(subset=["rule", "verdict"]).select(
-        domain.alias("domain"), entry.alias("entry")
-    )
-    depth = entries.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    domains = F.array(*(F.substring_index("host", ".", -n) for n in range(1, depth + 1)))
-    above = hosts.distinct().select("host", F.explode(F.array_distinct(domains)).alias("domain"))
-    return above.join(entries, "domain").groupBy("host").agg(F.collect_set("entry").alias("rules"))
-
-
-def _winning_rule() -> Column:
-    return F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
+class _RuleIndex:
+    """Rules laid out for equality joins, so that a host may have any number of them.
 
+    A location looks up which lengths of path its domains have rules for, and then its own prefix
+    of each such length.
+    """
 
-def _located(rows: DataFrame, url: str, *others: Column | str) -> DataFrame:
-    host, path = host_of(F.col(url)), path_of(F.col(url))
-    return rows.select(*others, host.alias("host"), path.alias("path"))
+    def __init__(self, rules: DataFrame, scratch: Scratch) -> None:
+        self._scratch = scratch
+        self._verdicts = scratch.table(
+            rules.dropna(subset=["rule", "verdict"])
+            .groupBy("rule")
+            .agg(F.bool_or(F.col("verdict") == ALLOW).alias("allows"))
+        )
+        domain = F.substring_index("rule", "/", 1)
+        lengths = self._verdicts.select(domain, F.length("rule") - F.length(domain))
+        self._lengths = scratch.table(lengths.toDF("domain", "n_chars").distinct())
+        depth, longest = self._lengths.agg(
+            F.max(F.size(F.split("domain", r"\."))), F.max("n_chars")
+        ).first()
+        self._depth, self._longest = depth or 1, longest or 0
+
+    def locate(self, rows: DataFrame, url: str, *others: Column | str) -> DataFrame:
+        """``others``, ``host``, ``path``, and as ``stem`` all of the path that a rule can see."""
+        host, path = host_of(F.col(url)), path_of(F.col(url))
+        located = rows.select(*others, host.alias("host"), path.alias("path"))
+        return located.withColumn("stem", F.substring("path", 1, self._longest))
+
+    def winners(self, locations: DataFrame) -> DataFrame:
+        """The deciding ``rule``, and whether it ``allows``, of each location that has one."""
+        domains = (F.substring_index("host", ".", -n) for n in range(1, self._depth + 1))
+        prefix = F.concat("domain", F.left("stem", "n_chars"))
+        # In this order of fields, the greatest entry is the longest rule, and allow wins a tie.
+        entry = F.struct(F.length("rule"), "allows", "rule")
+        return (
+            self._scratch.table(locations.distinct())
+            .withColumn("domain", F.explode(F.array_distinct(F.array(*domains))))
+            .join(self._lengths, "domain")
+            .where(F.col("n_chars") <= F.length("stem"))
+            .select(*LOCATION, prefix.alias("rule"))
+            .join(self._verdicts, "rule")
+            .groupBy(LOCATION)
+            .agg(F.max(entry).alias("winner"))
+            .select(*LOCATION, "winner.rule", "winner.allows")
+        )
 
 
 def judge_urls(
@@ -133,30 +154,28 @@ def judge_urls(
     with Scratch(pages.sparkSession, "url-filter") as scratch:
         links = aliases.select(address_of(F.col("source")), address_of(F.col("target")))
         classes = connected_components(links.toDF("a", "b"), scratch)
-        members = _located(classes, "node", "component")
-        located = _located(
+        index = _RuleIndex(rules, scratch)
+        members = index.locate(classes, "node", "component")
+        located = index.locate(
             pages, url, F.struct("*").alias("page"), address_of(F.col(url)).alias("address")
         )
-        hosts = located.select("host").union(members.select("host"))
-        host_rules = scratch.result(_rules_by_host(hosts, rules))
+        locations = located.select(LOCATION).union(members.select(LOCATION))
+        winners = scratch.result(index.winners(locations))
         blocked_classes = scratch.table(
-            members.join(host_rules, "host")
+            members.join(winners, LOCATION)
             .groupBy("component")
-            .agg(F.bool_or(_winning_rule()["allows"]).alias("allows"))
+            .agg(F.bool_or("allows").alias("allows"))
             .where("NOT allows")
         )
         blocked = scratch.result(classes.join(blocked_classes, "component").select("node"))
-    judged = (
-        located.join(host_rules, "host", "left")
-        .withColumn("winner", _winning_rule())
-        .join(blocked, F.col("address") == F.col("node"), "left")
-    )
-    is_allowed = F.coalesce("winner.allows", F.isnull("node"))
+    ruled = located.join(winners, LOCATION, "left")
+    judged = ruled.join(blocked, F.col("address") == F.col("node"), "left")
+    is_allowed = F.coalesce("allows", F.isnull("node"))
     others = pages.drop("host", "path", "rule", "verdict").columns
     return judged.select(
         *(F.col("page")[name].alias(name) for name in others),
         "host",
         "path",
-        "winner.rule",
+        "rule",
         F.when(is_allowed, ALLOW).otherwise(BLOCK).alias("verdict"),
     )

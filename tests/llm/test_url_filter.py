@@ -42,6 +42,32 @@ def test_allow_wins_between_equal_rules_and_null_rules_are_ignored(spark):
     assert_rows(found.select("rule", "verdict"), [("a.org/", "allow"), (None, "allow")])
 
 
+def test_thousands_of_rules_on_few_hosts_equal_trying_every_rule(spark):
+    draw, hosts = random.Random(1), ["org", "a.org", "b.a.org", "ab.org"]
+
+    def path(shortest):
+        return "/" + "".join(draw.choices("aé/", k=draw.randint(shortest, 11)))
+
+    lines = [(draw.choice(hosts), path(6), draw.random() < 0.5) for _ in range(5000)]
+    expected = []
+    for host, rest in ((draw.choice([*hosts, "c.b.a.org"]), path(3)) for _ in range(400)):
+        fitting = [
+            (len(domain + start), allows, domain + start)
+            for domain, start, allows in lines
+            if rest.startswith(start) and f".{host}".endswith(f".{domain}")
+        ]
+        _, allows, rule = max(fitting, default=(0, True, None))
+        expected.append((f"s://{host}{rest}", rule, "allow" if allows else "block"))
+    assert 100 < sum(rule is not None for _, rule, _ in expected) < 400
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    listed = [(domain + start, "allow" if allows else "block") for domain, start, allows in lines]
+    rules = small_table(session, listed, "rule string, verdict string")
+    found = judged(session, [url for url, *_ in expected], rules=rules)
+    assert_rows(found.select("url", "rule", "verdict"), expected)
+
+
 def test_blocks_reach_aliases_unless_a_rule_allows_one(spark):
     chain = [f"http://hop.org/{i}" for i in range(20)]
     aliases = [*zip(chain, chain[1:]), (chain[-1], "http://a.net/es/"), (None, chain[0])]
