@@ -70,6 +70,11 @@ class Block:
         per_row = map(np.concatenate, zip(*((b.labels, b.folds, b.hashes) for b in blocks)))
         return cls.pack(column, len(blocks[0].per_run), *per_row) if blocks[1:] else blocks[0]
 
+    def taken(self, rows: np.ndarray) -> Block:
+        """A block of just ``rows``, of which there must be at least one."""
+        per_row = self.labels[rows], self.folds[rows], self.hashes[rows]
+        return self.pack(lambda feature: self._column(feature, rows), len(self.per_run), *per_row)
+
     def _column(self, feature: int, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         if self.per_run[feature]:
             return self.run_bins[self.line[feature]].take(self.run_of_row[rows])
@@ -101,15 +106,30 @@ def _row_hashes(batch: pa.RecordBatch) -> np.ndarray:
     return hash_array(2 * batch["row_id"].to_numpy() + is_train).view(np.int64)
 
 
-def bin_rows(batches: Iterable[pa.RecordBatch], inputs: FeatureSet, bins: Bins) -> Iterator[Block]:
-    """Turn a task's labelled rows into blocks of about ``BLOCK_ROWS``."""
+def gathered(blocks: Iterable[Block]) -> Iterator[Block]:
+    """Small blocks, joined until they have ``BLOCK_ROWS``."""
     waiting = []
-    for batch in batches:
-        binned, labels = bins.of(inputs.matrix(batch)), batch["label"].to_numpy().copy()
-        per_row = labels, folds_of(batch).astype(np.int16), _row_hashes(batch)
-        waiting.append(Block.pack(binned.__getitem__, len(binned), *per_row))
-        if sum(len(block.labels) for block in waiting) >= BLOCK_ROWS:
+    for block in blocks:
+        waiting.append(block)
+        if sum(len(held.labels) for held in waiting) >= BLOCK_ROWS:
             yield Block.joined(waiting)
             waiting = []
     if waiting:
         yield Block.joined(waiting)
+
+
+def bin_rows(batches: Iterable[pa.RecordBatch], inputs: FeatureSet, bins: Bins) -> Iterator[Block]:
+    """Turn a task's labelled rows into blocks of about ``BLOCK_ROWS``."""
+
+    def packed(batch: pa.RecordBatch) -> Block:
+        binned, labels = bins.of(inputs.matrix(batch)), batch["label"].to_numpy().copy()
+        per_row = labels, folds_of(batch).astype(np.int16), _row_hashes(batch)
+        return Block.pack(binned.__getitem__, len(binned), *per_row)
+
+    return gathered(map(packed, batches))
+
+
+def thin_rows(one_in: int, blocks: Iterable[Block]) -> Iterator[Block]:
+    """``one_in`` so many of a task's rows, chosen by their keys, in blocks of the usual size."""
+    chosen = ((block, np.flatnonzero(block.hashes % one_in == 0)) for block in blocks)
+    return gathered(block.taken(rows) for block, rows in chosen if len(rows))

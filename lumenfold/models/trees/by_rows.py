@@ -17,7 +17,7 @@ import numpy as np
 from pyspark import RDD
 
 from lumenfold.models.trees.blocks import Block
-from lumenfold.models.trees.growth import GrowingTree, best_split
+from lumenfold.models.trees.growth import GrowingTree, Split, best_split
 from lumenfold.models.trees.recipes import NodeCounter, Recipe, Standing
 from lumenfold.models.trees.training import Fit, Standings
 from lumenfold.models.trees.tree import PackedTrees, Tree
@@ -29,14 +29,16 @@ HISTOGRAM_FAN_IN = 256
 
 
 @dataclass(frozen=True)
-class _Sapling:
+class Sapling:
+    """A member's tree while it grows, and the features that it may use."""
+
     recipe: Recipe
     features: np.ndarray
     tree: GrowingTree
 
 
 class _Key(NamedTuple):
-    """Names a histogram. A ``family`` is a parent with its children, which share a reducer."""
+    """Names a histogram. A ``family`` is a node with some descendants, which share a reducer."""
 
     sapling: int
     family: int
@@ -48,15 +50,21 @@ class _Key(NamedTuple):
 
 
 _Histograms = Iterable[tuple[_Key, np.ndarray]]
+# For each sapling, the nodes to count, and the family of each.
+Wanted = Sequence[Mapping[int, int]]
 
 
 def _count(
-    saplings: Sequence[_Sapling], n_bins: int, task: int, pairs: Iterable[tuple[Block, Standings]]
+    saplings: Sequence[Sapling],
+    wanted: Wanted,
+    n_bins: int,
+    task: int,
+    pairs: Iterable[tuple[Block, Standings]],
 ) -> _Histograms:
-    """A task's share of the histograms that the trees need next."""
+    """A task's share of the wanted histograms."""
     totals = [
-        {node: np.zeros((len(s.features), n_bins), complex) for node in s.tree.to_count()}
-        for s in saplings
+        {node: np.zeros((len(s.features), n_bins), complex) for node in nodes}
+        for s, nodes in zip(saplings, wanted)
     ]
     for block, standings in pairs:
         for s, histograms in zip(saplings, totals):
@@ -67,7 +75,7 @@ def _count(
                     counter.add(node, histogram)
     for number, histograms in enumerate(totals):
         for node, histogram in histograms.items():
-            yield _Key(number, node // 2, task, node), histogram
+            yield _Key(number, wanted[number][node], task, node), histogram
 
 
 def _summed(histograms: _Histograms) -> dict[_Key, np.ndarray]:
@@ -92,53 +100,86 @@ def _children(histograms: _Histograms) -> _Histograms:
                 yield key._replace(family=key.node ^ 1, node=key.node ^ 1), parent - counted
 
 
+def _with_ancestors(histograms: _Histograms) -> _Histograms:
+    """Each counted node and, by addition, all above it up to the head of its family."""
+    shares = (
+        (key._replace(node=key.node >> height), histogram)
+        for key, histogram in _summed(histograms).items()
+        for height in range(1 + key.node.bit_length() - key.family.bit_length())
+    )
+    return _summed(shares).items()
+
+
+def _best_splits(saplings: Sequence[Sapling], histograms: RDD) -> list[dict[int, Split]]:
+    """For each sapling, the splits of the nodes in ``histograms``, searched where those lie."""
+    searched, splits = [(s.features, s.recipe.shape) for s in saplings], [{} for _ in saplings]
+    found = histograms.map(lambda kv: (kv[0], best_split(kv[1], *searched[kv[0].sapling])))
+    for key, split in found.collect():
+        splits[key.sapling][key.node] = split
+    return splits
+
+
 class FitByRows(Fit):
     """Every task works on its share of the rows, for all members."""
 
+    # How many of two siblings a pass may have to count.
+    COUNTED_SIBLINGS = 1
+
     def grow(self, orders: Mapping[Recipe, range]) -> dict[Recipe, PackedTrees]:
         grown = {recipe: [] for recipe in orders}
         for step in range(max(map(len, orders.values()))):
             numbers = {recipe: order[step] for recipe, order in orders.items() if step < len(order)}
             for recipe, tree in self._one_tree_each(numbers):
                 grown[recipe].append(tree)
-            added = {r: PackedTrees.of(trees[step:]) for r, trees in grown.items()}
-            self._change(self._adding(added))
+            self._add({r: PackedTrees.of(trees[step:]) for r, trees in grown.items()})
         return {recipe: PackedTrees.of(trees) for recipe, trees in grown.items()}
 
+    def search(
+        self, saplings: Sequence[Sapling], wanted: Wanted, weight: int = 1
+    ) -> list[dict[int, Split]]:
+        """In one pass, the splits of all nodes from each family's head down to the wanted ones.
+
+        Those must share out the head's rows among them. Each row counts ``weight`` times.
+        """
+        histograms = self._by_family(saplings, wanted).mapPartitions(_with_ancestors)
+        splits = _best_splits(saplings, histograms.mapValues(lambda sums: weight * sums))
+        self._free_superseded()
+        return splits
+
     def _one_tree_each(self, numbers: Mapping[Recipe, int]) -> Iterator[tuple[Recipe, Tree]]:
         saplings = [
-            _Sapling(recipe, recipe.features(number, self._n_features), GrowingTree(recipe.shape))
+            Sapling(recipe, recipe.features(number, self._n_features), GrowingTree(recipe.shape))
             for recipe, number in numbers.items()
         ]
         shape, n_features = saplings[0].recipe.shape, len(saplings[0].features)
-        most_counted = max(1, min(2**shape.max_depth // 4, shape.most_splits))
+        most_pairs = max(1, min(2**shape.max_depth // 4, shape.most_splits))
+        most_counted = self.COUNTED_SIBLINGS * most_pairs
         size = max(1, MAX_HISTOGRAM_CELLS // (most_counted * n_features * self._n_bins))
         for first in range(0, len(saplings), size):
             self._finish(saplings[first : first + size])
         return ((s.recipe, s.recipe.finished(s.tree)) for s in saplings)
 
-    def _finish(self, saplings: Sequence[_Sapling]) -> None:
-        searched = [(s.features, s.recipe.shape) for s in saplings]
+    def _finish(self, saplings: Sequence[Sapling]) -> None:
         level = None
-        while families := {(i, n // 2) for i, s in enumerate(saplings) for n in s.tree.to_count()}:
-            level = self._next_level(saplings, families, level)
-            found = level.map(lambda kv: (kv[0], best_split(kv[1], *searched[kv[0].sapling])))
-            for key, split in found.collect():
-                saplings[key.sapling].tree.splits[key.node] = split
+        while any(wanted := [{node: node // 2 for node in s.tree.to_count()} for s in saplings]):
+            level = self._by_family(saplings, wanted, level).mapPartitions(_children)
+            for sapling, splits in zip(saplings, _best_splits(saplings, level)):
+                sapling.tree.splits |= splits
             self._free_superseded()
         level.cleanShuffleDependencies()
 
-    def _next_level(
-        self, saplings: Sequence[_Sapling], families: set[tuple[int, int]], above: RDD | None
+    def _by_family(
+        self, saplings: Sequence[Sapling], wanted: Wanted, above: RDD | None = None
     ) -> RDD:
-        """The histograms of the next nodes. Their parents' come from the last level's shuffle."""
+        """Shares of the wanted histograms, and their heads' from the shuffle ``above``, if any."""
+        families = {(i, head) for i, nodes in enumerate(wanted) for head in nodes.values()}
         cores, n_tasks = self._blocks.context.defaultParallelism, self._blocks.getNumPartitions()
         regroup = partial(_for_next_shuffle, HISTOGRAM_FAN_IN)
-        count = partial(_count, saplings, self._n_bins)
+        count = partial(_count, saplings, wanted, self._n_bins)
         parts = self._with_standings().mapPartitionsWithIndex(count).mapPartitions(regroup)
         while (n_tasks := math.ceil(n_tasks / HISTOGRAM_FAN_IN)) > 1:
             shuffled = parts.partitionBy(n_tasks * min(cores, len(families)), _Key.reducer)
             parts = shuffled.mapPartitions(lambda some: regroup(_summed(some).items()))
         if above is not None:
             parts = parts.union(above.filter(lambda kv: (kv[0].sapling, kv[0].node) in families))
-        return parts.partitionBy(min(cores, len(families)), _Key.reducer).mapPartitions(_children)
+        return parts.partitionBy(min(cores, len(families)), _Key.reducer)

@@ -123,21 +123,30 @@ class GrowingTree:
         parent = self.splits[node // 2]
         return parent.total - parent.left if node % 2 else parent.left
 
+    def parents(self) -> Iterator[int]:
+        """The split nodes whose children the tree has room to split in turn."""
+        for node in self._best_first(self._shape.most_splits - 1):
+            if node.bit_length() < self._shape.max_depth:
+                yield node
+
     def to_count(self) -> Iterator[int]:
         """The nodes whose histograms are needed next.
 
         Of two children only the lighter one is named, as the other is the rest of their parent.
         If the caller fills in the splits of both as it goes, their descendants follow.
         """
-        shape = self._shape
         if ROOT not in self.splits:
             yield ROOT
-        for node in self._best_first(shape.most_splits - 1):
-            if 2 * node not in self.splits and node.bit_length() < shape.max_depth:
+        for node in self.parents():
+            if 2 * node not in self.splits:
                 lighter = min(2 * node, 2 * node + 1, key=lambda child: self._total(child).imag)
-                if self._total(lighter ^ 1).imag >= 2 * shape.min_leaf_weight:
+                if self._total(lighter ^ 1).imag >= 2 * self._shape.min_leaf_weight:
                     yield lighter
 
+    def frontier(self) -> list[int]:
+        """The nodes whose splits are needed next: those to count, and their siblings."""
+        return [node for counted in self.to_count() for node in (counted, counted ^ 1) if node]
+
     def tree(self) -> Tree:
         """The tree, with bin numbers as thresholds and each node's Newton step as its value."""
         nodes, first_child = [ROOT], {}

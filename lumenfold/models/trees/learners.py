@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions import sql
 from lumenfold.models.base import Examples, Learner
+from lumenfold.models.trees.by_drafts import FitByDrafts, repays_drafts
 from lumenfold.models.trees.by_members import FitByMembers
 from lumenfold.models.trees.by_rows import FitByRows
 from lumenfold.models.trees.ensemble import Member, TreeModels, members_of, members_table
@@ -70,8 +71,10 @@ class _Labels:
         return mean, min(row.low for row in rest), max(row.high for row in rest)
 
 
-def _fit_of(rows: BinnedRows, members: Sequence[Recipe]) -> Fit:
-    return FitByMembers(rows, members) if rows.is_copied else FitByRows(rows)
+def _fit_of(rows: BinnedRows, members: Sequence[Recipe], with_drafts: bool = False) -> Fit:
+    if rows.is_copied:
+        return FitByMembers(rows, members)
+    return FitByDrafts(rows) if with_drafts else FitByRows(rows)
 
 
 def _member(recipe: Recipe, trees: PackedTrees) -> Member:
@@ -227,7 +230,7 @@ class BoostedTrees(_TreeLearner):
         def next_trees(recipe: Recipe) -> range:
             return range(len(grown[recipe]), min(goals[recipe], self.n_trees))[: self.save_every]
 
-        with _fit_of(rows, recipes) as fit:
+        with _fit_of(rows, recipes, repays_drafts(rows.spark, labels.n_rows)) as fit:
             while orders := {r: numbers for r in recipes if (numbers := next_trees(r))}:
                 if (entry := next(saved, None)) is not None:
                     fresh = {r: m.trees for r, m in zip(recipes, members_of(entry), strict=True)}

@@ -6,6 +6,7 @@ times, and a DataFrame would copy them through its row format and plan a new que
 
 from __future__ import annotations
 
+import copy
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lumenfold.models.base import Examples
 from lumenfold.models.trees.binning import Bins
-from lumenfold.models.trees.blocks import Block, bin_rows
+from lumenfold.models.trees.blocks import Block, bin_rows, gathered, thin_rows
 from lumenfold.models.trees.recipes import Recipe, Standing
 from lumenfold.models.trees.tree import PackedTrees
 from lumenfold.runtime import shared_folder
@@ -81,10 +82,21 @@ class BinnedRows:
             blocks = _copies(packed, min(spark.sparkContext.defaultParallelism, MAX_COPIES))
         else:
             blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
+        self._hold(blocks)
+
+    def _hold(self, blocks: RDD) -> None:
         self.blocks = _cached(blocks, checkpoint=True)
         # Counted on the JVM's side, which spares the workers a reading of the blocks.
         self.blocks._jrdd.count()
 
+    def thinned(self, one_in: int) -> BinnedRows:
+        """``one_in`` so many of the rows of a table that is not copied, to be closed separately."""
+        sample, cores = copy.copy(self), self.blocks.context.defaultParallelism
+        n_tasks = max(cores, self.blocks.getNumPartitions() // one_in)
+        thin = self.blocks.mapPartitions(partial(thin_rows, one_in))
+        sample._hold(thin.coalesce(n_tasks).mapPartitions(gathered))
+        return sample
+
     def close(self) -> None:
         """Free the cache and the checkpoint."""
         self.blocks.unpersist()
@@ -130,7 +142,7 @@ class Fit(ABC):
 
     def replay(self, trees: Mapping[Recipe, PackedTrees]) -> None:
         """Add trees that were grown earlier."""
-        self._change(self._adding(trees))
+        self._add(trees)
         self._standings._jrdd.count()
         self._free_superseded()
 
@@ -141,6 +153,9 @@ class Fit(ABC):
         self._free_superseded()
         return totals
 
+    def _add(self, trees: Mapping[Recipe, PackedTrees]) -> None:
+        self._change(self._adding(trees))
+
     def _adding(self, trees: Mapping[Recipe, PackedTrees]) -> Callable[..., Standings]:
         return partial(_with_trees, trees)
 
