@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from lumenfold.models.base import Learner
+from lumenfold.models.consensus import CorrectedConsensus
 from lumenfold.models.ridge import Ridge, log_spaced
 from lumenfold.models.svr import BaggedSvr
 from lumenfold.models.trees.growth import TreeShape
@@ -38,6 +39,7 @@ POISSON_BOOSTER = BoostedTrees(
     seed=271,
 )
 STACKING_BOOSTER = BoostedTrees(n_trees=10_000, rate=0.05, shape=TreeShape(max_depth=4), n_bins=128)
+CONSENSUS_BOOSTER = CorrectedConsensus(replace(STACKING_BOOSTER, stopping=WATCH_NEXT_FOLD))
 FOREST = RandomForest(
     n_trees=100, shape=TreeShape(max_depth=10, min_leaf_weight=5), feature_share=1 / 3
 )

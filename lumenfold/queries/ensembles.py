@@ -228,6 +228,16 @@ def stacked_trees_early_stopping(
     return models.predict(examples, STACKED_COLUMNS).withColumn("n_trees", F.get(counts, "fold"))
 
 
+def stacked_trees_on_consensus(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Like :func:`stacked_trees`, but the trees only correct the median of the base models."""
+    output = output or new_run_folder(spark, "stacked_trees")
+    examples = _stacking_examples(read_store(spark, data_dir))
+    models = fit_and_save(presets.CONSENSUS_BOOSTER, examples, output)
+    return models.predict(examples, STACKED_COLUMNS)
+
+
 def stacked_trees_with_features(
     spark: SparkSession, data_dir: str, output: str | None = None, n_trees: int = QUICK_TREES
 ) -> DataFrame:
