@@ -10,7 +10,7 @@ will share with their neighbours.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -24,6 +24,7 @@ from lumenfold.llm.batches import offsets_of
 # The symbol before a string's first one. All real symbols are greater.
 START = 0
 SYMBOL, LENGTH = np.dtype("<u4"), np.dtype("<u2")
+ROW = np.dtype([("symbol", SYMBOL), ("shared", LENGTH)])
 # A file is read in blocks of about this many rows. They end where the first symbol changes.
 BLOCK_ROWS = 2**18
 
@@ -111,8 +112,8 @@ def _extend(
 
 
 def _round(
-    readers: Sequence[pa.NativeFile],
-    writers: Sequence[pa.NativeFile],
+    reader: pa.NativeFile,
+    writer: pa.NativeFile,
     new: _Insertions,
     column: np.ndarray,
     piles: np.ndarray,
@@ -127,10 +128,9 @@ def _round(
     for low, high in itertools.pairwise(bounds.tolist()):
         inside = slice(*np.searchsorted(new.row, (low, high)))
         here = new.at(inside)._replace(row=new.row[inside] - low)
-        old = _read(readers, high - low - len(here.row))
+        old = _read(reader, high - low - len(here.row))
         symbols, shared = _merge_block(*old, here, column[inside])
-        for writer, values in zip(writers, (symbols, shared)):
-            writer.write(values[:-1])
+        writer.write(np.rec.fromarrays([symbols[:-1], shared[:-1]], ROW).tobytes())
         extended.append(_extend(symbols[:-1], shared, here.row, seen))
     ranks, above, below = map(np.concatenate, zip(*extended))
     piles[START + 1 :] = seen[START + 1 :]
@@ -140,9 +140,9 @@ def _round(
     return longer.at(going[np.argsort(rows[going])])
 
 
-def _read(readers: Sequence[pa.NativeFile], n_rows: int) -> Iterator[np.ndarray]:
-    for reader, kind in zip(readers, (SYMBOL, LENGTH)):
-        yield np.frombuffer(reader.read(n_rows * kind.itemsize), kind)
+def _read(reader: pa.NativeFile, n_rows: int) -> list[np.ndarray]:
+    rows = np.frombuffer(reader.read(n_rows * ROW.itemsize), ROW)
+    return [np.ascontiguousarray(rows[name]) for name in ROW.names]
 
 
 def _with_empty_suffixes(new: _Insertions, lengths: np.ndarray, start: int) -> _Insertions:
@@ -158,28 +158,24 @@ def build_index(
 ) -> CollectionIndex:
     """Index strings of positive ``symbols`` that lie end to end.
 
-    Each round writes two files in ``folder``, which the next one uses up.
+    Each round writes one file in ``folder``, which the next one uses up.
     """
     symbols, offsets = np.append(symbols, START).astype(SYMBOL), offsets_of(lengths)
     piles = np.zeros(symbols.max() + 1, np.int64)
     new = _Insertions(*np.zeros((2, 0), np.int64), *np.zeros((2, 0), LENGTH))
 
     @contextmanager
-    def files_of(start: int, mode: str) -> Iterator[list[pa.NativeFile]]:
-        paths = [f"{folder}/{start}.{kind}" for kind in ("bwt", "lcp")]
-        open_file = system.open_output_stream if mode == "w" else system.open_input_stream
-        with open_file(paths[0]) as transform, open_file(paths[1]) as prefixes:
-            yield [transform, prefixes]
-        for path in paths if mode == "r" else ():
-            system.delete_file(path)
-
-    with files_of(lengths.max() + 1, "w"):
-        pass
-    for start in range(lengths.max(), -1, -1):
+    def used_up(start: int) -> Iterator[pa.NativeFile]:
+        with system.open_input_stream(f"{folder}/{start}") as reader:
+            yield reader
+        system.delete_file(f"{folder}/{start}")
+
+    for start in range(longest := lengths.max(), -1, -1):
         new = _with_empty_suffixes(new, lengths, start)
         piles[START] = len(new.row)
         column = symbols[offsets[new.string] + start - 1] * bool(start)
-        with files_of(start + 1, "r") as readers, files_of(start, "w") as writers:
-            new = _round(readers, writers, new, column, piles)
-    with files_of(0, "r") as readers:
-        return CollectionIndex(*_read(readers, piles.sum()), lengths)
+        before = used_up(start + 1) if start < longest else pa.BufferReader(b"")
+        with before as reader, system.open_output_stream(f"{folder}/{start}") as writer:
+            new = _round(reader, writer, new, column, piles)
+    with used_up(0) as reader:
+        return CollectionIndex(*_read(reader, piles.sum()), lengths)

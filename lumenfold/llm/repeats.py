@@ -16,8 +16,9 @@ Hashes only route the strings. Whether two windows are equal is decided on their
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,8 @@ from lumenfold.llm.spans import SPANS, merge_spans, span_lists
 from lumenfold.runtime import task_limit
 
 SLICE_BYTES = 2**21
-COLLECTION_BYTES = 2**21
+# Strings are indexed together up to this size, in a file per round whatever their number.
+COLLECTION_BYTES = 2**24
 SYMBOL_BYTES = 8
 # Runs are shuffled in packed blocks, to buckets that each stand for at most about so much text.
 BUCKET_TEXT_BYTES = 2**24
@@ -68,30 +70,63 @@ RUN = np.dtype([(n, "<i8") for n in ("key", *DOCUMENT)] + [("start", "<i4"), ("c
 BLOCKS = "bucket long, runs binary"
 
 
-def first_windows(strings: Texts, width: int, system: FileSystem, folder: str) -> np.ndarray:
-    """For all windows of ``strings`` in order, whether each is the first with its bytes.
+class _Spelling:
+    """The runs of some strings, spelled in ``symbols`` from 0 up, ``lengths`` of them per run.
 
     Symbols are eight bytes wide and in step with the anchor, so equal windows consist of the same
-    whole symbols and the same few bytes on either side. The index settles the whole symbols.
+    ``n_whole`` symbols and the same few bytes on either side.
     """
-    windows, n_whole = Windows(strings, width), (width + 1) // SYMBOL_BYTES - 1
-    _, starts, counts = windows.runs()
-    skipped = (windows.anchors(starts) - starts) % SYMBOL_BYTES
-    lengths = (counts + width - 1 - skipped) // SYMBOL_BYTES
-    steps = SYMBOL_BYTES * ranges(np.zeros_like(lengths), lengths)
-    symbols = windows.eight_bytes[np.repeat(starts + skipped, lengths) + steps]
-    index = build_index(numbered(symbols) + 1, lengths, system, folder)
-    intervals = np.cumsum(index.common_prefixes < n_whole)[index.suffix_rows(n_whole)]
-
-    origins = SYMBOL_BYTES * offsets_of(lengths - n_whole + 1)[:-1] - skipped + SYMBOL_BYTES - 1
-    suffixes, phases = np.divmod(ranges(origins, counts), SYMBOL_BYTES)
-    firsts = (np.bincount(intervals) == 1)[intervals][suffixes]
-    rivals = np.flatnonzero(~firsts)
-    rim_offsets = 0, width - 2 * SYMBOL_BYTES, width - SYMBOL_BYTES
-    rims = windows.eight_bytes[ranges(starts, counts)[rivals, None] + rim_offsets].view(np.int64)
-    contents = np.column_stack([intervals[suffixes[rivals]] * SYMBOL_BYTES + phases[rivals], rims])
-    firsts[rivals] = is_first(numbered(Texts.of_rows(contents).to_arrow()))
-    return firsts
+
+    def __init__(self, strings: Texts, width: int, n_whole: int) -> None:
+        windows = Windows(strings, width)
+        self._eight_bytes, self._width = windows.eight_bytes, width
+        _, self._starts, self._counts = windows.runs()
+        self._skipped = (windows.anchors(self._starts) - self._starts) % SYMBOL_BYTES
+        self.lengths = (self._counts + width - 1 - self._skipped) // SYMBOL_BYTES
+        self.suffix_offsets = offsets_of(self.lengths - n_whole + 1)
+        steps = SYMBOL_BYTES * ranges(np.zeros_like(self.lengths), self.lengths)
+        positions = np.repeat(self._starts + self._skipped, self.lengths) + steps
+        self.symbols = numbered(self._eight_bytes[positions])
+
+    def first_windows(self, intervals: np.ndarray, is_alone: np.ndarray) -> np.ndarray:
+        """Which windows come first, given each suffix's interval of equal whole symbols."""
+        origins = SYMBOL_BYTES * self.suffix_offsets[:-1] - self._skipped + SYMBOL_BYTES - 1
+        suffixes, phases = np.divmod(ranges(origins, self._counts), SYMBOL_BYTES)
+        firsts = is_alone[intervals][suffixes]
+        rivals = np.flatnonzero(~firsts)
+        rim_offsets = 0, self._width - 2 * SYMBOL_BYTES, self._width - SYMBOL_BYTES
+        rims = self._eight_bytes[ranges(self._starts, self._counts)[rivals, None] + rim_offsets]
+        cores = intervals[suffixes[rivals]] * SYMBOL_BYTES + phases[rivals]
+        contents = np.column_stack([cores, rims.view(np.int64)])
+        firsts[rivals] = is_first(numbered(Texts.of_rows(contents).to_arrow()))
+        return firsts
+
+
+def _intervals(
+    parts: Sequence[_Spelling], n_whole: int, system: FileSystem, folder: str
+) -> np.ndarray:
+    """For each suffix of ``n_whole`` symbols or more, a number that those symbols decide."""
+    # Each part has an alphabet of its own, as nothing is to be found between parts.
+    bases = 1 + offsets_of(np.array([part.symbols.max() + 1 for part in parts]))
+    symbols = np.concatenate([part.symbols + int(base) for part, base in zip(parts, bases)])
+    index = build_index(symbols, np.concatenate([part.lengths for part in parts]), system, folder)
+    return np.cumsum(index.common_prefixes < n_whole)[index.suffix_rows(n_whole)]
+
+
+def first_windows(
+    slices: Sequence[Texts], width: int, system: FileSystem, folder: str
+) -> Iterator[np.ndarray]:
+    """Per slice, for all its windows in order, whether each is its first with those bytes.
+
+    The slices share one index and so its files. The arrays with an entry per window, which are
+    much larger, exist for one slice at a time.
+    """
+    n_whole = (width + 1) // SYMBOL_BYTES - 1
+    parts = [_Spelling(strings, width, n_whole) for strings in slices]
+    intervals = _intervals(parts, n_whole, system, folder)
+    is_alone, ends = np.bincount(intervals) == 1, np.cumsum([p.suffix_offsets[-1] for p in parts])
+    for part, own in zip(parts, np.split(intervals, ends)):
+        yield part.first_windows(own, is_alone)
 
 
 def _runs_at(documents: pa.RecordBatch | pa.Table, rows: np.ndarray, **fields) -> np.ndarray:
@@ -228,23 +263,27 @@ class _Search:
         schema = "key long, doc long, variant long, start int, text binary"
         return map_batches(rows.join(shared, DOCUMENT).withColumn("text", section), cut, schema)
 
+    def _runs_of(self, strings: pa.Table, windows: np.ndarray) -> Columns:
+        """The given ``windows``, numbered through all ``strings``, as runs dealt by document."""
+        n_windows = Texts.of(strings["text"]).lengths - self.width + 1
+        owners = owners_of(n_windows)[windows]
+        leads = np.flatnonzero(changes(owners, windows - np.arange(len(windows))))
+        starts = ranges(strings["start"].to_numpy(), n_windows)[windows[leads]]
+        counts = np.diff(leads, append=len(windows))
+        runs = _runs_at(strings, owners[leads], start=starts, count=counts)
+        return self._dealt(runs, runs["variant"])
+
     def first_occurrences(self, strings: DataFrame, files: str) -> DataFrame:
         """The runs of windows that no earlier window equals."""
 
         def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             system, folder = task_files.locate(f"{files}/{uuid.uuid4().hex}")
             system.create_dir(folder)
-            groups = whole_groups(map(_thinned, batches), "key", COLLECTION_BYTES)
-            for collection in map(_earliest_copies, groups):
-                texts = Texts.of(collection["text"])
-                firsts = np.flatnonzero(first_windows(texts, self.width, system, folder))
-                n_windows = texts.lengths - self.width + 1
-                owners = owners_of(n_windows)[firsts]
-                leads = np.flatnonzero(changes(owners, firsts - np.arange(len(firsts))))
-                starts = ranges(collection["start"].to_numpy(), n_windows)[firsts[leads]]
-                counts = np.diff(leads, append=len(firsts))
-                runs = _runs_at(collection, owners[leads], start=starts, count=counts)
-                yield self._dealt(runs, runs["variant"])
+            slices = map(_earliest_copies, whole_groups(map(_thinned, batches), "key", SLICE_BYTES))
+            while collection := list(islice(slices, COLLECTION_BYTES // SLICE_BYTES)):
+                texts = [Texts.of(part["text"]) for part in collection]
+                found = map(np.flatnonzero, first_windows(texts, self.width, system, folder))
+                yield from map(self._runs_of, collection, found)
 
         return map_batches(self._by(strings, "key"), sort_suffixes, BLOCKS)
 

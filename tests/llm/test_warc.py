@@ -85,7 +85,8 @@ def test_payloads_are_cut_before_any_shuffle(spark, tmp_path, monkeypatch, capsy
     short, alone = LONG[:300], LONG[::-1]
     rows = [(i, f"http://a.org/{n}", LONG) for n, i in enumerate((1, 2, 3, 3, None))]
     rows += [(4, None, short), (4, None, short), (5, None, short), (6, None, alone)]
-    small_table(spark, rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/in")
+    table = small_table(spark, rows, "page_id long, url string, html string")
+    table.write.parquet(f"{tmp_path}/in")
     pages = spark.read.parquet(f"{tmp_path}/in")
     chunks = warc.pages_to_chunks(pages, min_revisit_bytes=1000, chunk_bytes=100)
     chunks.explain("formatted")
