@@ -6,10 +6,12 @@ import pyarrow as pa
 
 from lumenfold.models.base import Examples, Unseen
 from lumenfold.models.consensus import CorrectedConsensus
+from lumenfold.models.ridge import Ridge
 from lumenfold.models.runner import fit_and_save
 from lumenfold.models.trees.growth import TreeShape
 from lumenfold.models.trees.learners import BoostedTrees
 from lumenfold.operators.feature_set import FeatureSet
+from lumenfold.plans.stack import ModelSpec, Stack
 from lumenfold.queries import ensembles
 from tests import brute_force
 from tests.helpers import assert_close, to_frame
@@ -45,6 +47,15 @@ def test_reloaded_models_add_their_folds_correction_to_the_median_of_finite_vote
     assert_close(unseen.prediction, np.mean(by_fold, axis=0), rtol=1e-6)
 
 
+def test_in_a_stack_over_stored_features_it_follows_an_exact_base_model(spark, tmp_path):
+    columns = "true AS is_train", "id AS row_id", "int(id % 3) AS fold", "double(id) AS label"
+    rows = spark.range(N_ROWS, numPartitions=1).selectExpr(*columns, "id / 2 AS x")
+    examples = Examples(rows, FeatureSet.of("y"), lambda r: r.selectExpr("*", "x + 1 AS y"), 3)
+    stacker = ModelSpec("consensus", CorrectedConsensus(MEAN_ERROR), columns=(), is_stacker=True)
+    fitted = Stack([ModelSpec("line", Ridge((1e-6,))), stacker], examples).fit(str(tmp_path))
+    assert fitted.runs["consensus"].n_scored == N_ROWS and fitted.scores["consensus"] < 1e-3
+
+
 def test_the_corrected_consensus_is_about_as_good_as_the_best_base_model(spark, medium_dir):
     found = to_frame(ensembles.stacked_trees_on_consensus(spark, medium_dir))
     best = min(ensembles.read_store(spark, medium_dir).leaderboard().scores.values())
