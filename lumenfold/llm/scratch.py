@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,16 +14,31 @@ from lumenfold.sources import storage
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_lock = threading.Lock()
+# Per session with running jobs: how many they are, and what the setting was before the first.
+_running: dict[SparkSession, tuple[int, str | None]] = {}
+
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a job's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    """Have Spark free a job's shuffle files when it ends, not at some later garbage collection.
+
+    That is a setting of the session. Of jobs that overlap, the last to end puts it back.
+    """
+    with _lock:
+        n_jobs, before = _running.get(spark) or (0, spark.conf.get(SHUFFLE_CLEANUP, None))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        _running[spark] = n_jobs + 1, before
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        with _lock:
+            if n_others := _running.pop(spark)[0] - 1:
+                _running[spark] = n_others, before
+            elif before is None:
+                spark.conf.unset(SHUFFLE_CLEANUP)
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 class Scratch:
