@@ -18,6 +18,7 @@ from lumenfold.llm.batches import (
     Columns,
     Texts,
     Words,
+    changes,
     offsets_of,
     owners_of,
     ranges,
@@ -36,18 +37,35 @@ ITEM_BLOCK_BYTES = 2**21
 # A benchmark is broadcast up to this measured size, with ITEM_BYTES for each item besides its text.
 MAX_BROADCAST_BYTES = 2**25
 ITEM_BYTES = 64
+# Few runs of so many words occur by chance, and each lies inside several windows.
+SEED_WORDS = 4
 ABSENT, DOCUMENT_END, FIRST_WORD = range(3)
 
 
+def _seeds(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each window's seed, and the start and length of each seed."""
+    seed_lengths = np.minimum(lengths, SEED_WORDS)
+    seed_starts = starts + -starts % (lengths - seed_lengths + 1)
+    is_new = changes(seed_starts)
+    return np.cumsum(is_new) - 1, seed_starts[is_new], seed_lengths[is_new]
+
+
 @dataclass(frozen=True)
 class _Phrases:
-    """The windows of some items: where each starts among the ``words``, and whose it is."""
+    """The windows of some items: where each starts among the ``words``, and whose it is.
+
+    Neighbouring windows share a seed, a few words that lie inside all of them. A window can occur
+    only if its seed does, so one search that fails rules out all of them.
+    """
 
     vocabulary: pa.LargeBinaryArray
     words: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
     sources: np.ndarray
+    seeds: np.ndarray
+    seed_starts: np.ndarray
+    seed_lengths: np.ndarray
     item_ids: list[str | None]
 
     @classmethod
@@ -58,7 +76,8 @@ class _Phrases:
             sources = owners_of(n_windows)
             lengths = np.minimum(words.counts, window)[sources]
             starts = ranges(offsets_of(words.counts)[:-1], n_windows)
-            windows = np.array([starts, lengths, sources], np.int32)
+            parts = starts, lengths, sources, *_seeds(starts, lengths)
+            windows = (part.astype(np.int32) for part in parts)
             yield cls(words.vocabulary, words.ids, *windows, block["id"].to_pylist())
 
 
@@ -75,10 +94,12 @@ class _Shard:
 
     def search(self, items: _Phrases) -> None:
         """Record every occurrence of every window of ``items``."""
-        lengths, sources, item_ids = items.lengths, items.sources, items.item_ids
         known = pc.index_in(items.vocabulary, self._words.vocabulary)
         symbols = pc.add(known, FIRST_WORD).fill_null(ABSENT).to_numpy()[items.words]
-        first_rows, n_rows = self._index.search(symbols, items.starts, lengths)
+        _, n_seed_rows = self._index.search(symbols, items.seed_starts, items.seed_lengths)
+        seeded = np.flatnonzero((n_seed_rows > 0)[items.seeds])
+        lengths, sources, item_ids = items.lengths[seeded], items.sources[seeded], items.item_ids
+        first_rows, n_rows = self._index.search(symbols, items.starts[seeded], lengths)
         # Different phrases of one length never share a row, which bounds each round's occurrences.
         for length in np.unique(lengths[n_rows > 0]):
             found = (n_rows > 0) & (lengths == length)

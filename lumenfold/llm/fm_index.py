@@ -97,13 +97,15 @@ class FmIndex:
         Returns each phrase's first row among the sorted suffixes and its number of rows. A word
         that the index lacks must be given as 0.
         """
-        bounds = np.zeros((2, len(starts)), np.int64)
-        bounds[1] = self._first_rows[-1]
-        open_phrases = np.arange(len(starts))
-        for n_read in range(1, lengths.max(initial=0) + 1):
-            symbol = symbols[(starts + lengths)[open_phrases] - n_read]
+        ends, lacking_before = starts + lengths, offsets_of(symbols == 0)
+        is_possible, last = lacking_before[ends] == lacking_before[starts], symbols[ends - 1]
+        # The rows of a single word are known without any rank.
+        bounds = self._first_rows[[last, last + 1]] * is_possible
+        open_phrases = np.flatnonzero(is_possible & (lengths > 1))
+        for n_read in range(2, lengths.max(initial=0) + 1):
+            symbol = symbols[ends[open_phrases] - n_read]
             ranks = self._transform.rank(symbol, bounds[:, open_phrases])
-            bounds[:, open_phrases] = low, high = (self._first_rows[symbol] + ranks) * (symbol > 0)
+            bounds[:, open_phrases] = low, high = self._first_rows[symbol] + ranks
             open_phrases = open_phrases[(low < high) & (lengths[open_phrases] > n_read)]
         return bounds[0], bounds[1] - bounds[0]
 

@@ -52,6 +52,18 @@ def test_hits_items_and_spans_equal_a_plain_search(spark, items, max_broadcast,
         assert tuple(findings) == brute_force.contamination(text, items, 10)
 
 
+@pytest.mark.parametrize("window", [1, 4, 5, 10])
+def test_every_single_window_is_found_wherever_its_seed_lies(spark, window):
+    items = [(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in range(20)]
+    quoted = [(text.split(), at) for n, text in items for at in range(n)]
+    texts = [" ".join(words[at:][:size]) for words, at in quoted for size in (window - 1, window)]
+    benchmark = small_table(spark, items, "item_id long, text string")
+    found = find_contamination(documents(spark, enumerate(texts), 7), benchmark, window).collect()
+    assert len(found) == len(texts)
+    for _, text, *findings in found:
+        assert tuple(findings) == brute_force.contamination(text, items, window)
+
+
 def test_a_shard_without_any_word_has_no_hits(spark):
     benchmark = small_table(spark, ITEMS, "item_id long, text string")
     found = find_contamination(documents(spark, [(None, None)]), benchmark).collect()
