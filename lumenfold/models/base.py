@@ -59,7 +59,8 @@ class Examples:
     are reused only if all that it adds is unchanged. Where most of that follows from the rows by
     fixed rules, ``own_columns`` may add just the rest, which is much cheaper to compare.
 
-    In ``cache``, learners share what they derive from these rows and labels.
+    In ``cache``, learners share what they derive from these rows and labels. ``lasting_cache`` is
+    for what follows from the stored inputs, and is the same under other labels and folds.
     """
 
     key: Sequence[str] = ROW_KEY
@@ -74,6 +75,7 @@ class Examples:
     ):
         self.inputs = inputs
         self.n_folds = n_folds
+        self.lasting_cache = SharedCache()
         self._widen = widen
         self._own_columns = own_columns or widen
         self._readings = set(rows.columns) - {*self.key, "fold", "label"}
@@ -120,6 +122,12 @@ class Examples:
     def _needs_widening(self) -> bool:
         return self._widen is not None and not set(self.inputs.columns) <= set(self.rows.columns)
 
+    @property
+    def has_stored_inputs(self) -> bool:
+        """Whether all inputs come from the stored wide rows, whose values and order never change."""
+        added = set(self.rows.columns) - self._readings
+        return self._needs_widening and added.isdisjoint(self.inputs.columns)
+
     @property
     def _frame(self) -> DataFrame:
         return self._wide_batches().rows() if self._needs_widening else self.rows

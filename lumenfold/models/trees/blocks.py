@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +75,15 @@ class Block:
         per_row = self.labels[rows], self.folds[rows], self.hashes[rows]
         return self.pack(lambda feature: self._column(feature, rows), len(self.per_run), *per_row)
 
+    def labelled_like(self, other: Block) -> Block:
+        """This block with the labels and folds of another that has the same rows, in any order."""
+        own, others = self.hashes.argsort(), other.hashes.argsort()
+        if not np.array_equal(self.hashes[own], other.hashes[others]):
+            raise ValueError("The new labels are not those of the rows that were binned.")
+        rows = np.empty_like(own)
+        rows[own] = others
+        return replace(self, labels=other.labels[rows], folds=other.folds[rows])
+
     def _column(self, feature: int, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         if self.per_run[feature]:
             return self.run_bins[self.line[feature]].take(self.run_of_row[rows])
@@ -118,15 +127,19 @@ def gathered(blocks: Iterable[Block]) -> Iterator[Block]:
         yield Block.joined(waiting)
 
 
+def _packed(batch: pa.RecordBatch, binned: np.ndarray) -> Block:
+    labels, folds = batch["label"].to_numpy().copy(), folds_of(batch).astype(np.int16)
+    return Block.pack(binned.__getitem__, len(binned), labels, folds, _row_hashes(batch))
+
+
 def bin_rows(batches: Iterable[pa.RecordBatch], inputs: FeatureSet, bins: Bins) -> Iterator[Block]:
     """Turn a task's labelled rows into blocks of about ``BLOCK_ROWS``."""
+    return gathered(_packed(batch, bins.of(inputs.matrix(batch))) for batch in batches)
 
-    def packed(batch: pa.RecordBatch) -> Block:
-        binned, labels = bins.of(inputs.matrix(batch)), batch["label"].to_numpy().copy()
-        per_row = labels, folds_of(batch).astype(np.int16), _row_hashes(batch)
-        return Block.pack(binned.__getitem__, len(binned), *per_row)
 
-    return gathered(map(packed, batches))
+def label_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """The blocks that :func:`bin_rows` would make, with one blank feature for all inputs."""
+    return gathered(_packed(batch, np.zeros((1, len(batch)), np.uint8)) for batch in batches)
 
 
 def thin_rows(one_in: int, blocks: Iterable[Block]) -> Iterator[Block]:

@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -45,7 +46,8 @@ class _Labels:
 
     def __init__(self, examples: Examples, loss: str):
         facts = "count(*)", "coalesce(min(label), 0D)", "coalesce(max(label), 0D)"
-        self.n_rows, low, high = examples.labels.selectExpr(*facts).first()
+        keys = f"bit_xor(xxhash64({', '.join(examples.key)}))"
+        self.n_rows, low, high, self.keys_digest = examples.labels.selectExpr(*facts, keys).first()
         scale = LOSSES[loss].scale(low, high) or 1.0
         self.grid, self.error_grid = (Grid.up_to(self.n_rows * scale**power) for power in (1, 2))
         self._origin = max(low, LOSSES[loss].lowest_label)
@@ -94,11 +96,19 @@ class _TreeLearner(Learner):
 
     @contextmanager
     def _binned(self, examples: Examples, labels: _Labels) -> Iterator[BinnedRows]:
-        """The binned rows, shared with other learners that have the same inputs and bins."""
+        """The binned rows, shared with other learners that have the same inputs and bins.
+
+        Stored inputs are binned once for all labels and folds under which the same rows train.
+        """
         inputs = examples.inputs
         key = BinnedRows, self.n_bins, *inputs.names, *inputs.fill_values.items()
-        with examples.cache as cache:
-            yield cache.get(key, lambda: BinnedRows(examples, self.n_bins, labels.n_rows))
+        build = partial(BinnedRows, examples, self.n_bins, labels.n_rows)
+        with examples.lasting_cache as lasting, examples.cache as cache:
+            home = lasting if examples.has_stored_inputs else cache
+            rows = home.get((*key, labels.n_rows, labels.keys_digest), build)
+            if rows.labelled is not examples.rows:
+                rows = cache.get(key, partial(rows.relabelled, examples))
+            yield rows
 
     def _recipe(self, labels: _Labels, loss: str, fold: int, **details: Any) -> Recipe:
         mean, _, _ = labels.outside(fold, details.get("watched"))

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from lumenfold.models.base import Examples
 from lumenfold.models.trees.binning import Bins
-from lumenfold.models.trees.blocks import Block, bin_rows, gathered, thin_rows
+from lumenfold.models.trees.blocks import Block, bin_rows, gathered, label_rows, thin_rows
 from lumenfold.models.trees.recipes import Recipe, Standing
 from lumenfold.models.trees.tree import PackedTrees
+from lumenfold.operators.batches import Batches
 from lumenfold.runtime import shared_folder
 from lumenfold.sources import storage
 
@@ -38,9 +39,13 @@ CHECKPOINT_INTERVAL = 10
 Standings = Mapping[Recipe, Standing]
 
 
+def _singly(values: RDD) -> RDD:
+    """Unless both sides hold their elements singly, zipping them copies both through Python."""
+    return values._reserialize(CPickleSerializer())
+
+
 def _cached(values: RDD, checkpoint: bool = False) -> RDD:
-    # Unless both sides hold their elements singly, zipping them copies both through Python.
-    values = values._reserialize(CPickleSerializer())
+    values = _singly(values)
     if checkpoint:
         # Unlike a mapped RDD, a union does not keep the earlier RDDs alive in Python.
         values = values.context.union([values])
@@ -62,7 +67,7 @@ class BinnedRows:
     """The ``n_rows`` labelled rows of some examples, binned, cached and checkpointed until closed.
 
     Any number of fits can read them at once. If they are measured to be small, then ``is_copied``,
-    and every partition holds them all.
+    and every partition holds them all. Their labels and folds are those of the table ``labelled``.
     """
 
     def __init__(self, examples: Examples, n_bins: int, n_rows: int):
@@ -71,24 +76,37 @@ class BinnedRows:
         self.bins = bins = Bins.fit(rows, inputs, n_bins)
         limit = int(spark.conf.get(COPY_BYTES_SETTING, str(MAX_COPIED_BYTES)))
         self.is_copied = n_rows * (len(inputs.names) + ROW_BYTES) <= limit
+        self.labelled = examples.rows
+        self._n_copies = min(spark.sparkContext.defaultParallelism, MAX_COPIES)
+        shared_folder(spark)
+        self._hold(self._laid_out(rows, partial(bin_rows, inputs=inputs, bins=bins)))
 
+    def _laid_out(self, rows: Batches, to_blocks: Callable[..., Iterator[Block]]) -> RDD:
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in bin_rows(batches, inputs, bins):
+            for block in to_blocks(batches):
                 yield pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
 
-        shared_folder(spark)
         packed = rows.map(pack, "block binary")
         if self.is_copied:
-            blocks = _copies(packed, min(spark.sparkContext.defaultParallelism, MAX_COPIES))
-        else:
-            blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
-        self._hold(blocks)
+            return _copies(packed, self._n_copies)
+        return packed.rdd.map(lambda row: pickle.loads(row.block))
 
     def _hold(self, blocks: RDD) -> None:
         self.blocks = _cached(blocks, checkpoint=True)
         # Counted on the JVM's side, which spares the workers a reading of the blocks.
         self.blocks._jrdd.count()
 
+    def relabelled(self, examples: Examples) -> BinnedRows:
+        """The same bins under the labels and folds of ``examples``, to be closed separately.
+
+        Those must label the same rows of the same stored batches, so that their blocks pair up
+        with these where they lie. Nothing is sketched or binned again.
+        """
+        other, labels = copy.copy(self), self._laid_out(examples.training_batches(), label_rows)
+        other.labelled = examples.rows
+        other._hold(self.blocks.zip(_singly(labels)).map(lambda pair: Block.labelled_like(*pair)))
+        return other
+
     def thinned(self, one_in: int) -> BinnedRows:
         """``one_in`` so many of the rows of a table that is not copied, to be closed separately."""
         sample, cores = copy.copy(self), self.blocks.context.defaultParallelism

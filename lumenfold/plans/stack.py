@@ -183,8 +183,8 @@ class Stack:
             self.finished[spec.name] = run
             return run
 
-        # The cache stays open, so that the models of a level bin equal inputs only once.
-        with examples.cache:
+        # The caches stay open, so that the models of a level bin equal inputs only once.
+        with examples.lasting_cache, examples.cache:
             if self._one_at_a_time:
                 return {spec.name: fit(spec) for spec in specs}
             runs = concurrently(examples.rows.sparkSession, *(partial(fit, s) for s in specs))
