@@ -93,6 +93,12 @@ class TreeModels(MatrixModels):
             scores[sizes > 0, rows] += np.add.reduceat(values, firsts)
         return LOSSES[self.loss].output(scores).mean(axis=0)
 
+    def explain_fold(self, fold: int, matrix: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean score of a fold's members before any split, and the features' effects on it."""
+        starts, _, trees = self._packed(fold)
+        baseline = starts.sum() + trees.root_values.sum()
+        return baseline / len(starts), trees.effects(matrix) / len(starts)
+
     def _staged_predictions(self, fold: int, matrix: np.ndarray) -> Iterator[tuple]:
         """For one stretch of rows after another, their predictions at each number of trees."""
         starts, sizes, trees = self._packed(fold)

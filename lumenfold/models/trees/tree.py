@@ -69,6 +69,11 @@ class PackedTrees:
         """The number of nodes in each tree."""
         return np.diff(self.ends, prepend=0)
 
+    @property
+    def root_values(self) -> np.ndarray:
+        """What each tree would give all rows if it asked nothing."""
+        return self.nodes.value[self.ends - self.sizes]
+
     def __len__(self) -> int:
         return len(self.ends)
 
@@ -77,7 +82,26 @@ class PackedTrees:
             yield Tree(*(part[start:end] for part in vars(self.nodes).values()))
 
     def leaf_values(self, matrix: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """For one stretch of the rows after another, their leaves' values as trees by rows.
+        """For one stretch of the rows after another, their leaves' values as trees by rows."""
+        for rows, levels in self._paths(matrix):
+            yield rows, self.nodes.value.take(levels[-1])
+
+    def effects(self, matrix: np.ndarray) -> np.ndarray:
+        """As rows by features, how far the splits on a feature move a row's sum of values.
+
+        Each step from a node to its child changes the value, and that counts for the feature that
+        the node asked about. With :attr:`root_values`, a row's effects add up to its leaves.
+        """
+        found, asked = np.zeros(matrix.shape), self.nodes.feature.clip(0)
+        for rows, levels in self._paths(matrix):
+            tile, paths = found[rows], np.array(levels)
+            cells = asked.take(paths[:-1]) + tile.shape[1] * np.arange(len(tile))
+            steps = np.diff(self.nodes.value.take(paths), axis=0)
+            tile += np.bincount(cells.ravel(), steps.ravel(), tile.size).reshape(tile.shape)
+        return found
+
+    def _paths(self, matrix: np.ndarray) -> Iterator[tuple[slice, list[np.ndarray]]]:
+        """For one stretch of the rows after another, their nodes on each level, as trees by rows.
 
         All trees descend a level at a time, so the number of array operations follows their depth
         and not their count. A leaf leads to itself.
@@ -103,6 +127,8 @@ class PackedTrees:
         for start in range(0, n_rows, step):
             rows = np.arange(start, min(start + step, n_rows))
             at = roots[:, None].repeat(len(rows), axis=1)
+            levels = [at]
             for _ in range(depth):
                 at = left.take(at) + (values.take(first_value.take(at) + rows) > threshold.take(at))
-            yield slice(start, start + step), nodes.value.take(at)
+                levels.append(at)
+            yield slice(start, start + step), levels

@@ -1,6 +1,7 @@
 """Packed trees against a walk of each row, and bins against exact quantiles."""
 
 import sys
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -33,13 +34,17 @@ def random_tree(random):
     )
 
 
-def walked(tree, row):
-    node = 0
-    while tree.left[node] != LEAF:
+def path_of(tree, row):
+    path = [0]
+    while tree.left[node := path[-1]] != LEAF:
         value = row[tree.feature[node]]
         right = tree.missing_right[node] if np.isnan(value) else value > tree.threshold[node]
-        node = tree.left[node] + right
-    return tree.value[node]
+        path.append(tree.left[node] + right)
+    return path
+
+
+def walked(tree, row):
+    return tree.value[path_of(tree, row)[-1]]
 
 
 def ensemble(sizes):
@@ -67,6 +72,18 @@ def test_descending_by_level_equals_walking_each_row_down_each_tree(matrix, size
     assert_close(models.predict_fold(0, matrix), np.mean(scores, axis=0))
 
 
+@pytest.mark.parametrize("sizes", [[1000], [0], [0, 3, 0, 1, 0], [1] * 20])
+def test_effects_by_level_equal_the_steps_of_each_row_down_each_tree(matrix, sizes):
+    models, expected = ensemble(sizes), np.zeros(matrix.shape)
+    for tree in (tree for member in models.members for tree in member.trees):
+        for row, moved in zip(as_compared(matrix), expected):
+            for node, child in pairwise(path_of(tree, row)):
+                moved[tree.feature[node]] += (tree.value[child] - tree.value[node]) / len(sizes)
+    baseline, effects = models.explain_fold(0, matrix)
+    assert_close(effects, expected)
+    assert_close(baseline + effects.sum(axis=1), models.predict_fold(0, matrix))
+
+
 def test_a_thousand_trees_take_no_call_each(matrix):
     models, calls = ensemble([1000]), []
     sys.setprofile(lambda frame, event, _: calls.append(event))
