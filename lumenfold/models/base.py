@@ -124,7 +124,7 @@ class Examples:
 
     @property
     def has_stored_inputs(self) -> bool:
-        """Whether all inputs come from the stored wide rows, whose values and order never change."""
+        """Whether all inputs are in the stored wide rows, whose values and order never change."""
         added = set(self.rows.columns) - self._readings
         return self._needs_widening and added.isdisjoint(self.inputs.columns)
 
