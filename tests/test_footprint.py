@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.runtime import MAX_TASK_ROWS, materialize, sweep
+from lumenfold.sources.reports import write_feature_tables
 from lumenfold.sources.tables import write_table
 from tests.helpers import assert_same_rows
 
@@ -15,6 +17,15 @@ def shuffle_files(spark):
     return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
 
 
+def last_write_plan(spark):
+    """The final plan of the latest write, as a tree of operator names."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(i).physicalPlanDescription() for i in reversed(range(runs.size())))
+    plan = next(plan for plan in plans if "WriteFiles" in plan)
+    return plan.partition("\n\n")[0].partition("== Initial Plan ==")[0]
+
+
 def test_wide_tables_are_compressed_with_zstd(spark, tmp_path):
     rows = spark.range(0, 50, 1, 1).selectExpr("id", *(f"id / {n} AS x{n}" for n in range(1, 40)))
     assert_same_rows(write_table(rows, str(tmp_path), "wide"), rows)
@@ -32,3 +43,14 @@ def test_a_sweep_frees_the_shuffle_behind_a_stored_result(spark):
     while any(map(Path.exists, files)) and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not any(map(Path.exists, files)) and stored.count() == 100
+
+
+def test_feature_tables_are_written_without_sorting_the_wide_rows(spark, tmp_path):
+    rows = spark.range(0, 90, 1, 2).selectExpr("id % 3 > 0 AS is_train", "id", "id / 7 AS x")
+    settings = spark.conf.getAll
+    saved = write_feature_tables(rows, FeatureSet.of("x"), ["is_train", "id"], str(tmp_path))
+    assert "Sort" not in last_write_plan(spark)
+    assert spark.conf.getAll == settings and saved.sparkSession is spark
+    assert_same_rows(saved, rows)
+    train = spark.read.parquet(f"{tmp_path}/features/data_set=train")
+    assert_same_rows(train, rows.where("is_train"))
