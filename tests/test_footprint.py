@@ -2,10 +2,14 @@
 
 import time
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 
 from lumenfold.operators.feature_set import FeatureSet
+from lumenfold.operators.stored_batches import StoredBatches
+from lumenfold.queries import features
 from lumenfold.runtime import MAX_TASK_ROWS, materialize, sweep
 from lumenfold.sources.reports import write_feature_tables
 from lumenfold.sources.tables import write_table
@@ -26,6 +30,22 @@ def last_write_plan(spark):
     return plan.partition("\n\n")[0].partition("== Initial Plan ==")[0]
 
 
+@pytest.fixture
+def wide_copies(monkeypatch):
+    """The folders of all wide rows stored. Storing fails while an earlier one is still there."""
+    store, folders = StoredBatches.__init__, []
+
+    def recorded(stored, *given):
+        assert not any(map(Path.exists, folders))
+        store(stored, *given)
+        checkpoint = stored._stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        folders.append(Path(urlparse(checkpoint).path))
+        assert folders[-1].exists()
+
+    monkeypatch.setattr(StoredBatches, "__init__", recorded)
+    return folders
+
+
 def test_wide_tables_are_compressed_with_zstd(spark, tmp_path):
     rows = spark.range(0, 50, 1, 1).selectExpr("id", *(f"id / {n} AS x{n}" for n in range(1, 40)))
     assert_same_rows(write_table(rows, str(tmp_path), "wide"), rows)
@@ -54,3 +74,8 @@ def test_feature_tables_are_written_without_sorting_the_wide_rows(spark, tmp_pat
     assert_same_rows(saved, rows)
     train = spark.read.parquet(f"{tmp_path}/features/data_set=train")
     assert_same_rows(train, rows.where("is_train"))
+
+
+def test_filled_tables_leave_no_second_copy_of_the_features(spark, sample_dir, wide_copies):
+    assert features.feature_fill_values(spark, sample_dir).count() == 338
+    assert [folder.exists() for folder in wide_copies] == [False]
