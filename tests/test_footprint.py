@@ -9,7 +9,7 @@ import pytest
 
 from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.operators.stored_batches import StoredBatches
-from lumenfold.queries import features
+from lumenfold.queries import experiments, features
 from lumenfold.runtime import MAX_TASK_ROWS, materialize, sweep
 from lumenfold.sources.reports import write_feature_tables
 from lumenfold.sources.tables import write_table
@@ -79,3 +79,9 @@ def test_feature_tables_are_written_without_sorting_the_wide_rows(spark, tmp_pat
 def test_filled_tables_leave_no_second_copy_of_the_features(spark, sample_dir, wide_copies):
     assert features.feature_fill_values(spark, sample_dir).count() == 338
     assert [folder.exists() for folder in wide_copies] == [False]
+
+
+def test_restarted_fits_hold_one_copy_of_the_features_at_a_time(spark, sample_dir, wide_copies):
+    found = experiments.boosting_warm_start(spark, sample_dir, n_trees=2).collect()
+    assert {row.run_no for row in found} == {1, 2, 3}
+    assert [folder.exists() for folder in wide_copies] == [False] * 3
