@@ -85,3 +85,8 @@ def test_restarted_fits_hold_one_copy_of_the_features_at_a_time(spark, sample_di
     found = experiments.boosting_warm_start(spark, sample_dir, n_trees=2).collect()
     assert {row.run_no for row in found} == {1, 2, 3}
     assert [folder.exists() for folder in wide_copies] == [False] * 3
+
+
+def test_a_base_model_prices_a_delivery_without_storing_features(spark, sample_dir, wide_copies):
+    assert experiments.score_new_delivery(spark, sample_dir, n_trees=1).count() > 0
+    assert len(wide_copies) == 1
