@@ -90,3 +90,9 @@ def test_restarted_fits_hold_one_copy_of_the_features_at_a_time(spark, sample_di
 def test_a_base_model_prices_a_delivery_without_storing_features(spark, sample_dir, wide_copies):
     assert experiments.score_new_delivery(spark, sample_dir, n_trees=1).count() > 0
     assert len(wide_copies) == 1
+
+
+def test_retraining_holds_one_copy_of_the_features_at_a_time(spark, sample_dir, wide_copies):
+    found = experiments.retrain_after_updates(spark, sample_dir, n_trees=1).collect()
+    assert any(row.previous_prediction for row in found)
+    assert [folder.exists() for folder in wide_copies] == [False] * 2
