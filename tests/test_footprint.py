@@ -2,11 +2,13 @@
 
 import time
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
+from lumenfold.operators.batches import Batches
 from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.operators.stored_batches import StoredBatches
 from lumenfold.queries import experiments, features
@@ -96,3 +98,12 @@ def test_retraining_holds_one_copy_of_the_features_at_a_time(spark, sample_dir,
     found = experiments.retrain_after_updates(spark, sample_dir, n_trees=1).collect()
     assert any(row.previous_prediction for row in found)
     assert [folder.exists() for folder in wide_copies] == [False] * 2
+
+
+def test_a_worker_returns_its_free_memory_after_its_last_batch(monkeypatch):
+    events = []
+    monkeypatch.setattr("lumenfold.operators.batches.return_free_memory", lambda: events.append(0))
+    in_this_process = SimpleNamespace(mapInArrow=lambda change, _: change([1, 2]))
+    for batch in Batches(in_this_process, None).map(iter, None):
+        events.append(batch)
+    assert events == [1, 2, 0]
