@@ -3,10 +3,15 @@
 import numpy as np
 import pytest
 
+from lumenfold.models.base import Examples
+from lumenfold.models.trees import by_rows, training
 from lumenfold.models.trees.blocks import PER_CLASS, PER_ROW, PER_RUN, Block
+from lumenfold.models.trees.ensemble import members_table
 from lumenfold.models.trees.growth import GrowingTree, Question, Split, TreeShape
+from lumenfold.models.trees.learners import RandomForest
 from lumenfold.models.trees.losses import Grid
 from lumenfold.models.trees.recipes import NodeCounter, Recipe, Standing
+from lumenfold.operators.feature_set import FeatureSet
 
 N_BINS, N_YEARS = 32, 12
 
@@ -47,3 +52,27 @@ def test_the_nodes_of_a_level_are_counted_exactly(n_rows):
     for position, feature in enumerate(features):
         np.add.at(expected, (numbers, position, bins[feature]), amounts)
     assert np.array_equal(found, expected)
+
+
+def test_a_forest_shares_the_passes_of_its_upper_levels(spark, monkeypatch):
+    session = spark.newSession()
+    rows = session.range(0, 4_000, 1, 2).selectExpr(
+        "true AS is_train", "id AS row_id", "int(id % 2) AS fold", "id / 9 AS x", "id / 7 AS label"
+    )
+    examples = Examples(rows, FeatureSet.of("x"), n_folds=2)
+    forest = RandomForest(n_trees=2, shape=TreeShape(max_depth=4))
+    expected = members_table(forest.fit(examples).members)
+
+    by_family, n_nodes = by_rows.FitByRows._by_family, []
+
+    def recorded(fit, saplings, wanted, above):
+        n_nodes.append(sum(map(len, wanted)))
+        return by_family(fit, saplings, wanted, above)
+
+    monkeypatch.setattr(by_rows.FitByRows, "_by_family", recorded)
+    monkeypatch.setattr(by_rows, "MAX_HISTOGRAM_CELLS", 4 * forest.n_bins)
+    session.conf.set(training.COPY_BYTES_SETTING, "0")
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert members_table(forest.fit(examples).members).equals(expected)
+    assert n_nodes == [4] * 8
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
