@@ -11,7 +11,7 @@ import pytest
 from lumenfold.operators.batches import Batches
 from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.operators.stored_batches import StoredBatches
-from lumenfold.queries import experiments, features
+from lumenfold.queries import experiments, features, updates
 from lumenfold.runtime import MAX_TASK_ROWS, materialize, sweep
 from lumenfold.sources.reports import write_feature_tables
 from lumenfold.sources.tables import write_table
@@ -107,3 +107,13 @@ def test_a_worker_returns_its_free_memory_after_its_last_batch(monkeypatch):
     for batch in Batches(in_this_process, None).map(iter, None):
         events.append(batch)
     assert events == [1, 2, 0]
+
+
+def test_refreshed_history_features_are_neither_shuffled_nor_sorted(spark, sample_dir, tmp_path):
+    updates.history_features_refresh(spark, sample_dir, str(tmp_path))
+    after_window, window, _ = last_write_plan(spark).partition("Window")
+    assert window and "Exchange" not in after_window and "Sort" not in after_window
+    for file in tmp_path.glob("*/*/key_bucket=*/*.parquet"):
+        keys = pq.ParquetFile(file).read(["place_id", "obs_year"])
+        assert keys.equals(keys.sort_by([(name, "ascending") for name in keys.column_names]))
+    assert keys.num_rows
