@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from lumenfold.operators.batches import Batches
 from lumenfold.operators.feature_set import FeatureSet
@@ -117,3 +118,9 @@ def test_refreshed_history_features_are_neither_shuffled_nor_sorted(spark, sampl
         keys = pq.ParquetFile(file).read(["place_id", "obs_year"])
         assert keys.equals(keys.sort_by([(name, "ascending") for name in keys.column_names]))
     assert keys.num_rows
+
+
+def test_a_session_that_was_fetched_under_another_name_writes_unsorted_too(spark, tmp_path):
+    session = SparkSession.builder.appName("fetched again").getOrCreate()
+    rows = session.range(10).selectExpr("id", "int(id % 2) AS side")
+    assert_same_rows(write_table(rows, str(tmp_path), "sides", ["side"], n_partitions=2), rows)
