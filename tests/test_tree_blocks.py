@@ -76,3 +76,23 @@ def test_a_forest_shares_the_passes_of_its_upper_levels(spark, monkeypatch):
     assert members_table(forest.fit(examples).members).equals(expected)
     assert n_nodes == [4] * 8
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_level_is_found_without_dividing_the_rows_of_the_levels_above(monkeypatch):
+    bins, grid, shape = panel_bins(6_000), Grid.up_to(6_000), TreeShape(max_depth=6)
+    details = {"shape": shape, "feature_share": 1.0, "grid": grid, "error_grid": grid}
+    recipe = Recipe(fold=1, seed=0, start=0.0, loss="squared", bootstrap=True, **details)
+    block, tree, features = block_of(bins), GrowingTree(shape), np.arange(12)
+    tree.splits = {n: Split(0j, question=Question(n % 12, n % 19, n % 2)) for n in range(1, 32)}
+    monkeypatch.delattr(Block, "divide")
+
+    amounts, rows = (grid.round(-block.labels) + 1j) * recipe.weights(block), np.arange(6_000)
+    at = np.ones(6_000, int)
+    for first in (1, 2, 4, 8, 16, 32):
+        found, expected = np.zeros((2, first, len(features), N_BINS), complex)
+        NodeCounter(block, recipe, Standing(), features, tree).add(range(first, 2 * first), found)
+        for feature in features:
+            np.add.at(expected, (at - first, feature, bins[feature]), amounts)
+        assert np.array_equal(found, expected)
+        asked = bins[at % 12, rows]
+        at = 2 * at + ((asked > at % 19) | (asked == 0) & (at % 2 == 1))
