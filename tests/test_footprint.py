@@ -8,10 +8,12 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from lumenfold.operators.batches import Batches
 from lumenfold.operators.feature_set import FeatureSet
 from lumenfold.operators.stored_batches import StoredBatches
+from lumenfold.plans.stack import standard_models
 from lumenfold.queries import experiments, features, updates
 from lumenfold.runtime import MAX_TASK_ROWS, materialize, sweep
 from lumenfold.sources.reports import write_feature_tables
@@ -124,3 +126,19 @@ def test_a_session_that_was_fetched_under_another_name_writes_unsorted_too(spark
     session = SparkSession.builder.appName("fetched again").getOrCreate()
     rows = session.range(10).selectExpr("id", "int(id % 2) AS side")
     assert_same_rows(write_table(rows, str(tmp_path), "sides", ["side"], n_partitions=2), rows)
+
+
+def test_a_trained_version_leaves_no_place_tables_behind(spark, sample_dir, tmp_path, monkeypatch):
+    checkpoint, folders = DataFrame.checkpoint, []
+
+    def recorded(frame):
+        stored = checkpoint(frame)
+        if {"area_at", "area_by_place"} & set(frame.columns):
+            path = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+            folders.append(Path(urlparse(path).path))
+        return stored
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recorded)
+    models = standard_models(simple=True, n_trees=1)
+    experiments.saved_experiment(spark, sample_dir, str(tmp_path), models)
+    assert [folder.exists() for folder in folders] == [False] * 3
