@@ -1,5 +1,8 @@
 """Histograms from blocks that share bins between rows, against counting every row and feature."""
 
+import pickle
+from contextlib import closing
+
 import numpy as np
 import pytest
 
@@ -96,3 +99,26 @@ def test_a_level_is_found_without_dividing_the_rows_of_the_levels_above(monkeypa
         assert np.array_equal(found, expected)
         asked = bins[at % 12, rows]
         at = 2 * at + ((asked > at % 19) | (asked == 0) & (at % 2 == 1))
+
+
+@pytest.mark.parametrize("weight", [0, 3, 0.25, 70_000])
+def test_a_shuffle_carries_only_the_filled_cells_of_a_histogram(weight):
+    histogram, found = np.zeros((2, 111, 63), complex)
+    histogram[:, 5], histogram[7, 62] = -1 / 3 + weight * 1j, 2j
+    sent = pickle.dumps(by_rows._Share.of(histogram))
+    pickle.loads(sent).add_to(found)
+    assert np.array_equal(found, histogram) and len(sent) < histogram.nbytes / 20
+
+
+@pytest.mark.parametrize(("place_rows", "is_copied"), [(20, True), (1, False)])
+def test_rows_are_copied_by_the_bytes_that_their_bins_take(spark, place_rows, is_copied):
+    session, names = spark.newSession(), [f"x{n}" for n in range(300)]
+    session.conf.set(training.COPY_BYTES_SETTING, str(4_000 * (training.ROW_BYTES + 100)))
+    values = f"transform(sequence(1, 300), n -> double(hash(id DIV {place_rows}, n))) AS x"
+    rows = session.range(0, 4_000, 1, 2).selectExpr(
+        "true AS is_train", "id AS row_id", "int(id % 2) AS fold", "id / 7 AS label", values
+    )
+    examples = Examples(rows, FeatureSet({"x": names}), n_folds=2)
+    with closing(training.BinnedRows(examples, N_BINS, 4_000)) as binned:
+        assert binned.is_copied == is_copied
+        assert len(binned.blocks.first().labels) == (4_000 if is_copied else 2_000)
