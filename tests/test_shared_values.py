@@ -1,8 +1,15 @@
 """Batches that hold a place's and a year's arrays once, against rows that each have a copy."""
 
+import tracemalloc
+from types import SimpleNamespace
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from lumenfold.models.trees.binning import Bins
+from lumenfold.operators.feature_set import FeatureSet
+from lumenfold.operators.imputation import estimated_medians, exact_medians
 from lumenfold.operators.shared_values import carried_down, plain
 from lumenfold.plans.features import STANDARD_FEATURES, derive_features
 from lumenfold.sources.tables import read_pooled
@@ -28,3 +35,25 @@ def test_arrays_are_carried_across_batches_but_never_to_another_key():
     for parted in ([rows[1:]], [rows[:2], rows[4:]]):
         with pytest.raises(ValueError, match="do not follow"):
             list(carried_down(parted, "key", "first", ["x"]))
+
+
+def test_bins_and_medians_are_found_without_a_copy_of_shared_values_per_row():
+    random, inputs = np.random.default_rng(0), FeatureSet({"x": [f"x{n}" for n in range(50)]})
+    values = random.normal(size=(300, 50)).round(2)
+    values[values > 1], values[:, 0], values[-1] = np.nan, np.nan, 1e9
+    # No row has the last entry, and one entry has a third of all rows.
+    entry_of_row = random.integers(-150, 299, 40_000).clip(0)
+    batch = pa.record_batch({"x": pa.DictionaryArray.from_arrays(entry_of_row, values.tolist())})
+
+    def analysed(batch):
+        table = pa.Table.from_batches([batch[:9_000], batch[9_000:]])
+        rows = SimpleNamespace(gathered=lambda: rows, summarize=lambda count, *_: count(table))
+        bins = Bins.fit(rows, inputs, 16)
+        medians = exact_medians(rows, inputs, max_fetched=1), estimated_medians(rows, inputs)
+        return bins.edges.tolist(), bins.of_batch(batch, inputs).tobytes(), medians
+
+    expected = analysed(plain(batch))
+    tracemalloc.start()
+    found, (_, peak) = analysed(batch), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == expected and peak < plain(batch).nbytes / 2
