@@ -11,7 +11,7 @@ from lumenfold.models.trees import by_rows, training
 from lumenfold.models.trees.blocks import PER_CLASS, PER_ROW, PER_RUN, Block
 from lumenfold.models.trees.ensemble import members_table
 from lumenfold.models.trees.growth import GrowingTree, Question, Split, TreeShape
-from lumenfold.models.trees.learners import RandomForest
+from lumenfold.models.trees.learners import BoostedTrees, RandomForest
 from lumenfold.models.trees.losses import Grid
 from lumenfold.models.trees.recipes import NodeCounter, Recipe, Standing
 from lumenfold.operators.feature_set import FeatureSet
@@ -122,3 +122,30 @@ def test_rows_are_copied_by_the_bytes_that_their_bins_take(spark, place_rows, is
     with closing(training.BinnedRows(examples, N_BINS, 4_000)) as binned:
         assert binned.is_copied == is_copied
         assert len(binned.blocks.first().labels) == (4_000 if is_copied else 2_000)
+
+
+def is_computed(values):
+    stored = values.context._jsc.sc().env().blockManager().master().getStorageStatus()
+    return any(f"rdd_{values.id()}_" in status.rddBlocks().keySet().toString() for status in stored)
+
+
+def rising_examples(session):
+    rows = session.range(0, 400, 1, 2).selectExpr(
+        "true AS is_train", "id AS row_id", "int(id % 2) AS fold", "id / 9 AS x", "id / 7 AS label"
+    )
+    return Examples(rows, FeatureSet.of("x"), n_folds=2)
+
+
+def test_counting_tasks_start_no_second_worker_for_the_scores(spark, monkeypatch):
+    session, by_family, ready = spark.newSession(), by_rows.FitByRows._by_family, []
+    session.conf.set(training.COPY_BYTES_SETTING, "0")
+
+    def recorded(fit, *given):
+        shares = by_family(fit, *given)
+        ready.append(fit._standings is None or is_computed(fit._standings))
+        return shares
+
+    monkeypatch.setattr(by_rows.FitByRows, "_by_family", recorded)
+    booster = BoostedTrees(n_trees=3, rate=0.5, shape=TreeShape(max_depth=1), loss="poisson")
+    booster.fit(rising_examples(session))
+    assert ready == [True] * 3
