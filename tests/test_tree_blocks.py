@@ -5,6 +5,7 @@ from contextlib import closing
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from lumenfold.models.base import Examples
 from lumenfold.models.trees import by_rows, training
@@ -149,3 +150,17 @@ def test_counting_tasks_start_no_second_worker_for_the_scores(spark, monkeypatch
     booster = BoostedTrees(n_trees=3, rate=0.5, shape=TreeShape(max_depth=1), loss="poisson")
     booster.fit(rising_examples(session))
     assert ready == [True] * 3
+
+
+def test_trees_of_copied_rows_are_fetched_without_a_second_worker(spark, monkeypatch):
+    flat_map, ready = RDD.flatMap, []
+
+    def recorded(values, *given):
+        if values.is_cached:
+            ready.append(is_computed(values))
+        return flat_map(values, *given)
+
+    monkeypatch.setattr(RDD, "flatMap", recorded)
+    booster = BoostedTrees(n_trees=2, rate=0.5, shape=TreeShape(max_depth=1), save_every=1)
+    booster.fit(rising_examples(spark))
+    assert ready == [True] * 2
