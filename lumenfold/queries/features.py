@@ -257,8 +257,8 @@ def feature_fill_values(spark: SparkSession, data_dir: str, output: str | None =
 def approx_fill_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate and save all features' training medians in one pass, within 0.1% in rank."""
     output = output or new_run_folder(spark, "approx_fill_values")
-    train, _ = split_pool(_standard_features(spark, data_dir))
-    batches = Batches.of(train, STANDARD_FEATURES.columns)
+    readings = read_pooled(spark, data_dir)
+    batches = derive_features(readings).arranged_as(STANDARD_FEATURES).batches(readings, "is_train")
     medians = estimated_medians(batches, STANDARD_FEATURES, rank_error=0.001)
     medians.save(spark, output)
     lines = ((name, n, medians.fill_values[name]) for name, n in medians.n_values.items())

@@ -97,3 +97,16 @@ def test_summaries_of_many_tasks_and_batches_are_merged_in_stages(spark):
     rows = session.range(6_000, numPartitions=50)
     total = Batches.of(rows, ["id"]).summarize(lambda batch: sum(batch["id"].to_pylist()), sum)
     assert total == sum(range(6_000))
+
+
+def test_an_estimate_takes_one_pass_however_many_tasks_share_it(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    rows = session.range(0, 200_000, 1, 8).selectExpr("double(id * 7919 % 200000) AS x")
+    summarize, passes = Batches.summarize, []
+    monkeypatch.setattr(Batches, "summarize", lambda *given: passes.append(1) or summarize(*given))
+    # Small batches that stay apart are merged on as many levels as those of a large table.
+    monkeypatch.setattr(Batches, "gathered", lambda batches: batches)
+    medians = estimated_medians(Batches.of(rows, ["x"]), FeatureSet.of("x"))
+    assert abs(medians.fill_values["x"] - 100_000) <= 200 and len(passes) == 1

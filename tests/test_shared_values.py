@@ -48,6 +48,7 @@ def test_bins_and_medians_are_found_without_a_copy_of_shared_values_per_row():
     def analysed(batch):
         table = pa.Table.from_batches([batch[:9_000], batch[9_000:]])
         rows = SimpleNamespace(gathered=lambda: rows, summarize=lambda count, *_: count(table))
+        rows.summary_levels = 1
         bins = Bins.fit(rows, inputs, 16)
         medians = exact_medians(rows, inputs, max_fetched=1), estimated_medians(rows, inputs)
         return bins.edges.tolist(), bins.of_batch(batch, inputs).tobytes(), medians
