@@ -147,6 +147,7 @@ def test_counting_tasks_start_no_second_worker_for_the_scores(spark, monkeypatch
         return shares
 
     monkeypatch.setattr(by_rows.FitByRows, "_by_family", recorded)
+    monkeypatch.setattr(training, "SETTLE_FROM_ROWS", 400)
     booster = BoostedTrees(n_trees=3, rate=0.5, shape=TreeShape(max_depth=1), loss="poisson")
     booster.fit(rising_examples(session))
     assert ready == [True] * 3
@@ -161,6 +162,7 @@ def test_trees_of_copied_rows_are_fetched_without_a_second_worker(spark, monkeyp
         return flat_map(values, *given)
 
     monkeypatch.setattr(RDD, "flatMap", recorded)
+    monkeypatch.setattr(training, "SETTLE_FROM_ROWS", 400)
     booster = BoostedTrees(n_trees=2, rate=0.5, shape=TreeShape(max_depth=1), save_every=1)
     booster.fit(rising_examples(spark))
     assert ready == [True] * 2
