@@ -61,3 +61,17 @@ def test_rows_find_the_leaves_of_a_small_tree_without_being_divided(monkeypatch,
         monkeypatch.delattr(Block, "divide")
     expected = [walked(tree, row) for row in np.where(bins == 0, np.nan, bins).T]
     assert block_of(bins).leaf_values(tree).tolist() == expected
+
+
+@pytest.mark.parametrize("nodes", [[70], range(64, 80, 2), range(65, 128, 2), range(64, 128)])
+def test_the_rows_of_all_nodes_of_a_level_are_found_in_one_scan(monkeypatch, nodes):
+    bins, rows, at = panel_bins(6_001), np.arange(6_001), np.ones(6_001, int)
+    block, questions = block_of(bins), {n: Question(n % 12, n % 19, n % 2) for n in range(1, 64)}
+    for _ in range(6):
+        asked = bins[at % 12, rows]
+        at = 2 * at + ((asked > at % 19) | (asked == 0) & (at % 2 == 1))
+    scan, lengths = np.flatnonzero, []
+    monkeypatch.setattr(np, "flatnonzero", lambda mask: lengths.append(len(mask)) or scan(mask))
+    found = counted(block, questions, nodes)
+    assert np.array_equal(found, [plainly_counted(block, bins, at == node) for node in nodes])
+    assert lengths.count(len(rows)) == 1
