@@ -1,6 +1,7 @@
 """The work that counting and applying trees take, beside results that are checked row by row."""
 
 import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -75,3 +76,18 @@ def test_the_rows_of_all_nodes_of_a_level_are_found_in_one_scan(monkeypatch, nod
     found = counted(block, questions, nodes)
     assert np.array_equal(found, [plainly_counted(block, bins, at == node) for node in nodes])
     assert lengths.count(len(rows)) == 1
+
+
+def test_a_root_counts_long_features_two_at_a_time(monkeypatch):
+    bins = np.random.default_rng(0).integers(N_BINS, size=(40, 40_000), dtype=np.uint8)
+    bins[np.arange(40_000) % 41 < np.arange(40)[:, None]] = 0
+    block, add, n_added = block_of(bins), np.add, []
+    expected = plainly_counted(block, bins, True)
+
+    def add_at(totals, cells, amounts):
+        n_added.append(len(cells))
+        add.at(totals, cells, amounts)
+
+    monkeypatch.setattr(np, "add", SimpleNamespace(at=add_at, reduceat=add.reduceat))
+    (found,) = counted(block, {}, [ROOT])
+    assert np.array_equal(found, expected) and sum(n_added) < 0.7 * np.count_nonzero(bins)
